@@ -1,0 +1,9 @@
+"""A Spark session for the command line; the library itself runs on any session."""
+
+from pyspark.sql import SparkSession
+
+
+def build_session(master: str | None = None, **settings: str) -> SparkSession:
+    """Start or join a session. Without ``master``, what ``spark-submit`` was given applies."""
+    builder = SparkSession.builder.appName("sitedelta").config(map=settings)
+    return (builder.master(master) if master else builder).getOrCreate()
