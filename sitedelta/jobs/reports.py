@@ -1,6 +1,6 @@
-"""From comparisons to saved reports with advice.
+"""From comparisons to saved reports with advice, and from those to the tables of a dashboard.
 
-Each job keeps the provider's replies in ``<output>/replies`` and overwrites ``<output>/report``.
+Each report keeps the provider's replies in ``<output>/replies`` and overwrites ``<output>/report``.
 A finding whose call failed stays in the report without advice, and the next run asks again.
 """
 
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from sitedelta.functions.display import metric_unit
 from sitedelta.jobs.advice import Advisor, advise
-from sitedelta.operators.catalog import CATALOG_COLUMNS, describe_goals
+from sitedelta.operators.catalog import describe_goals, merge_goal_sheets, unreadable_workbooks
 from sitedelta.operators.compare import as_findings, significant_goals, significant_metrics
+from sitedelta.operators.findings import metric_cards, severity_summary, severity_table
 from sitedelta.sources.reports import nest, write_report, write_reports
-from sitedelta.sources.tables import read_table
+from sitedelta.sources.scratch import materialize
+from sitedelta.sources.tables import read_table, write_table
+from sitedelta.sources.workbooks import list_workbooks, read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +41,14 @@ def metrics_report(changes: DataFrame, output: str, advisor: Advisor) -> DataFra
 
 
 def _read_catalog(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table or a workbook, read to its end here so that damage cannot surface later."""
     try:
-        return read_table(spark, path, CATALOG_COLUMNS)
+        if not path.endswith(".xlsx"):
+            return materialize(read_table(spark, path, _GOAL))
+        sheet_rows = materialize(read_workbooks(list_workbooks(spark, path)))
+        if unreadable := unreadable_workbooks(sheet_rows).first():
+            raise ValueError(unreadable.error)
+        return merge_goal_sheets(sheet_rows)
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         log.warning("Goals stay unnamed, as the catalogue at %s cannot be read: %s", path, error)
         return None
@@ -62,3 +71,10 @@ def page_report(page_changes: DataFrame, output: str, advisor: Advisor) -> DataF
     advised = advise(findings, advisor, f"{output}/replies").drop("solution")
     write_reports(advised, f"{output}/report", keys=["page"])
     return advised
+
+
+def publish_dashboard(reports: DataFrame, output: str) -> DataFrame:
+    """Overwrite ``findings``, ``cards`` and ``summary`` for saved site reports; return the last."""
+    write_table(severity_table(reports), f"{output}/findings")
+    write_table(metric_cards(reports), f"{output}/cards")
+    return write_table(severity_summary(reports), f"{output}/summary")

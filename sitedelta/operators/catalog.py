@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from sitedelta.functions.ids import to_uint64
 from sitedelta.operators.visits import explode_goals
 
-CATALOG_COLUMNS = ("entry_id", "goal_id", "goal_name", "goal_description")
-
 # The column headers of a goal sheet.
 GOAL_NUMBER_HEADER = "Номер цели"
 GOAL_NAME_HEADER = "Название цели"
@@ -65,8 +63,12 @@ def merge_goal_sheets(sheet_rows: DataFrame) -> DataFrame:
 
 
 def catalog_by_goal(catalog: DataFrame) -> DataFrame:
-    """One row per listed goal: the texts of its first entry and the number of its entries."""
-    texts = F.min_by(F.struct("goal_name", "goal_description"), "entry_id")
+    """One row per listed goal: the texts of its first entry and the number of its entries.
+
+    A catalogue merged from workbooks lists each goal once and needs no ``entry_id``.
+    """
+    entry = F.struct("goal_name", "goal_description")
+    texts = F.min_by(entry, "entry_id") if "entry_id" in catalog.columns else F.min(entry)
     return (
         catalog.where(F.col("goal_id").isNotNull())
         .groupBy("goal_id")

@@ -3,9 +3,9 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitedelta.functions.measures import to_double
@@ -22,18 +22,17 @@ BEHAVIOUR = (
 _POINTS_PER_TASK = 50_000
 
 
-def _standardised(complete: DataFrame, features: Sequence[str]) -> tuple[Column, int]:
-    """Each row's point with every feature at mean 0 and deviation 1, and the number of rows."""
-    moments = [
-        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
-        for name in features
-    ]
-    size, *found = complete.agg(F.count("*"), *moments).first()
-    scaled = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(features, found)
-    ]
-    return F.array(*scaled), size
+def _fit(points: DataFrame, size: int, k: int, attempts: int) -> KMeansModel:
+    """The best of several seeded attempts, as a single one can end in a poor optimum."""
+    # The seeds pick rows by position, so reruns agree only on a fixed layout.
+    tasks = math.ceil(size / _POINTS_PER_TASK)
+    laid_out = points.repartition(tasks, "page").sortWithinPartitions("page", "version").persist()
+    try:
+        learner = KMeans(k=k, predictionCol="cluster_no", maxIter=300, tol=1e-3)
+        models = [learner.setSeed(seed).fit(laid_out) for seed in range(attempts)]
+    finally:
+        laid_out.unpersist()
+    return min(models, key=lambda model: round(model.summary.trainingCost / size, 9))
 
 
 def behaviour_clusters(
@@ -41,36 +40,39 @@ def behaviour_clusters(
 ) -> DataFrame:
     """Group the pages of all versions by k-means, with each one's distance to its group's mean.
 
-    The best of several seeded attempts is kept, as a single one can end in a poor optimum. Pages
-    that lack a feature stay in the result, without a group.
+    Every feature is first scaled to mean 0 and deviation 1. Pages that lack a feature stay in the
+    result, without a group.
     """
     values = [to_double(F.col(name)).alias(name) for name in features]
     pages = materialize(snapshots.select("version", "page", *values).distinct())
     is_complete = F.array_size(F.array_compact(F.array(*features))) == len(features)
-    ungrouped = pages.where(~is_complete).selectExpr(
-        "version", "page", "CAST(NULL AS int) AS cluster_no", "CAST(NULL AS double) AS distance"
+    ungrouped = pages.select(
+        "version",
+        "page",
+        F.when(is_complete, 0).alias("cluster_no"),
+        F.when(is_complete, 0.0).alias("distance"),
     )
-    point, size = _standardised(pages.where(is_complete), features)
-    if size == 0:
+    moments = [
+        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+        for name in features
+    ]
+    size, *measured = pages.where(is_complete).agg(F.count("*"), *moments).first()
+    axes = {
+        name: (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(features, measured)
+        if deviation
+    }
+    if not axes:
         return ungrouped
 
-    points = pages.where(is_complete).select(
-        "version", "page", point.alias("point"), array_to_vector(point).alias("features")
-    )
-    # The seeds pick rows by position, so reruns agree only on a fixed layout.
-    tasks = math.ceil(size / _POINTS_PER_TASK)
-    laid_out = points.repartition(tasks, "page").sortWithinPartitions("page", "version")
-    learner = KMeans(k=k, predictionCol="cluster_no", maxIter=300, tol=1e-3)
-    models = [learner.setSeed(seed).fit(laid_out) for seed in range(attempts)]
-    best = min(models, key=lambda model: round(model.summary.trainingCost / size, 9))
-
-    grouped = best.transform(points)
-    axes = range(len(features))
-    centre = F.array(*[F.avg(F.col("point")[axis]) for axis in axes])
-    at_most_k_rows = grouped.groupBy("cluster_no").agg(centre.alias("centre"))
-    distance = F.sqrt(sum((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
+    scaled = pages.where(is_complete).withColumns(axes)
+    points = scaled.withColumn("features", array_to_vector(F.array(*axes)))
+    grouped = _fit(points, size, k, attempts).transform(points)
+    centre = F.struct(*[F.avg(name).alias(name) for name in axes]).alias("centre")
+    at_most_k_centres = F.broadcast(grouped.groupBy("cluster_no").agg(centre))
+    distance = F.sqrt(sum((F.col(name) - F.col("centre")[name]) ** 2 for name in axes))
     return (
-        grouped.join(F.broadcast(at_most_k_rows), "cluster_no")
+        grouped.join(at_most_k_centres, "cluster_no")
         .select("version", "page", "cluster_no", distance.alias("distance"))
-        .unionByName(ungrouped)
+        .unionByName(ungrouped.where(F.isnull("cluster_no")))
     )

@@ -137,5 +137,5 @@ def key_metrics(
         F.max(F.when(F.col("version") == label, values.cast("array<double>"))).alias(side)
         for side, label in zip(("v1", "v2"), versions)
     ]
-    lists = metrics.agg(*sides).withColumn("metric", F.lit(list(names)))
-    return lists.select(F.inline(F.arrays_zip("metric", "v1", "v2"))).fillna(0.0)
+    rows = metrics.agg(*sides).select("*", F.posexplode(F.lit(list(names))).alias("pos", "metric"))
+    return rows.select("metric", *[F.get(v, "pos").alias(v) for v in ("v1", "v2")]).fillna(0.0)
