@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sitedelta.operators.skew import top_k
 from sitedelta.sources.incremental import IncrementalTable, slices_of, weekly
+from sitedelta.sources.scratch import broadcast_if_small
 
 
 def upsert(
@@ -19,17 +20,34 @@ def upsert(
 ) -> None:
     """Merge a batch into the table, so that each key keeps the row that comes first in ``order``.
 
-    The table is sliced by the week of ``export_date``. Only the key columns of the whole table are
-    read, to find the batch's rivals; only the slices of those and of the batch are rewritten.
+    Of the whole table only the keys are read, to find the few that the batch delivers again. All
+    other rows of the batch are appended. A slice, which is a week of ``export_date``, is
+    rewritten only if one of its rows loses to the batch.
     """
     slicing = weekly(F.col("export_date"))
-    affected = batch.select("export_date")
-    if table.exists:
-        # A clash of two hashes merely has one more slice rewritten.
-        key_hash = F.xxhash64(*keys).alias("key_hash")
-        stored_keys = table.read().select(key_hash, "export_date")
-        rivals = stored_keys.join(batch.select(key_hash).distinct(), "key_hash", "left_semi")
-        affected = affected.union(rivals.select("export_date"))
-    touched = slices_of(affected, slicing)
-    winners = top_k(table.together_with(batch, touched), keys, order, 1).drop("rank")
-    table.commit(winners, progress, slicing, replace=touched)
+
+    def best(rows: DataFrame, *tie_break: Column) -> DataFrame:
+        return top_k(rows, keys, [*order, *tie_break], 1).drop("rank")
+
+    if not table.slices:
+        table.commit(best(batch), progress, slicing)
+        return
+
+    # Keys travel as hashes. A clash merely sends one more key into a contest that it wins alone.
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    stored_keys = table.read().select(key_hash, "export_date")
+    contested = broadcast_if_small(
+        stored_keys.join(batch.select(key_hash).distinct(), "key_hash", "semi")
+    )
+    hashes, same_hash = contested.select("key_hash"), F.xxhash64(*keys) == F.col("key_hash")
+
+    holders = table.read(slices_of(contested, slicing)).withColumn("stored", F.lit(True))
+    rivals = holders.unionByName(batch.withColumn("stored", F.lit(False)))
+    decided = best(rivals.join(hashes, same_hash, "semi"), F.desc("stored"))
+    new_winners = broadcast_if_small(decided.where(~F.col("stored")).drop("stored"))
+
+    outdated = slices_of(contested.join(new_winners, same_hash, "semi"), slicing)
+    survivors = table.read(outdated).join(new_winners, list(keys), "anti")
+    newcomers = best(batch).join(hashes, same_hash, "anti")
+    rows = newcomers.unionByName(new_winners).unionByName(survivors)
+    table.commit(rows, progress, slicing, replace=outdated)

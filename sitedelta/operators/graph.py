@@ -9,14 +9,19 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitedelta.operators.navigation import page_steps
-from sitedelta.operators.skew import HotKeys
+from sitedelta.operators.skew import HotKeys, salted_join, top_k
 from sitedelta.sources.scratch import broadcast_if_small, materialize
 
 STEPS_PER_SWEEP = 8
+# Ordinary navigation settles quickly; after so many sweeps, what robots left is dealt with.
+_PATIENT_SWEEPS = 3
+_LOOP_PAGES = 256
+_BOUNDS = ("low", "high")
 
 
 def _node(page: str) -> Column:
@@ -90,23 +95,46 @@ def page_importance(hits: DataFrame, damping: float = 0.85, tolerance: float = 0
 def click_distance(hits: DataFrame, start_page: str) -> DataFrame:
     """The fewest moves from ``start_page`` to each page; null where no route exists.
 
-    The search is breadth-first. Links of pages already passed are dropped after each sweep, so
-    the long, thin end of the search runs on what little is left.
+    The search is breadth-first, and drops the links of the pages it has passed after each sweep.
+    If it goes on for long, as along the trail of a crawler, it adds ever longer shortcuts.
     """
-    links = page_graph(hits)
-    pages, hot = links.where("own"), HotKeys.measure(links, ["source"])
-    links = links.select("source", "target", (~F.col("own")).cast("int").alias("clicks"))
-    update = [F.min(F.col("distance") + F.col("clicks")).alias("distance")]
+    graph = page_graph(hits)
+    pages, hot = graph.where("own"), HotKeys.measure(graph, ["source"])
+    links = graph.select("source", "target", "moves", (~F.col("own")).cast("int").alias("clicks"))
+    distance = F.col("distance")
+    update = [
+        F.min(distance + F.col("clicks")).alias("distance"),
+        F.min(F.when(F.col("clicks") == 0, distance)).alias("previous"),
+    ]
     frontier = pages.where(F.col("page") == start_page).select("source", F.lit(0).alias("distance"))
-    found = []
+    found, shortcuts = [], None
     for steps in count(STEPS_PER_SWEEP, STEPS_PER_SWEEP):
         found.append(_sweep(links, hot, frontier, update))
-        frontier = found[-1].where(F.col("distance") == steps)
-        if frontier.isEmpty():
+        if found[-1].where(~distance.eqNullSafe(F.col("previous"))).isEmpty():
             break
-        links = materialize(hot.join(links, found[-1].where(F.col("distance") < steps), "left_anti"))
-    nearest = reduce(DataFrame.union, found).groupBy("source").agg(F.min("distance").alias("distance"))
-    return pages.join(nearest, "source", "left").select("version", "page", "distance")
+        frontier = found[-1].where(distance >= steps)
+        if len(found) >= _PATIENT_SWEEPS:
+            shortcuts = _lengthen(shortcuts or _main_approaches(links))
+            links = links.unionByName(shortcuts, allowMissingColumns=True)
+        links = materialize(hot.join(links, found[-1].where(distance < steps), "anti"))
+    nearest = reduce(DataFrame.union, found).groupBy("source").agg(F.min(distance).alias("distance"))
+    return pages.join(nearest, "source", "left").select("version", "page", distance.cast("int"))
+
+
+def _main_approaches(links: DataFrame) -> DataFrame:
+    """For each page, the most used link that leads to it."""
+    main = top_k(links.where("clicks > 0"), ["target"], [F.desc("moves"), F.asc("source")], 1)
+    return materialize(main.select("source", "target", F.col("clicks").cast("long")))
+
+
+def _lengthen(routes: DataFrame) -> DataFrame:
+    """Extend one route per page backwards to four times its length, by doubling it twice."""
+    for _ in range(2):
+        earlier = routes.toDF("origin", "source", "earlier_clicks")
+        clicks = F.col("earlier_clicks") + F.col("clicks")
+        doubled = salted_join(routes, earlier, ["source"]).where(clicks < 2**31)
+        routes = materialize(doubled.select("origin", "target", clicks).toDF(*routes.columns))
+    return routes
 
 
 def reach_probability(hits: DataFrame, goal_page: str, tolerance: float = 0.001) -> DataFrame:
@@ -115,18 +143,51 @@ def reach_probability(hits: DataFrame, goal_page: str, tolerance: float = 0.001)
     ``low`` is the chance of having arrived after the steps so far and ``high`` adds the chance of
     still being under way. The true value lies between them, and the loop ends when they meet.
     """
-    links = page_graph(hits).withColumns({"source": F.col("target"), "target": F.col("source")})
+    backwards = {"source": F.col("target"), "target": F.col("source")}
+    departures = {"departures": F.col("page_hits") - F.col("self_moves")}
+    links = page_graph(hits).withColumns(backwards | departures)
     pages, hot = links.where("own"), HotKeys.measure(links, ["source"])
     is_goal = F.col("page") == goal_page
-    departures = F.max(F.col("page_hits") - F.col("self_moves"))
     update = [
         F.when(F.bool_or(is_goal), 1.0)
-        .otherwise(F.sum(F.col("moves") * F.col(bound)) / departures)
+        .otherwise(F.sum(F.col("moves") * F.col(bound)) / F.max("departures"))
         .alias(bound)
-        for bound in ("low", "high")
+        for bound in _BOUNDS
     ]
     bounds = pages.select("source", is_goal.cast("double").alias("low"), F.lit(1.0).alias("high"))
-    while not bounds.where(F.col("high") - F.col("low") >= tolerance).isEmpty():
+    widest = 1.0
+    for sweeps in count(1):
         bounds = _sweep(links, hot, bounds, update)
+        before, widest = widest, bounds.agg(F.max(F.col("high") - F.col("low"))).first()[0] or 0.0
+        if widest < tolerance:
+            break
+        if sweeps >= _PATIENT_SWEEPS and widest > before / 2:
+            bounds = _settle_loops(links, hot, bounds)
     reach = F.col("low").alias("reach_probability")
     return pages.join(bounds, "source").select("version", "page", "page_hits", reach)
+
+
+def _settle_loops(links: DataFrame, hot: HotKeys, bounds: DataFrame) -> DataFrame:
+    """Solve the equations of the few busiest undecided pages directly, given all other bounds.
+
+    A robot that circles a few pages a million times would hold walkers there for as many steps.
+    The bounds stay valid whichever pages are chosen, and later sweeps finish the rest.
+    """
+    gap, source = F.col("high") - F.col("low"), F.col("source")
+    undecided = links.where("own").join(bounds, "source").where(gap > 0)
+    loop = undecided.orderBy(F.desc(gap * F.log1p("departures")), source).take(_LOOP_PAGES)
+    place = {bytes(page.source): n for n, page in enumerate(loop)}
+    onward = hot.join(links.where(F.col("target").isin(*place)), bounds)
+    terms = onward.groupBy("target", F.when(source.isin(*place), source)).agg(
+        F.sum("moves"), *[F.sum(F.col("moves") * F.col(bound)) for bound in _BOUNDS]
+    )
+    matrix, known = np.diag([float(page.departures) for page in loop]), np.zeros((len(loop), 2))
+    for page, next_in_loop, moves, *weighted_bounds in terms.collect():
+        if next_in_loop is None:
+            known[place[bytes(page)]] = weighted_bounds
+        else:
+            matrix[place[bytes(page)], place[bytes(next_in_loop)]] -= moves
+    # Rounding keeps a chance of exactly 0 free of numerical noise.
+    solved = zip(place, *np.linalg.solve(matrix, known).round(12).clip(0, 1).T.tolist())
+    settled = bounds.sparkSession.createDataFrame(list(solved), bounds.schema)
+    return bounds.where(~source.isin(*place)).union(settled)

@@ -112,12 +112,11 @@ def top_paths(visits: DataFrame, hits: DataFrame, k: int = 100) -> DataFrame:
     longer than the row it came from.
     """
     lists = visits.groupBy("version", "watch_ids").agg(F.count("*").alias("visits"))
+    each_id = F.posexplode(id_digits(F.col("watch_ids"), within_64_bits=False)).alias("pos", "digits")
     listed = lists.withColumn("list_key", F.unhex(F.md5("watch_ids"))).select(
-        "list_key",
-        "version",
-        "visits",
-        F.posexplode(id_digits(F.col("watch_ids"), within_64_bits=False)).alias("pos", "digits"),
+        "list_key", "version", "visits", each_id
     )
+    hot = HotKeys.measure(visits.select("version", each_id), ["digits", "version"])
     pages = (
         hits.where(is_web_url(F.col("url")))
         .groupBy(F.col("watch_id").cast("string").alias("digits"), "version")
@@ -125,7 +124,7 @@ def top_paths(visits: DataFrame, hits: DataFrame, k: int = 100) -> DataFrame:
     )
     in_list_order = F.sort_array(F.collect_list(F.struct("pos", "page")))["page"]
     routes = (
-        salted_join(listed.dropna(subset=["digits"]), pages, ["digits", "version"])
+        hot.join(listed, pages)
         .groupBy("list_key", "version", "visits")
         .agg(in_list_order.alias("pages"))
         .groupBy("version", _without_repeats(F.col("pages")).alias("route"))

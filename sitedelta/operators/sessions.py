@@ -1,7 +1,7 @@
 """Sessions formed from hits: a client's hits with no pause longer than the timeout.
 
-Hits and sessions share one shape, the span, so stored sessions merge with late hits in the same
-way as hits merge with each other.
+A span is a stretch of a session: its first hit, its last hit and the number of hits. Sessions are
+spans too, so stored ones merge with late hits in the same way as those merge with each other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,19 +19,6 @@ def distinct_hits(hits: DataFrame) -> DataFrame:
     return hits.dropna(subset=HIT_KEY).groupBy(*HIT_KEY).agg(F.min("url").alias("url"))
 
 
-def _merge_by(spans: DataFrame, group: Column) -> DataFrame:
-    """Deliveries of one hit may differ in the URL; at both ends, the smallest non-null one wins."""
-    first, last = F.col("first_hit"), F.col("last_hit")
-    earliest = F.struct(first.ts, first.watch_id, first.url.isNull(), first.url)
-    latest = F.struct(-elapsed(last.ts), -last.watch_id, last.url.isNull(), last.url)
-    merged = spans.groupBy(*CLIENT, group.alias("group")).agg(
-        F.min_by(first, earliest).alias("first_hit"),
-        F.min_by(last, latest).alias("last_hit"),
-        F.sum("hits_count").alias("hits_count"),
-    )
-    return merged.drop("group")
-
-
 def hit_spans(hits: DataFrame, counts: Column, timeout_sec: int = SESSION_TIMEOUT_SEC) -> DataFrame:
     """Distinct hits, merged within fixed slots as wide as the timeout.
 
@@ -39,20 +26,37 @@ def hit_spans(hits: DataFrame, counts: Column, timeout_sec: int = SESSION_TIMEOU
     robot with one row per slot. Only hits for which ``counts`` holds add to ``hits_count``.
     """
     hit = F.struct("ts", "watch_id", "url")
-    spans = hits.withColumns({"first_hit": hit, "last_hit": hit, "hits_count": counts.cast("long")})
-    return _merge_by(spans, time_slot(F.col("ts"), timeout_sec))
+    slots = hits.groupBy(*CLIENT, time_slot(F.col("ts"), timeout_sec).alias("slot"))
+    spans = slots.agg(
+        F.min(hit).alias("first_hit"),
+        F.max(hit).alias("last_hit"),
+        F.count_if(counts).alias("hits_count"),
+    )
+    return spans.drop("slot")
 
 
 def join_spans(spans: DataFrame, timeout_sec: int = SESSION_TIMEOUT_SEC) -> DataFrame:
-    """Merge each client's spans that overlap or lie within the timeout of each other."""
+    """Merge each client's spans that overlap or lie within the timeout of each other.
+
+    Two spans may end in different deliveries of one hit; then the smallest non-null URL wins.
+    """
+    first, last = F.col("first_hit"), F.col("last_hit")
     in_order = Window.partitionBy(*CLIENT).orderBy("start")
-    reached = F.max("last_hit.ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = (
-        spans.withColumn("start", F.col("first_hit.ts"))
+    reached = F.max(last.ts).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earliest = F.struct(first.ts, first.watch_id, first.url.isNull(), first.url)
+    latest = F.struct(-elapsed(last.ts), -last.watch_id, last.url.isNull(), last.url)
+    return (
+        spans.withColumn("start", first.ts)
         .withColumn("opens", F.col("start") - reached > seconds(timeout_sec))
         .withColumn("session_no", F.count_if("opens").over(in_order))
+        .groupBy(*CLIENT, "session_no")
+        .agg(
+            F.min_by(first, earliest).alias("first_hit"),
+            F.min_by(last, latest).alias("last_hit"),
+            F.sum("hits_count").alias("hits_count"),
+        )
+        .drop("session_no")
     )
-    return _merge_by(numbered, F.col("session_no"))
 
 
 def describe_sessions(spans: DataFrame) -> DataFrame:

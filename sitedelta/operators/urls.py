@@ -84,18 +84,12 @@ def page_churn(hits: DataFrame, site: Site, versions: Versions = V1_V2) -> DataF
 
 
 def section_rollup(hits: DataFrame) -> DataFrame:
-    """Hits, views and exact users by host and section, with host and version subtotals.
-
-    Hits are first reduced to one row per client and section, so the three grains multiply that
-    table and not the log.
-    """
-    url = F.col("url")
-    clients = hits.groupBy(
-        "version", host_of(url).alias("host"), section_of(url).alias("section"), "client_id"
-    ).agg(measures.total_hits(), measures.views())
+    """Hits, views and exact users by host and section, with host and version subtotals."""
     keys = ["version", "host", "section"]
-    totals = clients.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
-        measures.total("total_hits"), measures.total("views"), measures.unique_users()
+    totals = (
+        hits.withColumns({"host": host_of(F.col("url")), "section": section_of(F.col("url"))})
+        .groupingSets([keys, keys[:2], keys[:1]], *keys)
+        .agg(measures.total_hits(), measures.views(), measures.unique_users())
     )
     grain = (
         F.when(F.col("host").isNull(), "version")

@@ -11,12 +11,15 @@ from tests.samples import SHOP, hit, write_tables
 
 @pytest.fixture(scope="module")
 def maze_dir(tmp_path_factory):
-    """A long corridor with a way back, a trap, an island and a version without the home page."""
-    corridor = [f"{SHOP}/guide/{n}" for n in range(19)]
+    """A crawler's trail, robots in circles, an island and a version without the home page."""
+    corridor = [f"{SHOP}/guide/{n}" for n in range(400)]
     walks = [
         [HOME_PAGE, *corridor, CHECKOUT.third, corridor[2]],
         [corridor[4], *[f"{SHOP}/reload"] * 300, corridor[5]],
-        [corridor[9], *[f"{SHOP}/ping", f"{SHOP}/pong"] * 3],
+        [corridor[9], *[f"{SHOP}/ping", f"{SHOP}/pong"] * 3000],
+        [corridor[20], *[f"{SHOP}/{name}" for name in "abc"] * 3000, corridor[390]],
+        [f"{SHOP}/b"],
+        [corridor[30], corridor[200], corridor[199]],
         [f"{SHOP}/island"],
     ]
     rows = [hit(n, url, n, client) for client, walk in enumerate(walks) for n, url in enumerate(walk)]
