@@ -274,8 +274,9 @@ def stream_severity(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 @_command("name", "--input", "--output")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store the result of a ready-made query over a folder of standard tables."""
-    return write_table(ready_made_queries()[args.name](spark, args.input), args.output)
+    """Run a ready-made query on a folder of standard tables and store it as OUTPUT/NAME."""
+    result = ready_made_queries()[args.name](spark, args.input)
+    return write_table(result, f"{args.output}/{args.name}")
 
 
 def build_parser() -> argparse.ArgumentParser:

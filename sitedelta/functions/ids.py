@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitedelta.functions.json_text import STRICT, is_json
+from sitedelta.functions.json_text import is_json
 
 ID_TYPE = "decimal(20,0)"
 
@@ -24,7 +24,7 @@ def parse_id_list(text: Column) -> Column:
     """The elements of a JSON array as strings; null if the text is anything else."""
     # The parser drops the sign of -0, which would then pass for an id.
     signed = F.replace(text, F.lit("-0"), F.lit("-1"))
-    return F.when(is_json(text), F.from_json(signed, "array<string>", STRICT))
+    return F.when(is_json(text), F.from_json(signed, "array<string>"))
 
 
 def _to_whole_number(text: Column) -> Column:
@@ -54,7 +54,8 @@ def id_digits(text: Column, within_64_bits: bool = True) -> Column:
 def list_length(text: Column) -> Column:
     """The number of elements, usable or not; null if the text is no JSON array."""
     commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    return F.when(text.rlike(_PLAIN_LIST), commas + 1).otherwise(F.array_size(parse_id_list(text)))
+    # Unlike from_json, these functions keep the surrounding stage in generated code.
+    return F.when(text.rlike(_PLAIN_LIST), commas + 1).when(is_json(text), F.json_array_length(text))
 
 
 def has_one_element(text: Column) -> Column:

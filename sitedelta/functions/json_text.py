@@ -8,9 +8,11 @@ the second element only if the text was one whole value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# Rules out what get_json_object would let pass: single quotes and raw control characters.
+_STANDARD_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\[^'])*+")*+\z"""
+
 
 def _sealed(text: Column) -> tuple[Column, Column]:
     seal = F.xxhash64(text).cast("string")
@@ -20,7 +22,7 @@ def _sealed(text: Column) -> tuple[Column, Column]:
 def is_json(text: Column) -> Column:
     """Whether the text is one JSON value with nothing but white space around it. Never null."""
     sealed, seal = _sealed(text)
-    return F.slice(F.from_json(sealed, "array<string>", STRICT), 2, 2).eqNullSafe(F.array(seal))
+    return F.get_json_object(sealed, "$[1]").eqNullSafe(seal) & text.rlike(_STANDARD_STRINGS)
 
 
 def is_json_object(text: Column) -> Column:

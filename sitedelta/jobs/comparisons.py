@@ -6,6 +6,7 @@ Each job leaves three tables under ``output``: the ``changes``, their ``counts``
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitedelta.jobs.parallel import run_together
 from sitedelta.operators import compare, snapshots
 from sitedelta.operators.profile import table_profile
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Versions
@@ -13,9 +14,12 @@ from sitedelta.sources.tables import read_table, write_table
 
 
 def _store(changes: DataFrame, key: str, table: DataFrame, source: str, output: str) -> DataFrame:
-    stored = write_table(changes, f"{output}/changes")
+    stored, _ = run_together(
+        table.sparkSession,
+        lambda: write_table(changes, f"{output}/changes"),
+        lambda: write_table(table_profile(table, source), f"{output}/profile"),
+    )
     write_table(compare.comparison_counts(stored, key), f"{output}/counts")
-    write_table(table_profile(table, source), f"{output}/profile")
     return stored
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitedelta.jobs.metrics import GOAL_VISIT_COLUMNS, HIT_COLUMNS
-from sitedelta.operators import compare
+from sitedelta.jobs.parallel import run_together
+from sitedelta.operators.compare import (
+    as_findings,
+    compare_goals,
+    compare_metrics,
+    significant_metrics,
+)
 from sitedelta.operators.findings import flatten_reports, grade
 from sitedelta.operators.goals import goal_stats
 from sitedelta.operators.site import site_metrics
@@ -72,34 +78,29 @@ def run_graded_findings(
     visit_rows = read_log(spark, VISITS, visits, GOAL_VISIT_COLUMNS)
     hit_rows = read_log(spark, HITS, hits, HIT_COLUMNS)
     logs = [_describe(spark, source) for source in (visits, hits)]
+    settings = {"versions": versions, "threshold": float(threshold)}
 
-    def report(
-        scope: str,
-        measure: Callable[[], DataFrame],
-        compare_table: Callable[..., DataFrame],
-        write: Callable[[DataFrame, str], None],
-    ) -> Stage:
-        metrics = run_stage(spark, f"{output}/{scope}_metrics", logs, measure)
+    def report(scope: str, measured: DataFrame, comparison: Callable, write: Callable) -> Stage:
+        metrics = run_stage(spark, f"{output}/{scope}_metrics", logs, lambda: measured)
         changes = run_stage(
             spark,
             f"{output}/{scope}_changes",
-            (metrics.token, versions, float(threshold)),
-            lambda: compare_table(
-                read_table(spark, metrics.path), versions=versions, threshold=threshold
-            ),
+            (metrics.token, settings),
+            lambda: comparison(read_table(spark, metrics.path), **settings),
         )
         return run_stage(
             spark,
             f"{output}/{scope}_reports",
             changes.token,
-            lambda: compare.as_findings(compare.significant_metrics(read_table(spark, changes.path))),
+            lambda: as_findings(significant_metrics(read_table(spark, changes.path))),
             write,
         )
 
-    site = report(
-        "site", lambda: site_metrics(visit_rows, hit_rows), compare.compare_metrics, write_reports
+    site, goal = run_together(
+        spark,
+        lambda: report("site", site_metrics(visit_rows, hit_rows), compare_metrics, write_reports),
+        lambda: report("goal", goal_stats(visit_rows), compare_goals, _write_goal_reports),
     )
-    goal = report("goal", lambda: goal_stats(visit_rows), compare.compare_goals, _write_goal_reports)
     graded = run_stage(
         spark,
         f"{output}/graded_findings",

@@ -16,13 +16,13 @@ log = logging.getLogger(__name__)
 
 
 def quarantine_visits(visits: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Write each visit whole to ``lists=clean`` or ``lists=quarantine``, and return the faults.
+    """Write each visit whole to ``visits/lists=clean`` or ``visits/lists=quarantine``.
 
     Both folders come from one pass and one commit, so they always add up to the input. With
-    ``strict``, a list that is no JSON array stops the job.
+    ``strict``, a list that is no JSON array stops the job. Returns the faults.
     """
     verdict = F.when(has_faulty_list(strict), "quarantine").otherwise("clean")
-    stored = write_table(visits.withColumn("lists", verdict), output, split_by="lists")
+    stored = write_table(visits.withColumn("lists", verdict), f"{output}/visits", split_by="lists")
     return list_faults(stored.where(F.col("lists") == "quarantine"))
 
 

@@ -6,6 +6,7 @@ running it again after a stop leaves the same tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitedelta.jobs.parallel import run_together
 from sitedelta.operators import goals, site, urls
 from sitedelta.settings import V1_V2, Site, Versions
 from sitedelta.sources.logs import HITS, VISITS, LogSource, read_log
@@ -22,6 +23,12 @@ def _store_site_tables(metrics: DataFrame, output: str, versions: Versions) -> D
     return stored
 
 
+def _store_goal_tables(stats: DataFrame, output: str, versions: Versions) -> DataFrame:
+    stored = write_table(stats, f"{output}/goal_stats", split_by="version")
+    common = goals.keep_common_goals(stored, versions)
+    return write_table(common, f"{output}/goal_stats_common_{versions.base}_{versions.other}")
+
+
 def run_site_metrics(
     spark: SparkSession, visits: LogSource, hits: LogSource, output: str, versions: Versions = V1_V2
 ) -> DataFrame:
@@ -43,9 +50,13 @@ def run_url_metrics(
     """Store the site tables, over all hosts, and ``url_metrics`` by version; return the latter."""
     visit_rows = read_log(spark, VISITS, visits, VISIT_COLUMNS)
     hit_rows = read_log(spark, HITS, hits, HIT_COLUMNS)
-    _store_site_tables(site.site_metrics(visit_rows, hit_rows), output, versions)
     busiest = urls.url_metrics(visit_rows, hit_rows, website, top_n)
-    return write_table(busiest, f"{output}/url_metrics", split_by="version")
+    _, stored = run_together(
+        spark,
+        lambda: _store_site_tables(site.site_metrics(visit_rows, hit_rows), output, versions),
+        lambda: write_table(busiest, f"{output}/url_metrics", split_by="version"),
+    )
+    return stored
 
 
 def run_goal_metrics(
@@ -57,7 +68,10 @@ def run_goal_metrics(
     """
     visit_rows = read_log(spark, VISITS, visits, GOAL_VISIT_COLUMNS)
     hit_rows = read_log(spark, HITS, hits, HIT_COLUMNS)
-    _store_site_tables(site.site_metrics_with_goals(visit_rows, hit_rows), output, versions)
-    stats = write_table(goals.goal_stats(visit_rows), f"{output}/goal_stats", split_by="version")
-    common = goals.keep_common_goals(stats, versions)
-    return write_table(common, f"{output}/goal_stats_common_{versions.base}_{versions.other}")
+    metrics = site.site_metrics_with_goals(visit_rows, hit_rows)
+    _, common = run_together(
+        spark,
+        lambda: _store_site_tables(metrics, output, versions),
+        lambda: _store_goal_tables(goals.goal_stats(visit_rows), output, versions),
+    )
+    return common

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitedelta.operators.skew import top_k
 from sitedelta.sources.incremental import IncrementalTable, slices_of, weekly
-from sitedelta.sources.scratch import broadcast_if_small
+from sitedelta.sources.scratch import broadcast_if_small, materialize
 
 
 def upsert(
@@ -33,12 +33,13 @@ def upsert(
         table.commit(best(batch), progress, slicing)
         return
 
+    # From here on each side holds a key once, so no join below can be skewed.
+    batch = materialize(best(batch))
+
     # Keys travel as hashes. A clash merely sends one more key into a contest that it wins alone.
     key_hash = F.xxhash64(*keys).alias("key_hash")
     stored_keys = table.read().select(key_hash, "export_date")
-    contested = broadcast_if_small(
-        stored_keys.join(batch.select(key_hash).distinct(), "key_hash", "semi")
-    )
+    contested = broadcast_if_small(stored_keys.join(batch.select(key_hash), "key_hash", "semi"))
     hashes, same_hash = contested.select("key_hash"), F.xxhash64(*keys) == F.col("key_hash")
 
     holders = table.read(slices_of(contested, slicing)).withColumn("stored", F.lit(True))
@@ -48,6 +49,6 @@ def upsert(
 
     outdated = slices_of(contested.join(new_winners, same_hash, "semi"), slicing)
     survivors = table.read(outdated).join(new_winners, list(keys), "anti")
-    newcomers = best(batch).join(hashes, same_hash, "anti")
+    newcomers = batch.join(hashes, same_hash, "anti")
     rows = newcomers.unionByName(new_winners).unionByName(survivors)
     table.commit(rows, progress, slicing, replace=outdated)

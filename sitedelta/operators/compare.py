@@ -44,13 +44,14 @@ def pair_versions(
     """``value`` in the base version as ``a`` and in the other as ``b``, for keys that have both.
 
     Null is a key like any other. A second row for a key in one version fails the job, unless
-    ``allow_copies`` is set and its value is the same.
+    ``allow_copies`` is set and the two rows are equal throughout.
     """
     sides, clash = [], F.lit(False)
     for side, label in zip("ab", versions):
-        own = F.when(F.col("version") == label, value)
-        sides.append(F.max(own).alias(side))
-        clash |= F.min(own) != F.max(own) if allow_copies else F.count(own) > 1
+        own = F.col("version") == label
+        sides.append(F.any_value(F.when(own, value), True).alias(side))
+        row = F.when(own, F.struct(*[f"`{name}`" for name in table.columns]))
+        clash |= F.min(row) != F.max(row) if allow_copies else F.count_if(own) > 1
     message = F.concat(F.lit("A version holds conflicting rows for the key "), json_record(*keys))
     paired = F.col("a").isNotNull() & F.col("b").isNotNull()
     return (
@@ -63,15 +64,17 @@ def pair_versions(
 
 
 def pair_metric_versions(
-    table: DataFrame, keys: Sequence[str], versions: Versions = V1_V2, allow_copies: bool = False
+    table: DataFrame,
+    keys: Sequence[str],
+    metrics: Sequence[str],
+    versions: Versions = V1_V2,
+    allow_copies: bool = False,
 ) -> DataFrame:
-    """``keys, metric, v1_value, v2_value`` for every numeric column; NaN and infinity are null."""
-    metrics = numeric_metrics(table, keys)
-    values = F.array(*[F.col(f"`{name}`").cast("double") for name in metrics])
-    paired = pair_versions(table, keys, values, versions, allow_copies)
+    """The ``metrics`` as rows of ``keys, metric, v1_value, v2_value``; non-finite values are null."""
+    values = F.array(*[F.expr(f"double(`{name}`)") for name in metrics])
     return (
-        paired.withColumn("metric", F.lit(metrics))
-        .select(*keys, F.inline(F.arrays_zip("metric", "a", "b")))
+        pair_versions(table, keys, values, versions, allow_copies)
+        .select(*keys, F.inline(F.arrays_zip(F.lit(list(metrics)).alias("metric"), "a", "b")))
         .select(
             *keys,
             "metric",
@@ -81,6 +84,13 @@ def pair_metric_versions(
     )
 
 
+def pair_goal_versions(stats: DataFrame, versions: Versions = V1_V2) -> DataFrame:
+    """The two means of every goal that both versions have; a null goal id pairs with nothing."""
+    require_columns(stats, GOAL_STATS_COLUMNS, "The goal statistics table")
+    known = stats.where(F.col("goal_id").isNotNull())
+    return pair_metric_versions(known, ["goal_id"], ["avg_steps", "avg_duration_sec"], versions)
+
+
 def with_change(
     pairs: DataFrame,
     threshold: float = SIGNIFICANT_PERCENT,
@@ -99,16 +109,15 @@ def compare_metrics(
 ) -> DataFrame:
     """The change of every numeric column for every key; without keys, of the site as a whole."""
     require_columns(table, [*keys, "version"], "The metrics table")
-    return with_change(pair_metric_versions(table, keys, versions), threshold)
+    pairs = pair_metric_versions(table, keys, numeric_metrics(table, keys), versions)
+    return with_change(pairs, threshold)
 
 
 def compare_goals(
     stats: DataFrame, versions: Versions = V1_V2, threshold: float = SIGNIFICANT_PERCENT
 ) -> DataFrame:
     """The change of the mean steps and duration of every goal that both versions have."""
-    require_columns(stats, GOAL_STATS_COLUMNS, "The goal statistics table")
-    known = stats.select(*GOAL_STATS_COLUMNS).where(F.col("goal_id").isNotNull())
-    return with_change(pair_metric_versions(known, ["goal_id"], versions), threshold, goal_change)
+    return with_change(pair_goal_versions(stats, versions), threshold, goal_change)
 
 
 def significant_metrics(changes: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def _sweep(links: DataFrame, hot: HotKeys, values: DataFrame, update: Sequence[C
     """Repeatedly give each node the ``update`` aggregates over the rows that lead to it."""
     node = F.col("target").alias("source")
     for _ in range(STEPS_PER_SWEEP):
-        values = hot.join(links, values).groupBy(node).agg(*update)
+        # Hashing each partition's values spares sorting the much larger links at every step.
+        values = hot.join(links, values.hint("shuffle_hash")).groupBy(node).agg(*update)
     return materialize(values)
 
 
@@ -128,8 +129,8 @@ def _main_approaches(links: DataFrame) -> DataFrame:
 
 
 def _lengthen(routes: DataFrame) -> DataFrame:
-    """Extend one route per page backwards to four times its length, by doubling it twice."""
-    for _ in range(2):
+    """Extend one route per page backwards to eight times its length, by doubling it."""
+    for _ in range(3):
         earlier = routes.toDF("origin", "source", "earlier_clicks")
         clicks = F.col("earlier_clicks") + F.col("clicks")
         doubled = salted_join(routes, earlier, ["source"]).where(clicks < 2**31)

@@ -44,12 +44,14 @@ def page_section() -> Column:
     return F.substring_index("page", "/", 1)
 
 
-def _measures(snapshots: DataFrame) -> DataFrame:
-    return require_columns(snapshots, ["page", "version"], "The snapshot table").drop("page_id")
+def _measures(snapshots: DataFrame) -> list[str]:
+    return numeric_metrics(snapshots, keys=["page", "page_id"])
 
 
 def _paired_measures(snapshots: DataFrame, versions: Versions) -> DataFrame:
-    return pair_metric_versions(_measures(snapshots), ["page"], versions, allow_copies=True)
+    require_columns(snapshots, ["page", "version"], "The snapshot table")
+    measures = _measures(snapshots)
+    return pair_metric_versions(snapshots, ["page"], measures, versions, allow_copies=True)
 
 
 def compare_pages(
@@ -64,8 +66,7 @@ def count_page_changes(
     snapshots: DataFrame, versions: Versions = V1_V2, threshold: float = SIGNIFICANT_PERCENT
 ) -> DataFrame:
     """For every measure, the pages compared and those on which it rose or fell significantly."""
-    names = F.lit(numeric_metrics(_measures(snapshots)))
-    every_measure = snapshots.sparkSession.tvf.explode(names).toDF("metric")
+    every_measure = snapshots.sparkSession.tvf.explode(F.lit(_measures(snapshots))).toDF("metric")
     change, significant = F.col("relative_change"), F.col("significant")
     return (
         compare_pages(snapshots, versions, threshold)
@@ -150,9 +151,10 @@ def scale_where(table: DataFrame, rules: Sequence[ScaleRule]) -> DataFrame:
 
 def page_prompts(snapshots: DataFrame, template: str, versions: Versions = V1_V2) -> DataFrame:
     """The template filled for each paired page from ``{page}``, ``{column_a}`` and ``{column_b}``."""
-    stems = {name[:-2] for name in placeholders(template)}
-    used = [column for column in snapshots.columns if column in stems or column == "version"]
+    wanted = {name[:-2] for name in placeholders(template)} | {"page", "version"}
+    used = [column for column in snapshots.columns if column in wanted]
     values = {f"{column}_{side}": F.col(side)[column] for column in used for side in "ab"}
     prompt = render_prompt(template, values | {"page": F.col("page")})
-    paired = pair_versions(snapshots, ["page"], F.struct(*used), versions, allow_copies=True)
+    narrow = snapshots.select(*used)
+    paired = pair_versions(narrow, ["page"], F.struct(*used), versions, allow_copies=True)
     return paired.select("page", prompt.alias("prompt"))

@@ -55,18 +55,18 @@ def scorecard(
     ``net_share`` is the percentage of sessions on pages that got better, less that on pages that
     got worse.
     """
-    values = F.array(*[signal.value() for signal in signals]).alias("values")
-    row = F.struct(F.greatest("sessions", F.lit(0)).cast("double").alias("sessions"), values)
-    cells = pair_versions(snapshots, ["page"], row, versions, allow_copies=True).select(
+    pages = snapshots.select(
+        "page",
+        "version",
+        F.greatest("sessions", F.lit(0)).cast("double").alias("sessions"),
+        F.array(*[signal.value() for signal in signals]).alias("values"),
+    )
+    names, weights = F.lit([s.name for s in signals]), F.lit([s.weight for s in signals])
+    by_signal = F.inline(F.arrays_zip(names, weights, "a.values", "b.values"))
+    measured = F.struct("sessions", "values")
+    cells = pair_versions(pages, ["page"], measured, versions, allow_copies=True).select(
         (F.col("a.sessions") + F.col("b.sessions")).alias("sessions"),
-        F.inline(
-            F.arrays_zip(
-                F.lit([signal.name for signal in signals]),
-                F.lit([signal.weight for signal in signals]),
-                "a.values",
-                "b.values",
-            )
-        ).alias("signal", "weight", "before", "after"),
+        by_signal.alias("signal", "weight", "before", "after"),
     )
     gain = metric_change(F.col("before"), F.col("after")) * F.signum("weight")
     vote = F.when(gain > threshold, 1).when(gain < -threshold, -1).when(gain.isNotNull(), 0)

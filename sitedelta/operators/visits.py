@@ -13,9 +13,15 @@ def with_hits_count(visits: DataFrame) -> DataFrame:
     return visits.withColumn("hits_count", list_length(F.col("watch_ids")))
 
 
-def goal_ids() -> Column:
-    """The visit's goals in list order, with repeats and with null for what is no id."""
-    return id_digits(F.col("goal_ids")).cast(f"array<{ID_TYPE}>")
+def with_goal_ids(visits: DataFrame) -> DataFrame:
+    """Add ``goals``: the visit's goals in list order, with repeats and null for what is no id."""
+    return visits.withColumn("goals", id_digits(F.col("goal_ids")).cast(f"array<{ID_TYPE}>"))
+
+
+def _elements(rows: DataFrame, parsed_list: str, name: str) -> DataFrame:
+    # With an inner explode, Spark would parse each list again to filter out the empty ones.
+    elements = rows.select("*", F.posexplode_outer(parsed_list).alias("pos", name))
+    return elements.where(F.col("pos").isNotNull()).drop(parsed_list)
 
 
 def visits_with_goal(visits: DataFrame) -> DataFrame:
@@ -25,7 +31,7 @@ def visits_with_goal(visits: DataFrame) -> DataFrame:
 
 def explode_goals(visits: DataFrame) -> DataFrame:
     """One row for each occurrence of a goal, so a goal listed twice weighs twice."""
-    return visits_with_goal(visits).withColumn("goal_id", F.explode(goal_ids()))
+    return _elements(with_goal_ids(visits_with_goal(visits)), "goals", "goal_id").drop("pos")
 
 
 def _each_list(visits: DataFrame) -> DataFrame:
@@ -34,15 +40,14 @@ def _each_list(visits: DataFrame) -> DataFrame:
 
 def list_elements(visits: DataFrame) -> DataFrame:
     """One typed row for each element of either list of each visit row."""
-    visit = ["version", "visit_id", "list_name"]
-    lists = _each_list(visits).select(*visit, id_digits(F.col("raw_text")).alias("ids"))
-    # With an inner explode, Spark would parse each list again to filter out the empty ones.
-    elements = lists.select(*visit, F.array_size("ids").alias("length"), F.posexplode_outer("ids"))
-    return elements.where(F.col("pos").isNotNull()).select(
-        *visit,
+    lists = _each_list(visits).withColumn("ids", id_digits(F.col("raw_text")))
+    return _elements(lists.withColumn("list_length", F.array_size("ids")), "ids", "digits").select(
+        "version",
+        "visit_id",
+        "list_name",
         (F.col("pos") + 1).alias("element_no"),
-        F.col("length").alias("list_length"),
-        F.col("col").cast(ID_TYPE).alias("element_id"),
+        "list_length",
+        F.col("digits").cast(ID_TYPE).alias("element_id"),
     )
 
 

@@ -51,8 +51,7 @@ FROM lists
 
 def visit_list_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the visits with a faulty id list, and say what is wrong with each."""
-    output = f"{scratch_folder(spark, 'quarantine')}/visits"
-    return quarantine_visits(load(spark, data_dir, "visits"), output)
+    return quarantine_visits(load(spark, data_dir, "visits"), scratch_folder(spark, "quarantine"))
 
 
 LIST_FAULTS_SQL = f"""

@@ -34,8 +34,8 @@ def test_a_stream_catches_up_and_ends(spark, shop_dir, tmp_path):
 
 
 def test_a_ready_made_query_runs_by_name(spark, shop_dir, tmp_path):
-    run(f"query top_pages --input {shop_dir} --output {tmp_path}/top")
-    assert read_table(spark, f"{tmp_path}/top").count() == 20
+    run(f"query top_pages --input {shop_dir} --output {tmp_path}")
+    assert read_table(spark, f"{tmp_path}/top_pages").count() == 20
 
 
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):

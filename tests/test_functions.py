@@ -78,8 +78,9 @@ def test_id_lists_agree_with_a_json_parser(spark, cases):
 
 
 def test_json_must_be_the_whole_text(spark):
-    valid = ["{}", " 1 ", '"a"', "null", '{"a": 1, "a": 2}']
+    valid = ["{}", " 1 ", '"a"', "null", '{"a": 1, "a": 2}', json.dumps('it\'s "\\\'')]
     invalid = [None, "", "1,2", "{} {}", "{}]", '{},"x"]', "{'a': 1}", "[1", "Infinity"]
+    invalid += ['"\\\'"', '["\\x"]', '["a\tb"]', "[1 /**/]", "[+1]", "[1.]", "\ufeff[]"]
     expected = [True] * len(valid) + [False] * len(invalid)
     assert evaluate(spark, valid + invalid, "string", json_text.is_json) == expected
 

@@ -211,7 +211,7 @@ def test_intake_saves_valid_replies_whole_and_replaces_earlier_output(spark, tmp
 def test_clean_and_quarantined_visits_add_up_to_the_input(spark, awkward_dir, tmp_path):
     visits = read_table(spark, f"{awkward_dir}/visits.parquet")
     intake.quarantine_visits(visits, f"{tmp_path}/a")
-    clean, faulty = (read_table(spark, f"{tmp_path}/a/lists={x}") for x in ("clean", "quarantine"))
+    clean, faulty = (read_table(spark, f"{tmp_path}/a/visits/lists={x}") for x in ("clean", "quarantine"))
     assert_rows(clean.union(faulty), visits.collect())
     assert intake.quarantine_visits(clean, f"{tmp_path}/b", strict=True).isEmpty()
 
