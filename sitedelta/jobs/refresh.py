@@ -43,12 +43,12 @@ def _pending_batches(table: IncrementalTable, size: int, *logs: DataFrame) -> It
 def upsert_visits(
     visits: DataFrame, output: str, exports_per_batch: int = EXPORTS_PER_BATCH
 ) -> DataFrame:
-    """Keep the current form of every visit in the table at ``output``, and return that table.
+    """Keep the current form of every visit in ``<output>/visits``, and return that table.
 
     The latest export wins, then the longer visit, then the greater value in the first other
     column that differs. That is a total order, so the order of the batches does not matter.
     """
-    table = IncrementalTable(visits.sparkSession, output)
+    table = IncrementalTable(visits.sparkSession, f"{output}/visits")
     keys, leading = ["visit_id", "version"], ["export_date", "visit_duration"]
     ranking = leading + [name for name in visits.columns if name not in keys + leading]
     order = [F.desc_nulls_last(name) for name in ranking]

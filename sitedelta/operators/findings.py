@@ -26,7 +26,11 @@ GOAL_FIELDS = {"goal_id": json_text.identifier_field, "goal_name": json_text.tex
 
 
 def _last_name_wins(text: Column, lists: tuple[str, ...]) -> Column:
-    """An object as a variant, rebuilt from the known fields; ``lists`` are its nested arrays."""
+    """An object as a variant, rebuilt from the known fields; ``lists`` are its nested arrays.
+
+    JSON allows an object to repeat a name and a variant does not, so those rare documents take
+    this slower way.
+    """
     schema = [f"{name} variant" for name in FINDING_FIELDS | GOAL_FIELDS]
     schema += [f"{name} array<string>" for name in lists[:1]]
     fields = F.from_json(text, ", ".join(schema))
@@ -37,11 +41,7 @@ def _last_name_wins(text: Column, lists: tuple[str, ...]) -> Column:
 
 
 def parse_report(text: Column) -> Column:
-    """The elements of the ``analysis`` array as variants; null if there is no such array.
-
-    JSON allows an object to repeat a name and a variant does not, so those rare reports take a
-    slower way.
-    """
+    """The elements of the ``analysis`` array as variants; null if there is no such array."""
     report = F.coalesce(json_text.parse_json(text), _last_name_wins(text, ("analysis", "metrics")))
     return json_text.array_field(report, "analysis")
 
@@ -161,17 +161,18 @@ def check_replies(replies: DataFrame) -> DataFrame:
     A reply is ok only if all of it is one JSON object; nothing is repaired. ``report`` is that
     object on one line, with all its fields and with non-ASCII text unescaped.
     """
-    reply, ok = F.col("reply"), F.col("status") == "ok"
+    reply, document, ok = F.col("reply"), F.col("document"), F.col("status") == "ok"
     status = (
         F.when(reply.isNull(), "missing")
-        .when(json_text.is_json_object(reply), "ok")
+        .when(json_text.is_object(document), "ok")
         .otherwise("invalid")
     )
-    items = F.array_size(F.from_json(reply, "analysis array<string>")["analysis"])
-    report = F.coalesce(F.to_json(F.try_parse_json(reply)), F.get_json_object(reply, "$"))
-    return replies.withColumn("status", status).withColumns(
-        {
-            "item_count": F.when(ok, F.coalesce(items, F.lit(0)).cast("long")),
-            "report": F.when(ok, report),
-        }
+    items = F.coalesce(F.array_size(json_text.array_field(document, "analysis")), F.lit(0))
+    report = F.coalesce(F.to_json("parsed"), F.get_json_object(reply, "$"))
+    return (
+        replies.withColumn("parsed", json_text.parse_json(reply))
+        .withColumn("document", F.coalesce("parsed", _last_name_wins(reply, ("analysis",))))
+        .withColumn("status", status)
+        .withColumns({"item_count": F.when(ok, items.cast("long")), "report": F.when(ok, report)})
+        .drop("parsed", "document")
     )
