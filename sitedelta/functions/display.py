@@ -38,10 +38,10 @@ def _huge_digits(size: Column) -> Column:
     mantissa = (size / F.pow(2.0, doublings)).cast("long")
 
     def double(limbs: Column, _: Column) -> Column:
-        return F.transform(
-            limbs,
-            lambda limb, i: limb * 2 % base + F.when(F.get(limbs, i + 1) * 2 >= base, 1).otherwise(0),
-        )
+        def with_carry(limb: Column, i: Column) -> Column:
+            return limb * 2 % base + F.when(F.get(limbs, i + 1) * 2 >= base, 1).otherwise(0)
+
+        return F.transform(limbs, with_carry)
 
     start = F.concat(F.array_repeat(F.lit(0).cast("long"), _LIMBS - 1), F.array(mantissa))
     limbs = F.aggregate(F.sequence(F.lit(1), doublings), start, double)
@@ -52,7 +52,7 @@ def _huge_digits(size: Column) -> Column:
 def fixed_point(value: Column, places: int) -> Column:
     """A double with ``places`` decimals, rounded from its exact binary value with ties to even.
 
-    ``round`` and ``format_string`` start from the shortest decimal spelling instead, and so turn
+    ``bround`` and ``format_string`` start from the shortest decimal spelling instead, and so turn
     2.675, which is really 2.67499..., into 2.68.
     """
     size = F.abs(value)

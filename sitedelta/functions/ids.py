@@ -55,7 +55,8 @@ def list_length(text: Column) -> Column:
     """The number of elements, usable or not; null if the text is no JSON array."""
     commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
     # Unlike from_json, these functions keep the surrounding stage in generated code.
-    return F.when(text.rlike(_PLAIN_LIST), commas + 1).when(is_json(text), F.json_array_length(text))
+    parsed = F.when(is_json(text), F.json_array_length(text))
+    return F.when(text.rlike(_PLAIN_LIST), commas + 1).otherwise(parsed)
 
 
 def has_one_element(text: Column) -> Column:

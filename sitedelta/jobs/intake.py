@@ -27,9 +27,10 @@ def quarantine_visits(visits: DataFrame, output: str, strict: bool = False) -> D
 
 
 def take_in_replies(replies: DataFrame, output: str) -> DataFrame:
-    """Overwrite ``reports`` (one per line, by kind) and ``rejected``; return every reply's status."""
+    """Overwrite ``reports`` (one per line, by kind) and ``rejected``; return each one's status."""
     is_ok = F.col("status") == "ok"
-    checked = materialize(check_replies(replies).withColumn("reply", F.when(~is_ok, F.col("reply"))))
+    raw_if_rejected = F.when(~is_ok, F.col("reply"))
+    checked = materialize(check_replies(replies).withColumn("reply", raw_if_rejected))
     reports = checked.where(is_ok).select("kind", "report")
     reports.write.mode("overwrite").partitionBy("kind").text(f"{output}/reports")
     rejected = checked.where(~is_ok).select("reply_id", "kind", "status", "reply")
@@ -39,7 +40,8 @@ def take_in_replies(replies: DataFrame, output: str) -> DataFrame:
 
 def _sheet_rows(workbooks: DataFrame, output: str) -> DataFrame:
     rows = materialize(read_workbooks(workbooks))
-    if unreadable := write_table(catalog.unreadable_workbooks(rows), f"{output}/unreadable").count():
+    unreadable = write_table(catalog.unreadable_workbooks(rows), f"{output}/unreadable").count()
+    if unreadable:
         log.warning("%d workbooks cannot be read; see %s/unreadable", unreadable, output)
     return rows
 

@@ -1,4 +1,4 @@
-"""Running a job's independent branches at once, so that their small stages leave no cluster idle."""
+"""Running a job's independent branches at once, so that small stages leave no cluster idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from sitedelta.functions import measures
 from sitedelta.functions.clock import day_of
-from sitedelta.jobs.upsert import upsert
+from sitedelta.jobs.upsert import append_marking_new, upsert
 from sitedelta.sources.incremental import IncrementalTable, slices_of, weekly
 
 EXPORTS_PER_BATCH = 45
 
 _DAY = ["version", "metric_date"]
+_CLIENT_DAY = ["client_id", *_DAY]
 _DAY_SUMS = ("total_visits", "total_hits", "unique_users", "new_users", "visits_depth_1", "seconds")
 
 
@@ -32,6 +33,7 @@ def _exports(log: DataFrame, days: set[str]) -> DataFrame:
 
 
 def _pending_batches(table: IncrementalTable, size: int, *logs: DataFrame) -> Iterator[set[str]]:
+    """The missing export dates, oldest first. Empty logs give one empty batch to make the table."""
     dates = reduce(DataFrame.union, [log.select("export_date") for log in logs])
     pending = sorted(slices_of(dates, F.col("export_date").cast("string")) - _applied(table))
     for start in range(0, len(pending), size):
@@ -63,55 +65,42 @@ def refresh_daily_metrics(
     """Keep the site metrics of each version and day in ``<output>/metrics``, and return them.
 
     Users do not add up across batches, so ``<output>/clients`` remembers who was seen on which
-    day. A batch first adds the clients that are new to their day there, and then adds their number
-    and its other sums to the days it touches.
+    day. A batch first stores its hits per client and day there, marking the clients that are new
+    to their day, and then adds its sums to the days it touches.
     """
-    spark = visits.sparkSession
-    clients = IncrementalTable(spark, f"{output}/clients")
-    metrics = IncrementalTable(spark, f"{output}/metrics")
+    clients = IncrementalTable(visits.sparkSession, f"{output}/clients")
+    metrics = IncrementalTable(visits.sparkSession, f"{output}/metrics")
     if _applied(clients) != _applied(metrics):
-        _add_to_days(metrics, clients, visits, hits)
+        _add_to_days(metrics, clients, visits)
     for days in _pending_batches(metrics, exports_per_batch, visits, hits):
-        _add_new_clients(clients, _exports(hits, days), sorted(_applied(clients) | days))
-        _add_to_days(metrics, clients, visits, hits)
+        dated = _exports(hits, days).withColumn("metric_date", day_of(F.col("ts")))
+        activity = dated.dropna(subset=["ts"]).groupBy(*_CLIENT_DAY).agg(measures.total_hits())
+        progress = sorted(_applied(clients) | days)
+        append_marking_new(clients, activity, _CLIENT_DAY, "metric_date", progress)
+        _add_to_days(metrics, clients, visits)
     return metrics.read().drop("visits_depth_1", "seconds")
 
 
-def _dated_hits(hits: DataFrame) -> DataFrame:
-    return hits.dropna(subset=["ts"]).withColumn("metric_date", day_of(F.col("ts")))
-
-
-def _add_new_clients(clients: IncrementalTable, hits: DataFrame, progress: list[str]) -> None:
-    slicing = weekly(F.col("metric_date"))
-    dated = _dated_hits(hits)
-    seen = dated.select("client_id", *_DAY).distinct()
-    if clients.exists:
-        known = clients.read(slices_of(dated, slicing))
-        seen = seen.join(known, [seen[name].eqNullSafe(known[name]) for name in seen.columns], "anti")
-    clients.commit(seen, progress, slicing)
-
-
-def _add_to_days(
-    metrics: IncrementalTable, clients: IncrementalTable, visits: DataFrame, hits: DataFrame
-) -> None:
+def _add_to_days(metrics: IncrementalTable, clients: IncrementalTable, visits: DataFrame) -> None:
     """Apply the one batch by which ``clients`` is ahead of ``metrics``."""
-    days = _applied(clients) - _applied(metrics)
-    dated_visits = _exports(visits, days).withColumnRenamed("visit_date", "metric_date")
-    visit_sums = dated_visits.dropna(subset=["metric_date"]).groupBy(*_DAY).agg(
+    due = _exports(visits, _applied(clients) - _applied(metrics))
+    dated = due.dropna(subset=["visit_date"]).withColumnRenamed("visit_date", "metric_date")
+    visit_sums = dated.groupBy(*_DAY).agg(
         measures.total_visits(),
         measures.new_users(),
         measures.bounces(),
         F.sum(measures.duration()).alias("seconds"),
     )
-    hit_sums = _dated_hits(_exports(hits, days)).groupBy(*_DAY).agg(measures.total_hits())
-    user_sums = clients.read_last().groupBy(*_DAY).agg(F.count("*").alias("unique_users"))
-    sums = visit_sums.unionByName(hit_sums, True).unionByName(user_sums, True)
+    first_seen = F.col("is_new").cast("long").alias("unique_users")
+    hit_sums = clients.read_last().select(*_DAY, "total_hits", first_seen)
 
     slicing = weekly(F.col("metric_date"))
-    touched = slices_of(dated_visits, slicing) | slices_of(hit_sums, slicing)
-    merged = metrics.together_with(sums, touched).groupBy(*_DAY).agg(*map(measures.total, _DAY_SUMS))
-    rates = {
-        "bounce_rate": measures.percent("visits_depth_1", "total_visits"),
-        "session_duration_sec": measures.ratio("seconds", "total_visits"),
-    }
-    metrics.commit(merged.withColumns(rates), clients.progress, slicing, replace=touched)
+    touched = slices_of(dated, slicing) | clients.last_slices
+    merged = (
+        metrics.together_with(visit_sums.unionByName(hit_sums, allowMissingColumns=True), touched)
+        .groupBy(*_DAY)
+        .agg(*map(measures.total, _DAY_SUMS))
+        .withColumn("bounce_rate", measures.percent("visits_depth_1", "total_visits"))
+        .withColumn("session_duration_sec", measures.ratio("seconds", "total_visits"))
+    )
+    metrics.commit(merged, clients.progress, slicing, replace=touched)

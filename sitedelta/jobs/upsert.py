@@ -1,4 +1,4 @@
-"""Keeping one row per key in a stored table while the same keys are delivered again and again."""
+"""Adding batches to a stored table while the same keys are delivered again and again."""
 
 from collections.abc import Sequence
 from typing import Any
@@ -11,6 +11,24 @@ from sitedelta.sources.incremental import IncrementalTable, slices_of, weekly
 from sitedelta.sources.scratch import broadcast_if_small, materialize
 
 
+def append_marking_new(
+    table: IncrementalTable, batch: DataFrame, keys: Sequence[str], time_key: str, progress: Any
+) -> None:
+    """Append a batch that holds each key once, with ``is_new`` for keys the table has not seen.
+
+    ``time_key`` is one of the keys, so a repeat can only lie in the same week and no other is read.
+    """
+    slicing = weekly(F.col(time_key))
+    marked = batch.withColumn("is_new", F.lit(True))
+    if table.slices:
+        batch = materialize(batch)
+        known = table.read(slices_of(batch, slicing)).where("is_new")
+        same_key = [batch[key].eqNullSafe(known[key]) for key in keys]
+        unseen = known["is_new"].isNull().alias("is_new")
+        marked = batch.join(known, same_key, "left").select(batch["*"], unseen)
+    table.commit(marked, progress, slicing)
+
+
 def upsert(
     table: IncrementalTable,
     batch: DataFrame,

@@ -69,7 +69,7 @@ def offline_provider(failing_pages: tuple[str, ...] = ()) -> Provider:
         if a is None or b is None:
             insight = f"{metric} was not measured in both versions."
         else:
-            insight = f"{metric} {'rose' if b > a else 'fell' if b < a else 'stayed'}: {a:g} to {b:g}."
+            insight = f"{metric} went from {a:g} to {b:g}."
         solution = f"Review the design changes that bear on {metric}."
         return json.dumps({"analysis": [{"insight": insight, "solution": solution}]})
 

@@ -70,7 +70,7 @@ def pair_metric_versions(
     versions: Versions = V1_V2,
     allow_copies: bool = False,
 ) -> DataFrame:
-    """The ``metrics`` as rows of ``keys, metric, v1_value, v2_value``; non-finite values are null."""
+    """The ``metrics`` as rows of ``keys, metric, v1_value, v2_value``, null unless finite."""
     values = F.array(*[F.expr(f"double(`{name}`)") for name in metrics])
     return (
         pair_versions(table, keys, values, versions, allow_copies)

@@ -83,8 +83,11 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
 def grade(findings: DataFrame) -> DataFrame:
     """Add ``magnitude``, ``direction`` and ``status``, from the two values and nothing else."""
     a, b = F.col("version_a"), F.col("version_b")
-    sized = findings.withColumns({"magnitude": change_magnitude(a, b), "direction": change_sign(a, b)})
-    return sized.withColumn("status", severity(F.col("magnitude")))
+    return (
+        findings.withColumn("magnitude", change_magnitude(a, b))
+        .withColumn("direction", change_sign(a, b))
+        .withColumn("status", severity(F.col("magnitude")))
+    )
 
 
 def severity_table(reports: DataFrame) -> DataFrame:
@@ -156,7 +159,7 @@ def misreported_changes(reports: DataFrame, tolerance: float = 0.1) -> DataFrame
 
 
 def check_replies(replies: DataFrame) -> DataFrame:
-    """Add ``status`` (``ok``, ``invalid`` or ``missing``) and, if ok, ``item_count`` and ``report``.
+    """Add ``status`` (ok, invalid or missing) and, if ok, ``item_count`` and ``report``.
 
     A reply is ok only if all of it is one JSON object; nothing is repaired. ``report`` is that
     object on one line, with all its fields and with non-ASCII text unescaped.

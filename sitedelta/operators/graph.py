@@ -5,7 +5,6 @@ aggregate; after a sweep of several steps the values are stored, which cuts the
 checked. No loop has a limit on its steps: each ends when its result is provably good enough.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
@@ -56,7 +55,7 @@ def page_graph(hits: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(links: DataFrame, hot: HotKeys, values: DataFrame, update: Sequence[Column]) -> DataFrame:
+def _sweep(links: DataFrame, hot: HotKeys, values: DataFrame, update: list[Column]) -> DataFrame:
     """Repeatedly give each node the ``update`` aggregates over the rows that lead to it."""
     node = F.col("target").alias("source")
     for _ in range(STEPS_PER_SWEEP):
@@ -118,7 +117,8 @@ def click_distance(hits: DataFrame, start_page: str) -> DataFrame:
             shortcuts = _lengthen(shortcuts or _main_approaches(links))
             links = links.unionByName(shortcuts, allowMissingColumns=True)
         links = materialize(hot.join(links, found[-1].where(distance < steps), "anti"))
-    nearest = reduce(DataFrame.union, found).groupBy("source").agg(F.min(distance).alias("distance"))
+    reached = reduce(DataFrame.union, found)
+    nearest = reached.groupBy("source").agg(F.min(distance).alias("distance"))
     return pages.join(nearest, "source", "left").select("version", "page", distance.cast("int"))
 
 

@@ -82,12 +82,12 @@ def score_recent_visits(
 
 
 def bounce_risk(visits: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """For each recent visit, whether it bounced and how likely that looked when it landed."""
+    """For each recent visit, whether it bounced and how likely that looked on landing."""
     return score_recent_visits(visits, is_bounce(), "bounced", holdout_days)
 
 
 def goal_propensity(visits: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """For each recent visit, whether it reached a goal and how likely that looked when it landed."""
+    """For each recent visit, whether it reached a goal and how likely that looked on landing."""
     listed = F.col("goal_ids")
     reached = ((listed != "[]") & (list_length(listed) > 0)).eqNullSafe(True)
     return score_recent_visits(visits, reached, "reached_goal", holdout_days)

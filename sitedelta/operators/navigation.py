@@ -14,8 +14,9 @@ from sitedelta.operators.skew import HotKeys, salted_join, top_k, with_successor
 from sitedelta.settings import SESSION_TIMEOUT_SEC
 from sitedelta.sources.scratch import materialize
 
-# The client comes first because sorting compares a prefix of the first column.
+# The version comes last because sorting is fastest when the first column tells rows apart.
 _CLIENT = ["client_id", "version"]
+_PAGE = ["page", "version"]
 _HIT_ORDER = ["ts", "watch_id", "url"]
 
 
@@ -63,28 +64,70 @@ def page_transitions(hits: DataFrame) -> DataFrame:
     return salted_join(moves, outgoing, origin).select(*moves.columns, share.alias("move_share"))
 
 
+def _running_count(*groups: str, by: str) -> Column:
+    return F.sum("stays").over(Window.partitionBy(*groups).orderBy(by))
+
+
 def time_on_page(hits: DataFrame) -> DataFrame:
     """The mean and the exact median stay on each page, in seconds.
 
-    Stays are first counted by their length, which the timeout bounds, and the median is read
-    from that histogram; the stays of a busy page never meet in one task.
+    Stays are counted by whole seconds, of which the timeout leaves at most 1,801, and the two
+    middle stays are located in that histogram. So the stays of a busy page never meet in one task.
     """
-    lengths = page_steps(hits).groupBy("version", "page", "stay").count()
-    stay = F.col("stay").cast("decimal(18,6)").cast("double")
-    stays = F.when(stay.isNotNull(), F.col("count"))
-    page = Window.partitionBy("version", "page").orderBy("stay")
-    whole_page = page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = lengths.withColumns(
-        {"stays": stays, "so_far": F.sum(stays).over(page), "all": F.sum(stays).over(whole_page)}
+    stay, stays = F.col("stay"), F.col("stays")
+    steps = page_steps(hits).withColumns(
+        {"second": stay.cast("long"), "stay": stay.cast("decimal(18,6)").cast("double")}
+    )
+    histogram = steps.groupBy(*_PAGE, "second").agg(
+        F.count("*").alias("page_hits"),
+        F.count(stay).alias("stays"),
+        F.sum(stay).alias("spent"),
+        F.when(F.min(stay) == F.max(stay), F.min(stay)).alias("only_length"),
+    )
+    so_far, size = F.col("so_far"), F.col("size")
+
+    def locate(rank: Column) -> Column:
+        place = F.struct("second", (rank - so_far + stays).alias("rank"), "only_length")
+        return F.min(F.when((so_far >= rank) & (stays > 0), place))
+
+    middles = F.array(locate(F.ceil(size / 2)), locate(F.floor(size / 2) + 1))
+    pages = materialize(
+        histogram.withColumn("size", F.sum(stays).over(Window.partitionBy(*_PAGE)))
+        .withColumn("so_far", _running_count(*_PAGE, by="second"))
+        .groupBy(*_PAGE)
+        .agg(total("page_hits"), total("stays"), total("spent"), middles.alias("middles"))
     )
-    lower_middle = F.min(F.when(F.col("so_far") * 2 >= F.col("all"), stay))
-    upper_middle = F.min(F.when(F.col("so_far") * 2 > F.col("all"), stay))
-    return histogram.groupBy("version", "page").agg(
-        F.sum("count").alias("page_hits"),
-        total("stays"),
-        F.try_divide(F.sum(stay * stays), F.sum(stays)).alias("time_on_page_avg"),
-        ((lower_middle + upper_middle) / 2).alias("time_on_page_median"),
+    return _with_middle_stays(pages, steps).select(
+        "version",
+        "page",
+        "page_hits",
+        "stays",
+        F.try_divide("spent", "stays").alias("time_on_page_avg"),
+        ((F.col("lower") + F.col("upper")) / 2).alias("time_on_page_median"),
+    )
+
+
+def _with_middle_stays(pages: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add ``lower`` and ``upper``. Only a clock finer than seconds needs a second look at them."""
+    sides = ["lower", "upper"]
+    known = {side: F.col("middles")[pos]["only_length"] for pos, side in enumerate(sides)}
+    middles = pages.select(*_PAGE, F.posexplode("middles")).select(*_PAGE, "pos", "col.*")
+    unknown = middles.where(F.isnotnull("second") & F.isnull("only_length"))
+    if unknown.isEmpty():
+        return pages.withColumns(known)
+    found = (
+        steps.groupBy(*_PAGE, "second", "stay")
+        .agg(F.count("*").alias("stays"))
+        .join(unknown, [*_PAGE, "second"])
+        .withColumn("so_far", _running_count(*_PAGE, "pos", by="stay"))
+        .where(F.col("so_far") >= F.col("rank"))
+        .groupBy(*_PAGE)
+        .pivot("pos", [0, 1])
+        .min("stay")
+        .toDF(*_PAGE, *sides)
     )
+    completed = {side: F.coalesce(side, known[side]) for side in sides}
+    return pages.join(found, _PAGE, "left").withColumns(completed)
 
 
 def likely_next_pages(hits: DataFrame, k: int = 3, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -112,7 +155,8 @@ def top_paths(visits: DataFrame, hits: DataFrame, k: int = 100) -> DataFrame:
     longer than the row it came from.
     """
     lists = visits.groupBy("version", "watch_ids").agg(F.count("*").alias("visits"))
-    each_id = F.posexplode(id_digits(F.col("watch_ids"), within_64_bits=False)).alias("pos", "digits")
+    ids = id_digits(F.col("watch_ids"), within_64_bits=False)
+    each_id = F.posexplode(ids).alias("pos", "digits")
     listed = lists.withColumn("list_key", F.unhex(F.md5("watch_ids"))).select(
         "list_key", "version", "visits", each_id
     )

@@ -44,6 +44,6 @@ def table_profile(table: DataFrame, name: str, required: Sequence[str] = ()) ->
 
 
 def records_json(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each row as one JSON ``record`` of all its columns; NaN and infinities are written as null."""
+    """Each row as one JSON ``record`` of all its columns; NaN and infinities become null."""
     finite = {name: to_double(F.col(name)) for name, kind in table.dtypes if kind in _FLOATING}
     return table.withColumns(finite).select(*keys, json_record("*").alias("record"))

@@ -80,8 +80,9 @@ def bounce_attribution(visits: DataFrame, versions: Versions = V1_V2) -> DataFra
     """
     in_base, in_other = (F.col("version") == label for label in versions)
     site = visits.agg(F.struct(F.count_if(in_base).alias("v1"), F.count_if(in_other).alias("v2")))
-    share_1, share_2 = (F.try_divide(f"{side}_visits", f"site.{side}") for side in ("v1", "v2"))
-    own_1, own_2 = (F.try_divide(f"{side}_bounces", f"{side}_visits") * 100 for side in ("v1", "v2"))
+    share_1, share_2 = F.try_divide("v1_visits", "site.v1"), F.try_divide("v2_visits", "site.v2")
+    own_1 = F.try_divide("v1_bounces", "v1_visits") * 100
+    own_2 = F.try_divide("v2_bounces", "v2_visits") * 100
     rate_1, rate_2 = F.coalesce(own_1, own_2), F.coalesce(own_2, own_1)
     return (
         landing_counts(visits, versions)

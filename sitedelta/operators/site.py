@@ -103,7 +103,7 @@ def join_site_totals(*parts: DataFrame) -> DataFrame:
 
 
 def traffic_metrics(visits: DataFrame, hits: DataFrame, *more: DataFrame) -> DataFrame:
-    """The counts and ratios that need no URL, next to the columns of ``more`` per-version tables."""
+    """The counts and ratios that need no URL, side by side with ``more`` per-version tables."""
     return (
         join_site_totals(visit_totals(visits), hit_totals(hits), *more)
         .fillna(0.0, ["session_duration_sec"])

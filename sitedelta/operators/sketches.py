@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitedelta.functions import measures
@@ -15,19 +15,15 @@ from sitedelta.settings import V1_V2, Versions
 # A HyperLogLog sketch of 2^n registers has a relative standard error of 1.04 / sqrt(2^n).
 _DAY_PRECISION = 14
 _PAGE_PRECISION = 13
-_STRIPE_PRECISION = 13
+_STRIPE_PRECISION = 12
 
-# A summary of a whole version is kept in stripes of disjoint values, which merge in parallel.
+# A summary of a whole version is built in stripes, so that no one task merges all its parts.
 _STRIPES = 32
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
 
-def _stripe(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), _STRIPES).alias("stripe")
-
-
 def daily_user_sketches(hits: DataFrame) -> DataFrame:
     """For each version and day, the exact hits and a sketch of the clients of at most 16 KB."""
     return (
@@ -69,14 +65,17 @@ def page_reach(hits: DataFrame) -> DataFrame:
 
 
 def audience_overlap(hits: DataFrame, versions: Versions = V1_V2) -> DataFrame:
-    """The estimated clients of each version, of either and, by inclusion-exclusion, of both."""
+    """The estimated clients of each version, of either and, by inclusion-exclusion, of both.
+
+    Each client falls into one stripe, so the stripes' estimates simply add up.
+    """
     sketches = [
         F.hll_sketch_agg(F.when(F.col("version") == label, F.col("client_id")), _STRIPE_PRECISION)
         for label in versions
     ]
     stripes = (
         select_versions(hits, versions)
-        .groupBy(_stripe("client_id"))
+        .groupBy(F.pmod(F.xxhash64("client_id"), _STRIPES))
         .agg(sketches[0].alias("a"), sketches[1].alias("b"))
         .select(
             F.hll_sketch_estimate("a").alias("v1_users"),
@@ -113,22 +112,22 @@ def heavy_urls(hits: DataFrame, share: float = 0.005, tolerance: float = 0.001)
     """Every URL with at least ``share`` of a version's views, and none below ``share - tolerance``.
 
     A frequent-items sketch of m counters is off by at most 3.5 / m of the views it has seen. It is
-    sized for half the tolerance, and the cut is made in the middle between the two bounds.
+    sized for half the tolerance, and the cut is made in the middle between the two bounds. Each
+    task makes one sketch per version, and those are merged in two levels.
     """
     if not 0 < tolerance < share:
         raise ValueError("The tolerance must lie between 0 and the share")
     candidates = math.ceil(1 / (share - tolerance))
     counters = max(math.ceil(3.5 / (tolerance / 2)), candidates)
-    frequent = F.call_function("approx_top_k", F.col("url"), F.lit(candidates), F.lit(counters))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {candidates})")
     return (
-        hits.dropna(subset=["url", "page_view_id"])
-        .groupBy("version", _stripe("url"))
-        .agg(frequent.alias("frequent"), measures.views())
+        hits.select("version", "url", "page_view_id")
+        .dropna()
+        .withColumn("stripe", F.spark_partition_id() % _STRIPES)
+        .groupBy("version", "stripe")
+        .agg(F.expr(f"approx_top_k_accumulate(url, {counters}) AS sketch"), measures.views())
         .groupBy("version")
-        .agg(
-            F.flatten(F.collect_list("frequent")).alias("frequent"),
-            F.sum("views").alias("version_views"),
-        )
+        .agg(frequent.alias("frequent"), F.sum("views").alias("version_views"))
         .select("version", F.inline("frequent").alias("url", "views"), "version_views")
         .where(F.col("views") >= F.col("version_views") * (share - tolerance / 2))
     )

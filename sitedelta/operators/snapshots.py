@@ -150,7 +150,7 @@ def scale_where(table: DataFrame, rules: Sequence[ScaleRule]) -> DataFrame:
 
 
 def page_prompts(snapshots: DataFrame, template: str, versions: Versions = V1_V2) -> DataFrame:
-    """The template filled for each paired page from ``{page}``, ``{column_a}`` and ``{column_b}``."""
+    """Fill the template's ``{page}``, ``{column_a}`` and ``{column_b}`` for each paired page."""
     wanted = {name[:-2] for name in placeholders(template)} | {"page", "version"}
     used = [column for column in snapshots.columns if column in wanted]
     values = {f"{column}_{side}": F.col(side)[column] for column in used for side in "ab"}

@@ -119,4 +119,5 @@ def site_comparison_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each significant site metric a unit, an insight and a fix, and save the report."""
-    return metrics_report(_changes(spark, data_dir), scratch_folder(spark, "site-report"), Advisor())
+    output = scratch_folder(spark, "site-report")
+    return metrics_report(_changes(spark, data_dir), output, Advisor())

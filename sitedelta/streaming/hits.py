@@ -1,11 +1,13 @@
 """A clean table of hits, and their sessions, from a stream with copies and redeliveries."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitedelta.functions.clock import seconds
-from sitedelta.jobs.upsert import upsert
+from sitedelta.jobs.upsert import append_marking_new, upsert
 from sitedelta.operators import sessions
 from sitedelta.settings import SESSION_TIMEOUT_SEC
 from sitedelta.sources.incremental import IncrementalTable, slices_of, weekly
@@ -30,37 +32,35 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep every client's sessions current; a late hit extends a session or joins two.
 
-    A batch is first added to ``<output>/hits``, each hit flagged by whether it is new. Its hits
-    are then merged with the stored sessions that end late enough to be within their reach.
-    Read the result with ``current_sessions``.
+    A batch is first added to ``<output>/hits``, where each hit is marked as new or repeated, and
+    then merged with the stored sessions around it. Read the result with ``current_sessions``.
     """
     seen = IncrementalTable(hits.sparkSession, f"{output}/hits")
     spans = result_table(hits.sparkSession, output)
-    by_week = weekly(F.col("ts"))
-
-    def record_hits(batch: DataFrame, batch_id: int) -> None:
-        arrived = sessions.distinct_hits(batch)
-        if seen.exists:
-            known = seen.read(slices_of(batch, by_week)).where("is_new").drop("url")
-            arrived = arrived.join(known, sessions.HIT_KEY, "left")
-        is_new = F.isnull("is_new") if seen.exists else F.lit(True)
-        seen.commit(arrived.withColumn("is_new", is_new), batch_id, by_week)
-
-    def merge_sessions(batch_id: int) -> None:
-        arrived = seen.read_last()
-        (reach,) = arrived.agg(weekly(F.min("ts") - seconds(timeout_sec))).first()
-        touched = {week for week in spans.slices if week >= reach}
-        fresh = sessions.hit_spans(arrived, F.col("is_new"), timeout_sec)
-        merged = sessions.join_spans(spans.together_with(fresh, touched), timeout_sec)
-        spans.commit(merged, batch_id, weekly(F.col("last_hit.ts")), replace=touched)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if is_pending(seen, batch_id):
-            record_hits(batch, batch_id)
+            arrived = sessions.distinct_hits(batch)
+            append_marking_new(seen, arrived, sessions.HIT_KEY, "ts", batch_id)
         if is_pending(spans, batch_id):
-            merge_sessions(batch_id)
+            touched = _slices_within_reach(spans, seen.last_slices, timeout_sec)
+            fresh = sessions.hit_spans(seen.read_last(), F.col("is_new"), timeout_sec)
+            merged = sessions.join_spans(spans.together_with(fresh, touched), timeout_sec)
+            spans.commit(merged, batch_id, weekly(F.col("last_hit.ts")), replace=touched)
 
-    return start(hits, output, apply_batch, every)
+    return start(hits.select(*sessions.HIT_KEY, "url"), output, apply_batch, every)
+
+
+def _slices_within_reach(spans: IncrementalTable, weeks: set[str], timeout_sec: int) -> set[str]:
+    """Where the sessions lie that a hit in these weeks could join: in the weeks they end in."""
+    if not (spans.slices and weeks):
+        return set()
+    first, last, timeout = F.col("first_hit.ts"), F.col("last_hit.ts"), seconds(timeout_sec)
+    reach = weekly(first - timeout), weekly(last + timeout)
+    too_early = datetime.fromisoformat(min(weeks)) - timedelta(weeks=1, seconds=timeout_sec)
+    later = spans.read(week for week in spans.slices if datetime.fromisoformat(week) > too_early)
+    near = later.where(F.exists(F.lit(sorted(weeks)), lambda week: week.between(*reach)))
+    return slices_of(near, weekly(last))
 
 
 def current_sessions(spark: SparkSession, output: str) -> DataFrame:

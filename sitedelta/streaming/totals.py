@@ -11,11 +11,13 @@ from sitedelta.operators.catalog import describe_goals
 from sitedelta.operators.findings import daily_severity_counts
 from sitedelta.operators.goals import goal_stats
 from sitedelta.operators.site import visit_totals
-from sitedelta.operators.urls import hourly_url_hits
+from sitedelta.operators.urls import filter_site, hourly_url_hits
 from sitedelta.settings import Site
 from sitedelta.sources.incremental import slices_of, weekly
 from sitedelta.streaming.arrivals import is_pending, result_table, start
 
+_STATE_STORES = 8
+
 
 def _publish(totals: DataFrame, output: str, every: str | None) -> StreamingQuery:
     """Replace the stored table with a small streaming aggregate after each batch."""
@@ -24,7 +26,15 @@ def _publish(totals: DataFrame, output: str, every: str | None) -> StreamingQuer
     def apply_batch(current: DataFrame, batch_id: int) -> None:
         table.commit(current, batch_id, replace=table.slices)
 
-    return start(totals, output, apply_batch, every, mode="complete")
+    # A query fixes its number of state stores when it starts. Batch settings of many thousands
+    # would have every batch commit that many stores for a handful of keys.
+    conf, setting = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(setting)
+    conf.set(setting, min(int(usual), _STATE_STORES))
+    try:
+        return start(totals, output, apply_batch, every, mode="complete")
+    finally:
+        conf.set(setting, usual)
 
 
 def _accumulate(
@@ -75,9 +85,10 @@ def track_goal_stats(
 def track_hourly_url_hits(
     hits: DataFrame, site: Site, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the hourly hits and views of each site URL current; late hits count in their own hour."""
+    """Keep the hourly hits and views of each site URL current; a late hit counts in its hour."""
+    used = filter_site(hits, "url", site).select("version", "ts", "url", "page_view_id")
     keys = ["hour_start", "version", "url"]
-    return _accumulate(hits, "ts", lambda batch: hourly_url_hits(batch, site), keys, output, every)
+    return _accumulate(used, "ts", lambda batch: hourly_url_hits(batch, site), keys, output, every)
 
 
 def track_severity_counts(

@@ -314,6 +314,8 @@ def awkward_tables():
     """Tables that crowd nulls, repeats, ties, boundaries and extra versions into few rows."""
     pick = random.Random(7).choice
     documents = [(k, text) for k in ("metrics", "goals", "pages") for text in _awkward_documents()]
+    saved = [*documents, ("Metrics", documents[0][1]), documents[0]]
+    listed = [(7, None), (7, "b"), (8, " c "), (None, "d"), (99, "e")]
     goal_sheet = sheet(["Номер цели", "Название цели"], [7, "Заказ"], ["x", "Нет"])
     return {
         **_awkward_logs(pick),
@@ -324,7 +326,7 @@ def awkward_tables():
         ],
         "saved_reports": [
             {"report_id": n, "kind": kind, "body": text, "saved_at": START if n % 5 < 4 else None}
-            for n, (kind, text) in enumerate([*documents, ("Metrics", documents[0][1]), documents[0]])
+            for n, (kind, text) in enumerate(saved)
         ],
         "goal_workbooks": [
             {"workbook_id": 1, "file_path": "a.xlsx", "content": workbook({"Цели": goal_sheet})},
@@ -332,6 +334,6 @@ def awkward_tables():
         ],
         "goal_catalog": [
             {"entry_id": n, "goal_id": goal and Decimal(goal), "goal_name": name}
-            for n, (goal, name) in enumerate([(7, None), (7, "b"), (8, " c "), (None, "d"), (99, "e")])
+            for n, (goal, name) in enumerate(listed)
         ],
     }

@@ -97,8 +97,9 @@ def test_heavy_urls(spark, data_dir):
 
 def test_heavy_urls_among_more_urls_than_counters(spark):
     place = F.col("id") % 10_000
-    url = F.when(place < 50, "heavy").when(place < 89, "light").otherwise(F.col("id").cast("string"))
-    hits = spark.range(1_000_000).select(F.lit("v1"), url, "id").toDF("version", "url", "page_view_id")
+    url = F.when(place < 50, "heavy").when(place < 89, "light").otherwise(F.hex("id"))
+    columns = {"version": F.lit("v1"), "url": url, "page_view_id": F.col("id")}
+    hits = spark.range(1_000_000).withColumns(columns)
     expected = ("v1", "heavy", pytest.approx(5000, abs=1000), 1_000_000)
     assert sketches.heavy_urls(hits).collect() == [expected]
 

@@ -22,7 +22,9 @@ def maze_dir(tmp_path_factory):
         [corridor[30], corridor[200], corridor[199]],
         [f"{SHOP}/island"],
     ]
-    rows = [hit(n, url, n, client) for client, walk in enumerate(walks) for n, url in enumerate(walk)]
+    rows = [
+        hit(n, url, n, client) for client, walk in enumerate(walks) for n, url in enumerate(walk)
+    ]
     rows += [hit(n, url, n, version="v2") for n, url in enumerate(corridor[:3])]
     rows += [hit(1, None), hit(2, HOME_PAGE, None), hit(3, HOME_PAGE, client_id=None), *rows[:5]]
     return write_tables(tmp_path_factory.mktemp("maze"), hits=rows)
@@ -72,7 +74,9 @@ def test_importance_is_the_limit_of_the_walk(spark, graph_dir):
 
 
 def test_click_distance_follows_routes_of_any_length(spark, graph_dir):
-    expected = solve_each_version(graph_dir, lambda pages, _, moves: distances(moves, pages == HOME_PAGE))
+    expected = solve_each_version(
+        graph_dir, lambda pages, _, moves: distances(moves, pages == HOME_PAGE)
+    )
     assert by_page(navigation.click_distance_from_home(spark, graph_dir)) == expected
 
 

@@ -29,7 +29,7 @@ SCHEMAS = {"visits": VISITS.schema, "hits": HITS.schema, "saved_reports": SAVED_
 
 @pytest.fixture
 def despite_stops(monkeypatch):
-    """Run a job that is stopped just before its second commit and just after each of the next two."""
+    """Run a job that is stopped just before its second commit and just after the next two."""
     create_text, attempts = files.create_text, itertools.count(1)
 
     def unreliable(*args):
@@ -105,17 +105,24 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         second.commit(spark.range(2))
 
 
-def test_upsert_survives_stops_and_takes_batches_in_any_order(spark, awkward_dir, tmp_path, despite_stops):
+def test_upsert_survives_stops_and_takes_batches_in_any_order(
+    spark, awkward_dir, tmp_path, despite_stops
+):
     visits = load(spark, awkward_dir, "visits")
     refresh.upsert_visits(visits.where("export_date = '2024-03-20'"), str(tmp_path))
     current = despite_stops(lambda: refresh.upsert_visits(visits, str(tmp_path), 1))
     assert_matches_sql(current, logs.CURRENT_VISITS_SQL, awkward_dir)
-    assert set(refresh.upsert_visits(visits, str(tmp_path)).inputFiles()) == set(current.inputFiles())
+    again = refresh.upsert_visits(visits, str(tmp_path))
+    assert set(again.inputFiles()) == set(current.inputFiles())
 
 
-def test_daily_metrics_survive_stops_and_a_changed_batch_size(spark, awkward_dir, tmp_path, despite_stops):
+def test_daily_metrics_survive_stops_and_a_changed_batch_size(
+    spark, awkward_dir, tmp_path, despite_stops
+):
     tables, sizes = load_logs(spark, awkward_dir), itertools.cycle([1, 2])
-    daily = despite_stops(lambda: refresh.refresh_daily_metrics(*tables, str(tmp_path), next(sizes)))
+    daily = despite_stops(
+        lambda: refresh.refresh_daily_metrics(*tables, str(tmp_path), next(sizes))
+    )
     assert_matches_sql(daily, logs.DAILY_METRICS_SQL, awkward_dir)
     assert_rows(refresh.refresh_daily_metrics(*tables, str(tmp_path)), daily.collect())
 
@@ -146,7 +153,7 @@ def test_streamed_goal_stats(spark, awkward_dir, arriving, streamed):
     catalog = load(spark, awkward_dir, "goal_catalog")
     found = streamed(totals.track_goal_stats, arriving("visits"), catalog)
     assert_rows(found.drop("goal_name"), expected.collect())
-    assert {(row.goal_id, row.goal_name) for row in found.collect() if row.goal_name} == {(8, " c ")}
+    assert set(found.select("goal_id", "goal_name").dropna().collect()) == {(8, " c ")}
 
 
 def test_streamed_hourly_hits(spark, awkward_dir, arriving, streamed):

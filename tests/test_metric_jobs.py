@@ -119,7 +119,8 @@ def test_url_job_stores_each_version_apart(spark, logs, out):
 def test_goal_job_and_its_comparison(spark, logs, out):
     metrics.run_goal_metrics(spark, *logs, out)
     common = f"{out}/goal_stats_common_v1_v2"
-    assert_rows(read_table(spark, common), [(Decimal(7), 1.75, 70.0, "v1"), (Decimal(7), 2.0, 60.0, "v2")])
+    expected = [(Decimal(7), 1.75, 70.0, "v1"), (Decimal(7), 2.0, 60.0, "v2")]
+    assert_rows(read_table(spark, common), expected)
     assert read_table(spark, f"{out}/goal_stats/version=v2").count() == 2
     totals = [row[:4] for row in sorted(read_table(spark, f"{out}/full_metrics").collect())]
     assert totals == [("v1", 5, 2.0, 75.0), ("v2", 2, 2.0, 60.0)]
@@ -156,7 +157,7 @@ def test_known_changes_come_out_to_the_last_digit(spark):
 
 def test_comparison_takes_numbers_and_flags_under_any_name(spark):
     rows = [("v1", "a", True, Decimal("2.5")), ("v2", "b", False, Decimal("5"))]
-    table = spark.createDataFrame(rows, "version string, note string, on boolean, `p.50` decimal(3,1)")
+    table = spark.createDataFrame(rows, ["version", "note", "on", "p.50"])
     expected = [("on", 1.0, 0.0, -100.0, True), ("p.50", 2.5, 5.0, 100.0, True)]
     assert_rows(compare.compare_metrics(table), expected)
     assert_rows(compare.compare_metrics(table, versions=Versions("v1", "v9")), [])
@@ -204,7 +205,8 @@ def test_labels_that_look_like_numbers_stay_text(spark, out):
 
 def test_all_stages_resume_after_a_stop(spark, logs, out, monkeypatch):
     def markers():
-        return {path.parent.name: path.read_text() for path in Path(out).glob(f"*/{findings.MARKER}")}
+        paths = Path(out).glob(f"*/{findings.MARKER}")
+        return {path.parent.name: path.read_text() for path in paths}
 
     def stop_halfway(_, path):
         Path(path).mkdir()

@@ -15,7 +15,9 @@ from sitedelta.sources.tables import read_table
 from tests.checks import assert_matches_sql, assert_rows, connect
 from tests.samples import frame, sheet, visit, workbook
 
-CHANGE = "metric string, v1_value double, v2_value double, change_percent double, significant boolean"
+CHANGE = (
+    "metric string, v1_value double, v2_value double, change_percent double, significant boolean"
+)
 
 
 def site_changes(spark, *metrics):
@@ -125,7 +127,8 @@ def test_goal_report_nests_both_metrics_under_a_name_from_a_workbook(spark, tmp_
 @pytest.mark.parametrize("name", ["absent.parquet", "absent.xlsx", "junk.parquet", "junk.xlsx"])
 def test_goal_report_carries_on_without_its_catalogue(spark, tmp_path, caplog, name):
     (tmp_path / name.replace("absent", "junk")).write_text("not a catalogue")
-    found = reports.goals_report(goal_changes(spark), str(tmp_path), Advisor(), f"{tmp_path}/{name}")
+    catalog = f"{tmp_path}/{name}"
+    found = reports.goals_report(goal_changes(spark), str(tmp_path), Advisor(), catalog)
     assert [row.goal_name for row in found.collect()] == [None, None]
     assert "Goals stay unnamed" in caplog.text
 
@@ -195,7 +198,7 @@ def test_comparison_json_unpacks_to_the_comparison(spark, data_dir, query, state
 
 def test_intake_saves_valid_replies_whole_and_replaces_earlier_output(spark, tmp_path):
     def run(*replies):
-        rows = [{"reply_id": n, "kind": kind, "reply": text} for n, (kind, text) in enumerate(replies)]
+        rows = [{"reply_id": n, "kind": k, "reply": text} for n, (k, text) in enumerate(replies)]
         return intake.take_in_replies(frame(spark, "model_replies", rows), str(tmp_path))
 
     run(("goals", "{}"), ("goals", "{"))
@@ -211,7 +214,8 @@ def test_intake_saves_valid_replies_whole_and_replaces_earlier_output(spark, tmp
 def test_clean_and_quarantined_visits_add_up_to_the_input(spark, awkward_dir, tmp_path):
     visits = read_table(spark, f"{awkward_dir}/visits.parquet")
     intake.quarantine_visits(visits, f"{tmp_path}/a")
-    clean, faulty = (read_table(spark, f"{tmp_path}/a/visits/lists={x}") for x in ("clean", "quarantine"))
+    clean = read_table(spark, f"{tmp_path}/a/visits/lists=clean")
+    faulty = read_table(spark, f"{tmp_path}/a/visits/lists=quarantine")
     assert_rows(clean.union(faulty), visits.collect())
     assert intake.quarantine_visits(clean, f"{tmp_path}/b", strict=True).isEmpty()
 

@@ -16,7 +16,7 @@ from tests.checks import assert_matches_sql, assert_rows
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows have key 0, all at one time, and a sixth of those are copies of one row."""
+    """A third of the rows have key 0, all at one time, and a sixth of those are exact copies."""
     n = F.col("id")
     return spark.range(60_000).select(
         F.when(n % 3 == 0, 0).otherwise(n % 999).alias("key"),
@@ -114,7 +114,11 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
         ("report_metric_cards", 1, 0),
     ],
 )
-def test_plans_stay_in_the_jvm_with_few_scans_and_shuffles(spark, shop_dir, name, scans, shuffles):
+def test_plans_stay_in_the_jvm_with_few_scans_and_shuffles(
+    spark, shop_dir, monkeypatch, name, scans, shuffles
+):
+    # With the lineage left uncut, the plan shows the work before a stored step too.
+    monkeypatch.setattr("sitedelta.operators.navigation.materialize", lambda df: df)
     plan = plan_of(ready_made_queries()[name](spark, shop_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (scans, shuffles)

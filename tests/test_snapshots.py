@@ -73,10 +73,14 @@ def test_profile_lists_missing_required_columns(spark):
 def test_a_busy_page_outweighs_quiet_ones_in_the_verdict(spark):
     rows = [snapshot(page, "v1") for page in "ab"]
     rows += [snapshot(page, "v2", bounce_rate=0.1) for page in "ab"]
-    rows += [snapshot("home", "v1", sessions=800), snapshot("home", "v2", sessions=800, bounce_rate=0.9)]
+    rows += [snapshot("home", "v1", sessions=800)]
+    rows += [snapshot("home", "v2", sessions=800, bounce_rate=0.9)]
     card = verdict.scorecard(table(spark, *rows))
     assert ("bounce_rate", 2, 3, 2, 1, -60.0) in card.collect()
-    reason = "v1 gives the better experience. v2 loses most in bounce_rate (better on 2 pages, worse on 1)."
+    reason = (
+        "v1 gives the better experience. "
+        "v2 loses most in bounce_rate (better on 2 pages, worse on 1)."
+    )
     assert_rows(verdict.verdict(card), [("v1", round(-120 / 14, 6), 2, 1, reason)])
 
 
