@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitedelta import plans
 from sitedelta.jobs import advice, comparisons, findings, intake, metrics, refresh, reports
+from sitedelta.operators.profile import records_json, table_profile
 from sitedelta.operators.urls import TOP_URLS
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Site, Versions
 from sitedelta.sources.logs import HITS, VISITS, LogSource, load_exports
@@ -84,6 +85,7 @@ _ARGUMENTS = {
     "--template": {"type": _file_text, "metavar": "FILE", "help": "filled for every finding"},
     "--calls-per-task": {"type": int, "default": 1, "help": "calls under way in each task"},
     "--one-per-line": {"action": "store_true", "help": "each line is a report, not each file"},
+    "--required": {"nargs": "*", "default": [], "help": "columns to report if absent"},
     "--strict": {"action": "store_true", "help": "stop on a list that is no JSON array"},
     "--exports-per-batch": {"type": int, "default": refresh.EXPORTS_PER_BATCH},
     "--files-per-batch": {"type": int},
@@ -108,6 +110,21 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_exports(spark, log, args.exports, args.output)
 
 
+@_command("--input", "--output", "--required")
+def profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Describe a table's size, versions, columns and missing values."""
+    described = table_profile(read_table(spark, args.input), args.input, args.required)
+    return write_table(described, f"{args.output}/profile")
+
+
+@_command("--input", "--output")
+def records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export every row of a table as one line of JSON."""
+    path = f"{args.output}/records"
+    records_json(read_table(spark, args.input)).write.mode("overwrite").text(path)
+    return spark.read.text(path)
+
+
 @_command("--input", "--output", "--strict")
 def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split visits into clean ones and those with a faulty id list."""

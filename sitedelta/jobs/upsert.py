@@ -21,7 +21,6 @@ def append_marking_new(
     slicing = weekly(F.col(time_key))
     marked = batch.withColumn("is_new", F.lit(True))
     if table.slices:
-        batch = materialize(batch)
         known = table.read(slices_of(batch, slicing)).where("is_new")
         same_key = [batch[key].eqNullSafe(known[key]) for key in keys]
         unseen = known["is_new"].isNull().alias("is_new")

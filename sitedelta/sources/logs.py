@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitedelta.functions.measures import duration
+from sitedelta.sources import files
 from sitedelta.sources.tables import read_table
 
 # The path of a labelled table, or the path of each version's raw export.
@@ -74,15 +75,19 @@ def scan_export(
 ) -> DataFrame:
     """Read some or all declared columns of a raw export under their plain names.
 
-    Values keep their stored types, so unsigned ids lose no digits. Only a duration stored as
-    text is turned into a number.
+    Values keep their stored types, so ids lose no digits. Only durations, dates and times that
+    are stored as text are converted, and are null where that fails.
     """
     names = list(columns or log.raw_names)
     raw_names = [log.raw_names[name] for name in names]
     rows = read_table(spark, path, raw_names).select(*raw_names).toDF(*names)
-    if ("visit_duration", "string") in rows.dtypes:
-        return rows.withColumn("visit_duration", duration())
-    return rows
+    from_text = {"visit_duration": duration()} | {
+        column.name: F.col(column.name).try_cast(column.data_type)
+        for column in log.columns
+        if column.data_type in ("date", "timestamp_ntz")
+    }
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in from_text]
+    return rows.withColumns({name: from_text[name] for name in texts})
 
 
 def tag_version(df: DataFrame, label: str) -> DataFrame:
@@ -124,8 +129,19 @@ def load_exports(
     if it is empty, and versions that are not named stay as they are.
     """
     rows = read_versions(spark, log, exports)
-    for label in exports:
-        folder = re.sub(r"[^\w.\-\x80-\U0010ffff]", lambda sign: f"%{ord(sign[0]):02X}", label)
+    folders = {label: _version_folder(label) for label in exports}
+    for kept in set(files.list_names(spark, table)) - set(folders.values()):
+        if kept.startswith("version="):
+            stored = read_table(spark, f"{table}/{kept}")
+            if differing := set(stored.dtypes) - set(rows.dtypes):
+                raise ValueError(f"The exports differ in type from {kept}: {sorted(differing)}")
+    for label, folder in folders.items():
         version = rows.where(F.col("version") == label).drop("version")
-        version.write.parquet(f"{table}/version={folder}", mode="overwrite")
+        version.write.parquet(f"{table}/{folder}", mode="overwrite")
     return spark.read.schema(rows.schema).parquet(table)
+
+
+def _version_folder(label: str) -> str:
+    """The partition folder that Spark reads back as this label."""
+    escaped = re.sub(r"[^\w.\-\x80-\U0010ffff]", lambda sign: f"%{ord(sign[0]):02X}", label)
+    return f"version={escaped}"

@@ -38,6 +38,13 @@ def test_a_ready_made_query_runs_by_name(spark, shop_dir, tmp_path):
     assert read_table(spark, f"{tmp_path}/top_pages").count() == 20
 
 
+def test_any_table_can_be_profiled_and_exported(spark, shop_dir, tmp_path):
+    run(f"profile --input {shop_dir}/goal_catalog.parquet --required owner --output {tmp_path}")
+    run(f"records --input {tmp_path}/profile --output {tmp_path}")
+    records = [json.loads(line) for (line,) in spark.read.text(f"{tmp_path}/records").collect()]
+    assert [row["column_name"] for row in records if row["column_no"] is None] == ["owner"]
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run(f"compare site --input {tmp_path}/absent --output {tmp_path}/out")

@@ -1,5 +1,6 @@
 """The metric, comparison and all-stage jobs on a log small enough to work out by hand."""
 
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -198,6 +199,18 @@ def test_loading_a_version_replaces_only_that_version(spark, tmp_path, out):
     assert_rows(table.select("version", "watch_id"), expected)
 
 
+def test_loading_reads_times_from_text_and_refuses_other_types_than_stored(spark, tmp_path, out):
+    def hits_export(name, column, values):
+        table = arrow_table("hits", [hit(1), hit(2)]).drop_columns(column)
+        return export(tmp_path / name, HITS, table.append_column(column, pa.array(values)))
+
+    as_text = hits_export("a", "ts", ["2024-03-10 02:30:00", "soon"])
+    loaded = load_exports(spark, HITS, {"v1": as_text}, out)
+    assert_rows(loaded.select("ts"), [(datetime(2024, 3, 10, 2, 30),), (None,)])
+    with pytest.raises(ValueError, match="client_id"):
+        load_exports(spark, HITS, {"v2": hits_export("b", "client_id", ["x", "y"])}, out)
+
+
 def test_labels_that_look_like_numbers_stay_text(spark, out):
     frame(spark, "hits", [hit(1, version="1.10")]).write.parquet(out, partitionBy="version")
     assert read_table(spark, out).first().version == "1.10"
