@@ -58,6 +58,11 @@ def keep_common_goals(stats: DataFrame, versions: Versions = V1_V2) -> DataFrame
     return kept.select("goal_id", "avg_steps", "avg_duration_sec", "version")
 
 
+def common_goal_stats(visits: DataFrame, versions: Versions = V1_V2) -> DataFrame:
+    """The means of the goals that both versions have, straight from the visits."""
+    return keep_common_goals(materialize(goal_stats(visits)), versions)
+
+
 def goals_per_version(visits: DataFrame, versions: Versions = V1_V2) -> DataFrame:
     """The distinct goals of every version, as a count and a list, and how many are common."""
     goals = _versions_by_goal(explode_goals(visits), versions)

@@ -110,11 +110,13 @@ def click_distance(hits: DataFrame, start_page: str) -> DataFrame:
     found, shortcuts = [], None
     for steps in count(STEPS_PER_SWEEP, STEPS_PER_SWEEP):
         found.append(_sweep(links, hot, frontier, update))
-        if found[-1].where(~distance.eqNullSafe(F.col("previous"))).isEmpty():
+        # A passed page can be reached again and look new, but it no longer has its own row.
+        improved = found[-1].where(~distance.eqNullSafe(F.col("previous")))
+        if improved.join(links.where("clicks = 0"), "source", "semi").isEmpty():
             break
         frontier = found[-1].where(distance >= steps)
         if len(found) >= _PATIENT_SWEEPS:
-            shortcuts = _lengthen(shortcuts or _main_approaches(links))
+            shortcuts = _lengthen(_main_approaches(links) if shortcuts is None else shortcuts)
             links = links.unionByName(shortcuts, allowMissingColumns=True)
         links = materialize(hot.join(links, found[-1].where(distance < steps), "anti"))
     reached = reduce(DataFrame.union, found)

@@ -19,25 +19,31 @@ def filter_site(df: DataFrame, column: str, site: Site) -> DataFrame:
     return df.where(is_site_url(F.col(column), site))
 
 
-def url_traffic(visits: DataFrame, hits: DataFrame, site: Site) -> DataFrame:
-    """Hits on, visits starting on and bounces from every site URL of either log, with their ratios.
-
-    The two logs are stacked and added up together: an outer join of their counts in one shuffle.
-    """
-    landings = filter_site(visits, "start_url", site).select(
-        "version",
-        F.col("start_url").alias("url"),
-        F.lit(1).alias("page_visits"),
-        measures.is_bounce().cast("int").alias("page_bounces"),
+def hits_by_url(hits: DataFrame) -> DataFrame:
+    """All hits on each exact URL, whether or not they are page views."""
+    return hits.groupBy("version", "url").agg(F.count("*").alias("page_hits"))
+
+
+def visits_by_url(visits: DataFrame) -> DataFrame:
+    """The visits that start on each exact URL, and the bounces among them."""
+    return visits.groupBy("version", F.col("start_url").alias("url")).agg(
+        F.count("*").alias("page_visits"), measures.bounces().alias("page_bounces")
     )
-    requests = filter_site(hits, "url", site).select("version", "url", F.lit(1).alias("page_hits"))
-    return (
-        landings.unionByName(requests, allowMissingColumns=True)
-        .groupBy("version", "url")
-        .agg(*map(measures.total, URL_COUNTS))
-        .withColumns(measures.url_ratios())
-        .select("url", *URL_COUNTS, "bounce_rate", "avg_pages_per_visit", "version")
+
+
+def join_url_traffic(hit_counts: DataFrame, visit_counts: DataFrame) -> DataFrame:
+    """Both kinds of counts for every URL found on either side; missing counts are 0."""
+    return hit_counts.join(visit_counts, ["version", "url"], "full").fillna(0, URL_COUNTS)
+
+
+def url_traffic(visits: DataFrame, hits: DataFrame, site: Site) -> DataFrame:
+    """Hits, landings and bounces of every site URL, with their ratios."""
+    counts = join_url_traffic(
+        hits_by_url(filter_site(hits, "url", site)),
+        visits_by_url(filter_site(visits, "start_url", site)),
     )
+    ratios = measures.url_ratios()
+    return counts.withColumns(ratios).select("url", *URL_COUNTS, *ratios, "version")
 
 
 def top_urls(traffic: DataFrame, top_n: int = TOP_URLS) -> DataFrame:

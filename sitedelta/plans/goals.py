@@ -42,7 +42,7 @@ def goal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the common goals, compare their means between the versions and flag large changes."""
     folder = scratch_folder(spark, "goal-changes")
     stored = f"{folder}/goal_stats_common_v1_v2"
-    write_table(goals.keep_common_goals(goal_stats_by_version(spark, data_dir)), stored)
+    write_table(goals.common_goal_stats(load(spark, data_dir, "visits")), stored)
     return run_goal_comparison(spark, stored, folder)
 
 

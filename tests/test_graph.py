@@ -1,8 +1,11 @@
 """Graph measures, against dense linear algebra and a plain breadth-first search."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
+from sitedelta.operators import graph
 from sitedelta.plans import navigation
 from sitedelta.plans.shop import CHECKOUT, HOME_PAGE
 from tests.checks import connect
@@ -73,11 +76,13 @@ def test_importance_is_the_limit_of_the_walk(spark, graph_dir):
     assert found == pytest.approx(solve_each_version(graph_dir, stationary), rel=0.001)
 
 
-def test_click_distance_follows_routes_of_any_length(spark, graph_dir):
+def test_click_distance_follows_long_routes_in_few_sweeps(spark, graph_dir):
     expected = solve_each_version(
         graph_dir, lambda pages, _, moves: distances(moves, pages == HOME_PAGE)
     )
-    assert by_page(navigation.click_distance_from_home(spark, graph_dir)) == expected
+    with mock.patch.object(graph, "_sweep", wraps=graph._sweep) as sweep:
+        assert by_page(navigation.click_distance_from_home(spark, graph_dir)) == expected
+    assert sweep.call_count <= 8
 
 
 def absorption(pages, hits, moves):
