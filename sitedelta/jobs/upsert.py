@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sitedelta.operators.skew import top_k
 from sitedelta.sources.incremental import IncrementalTable, slices_of, weekly
-from sitedelta.sources.scratch import broadcast_if_small, materialize
+from sitedelta.sources.scratch import batch_scratch, broadcast_if_small
+from sitedelta.sources.tables import write_table
 
 
 def append_marking_new(
@@ -50,22 +51,24 @@ def upsert(
         table.commit(best(batch), progress, slicing)
         return
 
-    # From here on each side holds a key once, so no join below can be skewed.
-    batch = materialize(best(batch))
-
     # Keys travel as hashes. A clash merely sends one more key into a contest that it wins alone.
     key_hash = F.xxhash64(*keys).alias("key_hash")
-    stored_keys = table.read().select(key_hash, "export_date")
-    contested = broadcast_if_small(stored_keys.join(batch.select(key_hash), "key_hash", "semi"))
-    hashes, same_hash = contested.select("key_hash"), F.xxhash64(*keys) == F.col("key_hash")
+    same_hash = F.xxhash64(*keys) == F.col("key_hash")
+    with batch_scratch(table.spark) as folder:
+        # From here on each side holds a key once, so no join below can be skewed.
+        batch = write_table(best(batch), f"{folder}/candidates")
+        stored_keys = table.read().select(key_hash, "export_date")
+        contested = broadcast_if_small(
+            stored_keys.join(batch.select(key_hash), "key_hash", "semi"), folder
+        )
 
-    holders = table.read(slices_of(contested, slicing)).withColumn("stored", F.lit(True))
-    rivals = holders.unionByName(batch.withColumn("stored", F.lit(False)))
-    decided = best(rivals.join(hashes, same_hash, "semi"), F.desc("stored"))
-    new_winners = broadcast_if_small(decided.where(~F.col("stored")).drop("stored"))
+        holders = table.read(slices_of(contested, slicing)).withColumn("stored", F.lit(True))
+        rivals = holders.unionByName(batch.withColumn("stored", F.lit(False)))
+        decided = best(rivals.join(contested, same_hash, "semi"), F.desc("stored"))
+        new_winners = broadcast_if_small(decided.where(~F.col("stored")).drop("stored"), folder)
 
-    outdated = slices_of(contested.join(new_winners, same_hash, "semi"), slicing)
-    survivors = table.read(outdated).join(new_winners, list(keys), "anti")
-    newcomers = batch.join(hashes, same_hash, "anti")
-    rows = newcomers.unionByName(new_winners).unionByName(survivors)
-    table.commit(rows, progress, slicing, replace=outdated)
+        outdated = slices_of(contested.join(new_winners, same_hash, "semi"), slicing)
+        survivors = table.read(outdated).join(new_winners, list(keys), "anti")
+        newcomers = batch.join(contested, same_hash, "anti")
+        rows = newcomers.unionByName(new_winners).unionByName(survivors)
+        table.commit(rows, progress, slicing, replace=outdated)

@@ -1,8 +1,9 @@
-"""Estimates from sketches and from fitted models."""
+"""Estimates from sketches and fitted models. The SQL gives the exact figures behind each."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitedelta.operators import models, sketches
+from sitedelta.plans import sql_parts as sql
 from sitedelta.plans.shop import HOME_PAGE, load
 from sitedelta.sources.scratch import scratch_folder
 from sitedelta.sources.tables import write_table
@@ -15,26 +16,67 @@ def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.users_by_period(stored)
 
 
+EXACT_USERS_BY_PERIOD_SQL = """
+SELECT version, grain, min(day) AS period_start, count(*), count(DISTINCT client_id)
+FROM (
+    SELECT *, if(grain = 'week', date_trunc('week', ts), ts)::DATE AS day
+    FROM (SELECT *, unnest(['day', 'week', 'all']) AS grain FROM hits)
+)
+WHERE client_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY version, grain, if(grain = 'all', NULL, day)
+"""
+
+
 def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different clients saw each page in each version."""
     return sketches.page_reach(load(spark, data_dir, "hits"))
 
 
+EXACT_PAGE_REACH_SQL = f"""
+SELECT version, {sql.page("url")} AS page, count(*), count(DISTINCT client_id)
+FROM hits WHERE client_id IS NOT NULL AND url IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_goal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of each goal's steps and duration."""
     return sketches.goal_quantiles(load(spark, data_dir, "visits"))
 
 
+GOAL_VALUES_SQL = f"""
+WITH {sql.VISIT_FACTS}
+SELECT version, goal_id, metric, list(value)
+FROM (SELECT version, goal_id, depth AS steps, visit_duration AS duration_sec FROM occurrences)
+UNPIVOT (value FOR metric IN (steps, duration_sec))
+WHERE goal_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_heavy_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the URLs with at least 0.5% of a version's views, without counting every URL."""
     return sketches.heavy_urls(load(spark, data_dir, "hits"))
 
 
+EXACT_URL_VIEWS_SQL = """
+SELECT version, url, count(*), sum(count(*)) OVER (PARTITION BY version)
+FROM hits WHERE url IS NOT NULL AND page_view_id IS NOT NULL GROUP BY version, url
+"""
+
+
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many clients used both versions."""
     return sketches.audience_overlap(load(spark, data_dir, "hits"))
 
 
+EXACT_AUDIENCE_OVERLAP_SQL = """
+SELECT count(*) FILTER (a), count(*) FILTER (b), count(*) FILTER (a OR b), count(*) FILTER (a AND b)
+FROM (
+    SELECT bool_or(version = 'v1') AS a, bool_or(version = 'v2') AS b
+    FROM hits WHERE client_id IS NOT NULL GROUP BY client_id
+)
+"""
+
+
 def bounce_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier visits how likely a visit is to bounce, and score the last 14 days."""
     return models.bounce_risk(load(spark, data_dir, "visits"))
@@ -45,6 +87,22 @@ def goal_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.goal_propensity(load(spark, data_dir, "visits"))
 
 
+HELD_OUT_VISITS_SQL = f"""
+WITH {sql.VISIT_FACTS}
+SELECT version, visit_id, bounced, coalesce(len(goal_list) > 0, false) AS reached_goal
+FROM facts QUALIFY max(visit_date) OVER (PARTITION BY version) - visit_date < 14
+"""
+
+
 def adjusted_version_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how the new version changes the odds of a bounce, allowing for who lands where."""
     return models.adjusted_version_effect(load(spark, data_dir, "visits"), HOME_PAGE)
+
+
+BOUNCE_TERMS_SQL = f"""
+WITH {sql.VISIT_FACTS}
+SELECT true AS intercept, version = 'v2' AS v2, is_new_user = 1 AS new_user,
+    contains(start_url, 'utm_source=') AS campaign,
+    {sql.page("start_url")} = '{HOME_PAGE}' AS home_landing, bounced
+FROM facts WHERE version IN ('v1', 'v2')
+"""

@@ -70,6 +70,16 @@ def goals_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals_report(changes, output, Advisor(), table_path(data_dir, "goal_catalog"))
 
 
+GOAL_REPORT_FIGURES_SQL = f"""
+SELECT goal_id, goal_name, goal_description, metric,
+    if(metric = 'avg_steps', 'steps', 'seconds') AS unit,
+    v1_value AS version_a, v2_value AS version_b, change_percent AS relative_change
+FROM ({GOAL_CHANGES_SQL})
+LEFT JOIN (SELECT DISTINCT ON (goal_id) * FROM goal_catalog ORDER BY entry_id) USING (goal_id)
+QUALIFY bool_or(significant) OVER (PARTITION BY goal_id)
+"""
+
+
 def goals_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the goals reached in each version and count those that both versions share."""
     return goals.goals_per_version(load(spark, data_dir, "visits"))

@@ -162,6 +162,12 @@ def page_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_report(page_changes(spark, data_dir), scratch_folder(spark, "page-report"), advisor)
 
 
+PAGE_REPORT_FIGURES_SQL = f"""
+SELECT * EXCLUDE (significant), if(starts_with(page, 'faq/'), 'failed', 'ok') AS status
+FROM ({PAGE_CHANGES_SQL}) WHERE significant
+"""
+
+
 def version_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for each sign of a good experience, on how many pages it got better or worse."""
     return verdict.scorecard(_snapshots(spark, data_dir))

@@ -121,3 +121,12 @@ def metrics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each significant site metric a unit, an insight and a fix, and save the report."""
     output = scratch_folder(spark, "site-report")
     return metrics_report(_changes(spark, data_dir), output, Advisor())
+
+
+SITE_REPORT_FIGURES_SQL = f"""
+SELECT metric,
+    CASE WHEN metric LIKE '%rate' OR metric = 'user_engagement' THEN 'percent'
+        WHEN metric LIKE '%sec' THEN 'seconds' ELSE 'count' END AS unit,
+    v1_value AS version_a, v2_value AS version_b, change_percent AS relative_change
+FROM ({SITE_METRIC_CHANGES_SQL}) WHERE significant
+"""

@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that a location may be local, on HDFS or in a bucket."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,10 +63,25 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
     rename(spark, draft, location)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder of a unique name, which is removed when the application ends."""
+def _create_unique_folder(spark: SparkSession, parent: str, prefix: str):
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
+    return folder, file_system, path
+
+
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new folder of a unique name, which is removed when the application ends."""
+    folder, file_system, path = _create_unique_folder(spark, parent, prefix)
     file_system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder of a unique name, which is removed when the ``with`` block ends."""
+    folder, file_system, path = _create_unique_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.create_temporary_folder(spark, _shared_folder(spark), purpose)
+    return files.folder_until_exit(spark, _shared_folder(spark), purpose)
+
+
+def batch_scratch(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder there that lasts for one ``with`` block, so that a stream piles nothing up."""
+    return files.folder_for_block(spark, _shared_folder(spark), "batch")
 
 
 def materialize(df: DataFrame, split_by: str | None = None) -> DataFrame:
@@ -35,9 +42,9 @@ def materialize(df: DataFrame, split_by: str | None = None) -> DataFrame:
     return write_table(df, f"{scratch_folder(df.sparkSession, 'step')}/rows", split_by)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute one side of a join and measure it: broadcast if it is small, shuffled otherwise."""
-    folder = scratch_folder(df.sparkSession, "lookup")
-    stored = write_table(df, f"{folder}/rows")
-    small = files.size_in_bytes(df.sparkSession, folder) <= BROADCAST_LIMIT_BYTES
+def broadcast_if_small(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Store one side of a join and measure it: broadcast if it is small, shuffled otherwise."""
+    path = f"{folder or scratch_folder(df.sparkSession, 'lookup')}/{uuid.uuid4().hex}"
+    stored = write_table(df, path)
+    small = files.size_in_bytes(df.sparkSession, path) <= BROADCAST_LIMIT_BYTES
     return F.broadcast(stored) if small else stored

@@ -1,6 +1,8 @@
-"""Comparing results with expected rows and with DuckDB."""
+"""Comparing results with expected rows, with DuckDB and with Python's JSON parser."""
 
+import json
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,20 @@ def connect(data_dir):
     return database
 
 
+def parse_list(text):
+    """Elements as they are spelt, or None for anything but a strict JSON array."""
+    try:
+        value = json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
+    except (TypeError, ValueError):
+        return None
+    return value if isinstance(value, list) else None
+
+
+def as_id(element):
+    is_digits = isinstance(element, str) and re.fullmatch("[0-9]+", element)
+    return str(int(element)) if is_digits and int(element) < 2**64 else None
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | None)]
     return exact, [f"{value + 0.0:.8e}" if isinstance(value, float) else "" for value in row]

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from sitedelta.operators import models, sketches
 from sitedelta.plans import estimates
-from sitedelta.plans import sql_parts as sql
-from sitedelta.plans.shop import HOME_PAGE, load
+from sitedelta.plans.shop import load
 from tests.checks import assert_rows, connect
 from tests.samples import frame, visit
 
@@ -27,33 +26,19 @@ def assert_counts_close(df, truth, share):
 
 
 def test_users_by_period(spark, data_dir):
-    statement = """
-        SELECT version, grain, min(day), count(*), count(DISTINCT client_id)
-        FROM (
-            SELECT *, if(grain = 'week', date_trunc('week', ts), ts)::DATE AS day
-            FROM (SELECT *, unnest(['day', 'week', 'all']) AS grain FROM hits)
-        )
-        WHERE client_id IS NOT NULL AND ts IS NOT NULL
-        GROUP BY version, grain, if(grain = 'all', NULL, day)"""
+    statement = estimates.EXACT_USERS_BY_PERIOD_SQL
     found = estimates.approx_unique_users(spark, data_dir)
     assert_counts_close(found, exact(data_dir, statement, 3), 0.05)
 
 
 def test_page_reach(spark, data_dir):
-    statement = f"""
-        SELECT version, {sql.page("url")}, count(*), count(DISTINCT client_id)
-        FROM hits WHERE client_id IS NOT NULL AND url IS NOT NULL GROUP BY ALL"""
+    statement = estimates.EXACT_PAGE_REACH_SQL
     found = estimates.approx_page_reach(spark, data_dir)
     assert_counts_close(found, exact(data_dir, statement, 2), 0.05)
 
 
 def test_goal_quantiles_lie_within_their_ranks(spark, data_dir):
-    statement = f"""
-        WITH {sql.VISIT_FACTS}
-        SELECT version, goal_id, metric, list(value)
-        FROM (SELECT version, goal_id, depth AS steps, visit_duration AS duration_sec
-            FROM occurrences) UNPIVOT (value FOR metric IN (steps, duration_sec))
-        WHERE goal_id IS NOT NULL GROUP BY ALL"""
+    statement = estimates.GOAL_VALUES_SQL
     truth = exact(data_dir, statement, 3)
     rows = estimates.approx_goal_quantiles(spark, data_dir).collect()
     assert {row[:3] for row in rows} == truth.keys()
@@ -66,11 +51,7 @@ def test_goal_quantiles_lie_within_their_ranks(spark, data_dir):
 
 
 def test_audience_overlap(spark, data_dir):
-    statement = """
-        SELECT count(*) FILTER (a), count(*) FILTER (b), count(*) FILTER (a OR b),
-            count(*) FILTER (a AND b)
-        FROM (SELECT bool_or(version = 'v1') AS a, bool_or(version = 'v2') AS b
-            FROM hits WHERE client_id IS NOT NULL GROUP BY client_id)"""
+    statement = estimates.EXACT_AUDIENCE_OVERLAP_SQL
     (found,) = estimates.approx_audience_overlap(spark, data_dir).collect()
     assert tuple(found) == pytest.approx(exact(data_dir, statement, 0)[()], rel=0.02, abs=2)
 
@@ -84,9 +65,7 @@ def test_audience_overlap_once_the_sketches_are_full(spark):
 
 
 def test_heavy_urls(spark, data_dir):
-    statement = """
-        SELECT version, url, count(*), sum(count(*)) OVER (PARTITION BY version)
-        FROM hits WHERE url IS NOT NULL AND page_view_id IS NOT NULL GROUP BY version, url"""
+    statement = estimates.EXACT_URL_VIEWS_SQL
     truth = exact(data_dir, statement, 2)
     found = {row[:2]: row[2:] for row in estimates.approx_heavy_urls(spark, data_dir).collect()}
     assert {key for key, (views, n) in truth.items() if views >= 0.005 * n} <= found.keys()
@@ -117,15 +96,15 @@ def test_models_rank_and_calibrate_on_held_out_visits(spark, large_shop_dir, que
     ("query", "outcome"),
     [
         (estimates.bounce_risk_model, "bounced"),
-        (estimates.goal_propensity_model, "coalesce(len(goal_list) > 0, false)"),
+        (estimates.goal_propensity_model, "reached_goal"),
     ],
 )
 def test_models_score_the_last_days_of_each_version(spark, data_dir, query, outcome):
-    statement = f"""
-        WITH {sql.VISIT_FACTS} SELECT version, visit_id, {outcome} FROM facts
-        QUALIFY max(visit_date) OVER (PARTITION BY version) - visit_date < 14"""
+    statement = estimates.HELD_OUT_VISITS_SQL
     scored = query(spark, data_dir).where("probability > 0 AND probability < 1")
-    assert_rows(scored.drop("probability"), connect(data_dir).execute(statement).fetchall())
+    with connect(data_dir) as database:
+        expected = database.sql(statement).select("version", "visit_id", outcome).fetchall()
+    assert_rows(scored.drop("probability"), expected)
 
 
 def test_scores_ignore_held_out_outcomes_and_the_order_of_rows(spark, shop_dir):
@@ -143,11 +122,7 @@ def test_with_nothing_to_learn_from_the_chance_is_even(spark):
 
 
 def test_adjusted_effect_is_where_the_likelihood_peaks(spark, shop_dir):
-    statement = f"""
-        WITH {sql.VISIT_FACTS}
-        SELECT true, version = 'v2', is_new_user = 1, contains(start_url, 'utm_source='),
-            {sql.page("start_url")} = '{HOME_PAGE}', bounced
-        FROM facts"""
+    statement = estimates.BOUNCE_TERMS_SQL
     rows = np.array(connect(shop_dir).execute(statement).fetchall(), dtype=bool).astype(float)
     terms, bounced = rows[:, :-1], rows[:, -1]
     fit = estimates.adjusted_version_effect(spark, shop_dir).toPandas()

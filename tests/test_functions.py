@@ -1,7 +1,6 @@
 """Column expressions, against plain Python and against known values."""
 
 import json
-import re
 from datetime import date, datetime
 
 import pytest
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitedelta import Site
 from sitedelta.functions import changes, clock, display, ids, json_text, prompts, urls
+from tests.checks import as_id, parse_list
 from tests.samples import ODD_LISTS
 
 few_large_examples = settings(
@@ -24,20 +24,6 @@ def evaluate(spark, values, kind, *functions):
     return [tuple(row) if len(functions) > 1 else row[0] for row in results]
 
 
-def parse_list(text):
-    """Elements as they are spelt, or None for anything but a strict JSON array."""
-    try:
-        value = json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
-    except (TypeError, ValueError):
-        return None
-    return value if isinstance(value, list) else None
-
-
-def as_id(element):
-    is_digits = isinstance(element, str) and re.fullmatch("[0-9]+", element)
-    return str(int(element)) if is_digits and int(element) < 2**64 else None
-
-
 def describe_list(text):
     elements = parse_list(text)
     if elements is None:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sitedelta.jobs import refresh
 from sitedelta.operators import findings, goals, site, urls
 from sitedelta.plans import audience, logs
-from sitedelta.plans import sql_parts as sql
 from sitedelta.plans.shop import SHOP, load, load_logs
 from sitedelta.sources import files
 from sitedelta.sources.incremental import IncrementalTable
@@ -21,7 +20,7 @@ from sitedelta.sources.logs import HITS, VISITS
 from sitedelta.sources.reports import SAVED_REPORT_SCHEMA
 from sitedelta.streaming import hits, redirects, totals
 from sitedelta.streaming.arrivals import read_arrivals, result_table
-from tests.checks import assert_matches_sql, assert_rows
+from tests.checks import as_id, assert_matches_sql, assert_rows, parse_list
 from tests.samples import arrow_table, hit
 
 SCHEMAS = {"visits": VISITS.schema, "hits": HITS.schema, "saved_reports": SAVED_REPORT_SCHEMA}
@@ -167,12 +166,15 @@ def test_streamed_severity_counts(spark, awkward_dir, arriving, streamed):
     assert_rows(found, expected.collect())
 
 
-def test_streamed_hits_are_kept_once(awkward_dir, arriving, streamed):
-    first_deliveries = """
-        SELECT DISTINCT ON (version, watch_id) * FROM hits
-        ORDER BY export_date, ts, url, client_id, page_view_id"""
-    found = streamed(hits.deduplicate_hits, arriving("hits"))
-    assert_matches_sql(found, first_deliveries, awkward_dir)
+def test_streamed_hits_are_kept_once(spark, awkward_dir, arriving, streamed):
+    def nulls_last(row):
+        values = row.export_date, row.ts, row.url, row.client_id, row.page_view_id
+        return [(value is None, value) for value in values]
+
+    first = {}
+    for row in sorted(load(spark, awkward_dir, "hits").collect(), key=nulls_last):
+        first.setdefault((row.version, row.watch_id), row)
+    assert_rows(streamed(hits.deduplicate_hits, arriving("hits")), first.values())
 
 
 def test_streamed_sessions(spark, awkward_dir, arriving, streamed, tmp_path):
@@ -196,12 +198,15 @@ def test_a_late_hit_joins_two_sessions_across_the_end_of_a_week(spark, tmp_path)
     assert session[-4:] == (3600, 3, "a", "c")
 
 
-def test_streamed_redirects(awkward_dir, arriving, streamed):
-    redirected = f"""
-        WITH {sql.VISIT_FACTS}
-        SELECT DISTINCT version, visit_id, watch_id, start_url, url AS hit_url
-        FROM (SELECT *, hit_list[1] AS watch_id FROM facts) v JOIN hits USING (version, watch_id)
-        WHERE epoch(hits.ts - v.ts) BETWEEN 0 AND 1800 AND url <> start_url"""
+def test_streamed_redirects(spark, awkward_dir, arriving, streamed):
+    visit_rows, hit_rows = (log.collect() for log in load_logs(spark, awkward_dir))
+    expected = {
+        (v.version, v.visit_id, h.watch_id, v.start_url, h.url)
+        for v, h in itertools.product(visit_rows, hit_rows)
+        if v.version == h.version and None not in (v.ts, h.ts, v.start_url, h.url)
+        if 0 <= (h.ts - v.ts).total_seconds() <= 1800 and v.start_url != h.url
+        if as_id((parse_list(v.watch_ids) or [None])[0]) == str(h.watch_id)
+    }
     found = streamed(redirects.track_landing_redirects, arriving("visits"), arriving("hits"))
-    assert not found.isEmpty()
-    assert_matches_sql(found, redirected, awkward_dir)
+    assert expected
+    assert_rows(found, expected)

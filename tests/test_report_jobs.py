@@ -142,35 +142,22 @@ def test_page_report_has_one_document_per_page(spark, tmp_path):
     assert metrics == {"a": ["x", "y"], "я": ["x"]}
 
 
-def test_site_report_holds_the_significant_changes(spark, data_dir):
-    report = site.metrics_report_job(spark, data_dir).where("insight <> '' AND solution <> ''")
-    expected = f"""
-        SELECT metric, CASE WHEN metric LIKE '%rate' OR metric = 'user_engagement' THEN 'percent'
-            WHEN metric LIKE '%sec' THEN 'seconds' ELSE 'count' END AS unit,
-            v1_value AS version_a, v2_value AS version_b, change_percent AS relative_change
-        FROM ({site.SITE_METRIC_CHANGES_SQL}) WHERE significant"""
-    assert_matches_sql(report.drop("insight", "solution"), expected, data_dir)
-
-
-def test_goal_report_holds_the_significant_goals(spark, data_dir):
-    report = goals.goals_report_job(spark, data_dir).where("insight <> '' AND solution <> ''")
-    expected = f"""
-        SELECT goal_id, goal_name, goal_description, metric,
-            if(metric = 'avg_steps', 'steps', 'seconds') AS unit,
-            v1_value AS version_a, v2_value AS version_b, change_percent AS relative_change
-        FROM ({goals.GOAL_CHANGES_SQL})
-        LEFT JOIN (SELECT DISTINCT ON (goal_id) * FROM goal_catalog ORDER BY entry_id)
-            USING (goal_id)
-        QUALIFY bool_or(significant) OVER (PARTITION BY goal_id)"""
-    assert_matches_sql(report.drop("insight", "solution"), expected, data_dir)
-
-
-def test_page_report_holds_the_significant_changes(spark, data_dir):
-    report = pages.page_report_job(spark, data_dir).where("(status = 'ok') = isnotnull(insight)")
-    expected = f"""
-        SELECT * EXCLUDE (significant), if(starts_with(page, 'faq/'), 'failed', 'ok') AS status
-        FROM ({pages.PAGE_CHANGES_SQL}) WHERE significant"""
-    assert_matches_sql(report.drop("insight"), expected, data_dir)
+@pytest.mark.parametrize(
+    ("query", "statement", "advised"),
+    [
+        (site.metrics_report_job, site.SITE_REPORT_FIGURES_SQL, "insight > '' AND solution > ''"),
+        (goals.goals_report_job, goals.GOAL_REPORT_FIGURES_SQL, "insight > '' AND solution > ''"),
+        (
+            pages.page_report_job,
+            pages.PAGE_REPORT_FIGURES_SQL,
+            "if(status = 'ok', insight > '', insight IS NULL)",
+        ),
+    ],
+    ids=["site", "goals", "pages"],
+)
+def test_reports_hold_the_significant_changes(spark, data_dir, query, statement, advised):
+    report = query(spark, data_dir).where(advised)
+    assert_matches_sql(report.drop("insight", "solution"), statement, data_dir)
 
 
 @pytest.mark.parametrize(

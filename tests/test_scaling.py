@@ -10,7 +10,7 @@ from sitedelta.cli import ready_made_queries
 from sitedelta.operators import skew
 from sitedelta.operators.skew import HotKeys
 from sitedelta.plans import navigation
-from sitedelta.sources import scratch
+from sitedelta.sources import files, scratch
 from tests.checks import assert_matches_sql, assert_rows
 
 
@@ -99,6 +99,13 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert "Range" not in plan_of(stored)
 
 
+def test_a_batch_leaves_no_scratch_files_behind(spark):
+    with scratch.batch_scratch(spark) as folder:
+        scratch.broadcast_if_small(spark.range(3), folder)
+        assert files.size_in_bytes(spark, folder) > 0
+    assert not files.exists(spark, folder)
+
+
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
     [
