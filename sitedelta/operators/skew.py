@@ -64,7 +64,7 @@ class HotKeys:
         """Join the measured rows to a table with one row per key, spreading hot keys over lanes.
 
         A fact's lane is a hash of its columns, so a retried task sends it the same way. Only the
-        lookup rows of hot keys are copied, once for each lane.
+        lookup rows of hot keys are copied, once for each lane. The key types must be the same.
         """
         if not self:
             return facts.join(lookup, list(self.keys), how)
