@@ -63,7 +63,7 @@ _LOG_HELP = "a table with a version column, or raw exports as v1=PATH,v2=PATH"
 _ARGUMENTS = {
     "log": {"choices": ["visits", "hits"]},
     "subject": {"choices": ["site", "goals", "pages"]},
-    "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "listed below"},
     "--input": {"required": True, "help": "where to read"},
     "--output": {"required": True, "help": "where to write"},
     "--exports": {"required": True, "type": _exports, "help": "v1=PATH,v2=PATH"},
@@ -307,6 +307,10 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(run=run)
         for argument in arguments:
             subcommand.add_argument(argument, **_ARGUMENTS[argument])
+
+    purposes = [f"{name}\n    {run.__doc__}" for name, run in sorted(ready_made_queries().items())]
+    subcommands.choices["query"].epilog = "\n".join(purposes)
+    subcommands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

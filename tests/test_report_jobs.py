@@ -1,6 +1,7 @@
 """Reports, provider calls and intake. All replies, the broken ones too, are made up here."""
 
 import json
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 
 from sitedelta.jobs import advice, intake, reports
 from sitedelta.jobs.advice import Advisor
+from sitedelta.operators import findings
 from sitedelta.plans import goals, pages, site
 from sitedelta.sources.incremental import IncrementalTable
 from sitedelta.sources.reports import read_report
@@ -198,6 +200,36 @@ def test_intake_saves_valid_replies_whole_and_replaces_earlier_output(spark, tmp
     assert_rows(read_table(spark, f"{tmp_path}/rejected"), rejected)
 
 
+def test_damaged_documents_are_judged_as_by_a_strict_parser_and_stop_nothing(spark):
+    def judge(text):
+        try:
+            document = json.loads(text, parse_constant=int)
+        except ValueError:
+            return "invalid", None
+        if not isinstance(document, dict):
+            return "invalid", None
+        items = document.get("analysis")
+        return "ok", len(items) if isinstance(items, list) else 0
+
+    texts = [
+        '{"analysis": [{"metric": "m\\ud83d", "version_a": 1e999, "version_b": -0.0}, [1], "x"]}',
+        '{"analysis": [{"metric": {"a": 1, "a": 2}, "unit": "я", "version_a": 1, "version_b": 2}]}',
+        '{"analysis": [{"goal_id": 1, "metrics": [{"metric": "a", "metric": "b"}, {}]}], "x": 1}',
+        '{"analysis": {"a": 1, "a": 2}, "page": {"b": [1], "b": [2]}}',
+        '{"page": {"b": 1, "b": 2}, "analysis": [1, 2]}',
+    ]
+    pick = random.Random(3).choice
+    for text in texts * 150:
+        place = pick(range(len(text)))
+        junk = pick(["", *' ,:"\'[]{}0-.e\\\0\n'])
+        texts.append(text[:place] + junk + text[place + pick([0, 1]) :])
+    rows = [(n, n, pick(["metrics", "goals"]), text, text) for n, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, ["reply_id", "report_id", "kind", "reply", "body"])
+    checked = findings.check_replies(table).select("reply", "status", "item_count")
+    assert_rows(checked, [(text, *judge(text)) for text in texts])
+    assert findings.flatten_reports(table).collect() and findings.metric_cards(table).collect()
+
+
 def test_clean_and_quarantined_visits_add_up_to_the_input(spark, awkward_dir, tmp_path):
     visits = read_table(spark, f"{awkward_dir}/visits.parquet")
     intake.quarantine_visits(visits, f"{tmp_path}/a")
