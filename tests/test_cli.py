@@ -5,8 +5,10 @@ import json
 import pytest
 
 from sitedelta import cli
+from sitedelta.sources.incremental import IncrementalTable
 from sitedelta.sources.tables import read_table
 from sitedelta.streaming.arrivals import result_table
+from tests.samples import sheet, workbook
 
 DRY_RUN = "sitedelta.operators.annotate:offline_provider"
 
@@ -28,8 +30,46 @@ def test_jobs_chain_through_their_outputs(spark, shop_dir, tmp_path):
     assert len(reported) == summary.significant_changes + summary.critical_issues > 0
 
 
+def test_goals_are_named_from_a_folder_of_workbooks(spark, awkward_dir, tmp_path):
+    goal_sheet = sheet(["Номер цели", "Название цели"], [20, "Заказ"])
+    (tmp_path / "goals.xlsx").write_bytes(workbook({"Цели": goal_sheet}))
+    logs = f"--visits {awkward_dir}/visits.parquet --hits {awkward_dir}/hits.parquet"
+    advice = f"--provider {DRY_RUN} --catalog {tmp_path}/catalog"
+    for command in (
+        f"workbook-cells --input {tmp_path}",
+        f"goal-catalog --input {tmp_path}",
+        f"goal-metrics {logs}",
+        f"compare goals --input {tmp_path}/goal_stats_common_v1_v2",
+        f"report goals --input {tmp_path}/changes {advice}",
+    ):
+        run(f"{command} --output {tmp_path}")
+    assert read_table(spark, f"{tmp_path}/cells").count() == 2
+    reported = json.loads((tmp_path / "report/report.json").read_text())["analysis"]
+    assert {goal["goal_id"]: goal["goal_name"] for goal in reported}[20] == "Заказ"
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("upsert-visits --visit-files {data}/visits*", "visits"),
+        ("refresh-daily --visit-files {data}/visits* --hit-files {data}/hits*", "metrics"),
+        ("stream-totals --visit-files {data}/visits*", "result"),
+        ("stream-goals --visit-files {data}/visits* --catalog {data}/goal_catalog*", "result"),
+        ("stream-hourly --hit-files {data}/hits* --site ^https://", "result"),
+        ("stream-dedup --hit-files {data}/hits*", "result"),
+        ("stream-sessions --hit-files {data}/hits*", "result"),
+        ("stream-redirects --visit-files {data}/visits* --hit-files {data}/hits*", "result"),
+        ("stream-severity --input {data}/saved_reports*", "result"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_incremental_commands_fill_their_tables(spark, awkward_dir, tmp_path, command, table):
+    run(f"{command.format(data=awkward_dir)} --output {tmp_path}")
+    assert not IncrementalTable(spark, f"{tmp_path}/{table}").read().isEmpty()
+
+
 def test_a_stream_catches_up_and_ends(spark, shop_dir, tmp_path):
-    run(f"stream-totals --visit-files {shop_dir}/visits.parque[t] --output {tmp_path}")
+    run(f"stream-totals --visit-files {shop_dir}/visits* --output {tmp_path}")
     assert result_table(spark, str(tmp_path)).read().count() == 2
 
 

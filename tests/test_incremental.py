@@ -141,6 +141,20 @@ def test_a_late_hit_rewrites_only_its_own_week(spark, tmp_path):
     assert_rows(table.read().select("page_hits"), [(1,), (2,)])
 
 
+def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path):
+    deliver(tmp_path / "in", 1, arrow_table("hits", [hit(1, "again", export_day=9), hit(2, "b")]))
+    stream = read_arrivals(spark, f"{tmp_path}/in", HITS.schema)
+    query = hits.deduplicate_hits(stream, f"{tmp_path}/out", every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path / "upload", 2, arrow_table("hits", [hit(1, "first"), hit(2, "b")]))
+        (tmp_path / "upload/2.parquet").rename(tmp_path / "in/2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(result_table(spark, f"{tmp_path}/out").read().select("url"), [("first",), ("b",)])
+
+
 def test_streamed_site_totals(spark, awkward_dir, arriving, streamed):
     expected = site.visit_totals(load(spark, awkward_dir, "visits"))
     found = streamed(totals.track_site_totals, arriving("visits"))
