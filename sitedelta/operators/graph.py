@@ -5,21 +5,22 @@ aggregate; after a sweep of several steps the values are stored, which cuts the
 checked. No loop has a limit on its steps: each ends when its result is provably good enough.
 """
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 from itertools import count
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitedelta.operators.loops import bypass_loops
 from sitedelta.operators.navigation import page_steps
 from sitedelta.operators.skew import HotKeys, salted_join, top_k
-from sitedelta.sources.scratch import broadcast_if_small, materialize
+from sitedelta.sources.scratch import Relay, broadcast_if_small, materialize
 
 STEPS_PER_SWEEP = 8
 # Ordinary navigation settles quickly; after so many sweeps, what robots left is dealt with.
 _PATIENT_SWEEPS = 3
-_LOOP_PAGES = 256
 _BOUNDS = ("low", "high")
 
 
@@ -55,13 +56,35 @@ def page_graph(hits: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(links: DataFrame, hot: HotKeys, values: DataFrame, update: list[Column]) -> DataFrame:
+def _in_lanes(links: DataFrame, hot: HotKeys) -> DataFrame:
+    return hot.scatter(links) if hot else links
+
+
+def _meeting(hot: HotKeys) -> list[str]:
+    return ["source", "lane"] if hot else ["source"]
+
+
+def _sweep(links: DataFrame, hot: HotKeys, update: list[Column], values: DataFrame) -> DataFrame:
     """Repeatedly give each node the ``update`` aggregates over the rows that lead to it."""
     node = F.col("target").alias("source")
     for _ in range(STEPS_PER_SWEEP):
         # Hashing each partition's values spares sorting the much larger links at every step.
-        values = hot.join(links, values.hint("shuffle_hash")).groupBy(node).agg(*update)
-    return materialize(values)
+        copies = (hot.copy(values) if hot else values).hint("shuffle_hash")
+        values = links.join(copies, _meeting(hot)).groupBy(node).agg(*update)
+    return values
+
+
+@contextmanager
+def _sweeper(
+    links: DataFrame, hot: HotKeys, update: list[Column]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Sweeps over links that are partitioned once. Lost parts come back from the stored links."""
+    placed = _in_lanes(links, hot).repartition(*_meeting(hot)).persist()
+    try:
+        placed.count()
+        yield partial(_sweep, placed, hot, update)
+    finally:
+        placed.unpersist()
 
 
 def page_importance(hits: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -82,10 +105,12 @@ def page_importance(hits: DataFrame, damping: float = 0.85, tolerance: float = 0
         F.max(F.when(F.col("own"), flow)).alias("previous"),
     ]
     flows = pages.select("source", F.col("gain").alias("flow"))
-    for steps in count(1 + STEPS_PER_SWEEP, STEPS_PER_SWEEP):
-        flows = _sweep(links, hot, flows, update)
-        if flows.where((flow - F.col("previous")) * steps > flow * tolerance).isEmpty():
-            break
+    relay = Relay()
+    with _sweeper(links.select("source", "target", "moves", "own", "gain"), hot, update) as sweep:
+        for steps in count(1 + STEPS_PER_SWEEP, STEPS_PER_SWEEP):
+            flows = relay.store(sweep(flows))
+            if flows.where((flow - F.col("previous")) * steps > flow * tolerance).isEmpty():
+                break
     visits = pages.join(flows, "source").select("version", "page", (flow * exits).alias("visits"))
     totals = broadcast_if_small(visits.groupBy("version").agg(F.sum("visits").alias("total")))
     importance = F.col("visits") / F.col("total")
@@ -109,7 +134,7 @@ def click_distance(hits: DataFrame, start_page: str) -> DataFrame:
     frontier = pages.where(F.col("page") == start_page).select("source", F.lit(0).alias("distance"))
     found, shortcuts = [], None
     for steps in count(STEPS_PER_SWEEP, STEPS_PER_SWEEP):
-        found.append(_sweep(links, hot, frontier, update))
+        found.append(materialize(_sweep(_in_lanes(links, hot), hot, update, frontier)))
         # A passed page can be reached again and look new, but it no longer has its own row.
         improved = found[-1].where(~distance.eqNullSafe(F.col("previous")))
         if improved.join(links.where("clicks = 0"), "source", "semi").isEmpty():
@@ -145,52 +170,34 @@ def reach_probability(hits: DataFrame, goal_page: str, tolerance: float = 0.001)
 
     ``low`` is the chance of having arrived after the steps so far and ``high`` adds the chance of
     still being under way. The true value lies between them, and the loop ends when they meet.
+    Where they close slowly, walkers are caught in the circles of a robot, and those are bypassed.
     """
-    backwards = {"source": F.col("target"), "target": F.col("source")}
-    departures = {"departures": F.col("page_hits") - F.col("self_moves")}
-    links = page_graph(hits).withColumns(backwards | departures)
-    pages, hot = links.where("own"), HotKeys.measure(links, ["source"])
-    is_goal = F.col("page") == goal_page
+    graph = page_graph(hits)
+    pages, is_goal = graph.where("own"), F.col("page") == goal_page
+    exits = F.col("page_hits") - F.col("moves_out")
+    chain = graph.select(
+        F.col("target").alias("source"),
+        F.col("source").alias("target"),
+        F.when(F.col("own"), exits).otherwise(F.col("moves")).cast("double").alias("weight"),
+        is_goal.alias("goal"),
+    )
+    onward = F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0)
     update = [
-        F.when(F.bool_or(is_goal), 1.0)
-        .otherwise(F.sum(F.col("moves") * F.col(bound)) / F.max("departures"))
+        F.when(F.bool_or("goal"), 1.0)
+        .otherwise(F.sum(onward * F.col(bound)) / F.sum("weight"))
         .alias(bound)
         for bound in _BOUNDS
     ]
     bounds = pages.select("source", is_goal.cast("double").alias("low"), F.lit(1.0).alias("high"))
-    widest = 1.0
-    for sweeps in count(1):
-        bounds = _sweep(links, hot, bounds, update)
-        before, widest = widest, bounds.agg(F.max(F.col("high") - F.col("low"))).first()[0] or 0.0
+    gap, widest, relay = F.col("high") - F.col("low"), 1.0, Relay()
+    while True:
+        with _sweeper(chain, HotKeys.measure(chain, ["source"]), update) as sweep:
+            for sweeps in count(1):
+                bounds = relay.store(sweep(bounds))
+                before, widest = widest, bounds.agg(F.max(gap)).first()[0] or 0.0
+                if widest < tolerance or (sweeps >= _PATIENT_SWEEPS and widest > before / 2):
+                    break
         if widest < tolerance:
-            break
-        if sweeps >= _PATIENT_SWEEPS and widest > before / 2:
-            bounds = _settle_loops(links, hot, bounds)
-    reach = F.col("low").alias("reach_probability")
-    return pages.join(bounds, "source").select("version", "page", "page_hits", reach)
-
-
-def _settle_loops(links: DataFrame, hot: HotKeys, bounds: DataFrame) -> DataFrame:
-    """Solve the equations of the few busiest undecided pages directly, given all other bounds.
-
-    A robot that circles a few pages a million times would hold walkers there for as many steps.
-    The bounds stay valid whichever pages are chosen, and later sweeps finish the rest.
-    """
-    gap, source = F.col("high") - F.col("low"), F.col("source")
-    undecided = links.where("own").join(bounds, "source").where(gap > 0)
-    loop = undecided.orderBy(F.desc(gap * F.log1p("departures")), source).take(_LOOP_PAGES)
-    place = {bytes(page.source): n for n, page in enumerate(loop)}
-    onward = hot.join(links.where(F.col("target").isin(*place)), bounds)
-    terms = onward.groupBy("target", F.when(source.isin(*place), source)).agg(
-        F.sum("moves"), *[F.sum(F.col("moves") * F.col(bound)) for bound in _BOUNDS]
-    )
-    matrix, known = np.diag([float(page.departures) for page in loop]), np.zeros((len(loop), 2))
-    for page, next_in_loop, moves, *weighted_bounds in terms.collect():
-        if next_in_loop is None:
-            known[place[bytes(page)]] = weighted_bounds
-        else:
-            matrix[place[bytes(page)], place[bytes(next_in_loop)]] -= moves
-    # Rounding keeps a chance of exactly 0 free of numerical noise.
-    solved = zip(place, *np.linalg.solve(matrix, known).round(12).clip(0, 1).T.tolist())
-    settled = bounds.sparkSession.createDataFrame(list(solved), bounds.schema)
-    return bounds.where(~source.isin(*place)).union(settled)
+            reach = F.col("low").alias("reach_probability")
+            return pages.join(bounds, "source").select("version", "page", "page_hits", reach)
+        chain = bypass_loops(chain, bounds.where(gap >= tolerance).select("source"))

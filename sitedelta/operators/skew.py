@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitedelta.sources.scratch import materialize
+from sitedelta.sources.scratch import materialize, store_and_measure
 
 HOT_KEY_MIN_ROWS = 10_000
 _BUCKETS_PER_SHARE = 16
@@ -60,17 +60,24 @@ class HotKeys:
         lookup = F.map_from_arrays(F.lit(list(buckets)), F.lit(list(lanes)))
         return F.when(self.is_hot, lookup[self.bucket]).otherwise(1)
 
+    def scatter(self, facts: DataFrame, lane: str = "lane") -> DataFrame:
+        """Put each measured row in a lane, by a hash that sends a retried task the same way."""
+        number = F.pmod(F.hash(*facts.columns), self._lanes) if self else F.lit(0)
+        return facts.withColumn(lane, number)
+
+    def copy(self, lookup: DataFrame, lane: str = "lane") -> DataFrame:
+        """Put each row of the other side in every lane of its key."""
+        numbers = F.explode(F.sequence(F.lit(0), self._lanes - 1)) if self else F.lit(0)
+        return lookup.withColumn(lane, numbers)
+
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the measured rows to a table with one row per key, spreading hot keys over lanes.
 
-        A fact's lane is a hash of its columns, so a retried task sends it the same way. Only the
-        lookup rows of hot keys are copied, once for each lane. The key types must be the same.
+        Only the lookup rows of hot keys are copied. The key types must be the same.
         """
         if not self:
             return facts.join(lookup, list(self.keys), how)
-        facts = facts.withColumn("lane", F.pmod(F.hash(*facts.columns), self._lanes))
-        lookup = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
-        return facts.join(lookup, [*self.keys, "lane"], how).drop("lane")
+        return self.scatter(facts).join(self.copy(lookup), [*self.keys, "lane"], how).drop("lane")
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,6 +85,28 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
     return HotKeys.measure(facts, keys).join(facts, lookup)
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows, whose keys may be hot, to a table with few rows per key.
+
+    The lookup table is stored and measured. A small one is broadcast; a large one is shuffled, and
+    the rows of hot keys are then spread over several tasks. The result is the same either way.
+    """
+    stored, is_small = store_and_measure(lookup)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return HotKeys.measure(rows, keys).join(rows, stored, how)
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may be hot on either side, or on both: its lanes form a grid."""
+    in_left, in_right = HotKeys.measure(left, keys), HotKeys.measure(right, keys)
+    left = in_right.copy(in_left.scatter(left, "left_lane"), "right_lane")
+    right = in_left.copy(in_right.scatter(right, "right_lane"), "left_lane")
+    return left.join(right, [*keys, "left_lane", "right_lane"]).drop("left_lane", "right_lane")
+
+
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
 ) -> DataFrame:

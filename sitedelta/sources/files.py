@@ -1,10 +1,9 @@
 """Small file operations through Hadoop, so that a location may be local, on HDFS or in a bucket."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -33,6 +32,13 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A text that changes with the path, length or time of any data file below a location."""
+    found = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    identity = F.xxhash64("path", "length", "modificationTime")
+    return "{}:{}".format(*found.agg(F.count("*"), F.bit_xor(identity)).first())
+
+
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file a name that is not yet taken."""
     file_system, path = _resolve(spark, location)
@@ -63,25 +69,22 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
     rename(spark, draft, location)
 
 
-def _create_unique_folder(spark: SparkSession, parent: str, prefix: str):
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    return folder, file_system, path
+class OwnFolder:
+    """A new folder of a unique name. It goes on ``remove`` or when the application ends."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
 
-def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder of a unique name, which is removed when the application ends."""
-    folder, file_system, path = _create_unique_folder(spark, parent, prefix)
-    file_system.deleteOnExit(path)
-    return folder
+    def remove(self) -> None:
+        """Delete the folder and what was put into it."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
+    def __enter__(self) -> str:
+        return self.location
 
-@contextmanager
-def folder_for_block(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Make a new folder of a unique name, which is removed when the ``with`` block ends."""
-    folder, file_system, path = _create_unique_folder(spark, parent, prefix)
-    try:
-        yield folder
-    finally:
-        file_system.delete(path, True)
+    def __exit__(self, *_: object) -> None:
+        self.remove()

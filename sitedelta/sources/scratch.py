@@ -25,12 +25,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.folder_until_exit(spark, _shared_folder(spark), purpose)
+    return files.OwnFolder(spark, _shared_folder(spark), purpose).location
 
 
 def batch_scratch(spark: SparkSession) -> AbstractContextManager[str]:
     """A new folder there that lasts for one ``with`` block, so that a stream piles nothing up."""
-    return files.folder_for_block(spark, _shared_folder(spark), "batch")
+    return files.OwnFolder(spark, _shared_folder(spark), "batch")
 
 
 def materialize(df: DataFrame, split_by: str | None = None) -> DataFrame:
@@ -42,9 +42,30 @@ def materialize(df: DataFrame, split_by: str | None = None) -> DataFrame:
     return write_table(df, f"{scratch_folder(df.sparkSession, 'step')}/rows", split_by)
 
 
-def broadcast_if_small(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Store one side of a join and measure it: broadcast if it is small, shuffled otherwise."""
+class Relay:
+    """Stores the state of a loop, and frees each state once the next one is safely stored."""
+
+    def __init__(self) -> None:
+        self._held: files.OwnFolder | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """As ``materialize``. What the previous call returned can no longer be read afterwards."""
+        folder = files.OwnFolder(df.sparkSession, _shared_folder(df.sparkSession), "step")
+        stored = write_table(df, f"{folder.location}/rows")
+        if self._held:
+            self._held.remove()
+        self._held = folder
+        return stored
+
+
+def store_and_measure(df: DataFrame, folder: str | None = None) -> tuple[DataFrame, bool]:
+    """The stored rows, and whether they are few enough to broadcast."""
     path = f"{folder or scratch_folder(df.sparkSession, 'lookup')}/{uuid.uuid4().hex}"
     stored = write_table(df, path)
-    small = files.size_in_bytes(df.sparkSession, path) <= BROADCAST_LIMIT_BYTES
-    return F.broadcast(stored) if small else stored
+    return stored, files.size_in_bytes(df.sparkSession, path) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Store one side of a join and measure it: broadcast if it is small, shuffled otherwise."""
+    stored, is_small = store_and_measure(df, folder)
+    return F.broadcast(stored) if is_small else stored

@@ -4,8 +4,9 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sitedelta.operators import graph
+from sitedelta.operators import graph, loops
 from sitedelta.plans import navigation
 from sitedelta.plans.shop import CHECKOUT, HOME_PAGE
 from tests.checks import connect
@@ -98,3 +99,34 @@ def test_reach_probability_solves_the_chain(spark, graph_dir):
     assert found == pytest.approx(expected, abs=0.001)
     assert all(found[key] == 0 for key, value in expected.items() if value == 0)
     assert all(value == 1 for (_, page), value in found.items() if page == CHECKOUT.third)
+
+
+def circling(spark, name, robots, ring, laps):
+    """Robots that each circle a ring of their own and check out, and one who leaves each ring."""
+    steps = ring * laps + 2
+    robot, step = F.floor(F.col("id") / steps), F.col("id") % steps
+    leaves = step == steps - 1
+    page = F.format_string(f"{SHOP}/%d/%d", robot, F.when(leaves, 0).otherwise(step % ring))
+    return spark.range(robots * steps).select(
+        F.lit(name).alias("version"),
+        F.when(leaves, -1 - robot).otherwise(robot).alias("client_id"),
+        F.expr("TIMESTAMP_NTZ '2024-03-01 00:00:00'").alias("ts"),
+        F.col("id").alias("watch_id"),
+        F.when(step == steps - 2, CHECKOUT.third).otherwise(page).alias("url"),
+    )
+
+
+def test_long_rings_and_many_small_loops_settle_in_few_rounds(spark):
+    hits = circling(spark, "ring", 1, 300, 300).union(circling(spark, "long", 1, 5000, 300))
+    hits = hits.union(circling(spark, "many", 1000, 2, 100))
+    with (
+        mock.patch.object(graph, "_sweep", wraps=graph._sweep) as sweeps,
+        mock.patch.object(loops, "_choose", wraps=loops._choose) as contractions,
+    ):
+        found = by_page(graph.reach_probability(hits, CHECKOUT.third))
+    assert sweeps.call_count <= 7 and contractions.call_count <= 30 and len(found) == 7303
+    for (version, page), chance in found.items():
+        # A lap is left with 1 in laps + 1 at its first page, and finished with 1 in laps at its last.
+        after_first = 0.5 + 0.5 / (100 if version == "many" else 300)
+        expected = 1 if page == CHECKOUT.third else 0.5 if page.endswith("/0") else after_first
+        assert chance == pytest.approx(expected, abs=0.001)
