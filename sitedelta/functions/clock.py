@@ -13,6 +13,11 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} SECOND")
 
 
+def in_seconds(interval: Column) -> Column:
+    """A difference of times as seconds, with their fractions."""
+    return interval.cast("decimal(18,6)").cast("double")
+
+
 def elapsed(ts: Column) -> Column:
     """The interval since the start of the calendar."""
     return ts - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
@@ -23,6 +28,11 @@ def time_slot(ts: Column, width_sec: int) -> Column:
     return F.floor(elapsed(ts).cast("long") / width_sec)
 
 
+def slot_day(slot: Column, width_sec: int) -> Column:
+    """The calendar day on which such a slot begins."""
+    return F.date_add(F.expr("DATE '0001-01-01'"), F.floor(slot * width_sec / 86400).cast("int"))
+
+
 def day_of(ts: Column) -> Column:
     """The calendar day."""
     return ts.cast("date")

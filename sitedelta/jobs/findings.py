@@ -72,8 +72,8 @@ def run_graded_findings(
 ) -> DataFrame:
     """Find which site and goal metrics moved and how badly, storing every stage under ``output``.
 
-    A restart reuses finished stages. A stage is made again if its settings, the size of the logs
-    or an earlier stage have changed.
+    A restart reuses finished stages. A stage is made again if its settings or an earlier stage
+    have changed, or the path, length or time of any file of the logs.
     """
     visit_rows = read_log(spark, VISITS, visits, GOAL_VISIT_COLUMNS)
     hit_rows = read_log(spark, HITS, hits, HIT_COLUMNS)
@@ -112,7 +112,7 @@ def run_graded_findings(
 
 def _describe(spark: SparkSession, source: LogSource) -> list[tuple]:
     paths = {None: source} if isinstance(source, str) else source
-    return sorted((label, path, files.size_in_bytes(spark, path)) for label, path in paths.items())
+    return sorted((label, path, files.fingerprint(spark, path)) for label, path in paths.items())
 
 
 def _write_goal_reports(findings: DataFrame, path: str) -> None:

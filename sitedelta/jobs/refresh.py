@@ -1,89 +1,128 @@
 """Tables that are kept current as daily exports arrive.
 
-An export is all rows of one ``export_date`` and must be complete when it is applied. Each table
-notes the exports it holds in the same atomic step as their rows. So a job can be pointed at the
-whole log every day, or after a stop, and applies just the exports that are missing.
+An export is all rows of one log, one version and one ``export_date``. Each table notes a checksum
+of every export that it holds, in the same atomic step as their rows. So the logs and versions may
+arrive in any order, and a job can be pointed at the whole log or at its recent days, also after a
+stop, and applies just the exports that are new.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitedelta.functions import measures
 from sitedelta.functions.clock import day_of
 from sitedelta.jobs.upsert import append_marking_new, upsert
-from sitedelta.sources.incremental import IncrementalTable, slices_of, weekly
+from sitedelta.sources.incremental import KEY_BUCKETS, IncrementalTable, daily, slices_of
 
 EXPORTS_PER_BATCH = 45
 
+# The checksum of each export, under the name <date>/<log>/<version>.
+Checksums = dict[str, str]
+
+_VISIT_FACTS = ("visit_date", "watch_ids", "is_new_user", "visit_duration")
+_HIT_FACTS = ("ts", "client_id")
 _DAY = ["version", "metric_date"]
 _CLIENT_DAY = ["client_id", *_DAY]
 _DAY_SUMS = ("total_visits", "total_hits", "unique_users", "new_users", "visits_depth_1", "seconds")
 
 
-def _applied(table: IncrementalTable) -> set[str]:
-    return set(table.progress or [])
+def _applied(table: IncrementalTable) -> Checksums:
+    return table.progress or {}
+
+
+def _export_name(log: str) -> Column:
+    return F.concat_ws("/", F.col("export_date").cast("string"), F.lit(log), "version")
+
+
+def _day(export: str) -> date:
+    return date.fromisoformat(export.partition("/")[0])
+
+
+def _checksums(rows: DataFrame, log: str, *columns: str) -> Checksums:
+    content = F.xxhash64(*columns, F.array(*map(F.isnull, columns))).cast("decimal(28,0)")
+    sums = rows.groupBy(_export_name(log)).agg(F.count("*"), F.sum(content))
+    return {export: f"{count}:{total}" for export, count, total in sums.collect()}
 
 
-def _exports(log: DataFrame, days: set[str]) -> DataFrame:
-    return log.where(F.col("export_date").isin([date.fromisoformat(day) for day in sorted(days)]))
+def _exports(rows: DataFrame, log: str, exports: Iterable[str]) -> DataFrame:
+    on_those_days = F.col("export_date").isin(sorted(set(map(_day, exports))))
+    return rows.where(on_those_days & _export_name(log).isin(sorted(exports)))
 
 
-def _pending_batches(table: IncrementalTable, size: int, *logs: DataFrame) -> Iterator[set[str]]:
-    """The missing export dates, oldest first. Empty logs give one empty batch to make the table."""
-    dates = reduce(DataFrame.union, [log.select("export_date") for log in logs])
-    pending = sorted(slices_of(dates, F.col("export_date").cast("string")) - _applied(table))
-    for start in range(0, len(pending), size):
-        yield set(pending[start : start + size])
+def _pending_batches(table: IncrementalTable, found: Checksums, size: int) -> Iterator[Checksums]:
+    """New and changed exports, ``size`` dates at a time. Empty logs give one empty batch."""
+    pending = dict(found.items() - _applied(table).items())
+    days = sorted(set(map(_day, pending)))
+    for start in range(0, len(days), size):
+        due = days[start : start + size]
+        yield {export: checksum for export, checksum in pending.items() if _day(export) in due}
     if not table.exists:
-        yield set()
+        yield {}
 
 
 def upsert_visits(
-    visits: DataFrame, output: str, exports_per_batch: int = EXPORTS_PER_BATCH
+    visits: DataFrame,
+    output: str,
+    exports_per_batch: int = EXPORTS_PER_BATCH,
+    key_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Keep the current form of every visit in ``<output>/visits``, and return that table.
 
     The latest export wins, then the longer visit, then the greater value in the first other
-    column that differs. That is a total order, so the order of the batches does not matter.
+    column that differs. That is a total order, so the order of the batches does not matter, and an
+    export whose rows have changed is simply applied again, as a further delivery.
     """
-    table = IncrementalTable(visits.sparkSession, f"{output}/visits")
+    table = IncrementalTable(visits.sparkSession, f"{output}/visits", key_buckets)
     keys, leading = ["visit_id", "version"], ["export_date", "visit_duration"]
     ranking = leading + [name for name in visits.columns if name not in keys + leading]
     order = [F.desc_nulls_last(name) for name in ranking]
-    for days in _pending_batches(table, exports_per_batch, visits):
-        upsert(table, _exports(visits, days), keys, order, sorted(_applied(table) | days))
+    found = _checksums(visits, "visits", *visits.columns)
+    for due in _pending_batches(table, found, exports_per_batch):
+        upsert(table, _exports(visits, "visits", due), keys, order, _applied(table) | due)
     return table.read()
 
 
 def refresh_daily_metrics(
-    visits: DataFrame, hits: DataFrame, output: str, exports_per_batch: int = EXPORTS_PER_BATCH
+    visits: DataFrame,
+    hits: DataFrame,
+    output: str,
+    exports_per_batch: int = EXPORTS_PER_BATCH,
+    key_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Keep the site metrics of each version and day in ``<output>/metrics``, and return them.
 
     Users do not add up across batches, so ``<output>/clients`` remembers who was seen on which
     day. A batch first stores its hits per client and day there, marking the clients that are new
-    to their day, and then adds its sums to the days it touches.
+    to their day, and then adds its sums to the days it touches. Sums cannot be taken back, so the
+    job stops, before it writes, if an export has changed since it was applied.
     """
-    clients = IncrementalTable(visits.sparkSession, f"{output}/clients")
+    clients = IncrementalTable(visits.sparkSession, f"{output}/clients", key_buckets)
     metrics = IncrementalTable(visits.sparkSession, f"{output}/metrics")
-    if _applied(clients) != _applied(metrics):
+    found = _checksums(visits, "visits", *_VISIT_FACTS) | _checksums(hits, "hits", *_HIT_FACTS)
+    held = _applied(clients)
+    needed = held.keys() - _applied(metrics).keys()
+    known = needed | (held.keys() & found.keys())
+    if changed := sorted(export for export in known if found.get(export) != held[export]):
+        raise ValueError(
+            f"These exports differ from what {output} was given: {', '.join(changed)}. "
+            "Deliver late rows under a later export date, or rebuild into a new folder."
+        )
+    if needed:
         _add_to_days(metrics, clients, visits)
-    for days in _pending_batches(metrics, exports_per_batch, visits, hits):
-        dated = _exports(hits, days).withColumn("metric_date", day_of(F.col("ts")))
+    for due in _pending_batches(metrics, found, exports_per_batch):
+        dated = _exports(hits, "hits", due).withColumn("metric_date", day_of(F.col("ts")))
         activity = dated.dropna(subset=["ts"]).groupBy(*_CLIENT_DAY).agg(measures.total_hits())
-        progress = sorted(_applied(clients) | days)
-        append_marking_new(clients, activity, _CLIENT_DAY, "metric_date", progress)
+        append_marking_new(clients, activity, _CLIENT_DAY, "metric_date", _applied(clients) | due)
         _add_to_days(metrics, clients, visits)
     return metrics.read().drop("visits_depth_1", "seconds")
 
 
 def _add_to_days(metrics: IncrementalTable, clients: IncrementalTable, visits: DataFrame) -> None:
     """Apply the one batch by which ``clients`` is ahead of ``metrics``."""
-    due = _exports(visits, _applied(clients) - _applied(metrics))
+    due = _exports(visits, "visits", _applied(clients).keys() - _applied(metrics).keys())
     dated = due.dropna(subset=["visit_date"]).withColumnRenamed("visit_date", "metric_date")
     visit_sums = dated.groupBy(*_DAY).agg(
         measures.total_visits(),
@@ -94,7 +133,7 @@ def _add_to_days(metrics: IncrementalTable, clients: IncrementalTable, visits: D
     first_seen = F.col("is_new").cast("long").alias("unique_users")
     hit_sums = clients.read_last().select(*_DAY, "total_hits", first_seen)
 
-    slicing = weekly(F.col("metric_date"))
+    slicing = daily(F.col("metric_date"))
     touched = slices_of(dated, slicing) | clients.last_slices
     merged = (
         metrics.together_with(visit_sums.unionByName(hit_sums, allowMissingColumns=True), touched)

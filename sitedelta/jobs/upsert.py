@@ -6,8 +6,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitedelta.operators.sieve import sieve, within_ranges
 from sitedelta.operators.skew import top_k
-from sitedelta.sources.incremental import IncrementalTable, slices_of, weekly
+from sitedelta.sources.incremental import IncrementalTable, slices_of
 from sitedelta.sources.scratch import batch_scratch, broadcast_if_small
 from sitedelta.sources.tables import write_table
 
@@ -17,16 +18,20 @@ def append_marking_new(
 ) -> None:
     """Append a batch that holds each key once, with ``is_new`` for keys the table has not seen.
 
-    ``time_key`` is one of the keys, so a repeat can only lie in the same week and no other is read.
+    ``time_key`` is one of the keys, so a repeat can only lie in the slice of the same day and the
+    same bucket of the first key, and no other is read.
     """
-    slicing = weekly(F.col(time_key))
-    marked = batch.withColumn("is_new", F.lit(True))
-    if table.slices:
-        known = table.read(slices_of(batch, slicing)).where("is_new")
-        same_key = [batch[key].eqNullSafe(known[key]) for key in keys]
-        unseen = known["is_new"].isNull().alias("is_new")
-        marked = batch.join(known, same_key, "left").select(batch["*"], unseen)
-    table.commit(marked, progress, slicing)
+    slicing = table.by_day_and_key(F.col(time_key), keys[0])
+    if not table.slices:
+        table.commit(batch.withColumn("is_new", F.lit(True)), progress, slicing)
+        return
+    with batch_scratch(table.spark) as folder:
+        batch = write_table(batch, f"{folder}/batch")
+        known = sieve(table.read(slices_of(batch, slicing)).where("is_new"), batch, keys)
+        known = known.select(F.struct(*keys).alias("known_key"))
+        joined = batch.join(known, F.struct(*keys) == F.col("known_key"), "left")
+        marked = joined.select(*batch.columns, F.isnull("known_key").alias("is_new"))
+        table.commit(marked, progress, slicing)
 
 
 def upsert(
@@ -38,37 +43,36 @@ def upsert(
 ) -> None:
     """Merge a batch into the table, so that each key keeps the row that comes first in ``order``.
 
-    Of the whole table only the keys are read, to find the few that the batch delivers again. All
-    other rows of the batch are appended. A slice, which is a week of ``export_date``, is
-    rewritten only if one of its rows loses to the batch.
+    A slice is one ``export_date`` and one bucket of the keys, sorted by the first key, which must
+    be a number. To find the keys that the batch delivers again, only the key columns of its buckets
+    and ranges of ids are read, and those are sieved before the join. All other rows of the batch
+    are appended, and a slice is rewritten only if one of its rows loses.
     """
-    slicing = weekly(F.col("export_date"))
+    slicing = table.by_day_and_key(F.col("export_date"), *keys)
 
     def best(rows: DataFrame, *tie_break: Column) -> DataFrame:
         return top_k(rows, keys, [*order, *tie_break], 1).drop("rank")
 
     if not table.slices:
-        table.commit(best(batch), progress, slicing)
+        table.commit(best(batch), progress, slicing, sort_by=keys)
         return
 
-    # Keys travel as hashes. A clash merely sends one more key into a contest that it wins alone.
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    same_hash = F.xxhash64(*keys) == F.col("key_hash")
+    keys = list(keys)
     with batch_scratch(table.spark) as folder:
         # From here on each side holds a key once, so no join below can be skewed.
         batch = write_table(best(batch), f"{folder}/candidates")
-        stored_keys = table.read().select(key_hash, "export_date")
-        contested = broadcast_if_small(
-            stored_keys.join(batch.select(key_hash), "key_hash", "semi"), folder
-        )
+        nearby = table.read(table.slices_in_buckets_of(batch, *keys))
+        stored_keys = nearby.where(within_ranges(batch, keys[0])).select(*keys, "export_date")
+        contested = sieve(stored_keys, batch, keys).join(batch, keys, "semi")
+        contested = broadcast_if_small(contested, folder)
 
         holders = table.read(slices_of(contested, slicing)).withColumn("stored", F.lit(True))
         rivals = holders.unionByName(batch.withColumn("stored", F.lit(False)))
-        decided = best(rivals.join(contested, same_hash, "semi"), F.desc("stored"))
+        decided = best(rivals.join(contested, keys, "semi"), F.desc("stored"))
         new_winners = broadcast_if_small(decided.where(~F.col("stored")).drop("stored"), folder)
 
-        outdated = slices_of(contested.join(new_winners, same_hash, "semi"), slicing)
-        survivors = table.read(outdated).join(new_winners, list(keys), "anti")
-        newcomers = batch.join(contested, same_hash, "anti")
-        rows = newcomers.unionByName(new_winners).unionByName(survivors)
-        table.commit(rows, progress, slicing, replace=outdated)
+        outdated = slices_of(contested.join(new_winners, keys, "semi"), slicing)
+        survivors = table.read(outdated).join(new_winners, keys, "anti")
+        newcomers = batch.join(contested, keys, "anti")
+        rows = newcomers.unionByName(new_winners).unionByName(survivors).select(*batch.columns)
+        table.commit(rows, progress, slicing, replace=outdated, sort_by=keys)

@@ -1,44 +1,62 @@
-"""A Parquet table that batches can change atomically, one slice (usually a week) at a time.
+"""A Parquet table that batches can change atomically, one slice at a time.
 
 Overwriting partitions in place would leave a broken table, and no record of what it holds, if
 the job stopped halfway. So a batch writes its rows to a new folder and then adds a small manifest
 that names the current folders of every slice and says how far the job has got. Readers follow the
 newest manifest and see a batch entirely or not at all. A table has one writer at a time.
+
+A slice is usually one day and one hash bucket of a key, so a batch leaves most files alone.
 """
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitedelta.functions.clock import week_start
+from sitedelta.functions.clock import day_of
 from sitedelta.sources import files
 
+KEY_BUCKETS = 2
+_FOLDERS_PER_MERGE = 4
+
 
-def weekly(moment: Column) -> Column:
-    """Slice names by the week of a time or day; they sort in calendar order."""
-    return F.coalesce(week_start(moment).cast("string"), F.lit("undated"))
+def daily(moment: Column) -> Column:
+    """Slice names by the day of a time or date; they sort in calendar order."""
+    return F.coalesce(day_of(moment).cast("string"), F.lit("undated"))
 
 
 def slices_of(rows: DataFrame, slicing: Column) -> set[str]:
-    """The slices that hold the rows. Their number is bounded by the calendar."""
+    """The slices that hold the rows. Their number is bounded by the calendar and the buckets."""
     return {name for (name,) in rows.select(slicing).distinct().collect()}
 
 
 class IncrementalTable:
-    """The table at ``path`` as of its last finished batch; it need not exist yet."""
+    """The table at ``path`` as of its last finished batch; it need not exist yet.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``key_buckets`` counts for a new table only; one that exists keeps the number it was made with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key_buckets: int = KEY_BUCKETS) -> None:
         self.spark = spark
         self.path = path
         self._manifest = {"number": 0, "progress": None, "last_folder": None, "slices": {}}
         names = [n for n in files.list_names(spark, f"{path}/_manifests") if n.endswith(".json")]
         if names:
             self._manifest = json.loads(files.read_text(spark, f"{path}/_manifests/{names[-1]}"))
+        self.key_buckets = self._manifest.get("key_buckets", key_buckets)
+
+    def bucket(self, *keys: str) -> Column:
+        """The hash bucket of a key."""
+        return F.pmod(F.xxhash64(*keys), self.key_buckets).cast("string")
+
+    def by_day_and_key(self, moment: Column, *keys: str) -> Column:
+        """Slice names of the form ``<day>_<bucket>``."""
+        return F.concat_ws("_", daily(moment), self.bucket(*keys))
 
     @property
     def exists(self) -> bool:
@@ -61,12 +79,17 @@ class IncrementalTable:
         last = self._manifest["last_folder"]
         return {name for name, folders in self._manifest["slices"].items() if last in folders}
 
+    def slices_in_buckets_of(self, rows: DataFrame, *keys: str) -> set[str]:
+        """The slices, of any day, in which the keys of the rows can lie."""
+        buckets = slices_of(rows, self.bucket(*keys))
+        return {name for name in self.slices if name.rpartition("_")[2] in buckets}
+
     def read(self, slices: Iterable[str] | None = None) -> DataFrame:
         """The current rows of some slices, or of all."""
         return self._scan(
             (folder, name)
             for name in (self.slices if slices is None else slices)
-            for folder in self._manifest["slices"].get(name, [])
+            for folder in self._manifest["slices"].get(name, {})
         )
 
     def read_last(self) -> DataFrame:
@@ -85,23 +108,36 @@ class IncrementalTable:
         progress: Any = None,
         slicing: Column | None = None,
         replace: Iterable[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
-        """In one step, empty the slices in ``replace``, add ``rows`` and note ``progress``."""
+        """In one step, empty the slices in ``replace``, add ``rows`` and note ``progress``.
+
+        Files are in the order of ``sort_by``, so that a search for a range of it skips the rest.
+        Four folders of a slice that have been merged equally often become one. Both the folders of
+        a slice and the times that a row is copied thus grow with the logarithm of the batches.
+        """
         number = self._manifest["number"] + 1
         folder = f"batch-{number:010d}-{uuid.uuid4().hex[:8]}"
-        if slicing is None:
-            rows.write.parquet(self._location(folder, "all"))
-        else:
-            sliced = rows.withColumn("slice", slicing)
-            sliced.write.parquet(f"{self.path}/{folder}", partitionBy="slice")
+        self._write(rows, folder, slicing, sort_by)
+
+        slices = {name: dict(self._manifest["slices"][name]) for name in self.slices - set(replace)}
+        merged, crowded = f"{folder}-merged", []
+        for name, merges in slices.items():
+            times, alike = Counter(merges.values()).most_common(1)[0]
+            if alike >= _FOLDERS_PER_MERGE:
+                crowded += [(old, name) for old in merges if merges[old] == times]
+                slices[name] = {old: n for old, n in merges.items() if n != times}
+                slices[name][merged] = times + 1
+        if crowded:
+            self._write(self._scan(crowded), merged, slicing, sort_by)
 
-        slices = {name: self._manifest["slices"][name] for name in self.slices - set(replace)}
         for name in self._slices_in(folder):
-            slices[name] = [*slices.get(name, []), folder]
+            slices.setdefault(name, {})[folder] = 0
         manifest = {
             "number": number,
             "progress": progress,
             "last_folder": folder,
+            "key_buckets": self.key_buckets,
             "slices": slices,
             "schema": rows.schema.jsonValue(),
         }
@@ -117,9 +153,19 @@ class IncrementalTable:
             for folder in files.list_names(self.spark, self.path)
             if folder.startswith("batch-") and folder < next_batch
             for name in self._slices_in(folder)
-            if folder not in self._manifest["slices"].get(name, [])
+            if folder not in self._manifest["slices"].get(name, {})
         ]
 
+    def _write(
+        self, rows: DataFrame, folder: str, slicing: Column | None, sort_by: Sequence[str]
+    ) -> None:
+        if slicing is None:
+            rows.write.parquet(self._location(folder, "all"))
+        else:
+            sliced = rows.withColumn("slice", slicing).hint("rebalance", "slice")
+            ordered = sliced.sortWithinPartitions("slice", *sort_by)
+            ordered.write.parquet(f"{self.path}/{folder}", partitionBy="slice")
+
     def _location(self, folder: str, name: str) -> str:
         return f"{self.path}/{folder}/slice={name}"
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sitedelta.sources.incremental import IncrementalTable
+from sitedelta.sources.incremental import KEY_BUCKETS, IncrementalTable
 
 
 def read_arrivals(
@@ -18,9 +18,11 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def result_table(spark: SparkSession, output: str) -> IncrementalTable:
+def result_table(
+    spark: SparkSession, output: str, key_buckets: int = KEY_BUCKETS
+) -> IncrementalTable:
     """The table in which the stream that runs under ``output`` keeps its result."""
-    return IncrementalTable(spark, f"{output}/result")
+    return IncrementalTable(spark, f"{output}/result", key_buckets)
 
 
 def is_pending(table: IncrementalTable, batch_id: int) -> bool:

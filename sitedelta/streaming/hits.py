@@ -1,7 +1,5 @@
 """A clean table of hits, and their sessions, from a stream with copies and redeliveries."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from sitedelta.functions.clock import seconds
 from sitedelta.jobs.upsert import append_marking_new, upsert
 from sitedelta.operators import sessions
+from sitedelta.operators.sieve import sieve
 from sitedelta.settings import SESSION_TIMEOUT_SEC
-from sitedelta.sources.incremental import IncrementalTable, slices_of, weekly
+from sitedelta.sources.incremental import KEY_BUCKETS, IncrementalTable, daily, slices_of
+from sitedelta.sources.scratch import batch_scratch, broadcast_if_small
+from sitedelta.sources.tables import write_table
 from sitedelta.streaming.arrivals import is_pending, result_table, start
 
 
-def deduplicate_hits(hits: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def deduplicate_hits(
+    hits: DataFrame, output: str, every: str | None = None, key_buckets: int = KEY_BUCKETS
+) -> StreamingQuery:
     """Keep each hit once, as it was first delivered, however late a repeat comes."""
-    table = result_table(hits.sparkSession, output)
+    table = result_table(hits.sparkSession, output, key_buckets)
     earliest = ("export_date", "ts", "url", "client_id", "page_view_id")
     order = [F.asc_nulls_last(name) for name in earliest]
 
@@ -28,39 +31,57 @@ def deduplicate_hits(hits: DataFrame, output: str, every: str | None = None) ->
 
 
 def track_sessions(
-    hits: DataFrame, output: str, every: str | None = None, timeout_sec: int = SESSION_TIMEOUT_SEC
+    hits: DataFrame,
+    output: str,
+    every: str | None = None,
+    key_buckets: int = KEY_BUCKETS,
+    timeout_sec: int = SESSION_TIMEOUT_SEC,
 ) -> StreamingQuery:
     """Keep every client's sessions current; a late hit extends a session or joins two.
 
     A batch is first added to ``<output>/hits``, where each hit is marked as new or repeated, and
     then merged with the stored sessions around it. Read the result with ``current_sessions``.
     """
-    seen = IncrementalTable(hits.sparkSession, f"{output}/hits")
-    spans = result_table(hits.sparkSession, output)
+    seen = IncrementalTable(hits.sparkSession, f"{output}/hits", key_buckets)
+    spans = result_table(hits.sparkSession, output, key_buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if is_pending(seen, batch_id):
             arrived = sessions.distinct_hits(batch)
             append_marking_new(seen, arrived, sessions.HIT_KEY, "ts", batch_id)
         if is_pending(spans, batch_id):
-            touched = _slices_within_reach(spans, seen.last_slices, timeout_sec)
             fresh = sessions.hit_spans(seen.read_last(), F.col("is_new"), timeout_sec)
-            merged = sessions.join_spans(spans.together_with(fresh, touched), timeout_sec)
-            spans.commit(merged, batch_id, weekly(F.col("last_hit.ts")), replace=touched)
+            _merge_spans(spans, fresh, timeout_sec, batch_id)
 
     return start(hits.select(*sessions.HIT_KEY, "url"), output, apply_batch, every)
 
 
-def _slices_within_reach(spans: IncrementalTable, weeks: set[str], timeout_sec: int) -> set[str]:
-    """Where the sessions lie that a hit in these weeks could join: in the weeks they end in."""
-    if not (spans.slices and weeks):
-        return set()
+def _merge_spans(spans: IncrementalTable, fresh: DataFrame, timeout_sec: int, batch_id: int) -> None:
+    """Regroup only the sessions that new hits can join; they lie in the slice of their last hit."""
+    slicing = spans.by_day_and_key(F.col("last_hit.ts"), "client_id")
+    if not spans.slices:
+        spans.commit(sessions.join_spans(fresh, timeout_sec), batch_id, slicing)
+        return
+    with batch_scratch(spans.spark) as folder:
+        fresh = write_table(fresh, f"{folder}/fresh")
+        near = write_table(_within_reach(spans, fresh, timeout_sec), f"{folder}/near")
+        touched, identity = slices_of(near, slicing), [*sessions.CLIENT, "first_hit"]
+        regrouped = broadcast_if_small(near.select(*identity), folder)
+        others = spans.read(touched).join(regrouped, identity, "anti")
+        merged = sessions.join_spans(fresh.unionByName(near), timeout_sec).unionByName(others)
+        spans.commit(merged, batch_id, slicing, replace=touched)
+
+
+def _within_reach(spans: IncrementalTable, fresh: DataFrame, timeout_sec: int) -> DataFrame:
+    """The stored sessions of the batch's clients that come within the timeout of their new hits."""
     first, last, timeout = F.col("first_hit.ts"), F.col("last_hit.ts"), seconds(timeout_sec)
-    reach = weekly(first - timeout), weekly(last + timeout)
-    too_early = datetime.fromisoformat(min(weeks)) - timedelta(weeks=1, seconds=timeout_sec)
-    later = spans.read(week for week in spans.slices if datetime.fromisoformat(week) > too_early)
-    near = later.where(F.exists(F.lit(sorted(weeks)), lambda week: week.between(*reach)))
-    return slices_of(near, weekly(last))
+    opens, closes = F.min(first) - timeout, F.max(last) + timeout
+    first_day, end = fresh.agg(daily(opens), closes.cast("string")).first()
+    later = (name for name in spans.slices_in_buckets_of(fresh, "client_id") if name >= first_day)
+    begun = spans.read(later).where(first <= F.lit(end).cast("timestamp_ntz"))
+    reach = fresh.groupBy(*sessions.CLIENT).agg(opens.alias("opens"), closes.alias("closes"))
+    own = sieve(begun, fresh, sessions.CLIENT).join(reach, sessions.CLIENT)
+    return own.where((last >= F.col("opens")) & (first <= F.col("closes"))).select(*fresh.columns)
 
 
 def current_sessions(spark: SparkSession, output: str) -> DataFrame:

@@ -1,21 +1,25 @@
 """Landing URLs that lead elsewhere, found by matching arriving visits with their first hit.
 
 A stream-to-stream join without a watermark would hold every hit in the state store for ever.
-Here both sides wait in stored tables instead, and a batch meets only the weeks it touches.
+Here both sides wait in stored tables instead, and a batch meets only its own days and hit ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitedelta.functions.clock import seconds, time_slot
+from sitedelta.functions.clock import seconds, slot_day, time_slot
 from sitedelta.functions.ids import ID_TYPE, id_digits
+from sitedelta.operators.sieve import sieve, within_ranges
+from sitedelta.operators.skew import grid_join
 from sitedelta.settings import SESSION_TIMEOUT_SEC
-from sitedelta.sources.incremental import IncrementalTable
+from sitedelta.sources.incremental import KEY_BUCKETS, IncrementalTable
+from sitedelta.sources.scratch import batch_scratch
+from sitedelta.sources.tables import write_table
 from sitedelta.streaming.arrivals import is_pending, result_table, start
 
 _MATCH_KEY = ["digits", "version", "slot"]
-_WEEK_SEC = 7 * 24 * 3600
+_VISIT_KEY = ["visit_id", "version"]
 
 
 def _landings(visits: DataFrame, window_sec: int) -> DataFrame:
@@ -41,7 +45,7 @@ def _redirects(landings: DataFrame, sightings: DataFrame, window_sec: int) -> Da
     in_time = (F.col("last_ts") >= opens) & (F.col("first_ts") <= closes)
     watch_id = F.col("digits").cast(ID_TYPE).alias("watch_id")
     return (
-        landings.join(sightings, _MATCH_KEY)
+        grid_join(landings, sightings, _MATCH_KEY)
         .where(in_time & (F.col("start_url") != F.col("hit_url")))
         .select("version", "visit_id", watch_id, "start_url", "hit_url")
     )
@@ -56,7 +60,7 @@ def _both_sides(visits: DataFrame, hits: DataFrame) -> DataFrame:
     requests = hits.dropna(subset=["ts", "url"]).select(
         F.col("watch_id").cast("string").alias("digits"), "version", "ts", "url"
     )
-    return starts.unionByName(requests, allowMissingColumns=True)
+    return starts.dropna(subset=["digits"]).unionByName(requests, allowMissingColumns=True)
 
 
 def track_landing_redirects(
@@ -64,6 +68,7 @@ def track_landing_redirects(
     hits: DataFrame,
     output: str,
     every: str | None = None,
+    key_buckets: int = KEY_BUCKETS,
     window_sec: int = SESSION_TIMEOUT_SEC,
 ) -> StreamingQuery:
     """Store, once, each visit whose first hit followed within the window but had another URL.
@@ -71,25 +76,32 @@ def track_landing_redirects(
     Either side may arrive first, and at any distance from the other.
     """
     spark = visits.sparkSession
-    landings = IncrementalTable(spark, f"{output}/landings")
-    sightings = IncrementalTable(spark, f"{output}/sightings")
-    result = result_table(spark, output)
-    by_week = F.floor(F.col("slot") * window_sec / _WEEK_SEC)
+    landings = IncrementalTable(spark, f"{output}/landings", key_buckets)
+    sightings = IncrementalTable(spark, f"{output}/sightings", landings.key_buckets)
+    result = result_table(spark, output, key_buckets)
+    slicing = landings.by_day_and_key(slot_day(F.col("slot"), window_sec), "digits")
+
+    def waiting(table: IncrementalTable, other: IncrementalTable) -> DataFrame:
+        return sieve(table.read(other.last_slices), other.read_last(), _MATCH_KEY)
 
     def add_matches(batch_id: int) -> None:
-        by_new_visits = landings.read_last(), sightings.read(landings.last_slices)
-        by_new_hits = landings.read(sightings.last_slices), sightings.read_last()
-        found = _redirects(*by_new_visits, window_sec)
-        if result.exists:
-            found = found.union(_redirects(*by_new_hits, window_sec)).subtract(result.read())
-        result.commit(found.distinct(), batch_id)
+        found = _redirects(landings.read_last(), waiting(sightings, landings), window_sec)
+        with batch_scratch(spark) as folder:
+            if result.exists:
+                late = _redirects(waiting(landings, sightings), sightings.read_last(), window_sec)
+                found = write_table(found.union(late), f"{folder}/found")
+                known = result.read(result.slices_in_buckets_of(found, *_VISIT_KEY))
+                known = known.where(within_ranges(found, "visit_id"))
+                found = found.subtract(sieve(known, found, _VISIT_KEY))
+            by_visit = result.bucket(*_VISIT_KEY)
+            result.commit(found.distinct(), batch_id, by_visit, sort_by=_VISIT_KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         is_visit = F.col("visit_id").isNotNull()
         if is_pending(landings, batch_id):
-            landings.commit(_landings(batch.where(is_visit), window_sec), batch_id, by_week)
+            landings.commit(_landings(batch.where(is_visit), window_sec), batch_id, slicing)
         if is_pending(sightings, batch_id):
-            sightings.commit(_sightings(batch.where(~is_visit), window_sec), batch_id, by_week)
+            sightings.commit(_sightings(batch.where(~is_visit), window_sec), batch_id, slicing)
         if is_pending(result, batch_id):
             add_matches(batch_id)
 

@@ -1,8 +1,8 @@
 """Running counts and means."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,50 +13,37 @@ from sitedelta.operators.goals import goal_stats
 from sitedelta.operators.site import visit_totals
 from sitedelta.operators.urls import filter_site, hourly_url_hits
 from sitedelta.settings import Site
-from sitedelta.sources.incremental import slices_of, weekly
+from sitedelta.sources.incremental import KEY_BUCKETS, IncrementalTable, daily, slices_of
+from sitedelta.sources.scratch import batch_scratch
+from sitedelta.sources.tables import write_table
 from sitedelta.streaming.arrivals import is_pending, result_table, start
 
-_STATE_STORES = 8
-
 
 def _publish(totals: DataFrame, output: str, every: str | None) -> StreamingQuery:
-    """Replace the stored table with a small streaming aggregate after each batch."""
+    """Replace the stored table with a small streaming aggregate after each batch.
+
+    Spark keeps as many state stores as there are shuffle partitions when the stream first starts.
+    """
     table = result_table(totals.sparkSession, output)
 
     def apply_batch(current: DataFrame, batch_id: int) -> None:
         table.commit(current, batch_id, replace=table.slices)
 
-    # A query fixes its number of state stores when it starts. Batch settings of many thousands
-    # would have every batch commit that many stores for a handful of keys.
-    conf, setting = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = conf.get(setting)
-    conf.set(setting, min(int(usual), _STATE_STORES))
-    try:
-        return start(totals, output, apply_batch, every, mode="complete")
-    finally:
-        conf.set(setting, usual)
-
-
-def _accumulate(
-    stream: DataFrame,
-    event_time: str,
-    count: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    output: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Add each batch's counts to the stored ones. The first key is a period of ``event_time``."""
-    table = result_table(stream.sparkSession, output)
+    return start(totals, output, apply_batch, every, mode="complete")
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            touched = slices_of(batch, weekly(F.col(event_time)))
-            counts = table.together_with(count(batch), touched)
-            sums = [measures.total(name) for name in counts.columns if name not in keys]
-            merged = counts.groupBy(*keys).agg(*sums).select(*counts.columns)
-            table.commit(merged, batch_id, weekly(F.col(keys[0])), replace=touched)
 
-    return start(stream, output, apply_batch, every)
+def _add_counts(
+    table: IncrementalTable, counts: DataFrame, keys: Sequence[str], slicing: Column, batch_id: int
+) -> None:
+    """Add a batch's counts to the stored ones, rewriting only the slices that they fall in."""
+    if not is_pending(table, batch_id):
+        return
+    with batch_scratch(table.spark) as folder:
+        counts = write_table(counts, f"{folder}/counts")
+        touched = slices_of(counts, slicing)
+        sums = [measures.total(name) for name in counts.columns if name not in keys]
+        merged = table.together_with(counts, touched).groupBy(*keys).agg(*sums)
+        table.commit(merged.select(*counts.columns), batch_id, slicing, replace=touched)
 
 
 def track_site_totals(visits: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -83,17 +70,36 @@ def track_goal_stats(
 
 
 def track_hourly_url_hits(
-    hits: DataFrame, site: Site, output: str, every: str | None = None
+    hits: DataFrame,
+    site: Site,
+    output: str,
+    every: str | None = None,
+    key_buckets: int = KEY_BUCKETS,
 ) -> StreamingQuery:
-    """Keep the hourly hits and views of each site URL current; a late hit counts in its hour."""
+    """Keep the hourly hits and views of each site URL current; a late hit counts in its hour.
+
+    A day's hours are dealt over ``key_buckets`` slices; with 24, a hit rewrites only its own hour.
+    """
+    table = result_table(hits.sparkSession, output, key_buckets)
+    hour = F.col("hour_start")
+    slicing = F.concat_ws("_", daily(hour), (F.hour(hour) % table.key_buckets).cast("string"))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        keys = ["hour_start", "version", "url"]
+        _add_counts(table, hourly_url_hits(batch, site), keys, slicing, batch_id)
+
     used = filter_site(hits, "url", site).select("version", "ts", "url", "page_view_id")
-    keys = ["hour_start", "version", "url"]
-    return _accumulate(used, "ts", lambda batch: hourly_url_hits(batch, site), keys, output, every)
+    return start(used, output, apply_batch, every)
 
 
 def track_severity_counts(
     reports: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Grade site reports as they are saved and keep the daily counts for each metric."""
-    keys = ["saved_date", "metric"]
-    return _accumulate(reports, "saved_at", daily_severity_counts, keys, output, every)
+    table = result_table(reports.sparkSession, output)
+    keys, slicing = ["saved_date", "metric"], daily(F.col("saved_date"))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        _add_counts(table, daily_severity_counts(batch), keys, slicing, batch_id)
+
+    return start(reports, output, apply_batch, every)

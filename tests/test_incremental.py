@@ -2,8 +2,8 @@
 
 import itertools
 import os
-from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sitedelta.jobs import refresh
-from sitedelta.operators import findings, goals, site, urls
+from sitedelta.operators import findings, goals, site, skew, urls
 from sitedelta.plans import audience, logs
 from sitedelta.plans.shop import SHOP, load, load_logs
 from sitedelta.sources import files
@@ -21,7 +21,7 @@ from sitedelta.sources.reports import SAVED_REPORT_SCHEMA
 from sitedelta.streaming import hits, redirects, totals
 from sitedelta.streaming.arrivals import read_arrivals, result_table
 from tests.checks import as_id, assert_matches_sql, assert_rows, parse_list
-from tests.samples import arrow_table, hit
+from tests.samples import START, arrow_table, frame, hit, visit
 
 SCHEMAS = {"visits": VISITS.schema, "hits": HITS.schema, "saved_reports": SAVED_REPORT_SCHEMA}
 
@@ -126,21 +126,87 @@ def test_daily_metrics_survive_stops_and_a_changed_batch_size(
     assert_rows(refresh.refresh_daily_metrics(*tables, str(tmp_path)), daily.collect())
 
 
-def test_a_late_hit_rewrites_only_its_own_week(spark, tmp_path):
+def test_a_late_hit_rewrites_only_its_own_hour(spark, tmp_path):
     def catch_up():
         stream = read_arrivals(spark, f"{tmp_path}/in", HITS.schema)
-        totals.track_hourly_url_hits(stream, SHOP, f"{tmp_path}/out").awaitTermination()
+        totals.track_hourly_url_hits(stream, SHOP, f"{tmp_path}/out", None, 24).awaitTermination()
         return result_table(spark, f"{tmp_path}/out")
 
     url = f"https://{SHOP.host}/"
-    deliver(tmp_path / "in", 1, arrow_table("hits", [hit(1, url), hit(2, url, 30 * 86400)]))
+    deliver(tmp_path / "in", 1, arrow_table("hits", [hit(1, url), hit(2, url, 7200)]))
     catch_up()
     deliver(tmp_path / "in", 2, arrow_table("hits", [hit(3, url, 5)]))
     table = catch_up()
-    assert table.last_slices == {str(date(2024, 3, 4))}
+    assert table.last_slices == {"2024-03-10_1"} and len(table.obsolete_folders()) == 1
     assert_rows(table.read().select("page_hits"), [(1,), (2,)])
 
 
+def test_visits_may_come_after_their_hits_but_a_closed_export_cannot_change(spark, tmp_path):
+    def refreshed(*rows):
+        tables = frame(spark, "visits", rows), frame(spark, "hits", [hit(1)])
+        daily = refresh.refresh_daily_metrics(*tables, str(tmp_path))
+        return daily.select("version", "total_visits", "total_hits")
+
+    visits = [visit(n, label, visit_date=START.date()) for n, label in enumerate(["v1", "v1", "v2"])]
+    assert_rows(refreshed(), [("v1", 0, 1)])
+    assert_rows(refreshed(*visits[:2]), [("v1", 2, 1)])
+    assert_rows(refreshed(*visits), [("v1", 2, 1), ("v2", 1, 0)])
+    with pytest.raises(ValueError, match="2024-03-11/visits/v2"):
+        refreshed(*visits, visits[2])
+
+
+def test_an_upsert_takes_more_rows_for_a_date_and_leaves_other_files_alone(spark, tmp_path):
+    def upserted(rows):
+        return refresh.upsert_visits(frame(spark, "visits", rows), str(tmp_path), key_buckets=4)
+
+    rows = [visit(n, export_day=n % 2, visit_duration=1) for n in range(80)]
+    before = set(upserted(rows).inputFiles())
+    rows.append(visit(0, visit_duration=9))
+    assert len(before) == 8 and len(before - set(upserted(rows).inputFiles())) == 1
+    current = upserted([*rows, visit(0, "v2")]).select("visit_id", "version", "visit_duration")
+    assert_rows(current, [(0, "v1", 9), (0, "v2", None), *((n, "v1", 1) for n in range(1, 80))])
+
+
+def test_appended_folders_are_merged(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path))
+    for number in range(18):
+        table.commit(spark.range(number, number + 1), number, F.lit("one"))
+    assert_rows(table.read(), [(number,) for number in range(18)])
+    assert_rows(table.read_last(), [(17,)])
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_a_late_hit_leaves_the_sessions_of_other_days_and_buckets_alone(spark, tmp_path):
+    def catch_up(number, rows):
+        deliver(tmp_path / "in", number, arrow_table("hits", rows))
+        stream = read_arrivals(spark, f"{tmp_path}/in", HITS.schema)
+        hits.track_sessions(stream, f"{tmp_path}/out").awaitTermination()
+        return hits.current_sessions(spark, f"{tmp_path}/out")
+
+    before = catch_up(1, [hit(n, "a", n % 3 * 86400, client_id=n % 20) for n in range(60)])
+    after = catch_up(2, [hit(99, "b", 86400 + 1800)])
+    assert (len(before.inputFiles()), after.count()) == (6, 60)
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1
+
+
+def test_a_hit_id_that_many_visits_share_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 1)
+    tables = {
+        "visits": [visit(n, watch_ids=f"[{n and 7 or ''}]", ts=START, start_url="a") for n in range(31)],
+        "hits": [hit(7, f"u{n}") for n in range(20)],
+    }
+    for name, rows in tables.items():
+        deliver(tmp_path / name, 0, arrow_table(name, rows))
+    streams = (read_arrivals(spark, f"{tmp_path}/{name}", SCHEMAS[name]) for name in tables)
+    scatter = skew.HotKeys.scatter
+    with mock.patch.object(skew.HotKeys, "scatter", autospec=True, side_effect=scatter) as spy:
+        redirects.track_landing_redirects(*streams, f"{tmp_path}/out").awaitTermination()
+    assert spy.call_count == 2 and all(call.args[0] for call in spy.call_args_list)
+    found = result_table(spark, f"{tmp_path}/out").read().select("visit_id", "hit_url")
+    assert_rows(found, [(n, f"u{url}") for n in range(1, 31) for url in range(20)])
+    assert IncrementalTable(spark, f"{tmp_path}/out/landings").read().where("visit_id = 0").isEmpty()
+
+
 def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path):
     deliver(tmp_path / "in", 1, arrow_table("hits", [hit(1, "again", export_day=9), hit(2, "b")]))
     stream = read_arrivals(spark, f"{tmp_path}/in", HITS.schema)
@@ -197,7 +263,7 @@ def test_streamed_sessions(spark, awkward_dir, arriving, streamed, tmp_path):
     assert_matches_sql(found, audience.CLIENT_SESSIONS_SQL, awkward_dir)
 
 
-def test_a_late_hit_joins_two_sessions_across_the_end_of_a_week(spark, tmp_path):
+def test_a_late_hit_joins_two_sessions_across_midnight(spark, tmp_path):
     midnight = 81_000
     batches = [
         [hit(1, None, midnight - 1800), hit(3, "c", midnight + 1800)],

@@ -241,3 +241,16 @@ def test_all_stages_resume_after_a_stop(spark, logs, out, monkeypatch):
     assert stricter.where("scope = 'goal' AND subject = '7'").count() == 2
     assert markers()["goal_metrics"] == finished["goal_metrics"]
     assert markers()["goal_changes"] != finished["goal_changes"]
+
+
+def test_a_correction_of_the_same_size_is_noticed(spark, tmp_path, out):
+    def finding(seconds):
+        rows = [visit(1, "v1", visit_duration=100), visit(2, "v2", visit_duration=seconds)]
+        write_tables(tmp_path)
+        path = tmp_path / "visits.parquet"
+        pq.write_table(arrow_table("visits", rows), path, compression="none")
+        graded = findings.run_graded_findings(spark, str(path), f"{tmp_path}/hits.parquet", out)
+        return path.stat().st_size, tuple(graded.select("version_b", "status", "direction").first())
+
+    size, first = finding(200)
+    assert first == (200.0, "critical", "+") and finding(50) == (size, (50.0, "serious", "-"))
