@@ -1,6 +1,6 @@
 """How a move from a baseline ``a`` to a new value ``b`` is measured and graded.
 
-The three formulas differ for zero and negative baselines, and their last bit can decide a value
+The formulas differ for zero and negative baselines, and their last bit can decide a value
 that lies on a threshold, so each keeps its own order of operations.
 """
 
@@ -20,6 +20,11 @@ def metric_change(a: Column, b: Column) -> Column:
     return F.when(a == 0, from_zero).otherwise(F.try_divide(b - a, F.abs(a)) * 100)
 
 
+def symmetric_change(a: Column, b: Column) -> Column:
+    """Percent change against the smaller of ``|a|`` and ``|b|``; swapping them flips only the sign."""
+    return F.when(F.abs(a) <= F.abs(b), metric_change(a, b)).otherwise(-metric_change(b, a))
+
+
 def goal_change(a: Column, b: Column) -> Column:
     """Percent change against the signed ``a``. From 0 it is always 100."""
     return F.when((a == 0) & b.isNotNull(), 100.0).otherwise(F.try_divide(b - a, a) * 100)

@@ -1,8 +1,9 @@
 """Which version gives the better experience, judged from the findings on all pages.
 
-Only signals with a clear good direction vote: a longer stay or more clicks may mean interest or
-confusion, and raw counts follow traffic. Each significant finding votes with its page's sessions,
-so a busy page outweighs a quiet one and no single extreme ratio can decide.
+Every measure is a signal or the denominator of one. Signals with a clear good direction vote; the
+others are counted and shown as neutral, since a longer stay or more clicks may mean interest or
+confusion. Each significant finding votes with its page's sessions, so a busy page outweighs a quiet
+one and no single extreme ratio can decide.
 """
 
 from collections.abc import Sequence
@@ -11,14 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitedelta.functions.changes import metric_change
+from sitedelta.functions.changes import symmetric_change
 from sitedelta.functions.measures import percent, ratio, to_double, total
 from sitedelta.operators.compare import pair_versions
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Versions
 
 
 class Signal(NamedTuple):
-    """A measure, optionally taken ``per`` another. A negative weight means that less is better."""
+    """A measure, optionally taken ``per`` another. Weights below 0 favour less; 0 is neutral."""
 
     name: str
     weight: int
@@ -33,14 +34,21 @@ class Signal(NamedTuple):
 SIGNALS = (
     Signal("conversion_rate", 3, "conversions", per="sessions"),
     Signal("funnel_completion", 2, "funnel_step_3", per="funnel_step_1"),
+    Signal("funnel_entry", 1, "funnel_step_1", per="sessions"),
+    Signal("funnel_progress", 1, "funnel_step_2", per="funnel_step_1"),
     Signal("bounce_rate", -2, "bounce_rate"),
     Signal("exit_rate", -1, "exit_rate"),
-    Signal("scroll_75", 1, "scroll_75"),
+    *(Signal(f"scroll_{depth}", 1, f"scroll_{depth}") for depth in (25, 50, 75, 100)),
     Signal("back_click_rate", -1, "back_button_clicks", per="sessions"),
     Signal("time_to_first_click", -1, "time_to_first_click"),
     Signal("form_abandonment", -1, "form_abandoned", per="form_started"),
     Signal("field_error_rate", -1, "field_errors", per="field_focuses"),
     Signal("time_to_complete_form", -1, "time_to_complete_form"),
+    Signal("sessions", 0, "sessions"),
+    Signal("click_rate", 0, "clicks", per="sessions"),
+    Signal("search_usage_pct", 0, "search_usage_pct"),
+    Signal("pages_per_session", 0, "pages_per_session"),
+    Signal("time_on_page_avg", 0, "time_on_page_avg"),
 )
 
 
@@ -50,11 +58,13 @@ def scorecard(
     versions: Versions = V1_V2,
     threshold: float = SIGNIFICANT_PERCENT,
 ) -> DataFrame:
-    """For each signal, the pages that got significantly better and worse.
+    """For each signal, the pages that got significantly better, worse, or neither (``neutral``).
 
     ``net_share`` is the percentage of sessions on pages that got better, less that on pages that
-    got worse.
+    got worse. Changes are measured against the smaller value, so swapping the versions only swaps
+    better and worse. Signals whose measures the table lacks are left out.
     """
+    signals = [s for s in signals if {s.measure, s.per} <= {None, *snapshots.columns}]
     pages = snapshots.select(
         "page",
         "version",
@@ -68,16 +78,18 @@ def scorecard(
         (F.col("a.sessions") + F.col("b.sessions")).alias("sessions"),
         by_signal.alias("signal", "weight", "before", "after"),
     )
-    gain = metric_change(F.col("before"), F.col("after")) * F.signum("weight")
-    vote = F.when(gain > threshold, 1).when(gain < -threshold, -1).when(gain.isNotNull(), 0)
+    change = symmetric_change(F.col("before"), F.col("after"))
+    move = F.when(change > threshold, 1).when(change < -threshold, -1).when(change.isNotNull(), 0)
     return (
-        cells.withColumn("vote", vote)
-        .where(F.col("vote").isNotNull())
+        cells.withColumn("move", move)
+        .where(F.col("move").isNotNull())
+        .withColumn("vote", F.col("move") * F.signum("weight").cast("int"))
         .groupBy("signal", F.abs("weight").alias("weight"))
         .agg(
             F.count("*").alias("compared_pages"),
             F.count_if(F.col("vote") > 0).alias("better_pages"),
             F.count_if(F.col("vote") < 0).alias("worse_pages"),
+            F.count_if((F.col("vote") == 0) & (F.col("move") != 0)).alias("neutral_pages"),
             percent(F.sum(F.col("vote") * F.col("sessions")), F.sum("sessions")).alias("net_share"),
         )
     )
@@ -99,6 +111,7 @@ def verdict(card: DataFrame, versions: Versions = V1_V2) -> DataFrame:
         F.round(ratio(F.sum(pull), F.sum("weight")), 6).alias("score"),
         total("better_pages").alias("better_findings"),
         total("worse_pages").alias("worse_findings"),
+        total("neutral_pages").alias("neutral_findings"),
         strongest(1).alias("gains"),
         strongest(-1).alias("losses"),
     )
@@ -115,5 +128,6 @@ def verdict(card: DataFrame, versions: Versions = V1_V2) -> DataFrame:
         "score",
         "better_findings",
         "worse_findings",
+        "neutral_findings",
         reason.alias("reason"),
     )

@@ -15,7 +15,7 @@ from sitedelta.operators.snapshots import ScaleRule
 from sitedelta.plans import logs, pages
 from sitedelta.plans.shop import load
 from tests.checks import assert_rows
-from tests.samples import frame, snapshot
+from tests.samples import SNAPSHOT_COUNTS, SNAPSHOT_DOUBLES, frame, snapshot
 
 
 def table(spark, *rows):
@@ -76,12 +76,12 @@ def test_a_busy_page_outweighs_quiet_ones_in_the_verdict(spark):
     rows += [snapshot("home", "v1", sessions=800)]
     rows += [snapshot("home", "v2", sessions=800, bounce_rate=0.9)]
     card = verdict.scorecard(table(spark, *rows))
-    assert ("bounce_rate", 2, 3, 2, 1, -60.0) in card.collect()
+    assert ("bounce_rate", 2, 3, 2, 1, 0, -60.0) in card.collect()
     reason = (
         "v1 gives the better experience. "
         "v2 loses most in bounce_rate (better on 2 pages, worse on 1)."
     )
-    assert_rows(verdict.verdict(card), [("v1", round(-120 / 14, 6), 2, 1, reason)])
+    assert_rows(verdict.verdict(card), [("v1", round(-120 / 19, 6), 2, 1, 0, reason)])
 
 
 def test_the_verdict_does_not_depend_on_which_version_is_the_baseline(spark, shop_dir):
@@ -91,8 +91,24 @@ def test_the_verdict_does_not_depend_on_which_version_is_the_baseline(spark, sho
     assert verdict.verdict(card, swapped).first().winning_version == winner != "tie"
 
 
+def test_every_measure_has_a_part_in_the_verdict():
+    used = {name for signal in verdict.SIGNALS for name in (signal.measure, signal.per)}
+    assert used == {None, *SNAPSHOT_COUNTS, *SNAPSHOT_DOUBLES}
+
+
+@pytest.mark.parametrize(
+    ("change", "expected"),
+    [({"funnel_step_2": 10}, ("v1", 0)), ({"bounce_rate": 0.61}, ("v1", 0)), ({"clicks": 9}, ("tie", 1))],
+)
+def test_one_change_decides_alike_from_either_baseline(spark, change, expected):
+    rows = table(spark, snapshot("a", "v1"), snapshot("a", "v2", **change))
+    for versions in (Versions("v1", "v2"), Versions("v2", "v1")):
+        found = verdict.verdict(verdict.scorecard(rows, versions=versions), versions)
+        assert_rows(found.select("winning_version", "neutral_findings"), [expected])
+
+
 def test_without_findings_the_verdict_is_a_tie(spark, empty_dir):
-    expected = [("tie", 0.0, 0, 0, "Neither gives the better experience.")]
+    expected = [("tie", 0.0, 0, 0, 0, "Neither gives the better experience.")]
     assert_rows(pages.winning_version_verdict(spark, empty_dir), expected)
 
 
