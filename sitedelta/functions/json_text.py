@@ -68,12 +68,20 @@ def number_field(item: Column, name: str) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def identifier_field(item: Column, name: str) -> Column:
-    """A string field as it is, or an integer field's exact digits; otherwise null."""
-    value = _field(item, name)
-    kind = F.schema_of_variant(value)
-    long_integer = kind.like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
-    return F.when(kind.isin("STRING", "BIGINT") | long_integer, value.cast("string"))
+def quote_integers(text: Column, name: str) -> Column:
+    """JSON text in which the integer values of the fields called ``name`` have become strings.
+
+    A parsed number has lost its spelling: long ones are rounded, and 12.0 can pass for 12.
+    """
+    spelt = "".join(rf"(?:\x{{{ord(letter):x}}}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    integer_field = rf'("{spelt}"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+))(?=\s*+[,}}])'
+    return F.regexp_replace(text, integer_field, '$1"$2"')
+
+
+def blank_strings(text: Column) -> Column:
+    """JSON text in which every string but the names of fields is empty."""
+    content = r'(?:[^"\\]++|\\.)*+'
+    return F.regexp_replace(text, rf'("{content}"(?=\s*+:))|("){content}(")', "$1$2$3")
 
 
 def json_record(*columns: Column | str) -> Column:

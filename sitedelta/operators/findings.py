@@ -22,7 +22,7 @@ FINDING_FIELDS = {
     "insight": json_text.text_field,
     "solution": json_text.text_field,
 }
-GOAL_FIELDS = {"goal_id": json_text.identifier_field, "goal_name": json_text.text_field}
+GOAL_FIELDS = {"goal_id": json_text.text_field, "goal_name": json_text.text_field}
 
 
 def _last_name_wins(text: Column, lists: tuple[str, ...]) -> Column:
@@ -35,7 +35,10 @@ def _last_name_wins(text: Column, lists: tuple[str, ...]) -> Column:
     schema += [f"{name} array<string>" for name in lists[:1]]
     fields = F.from_json(text, ", ".join(schema))
     if lists:
-        items = F.transform(fields[lists[0]], lambda item: _last_name_wins(item, lists[1:]))
+        # Read as text, a string that holds JSON looks like an object, unless it is blanked first.
+        shapes = F.from_json(json_text.blank_strings(text), schema[-1])[lists[0]]
+        objects = F.zip_with(fields[lists[0]], shapes, lambda item, shape: F.when(shape != "", item))
+        items = F.transform(objects, lambda item: _last_name_wins(item, lists[1:]))
         fields = fields.withField(lists[0], items)
     return F.when(json_text.is_json_object(text), F.to_variant_object(fields))
 
@@ -66,7 +69,10 @@ def report_items(reports: DataFrame, *kinds: str) -> DataFrame:
 def flatten_reports(reports: DataFrame) -> DataFrame:
     """One row per finding of site, goal and page reports alike; goals nest theirs one deeper."""
     item, nested = F.col("item"), F.col("kind") == "goals"
-    items = _objects(reports, parse_report(F.col("body")), "item_no", "item").withColumns(
+    body = F.col("body")
+    exact = F.when(nested, json_text.quote_integers(body, "goal_id")).otherwise(body)
+    reports = reports.withColumn("body", exact)
+    items = _objects(reports, parse_report(body), "item_no", "item").withColumns(
         {name: F.when(nested, read(item, name)) for name, read in GOAL_FIELDS.items()}
     )
     inner = F.when(nested, json_text.array_field(item, "metrics")).otherwise(F.array(item))

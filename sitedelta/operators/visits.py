@@ -24,14 +24,34 @@ def _elements(rows: DataFrame, parsed_list: str, name: str) -> DataFrame:
     return elements.where(F.col("pos").isNotNull()).drop(parsed_list)
 
 
-def visits_with_goal(visits: DataFrame) -> DataFrame:
+def lists_a_goal() -> Column:
+    """Whether the goal list is a JSON array with any element, be it an id or not. Never null."""
+    return F.coalesce(list_length(F.col("goal_ids")) > 0, F.lit(False))
+
+
+def _maybe_with_goal(visits: DataFrame) -> DataFrame:
     """Drop the many visits whose goal list is null or plainly empty, before anything is parsed."""
     return visits.where(F.col("goal_ids") != "[]")
 
 
+def visits_with_goal(visits: DataFrame) -> DataFrame:
+    """The visits whose goal list has any element."""
+    return _maybe_with_goal(visits).where(lists_a_goal())
+
+
 def explode_goals(visits: DataFrame) -> DataFrame:
     """One row for each occurrence of a goal, so a goal listed twice weighs twice."""
-    return _elements(with_goal_ids(visits_with_goal(visits)), "goals", "goal_id").drop("pos")
+    return _elements(with_goal_ids(_maybe_with_goal(visits)), "goals", "goal_id").drop("pos")
+
+
+def listed_hits() -> Column:
+    """One row for each element of the hit list: its ``pos`` from 0, and its ``digits`` if an id."""
+    return F.posexplode(id_digits(F.col("watch_ids"), within_64_bits=False)).alias("pos", "digits")
+
+
+def list_key() -> Column:
+    """A short name for a hit list, under which its elements can be gathered again."""
+    return F.unhex(F.md5("watch_ids")).alias("list_key")
 
 
 def _each_list(visits: DataFrame) -> DataFrame:

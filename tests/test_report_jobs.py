@@ -200,6 +200,42 @@ def test_intake_saves_valid_replies_whole_and_replaces_earlier_output(spark, tmp
     assert_rows(read_table(spark, f"{tmp_path}/rejected"), rejected)
 
 
+class Digits(str):
+    """An integer as it is spelt."""
+
+
+def flattened(kind, text):
+    """The findings of a report as Python's parser reads them."""
+
+    def objects(holder, name):
+        items = holder.get(name) if isinstance(holder, dict) else None
+        numbered = enumerate(items if isinstance(items, list) else [], start=1)
+        return [(number, item) for number, item in numbered if isinstance(item, dict)]
+
+    def field(item, name, *types):
+        value = item.get(name)
+        if type(value) in types:
+            return float(value) if float in types else value.encode(errors="replace").decode()
+
+    try:
+        document = json.loads(text, parse_constant=int, parse_int=Digits)
+    except ValueError:
+        return
+    for number, item in objects(document, "analysis"):
+        goal = field(item, "goal_id", str, Digits) if kind == "goals" else None
+        for inner, finding in objects(item, "metrics") if kind == "goals" else [(0, item)]:
+            texts = field(finding, "metric", str), field(finding, "unit", str)
+            yield number, inner, goal, *texts, field(finding, "version_b", float, Digits)
+
+
+def test_a_goal_id_is_an_integer_by_its_spelling(spark):
+    ids = {"9" * 39: "9" * 39, "-7": "-7", f"{2**64 - 1}.0": None, "12.0": None, "1e3": None}
+    goals = ",".join(f'{{"goal\\u005Fid" : {token} , "metrics": [{{}}]}}' for token in ids)
+    report = {"report_id": 1, "kind": "goals", "body": f'{{"analysis": [{goals}]}}'}
+    found = findings.flatten_reports(frame(spark, "saved_reports", [report]))
+    assert_rows(found.select("item_no", "goal_id"), enumerate(ids.values(), start=1))
+
+
 def test_damaged_documents_are_judged_as_by_a_strict_parser_and_stop_nothing(spark):
     def judge(text):
         try:
@@ -211,12 +247,14 @@ def test_damaged_documents_are_judged_as_by_a_strict_parser_and_stop_nothing(spa
         items = document.get("analysis")
         return "ok", len(items) if isinstance(items, list) else 0
 
+    hidden = json.dumps('{"metric": "hidden", "version_a": 1, "version_b": 9}')
     texts = [
         '{"analysis": [{"metric": "m\\ud83d", "version_a": 1e999, "version_b": -0.0}, [1], "x"]}',
         '{"analysis": [{"metric": {"a": 1, "a": 2}, "unit": "я", "version_a": 1, "version_b": 2}]}',
         '{"analysis": [{"goal_id": 1, "metrics": [{"metric": "a", "metric": "b"}, {}]}], "x": 1}',
         '{"analysis": {"a": 1, "a": 2}, "page": {"b": [1], "b": [2]}}',
         '{"page": {"b": 1, "b": 2}, "analysis": [1, 2]}',
+        f'{{"x": 1, "x": 2, "analysis": [{hidden}, {{"metrics": [{hidden}, {{"unit": "{{"}}]}}]}}',
     ]
     pick = random.Random(3).choice
     for text in texts * 150:
@@ -227,7 +265,10 @@ def test_damaged_documents_are_judged_as_by_a_strict_parser_and_stop_nothing(spa
     table = spark.createDataFrame(rows, ["reply_id", "report_id", "kind", "reply", "body"])
     checked = findings.check_replies(table).select("reply", "status", "item_count")
     assert_rows(checked, [(text, *judge(text)) for text in texts])
-    assert findings.flatten_reports(table).collect() and findings.metric_cards(table).collect()
+    flat = [(n, *finding) for n, _, kind, text, _ in rows for finding in flattened(kind, text)]
+    columns = ["report_id", "item_no", "inner_no", "goal_id", "metric", "unit", "version_b"]
+    assert_rows(findings.flatten_reports(table).select(columns), flat)
+    assert findings.metric_cards(table).where("label = 'Hidden'").isEmpty()
 
 
 def test_clean_and_quarantined_visits_add_up_to_the_input(spark, awkward_dir, tmp_path):
