@@ -15,9 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from sitedelta import plans
 from sitedelta.jobs import advice, comparisons, findings, intake, metrics, refresh, reports
 from sitedelta.operators.profile import records_json, table_profile
+from sitedelta.operators.robots import HITS_PER_MINUTE
 from sitedelta.operators.urls import TOP_URLS
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Site, Versions
-from sitedelta.sources.logs import HITS, VISITS, LogSource, load_exports
+from sitedelta.sources.incremental import KEY_BUCKETS
+from sitedelta.sources.logs import HITS, VISITS, LogSource, load_exports, read_log
 from sitedelta.sources.reports import SAVED_REPORT_SCHEMA, read_report
 from sitedelta.sources.tables import read_table, write_table
 from sitedelta.sources.workbooks import list_workbooks
@@ -63,6 +65,7 @@ _LOG_HELP = "a table with a version column, or raw exports as v1=PATH,v2=PATH"
 _ARGUMENTS = {
     "log": {"choices": ["visits", "hits"]},
     "subject": {"choices": ["site", "goals", "pages"]},
+    "table": {"choices": ["site", "goals"]},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "listed below"},
     "--input": {"required": True, "help": "where to read"},
     "--output": {"required": True, "help": "where to write"},
@@ -76,6 +79,9 @@ _ARGUMENTS = {
     "--site": {"required": True, "type": _site, "help": "a host, or a regex starting with ^"},
     "--top": {"type": int, "default": TOP_URLS, "help": "URLs to keep for each version"},
     "--catalog": {"help": "the goal catalogue"},
+    "--workbooks": {"required": True, "help": "a folder with .xlsx files of goal descriptions"},
+    "--search-page": {"required": True, "help": "the URL of the site's search"},
+    "--hits-per-minute": {"type": int, "default": HITS_PER_MINUTE, "help": "robots send more"},
     "--provider": {
         "required": True,
         "type": pkgutil.resolve_name,
@@ -89,9 +95,11 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "stop on a list that is no JSON array"},
     "--exports-per-batch": {"type": int, "default": refresh.EXPORTS_PER_BATCH},
     "--files-per-batch": {"type": int},
+    "--key-buckets": {"type": int, "default": KEY_BUCKETS, "help": "slices per day of a new table"},
     "--every": {"help": "poll at this interval, such as '5 minutes'; otherwise catch up and end"},
 }
 _STREAM_ARGUMENTS = ("--output", "--files-per-batch", "--every")
+_ADVISOR_ARGUMENTS = ("--provider", "--instructions", "--template", "--calls-per-task")
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -131,6 +139,12 @@ def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     return intake.quarantine_visits(read_table(spark, args.input), args.output, args.strict)
 
 
+@_command("--visits", "--hits", "--output", "--hits-per-minute")
+def filter_robots(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store both logs without robots, and the robots' rows apart."""
+    return intake.filter_robots(spark, args.visits, args.hits, args.output, args.hits_per_minute)
+
+
 @_command("--visits", "--hits", "--output", "--versions")
 def site_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the site-wide metrics of each version."""
@@ -151,6 +165,12 @@ def goal_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
     return metrics.run_goal_metrics(spark, args.visits, args.hits, args.output, args.versions)
 
 
+@_command("--visits", "--hits", "--output", "--search-page")
+def page_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the measures of every page in each version."""
+    return metrics.run_page_snapshots(spark, args.visits, args.hits, args.output, args.search_page)
+
+
 @_command("subject", "--input", "--output", "--versions", "--threshold")
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare a stored table of site metrics, goal statistics or page snapshots."""
@@ -162,29 +182,50 @@ def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     return run(spark, args.input, args.output, args.versions, args.threshold)
 
 
-@_command(
-    "subject",
-    "--input",
-    "--output",
-    "--provider",
-    "--instructions",
-    "--template",
-    "--calls-per-task",
-    "--catalog",
-)
-def report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Get advice on the significant rows of stored changes and save the report."""
-    changes = read_table(spark, args.input, ["metric", "significant"])
-    advisor = advice.Advisor(
+@_command("table", "--input", "--output", "--versions", "--threshold")
+def document(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Describe and compare stored site metrics or goal statistics in one JSON document."""
+    return comparisons.run_analysis_document(
+        spark, args.table, args.input, args.output, args.versions, args.threshold
+    )
+
+
+def _advisor(args: Namespace) -> advice.Advisor:
+    return advice.Advisor(
         args.provider,
         args.instructions or advice.INSTRUCTIONS,
         args.template or advice.TEMPLATE,
         args.calls_per_task,
     )
+
+
+@_command("subject", "--input", "--output", *_ADVISOR_ARGUMENTS, "--catalog")
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Get advice on the significant rows of stored changes and save the report."""
+    changes = read_table(spark, args.input, ["metric", "significant"])
     if args.subject == "goals":
-        return reports.goals_report(changes, args.output, advisor, args.catalog)
+        return reports.goals_report(changes, args.output, _advisor(args), args.catalog)
     write = reports.metrics_report if args.subject == "site" else reports.page_report
-    return write(changes, args.output, advisor)
+    return write(changes, args.output, _advisor(args))
+
+
+@_command("--visits", "--workbooks", "--output", *_ADVISOR_ARGUMENTS, "--versions", "--threshold")
+def workbook_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the goal report straight from the visits, with names from spreadsheet files."""
+    visits = read_log(spark, VISITS, args.visits, ("watch_ids", "visit_duration", "goal_ids"))
+    workbooks = list_workbooks(spark, args.workbooks)
+    return reports.workbook_goals_report(
+        visits, workbooks, args.output, _advisor(args), args.versions, args.threshold
+    )
+
+
+@_command("--input", "--output", *_ADVISOR_ARGUMENTS, "--versions", "--threshold")
+def conclude(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the report on stored page snapshots with z-scores and the version that wins."""
+    snapshots = read_table(spark, args.input, ["page", "version", "sessions"])
+    return reports.page_conclusion_report(
+        snapshots, args.output, _advisor(args), args.versions, args.threshold
+    )
 
 
 @_command("--input", "--output", "--one-per-line")
@@ -221,18 +262,20 @@ def goal_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     return intake.build_goal_catalog(list_workbooks(spark, args.input), args.output)
 
 
-@_command("--visit-files", "--output", "--exports-per-batch")
+@_command("--visit-files", "--output", "--exports-per-batch", "--key-buckets")
 def upsert_visits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new exports into the table of current visits."""
     delivered = read_table(spark, args.visit_files, ["export_date"])
-    return refresh.upsert_visits(delivered, args.output, args.exports_per_batch)
+    return refresh.upsert_visits(delivered, args.output, args.exports_per_batch, args.key_buckets)
 
 
-@_command("--visit-files", "--hit-files", "--output", "--exports-per-batch")
+@_command("--visit-files", "--hit-files", "--output", "--exports-per-batch", "--key-buckets")
 def refresh_daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add new exports to the table of daily site metrics."""
     logs = [read_table(spark, path, ["export_date"]) for path in (args.visit_files, args.hit_files)]
-    return refresh.refresh_daily_metrics(*logs, args.output, args.exports_per_batch)
+    return refresh.refresh_daily_metrics(
+        *logs, args.output, args.exports_per_batch, args.key_buckets
+    )
 
 
 def _arriving_visits(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -256,30 +299,33 @@ def stream_goals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return totals.track_goal_stats(_arriving_visits(spark, args), catalog, args.output, args.every)
 
 
-@_command("--hit-files", "--site", *_STREAM_ARGUMENTS)
+@_command("--hit-files", "--site", "--key-buckets", *_STREAM_ARGUMENTS)
 def stream_hourly(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the hourly hits and views of each site URL current."""
-    arriving = _arriving_hits(spark, args)
-    return totals.track_hourly_url_hits(arriving, args.site, args.output, args.every)
+    return totals.track_hourly_url_hits(
+        _arriving_hits(spark, args), args.site, args.output, args.every, args.key_buckets
+    )
 
 
-@_command("--hit-files", *_STREAM_ARGUMENTS)
+@_command("--hit-files", "--key-buckets", *_STREAM_ARGUMENTS)
 def stream_dedup(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table that holds each hit once."""
-    return hits.deduplicate_hits(_arriving_hits(spark, args), args.output, args.every)
+    arriving = _arriving_hits(spark, args)
+    return hits.deduplicate_hits(arriving, args.output, args.every, args.key_buckets)
 
 
-@_command("--hit-files", *_STREAM_ARGUMENTS)
+@_command("--hit-files", "--key-buckets", *_STREAM_ARGUMENTS)
 def stream_sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep every client's sessions current."""
-    return hits.track_sessions(_arriving_hits(spark, args), args.output, args.every)
+    arriving = _arriving_hits(spark, args)
+    return hits.track_sessions(arriving, args.output, args.every, args.key_buckets)
 
 
-@_command("--visit-files", "--hit-files", *_STREAM_ARGUMENTS)
+@_command("--visit-files", "--hit-files", "--key-buckets", *_STREAM_ARGUMENTS)
 def stream_redirects(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of the landing URLs that lead to another URL."""
     arriving = _arriving_visits(spark, args), _arriving_hits(spark, args)
-    return redirects.track_landing_redirects(*arriving, args.output, args.every)
+    return redirects.track_landing_redirects(*arriving, args.output, args.every, args.key_buckets)
 
 
 @_command("--input", *_STREAM_ARGUMENTS)

@@ -1,13 +1,13 @@
 """From a stored metric table to its stored comparison.
 
-Each job leaves three tables under ``output``: the ``changes``, their ``counts`` and the
+Each comparison leaves three tables under ``output``: the ``changes``, their ``counts`` and the
 ``profile`` of the table they were made from.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitedelta.jobs.parallel import run_together
-from sitedelta.operators import compare, snapshots
+from sitedelta.operators import analysis, compare, snapshots
 from sitedelta.operators.profile import table_profile
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Versions
 from sitedelta.sources.tables import read_table, write_table
@@ -60,3 +60,17 @@ def run_page_comparison(
     table = read_table(spark, source, ["page", "version"])
     changes = snapshots.compare_pages(table, versions, threshold)
     return _store(changes, "page", table, source, output)
+
+
+def run_analysis_document(
+    spark: SparkSession,
+    subject: str,
+    source: str,
+    output: str,
+    versions: Versions = V1_V2,
+    threshold: float = SIGNIFICANT_PERCENT,
+) -> DataFrame:
+    """Overwrite ``document`` with the whole analysis of a stored ``site`` or ``goals`` table."""
+    describe = {"site": analysis.site_document, "goals": analysis.goal_document}[subject]
+    document = describe(read_table(spark, source), source, versions, threshold)
+    return write_table(document, f"{output}/document")

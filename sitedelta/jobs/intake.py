@@ -2,12 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitedelta.operators import catalog
+from sitedelta.jobs.parallel import run_together
+from sitedelta.operators import catalog, robots
 from sitedelta.operators.findings import check_replies
 from sitedelta.operators.visits import has_faulty_list, list_faults
+from sitedelta.sources.logs import HITS, VISITS, LogSource, read_whole_log
 from sitedelta.sources.scratch import materialize
 from sitedelta.sources.tables import write_table
 from sitedelta.sources.workbooks import read_workbooks
@@ -26,6 +28,39 @@ def quarantine_visits(visits: DataFrame, output: str, strict: bool = False) -> D
     return list_faults(stored.where(F.col("lists") == "quarantine"))
 
 
+def filter_robots(
+    spark: SparkSession,
+    visits: LogSource,
+    hits: LogSource,
+    output: str,
+    limit: int = robots.HITS_PER_MINUTE,
+) -> DataFrame:
+    """Store both logs with and without robots, and return each kind of traffic's metrics.
+
+    Each row goes whole to ``<log>/rows=kept`` or ``<log>/rows=robot``, in one pass and one commit,
+    so the two always add up to the input. Visits gain their ``client_id``, and ``robots`` lists the
+    clients that sent more than ``limit`` hits in a minute.
+    """
+    visit_rows = read_whole_log(spark, VISITS, visits, ("visit_id", "watch_ids", "visit_duration"))
+    hit_rows = read_whole_log(spark, HITS, hits, ("watch_id", "ts", "client_id"))
+    found = write_table(robots.find_robots(hit_rows, limit), f"{output}/robots")
+
+    def split(rows: DataFrame, name: str) -> DataFrame:
+        marked = robots.with_traffic(rows.drop("traffic", "rows"), found)
+        folder = F.when(F.col("traffic") == "robot", "robot").otherwise("kept")
+        stored = write_table(marked.withColumn("rows", folder), f"{output}/{name}", "rows")
+        for part in ("kept", "robot"):
+            stored.drop("rows").limit(0).write.parquet(f"{output}/{name}/rows={part}", "ignore")
+        return stored
+
+    stored_logs = run_together(
+        spark,
+        lambda: split(robots.with_client(visit_rows, hit_rows), "visits"),
+        lambda: split(hit_rows, "hits"),
+    )
+    return write_table(robots.traffic_summary(*stored_logs), f"{output}/summary")
+
+
 def take_in_replies(replies: DataFrame, output: str) -> DataFrame:
     """Overwrite ``reports`` (one per line, by kind) and ``rejected``; return each one's status."""
     is_ok = F.col("status") == "ok"
@@ -51,6 +86,12 @@ def ingest_workbooks(workbooks: DataFrame, output: str) -> DataFrame:
     return write_table(catalog.workbook_cells(_sheet_rows(workbooks, output)), f"{output}/cells")
 
 
+def export_workbook_records(workbooks: DataFrame, output: str) -> DataFrame:
+    """Overwrite ``records`` with all rows of all sheets and ``unreadable`` with the bad files."""
+    records = catalog.workbook_records(_sheet_rows(workbooks, output))
+    return write_table(records, f"{output}/records")
+
+
 def build_goal_catalog(workbooks: DataFrame, output: str) -> DataFrame:
     """Overwrite ``catalog`` with the merged goal sheets and ``unreadable`` with the bad files."""
     merged = catalog.merge_goal_sheets(_sheet_rows(workbooks, output))

@@ -7,9 +7,10 @@ running it again after a stop leaves the same tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from sitedelta.jobs.parallel import run_together
-from sitedelta.operators import goals, site, urls
+from sitedelta.operators import goals, navigation, site, urls
 from sitedelta.settings import V1_V2, Site, Versions
 from sitedelta.sources.logs import HITS, VISITS, LogSource, read_log
+from sitedelta.sources.scratch import materialize
 from sitedelta.sources.tables import write_table
 
 VISIT_COLUMNS = ("watch_ids", "is_new_user", "visit_duration", "start_url", "end_url")
@@ -50,10 +51,12 @@ def run_url_metrics(
     """Store the site tables, over all hosts, and ``url_metrics`` by version; return the latter."""
     visit_rows = read_log(spark, VISITS, visits, VISIT_COLUMNS)
     hit_rows = read_log(spark, HITS, hits, HIT_COLUMNS)
-    busiest = urls.url_metrics(visit_rows, hit_rows, website, top_n)
+    by_url = materialize(urls.url_counts(visit_rows, hit_rows))
+    metrics = site.site_metrics(visit_rows, hit_rows, by_url)
+    busiest = urls.url_metrics(by_url, website, top_n)
     _, stored = run_together(
         spark,
-        lambda: _store_site_tables(site.site_metrics(visit_rows, hit_rows), output, versions),
+        lambda: _store_site_tables(metrics, output, versions),
         lambda: write_table(busiest, f"{output}/url_metrics", split_by="version"),
     )
     return stored
@@ -68,10 +71,26 @@ def run_goal_metrics(
     """
     visit_rows = read_log(spark, VISITS, visits, GOAL_VISIT_COLUMNS)
     hit_rows = read_log(spark, HITS, hits, HIT_COLUMNS)
-    metrics = site.site_metrics_with_goals(visit_rows, hit_rows)
-    _, common = run_together(
+    metrics, sums = run_together(
         spark,
-        lambda: _store_site_tables(metrics, output, versions),
-        lambda: _store_goal_tables(goals.goal_stats(visit_rows), output, versions),
+        lambda: materialize(site.site_metrics(visit_rows, hit_rows)),
+        lambda: materialize(goals.goal_sums(visit_rows)),
+    )
+    key_metrics = site.key_metrics(metrics, versions=versions)
+    *_, common = run_together(
+        spark,
+        lambda: write_table(site.with_goal_totals(metrics, sums), f"{output}/full_metrics"),
+        lambda: write_table(key_metrics, f"{output}/advanced_metrics"),
+        lambda: _store_goal_tables(goals.goal_means(sums), output, versions),
     )
     return common
+
+
+def run_page_snapshots(
+    spark: SparkSession, visits: LogSource, hits: LogSource, output: str, search_page: str
+) -> DataFrame:
+    """Store ``page_snapshots`` by version, in the form that the page comparison reads."""
+    visit_rows = read_log(spark, VISITS, visits, ("watch_ids", "goal_ids"))
+    hit_rows = read_log(spark, HITS, hits, ("watch_id", "url", "ts", "client_id"))
+    snapshots = navigation.page_snapshot(visit_rows, hit_rows, search_page)
+    return write_table(snapshots, f"{output}/page_snapshots", split_by="version")

@@ -13,9 +13,20 @@ from pyspark.sql import functions as F
 
 from sitedelta.functions.display import metric_unit
 from sitedelta.jobs.advice import Advisor, advise
+from sitedelta.jobs.intake import build_goal_catalog
+from sitedelta.jobs.parallel import run_together
 from sitedelta.operators.catalog import describe_goals, merge_goal_sheets, unreadable_workbooks
-from sitedelta.operators.compare import as_findings, significant_goals, significant_metrics
+from sitedelta.operators.compare import (
+    as_findings,
+    compare_goals,
+    significant_goals,
+    significant_metrics,
+)
 from sitedelta.operators.findings import metric_cards, severity_summary, severity_table
+from sitedelta.operators.goals import goal_stats
+from sitedelta.operators.snapshots import compare_pages, with_z_scores
+from sitedelta.operators.verdict import scorecard, verdict
+from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Versions
 from sitedelta.sources.reports import nest, write_report, write_reports
 from sitedelta.sources.scratch import materialize
 from sitedelta.sources.tables import read_table, write_table
@@ -59,9 +70,33 @@ def goals_report(
 ) -> DataFrame:
     """Report both metrics of every significantly changed goal, nested by goal; return them flat."""
     listed = _read_catalog(changes.sparkSession, catalog) if catalog else None
-    findings = _with_units(describe_goals(significant_goals(changes), listed), *_GOAL)
-    advised = advise(findings, advisor, f"{output}/replies").drop("status")
-    write_report(nest(advised, _GOAL, "metrics"), f"{output}/report", order=["goal_id"])
+    return _report_goals(describe_goals(significant_goals(changes), listed), _GOAL, output, advisor)
+
+
+def workbook_goals_report(
+    visits: DataFrame,
+    workbooks: DataFrame,
+    output: str,
+    advisor: Advisor,
+    versions: Versions = V1_V2,
+    threshold: float = SIGNIFICANT_PERCENT,
+) -> DataFrame:
+    """The goal report from its raw sources: the visit log and the teams' spreadsheet files.
+
+    The merged ``catalog`` and the ``unreadable`` files are stored too; those stop nothing.
+    """
+    listed, changes = run_together(
+        visits.sparkSession,
+        lambda: build_goal_catalog(workbooks, output),
+        lambda: materialize(compare_goals(goal_stats(visits), versions, threshold)),
+    )
+    named = significant_goals(changes).join(listed, "goal_id", "left")
+    return _report_goals(named, [*_GOAL, "workbook_id"], output, advisor)
+
+
+def _report_goals(named: DataFrame, goal: list[str], output: str, advisor: Advisor) -> DataFrame:
+    advised = advise(_with_units(named, *goal), advisor, f"{output}/replies").drop("status")
+    write_report(nest(advised, goal, "metrics"), f"{output}/report", order=["goal_id"])
     return advised
 
 
@@ -73,6 +108,32 @@ def page_report(page_changes: DataFrame, output: str, advisor: Advisor) -> DataF
     return advised
 
 
+def page_conclusion_report(
+    snapshots: DataFrame,
+    output: str,
+    advisor: Advisor,
+    versions: Versions = V1_V2,
+    threshold: float = SIGNIFICANT_PERCENT,
+) -> DataFrame:
+    """Report every significant page change with its z-score, and conclude which version wins.
+
+    The report has a line for each page and one for the conclusion, all replaced in one write.
+    """
+    changes = compare_pages(snapshots, versions, threshold)
+    judged = verdict(scorecard(snapshots, versions=versions, threshold=threshold), versions)
+    advised, conclusion = run_together(
+        snapshots.sparkSession,
+        lambda: advise(significant_metrics(changes), advisor, f"{output}/replies"),
+        lambda: judged.select("winning_version", "reason").first().asDict(),
+    )
+    # Scores depend on all other pages, so they stay out of the prompts, whose replies are reused.
+    scored = with_z_scores(advised, changes).withColumn("significant", F.lit(True))
+    findings = materialize(scored.select(*changes.columns, "z_score", "insight"))
+    write_reports(findings, f"{output}/report", keys=["page"], conclusion=conclusion)
+    concluded = findings.withColumns({name: F.lit(text) for name, text in conclusion.items()})
+    return concluded.drop("significant")
+
+
 def publish_dashboard(reports: DataFrame, output: str) -> DataFrame:
     """Overwrite ``findings``, ``cards`` and ``summary`` for saved site reports; return the last."""
     write_table(severity_table(reports), f"{output}/findings")

@@ -14,7 +14,8 @@ GOAL_DESCRIPTION_HEADER = "Описание"
 
 def workbook_cells(sheet_rows: DataFrame) -> DataFrame:
     """Every non-empty cell under its header; an unreadable workbook is one row of nulls."""
-    cells = sheet_rows.select("*", F.explode_outer("cells").alias("column_no", "cell_value"))
+    filled = sheet_rows.where(F.isnotnull("row_no") | F.isnotnull("error"))
+    cells = filled.select("*", F.explode_outer("cells").alias("column_no", "cell_value"))
     return cells.select(
         "workbook_id",
         "sheet",
@@ -27,11 +28,16 @@ def workbook_cells(sheet_rows: DataFrame) -> DataFrame:
 
 
 def workbook_records(sheet_rows: DataFrame) -> DataFrame:
-    """Every sheet row as a JSON object from header to cell, with null for an empty cell."""
-    headers = F.array_distinct(F.map_values("headers"))
-    record = F.to_json(F.map_from_arrays(headers, F.transform(headers, _cell_under)))
-    readable = sheet_rows.where(F.col("error").isNull())
-    return readable.select("workbook_id", "sheet", "row_no", record.alias("record"))
+    """Every sheet row as a JSON ``record`` under the sheet's ``columns``, with null for empty cells.
+
+    No cell is left out. A sheet without rows appears once without a record, and an unreadable
+    workbook once with its ``error``.
+    """
+    names = F.map_values("columns")
+    cells = F.transform(F.map_keys("columns"), lambda number: F.try_element_at("cells", number))
+    record = F.when(F.isnotnull("row_no"), F.to_json(F.map_from_arrays(names, cells)))
+    listed = F.to_json(names).alias("columns")
+    return sheet_rows.select("workbook_id", "sheet", listed, "row_no", record.alias("record"), "error")
 
 
 def unreadable_workbooks(sheet_rows: DataFrame) -> DataFrame:

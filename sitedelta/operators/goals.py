@@ -11,32 +11,43 @@ from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Versions
 from sitedelta.sources.scratch import broadcast_if_small, materialize
 
 GOAL_TOTALS = ("goal_visits_total", "goal_avg_steps", "goal_avg_duration_sec")
+_SUMS = ("steps", "with_steps", "seconds", "with_seconds")
 
 
-def _occurrence_means(visits: DataFrame, *keys: str) -> DataFrame:
+def goal_sums(visits: DataFrame) -> DataFrame:
+    """For each version and goal, the counts and sums from which any coarser mean follows."""
     return (
         explode_goals(with_hits_count(visits))
-        .groupBy(*keys)
+        .groupBy("version", "goal_id")
         .agg(
             F.count("*").alias("occurrences"),
-            F.avg("hits_count").alias("avg_steps"),
-            F.avg(measures.duration()).alias("avg_duration_sec"),
+            F.sum("hits_count").alias("steps"),
+            F.count("hits_count").alias("with_steps"),
+            F.sum(measures.duration()).alias("seconds"),
+            F.count(measures.duration()).alias("with_seconds"),
         )
     )
 
 
+def goal_means(sums: DataFrame) -> DataFrame:
+    """The keys and occurrences of such sums, with their mean depth and duration."""
+    steps, seconds = (F.try_divide(name, f"with_{name}") for name in ("steps", "seconds"))
+    return sums.withColumns({"avg_steps": steps, "avg_duration_sec": seconds}).drop(*_SUMS)
+
+
 def goal_stats(visits: DataFrame) -> DataFrame:
     """Occurrences, mean depth and mean duration for each version and goal.
 
     The means describe the whole visit, not the path up to the goal, and each skips its own
     nulls. List elements that are no id form one goal with a null id.
     """
-    return _occurrence_means(visits, "version", "goal_id")
+    return goal_means(goal_sums(visits))
 
 
-def goal_totals(visits: DataFrame) -> DataFrame:
-    """The same three figures over all goal occurrences of each version."""
-    return _occurrence_means(visits, "version").toDF("version", *GOAL_TOTALS)
+def goal_totals(sums: DataFrame) -> DataFrame:
+    """The same three figures over all goal occurrences of each version, from ``goal_sums``."""
+    pooled = sums.groupBy("version").agg(*map(measures.total, ("occurrences", *_SUMS)))
+    return goal_means(pooled).toDF("version", *GOAL_TOTALS)
 
 
 def common_goals(stats: DataFrame, versions: Versions = V1_V2) -> DataFrame:
@@ -116,7 +127,8 @@ def goal_pairs(visits: DataFrame) -> DataFrame:
     """Goals reached in the same visit, with their lift over what independence would give.
 
     Visits with the same set of goals are merged into one weighted row before any pair is formed,
-    so that work follows the number of different sets and not the number of visits.
+    so that work follows the number of different sets and not the number of visits. The pairs of one
+    long set are spread over tasks by their first goal.
     """
     goal_sets = materialize(
         explode_goals(visits)
@@ -128,6 +140,7 @@ def goal_pairs(visits: DataFrame) -> DataFrame:
     later_goals = F.slice("goals", F.col("pos") + 2, F.array_size("goals"))
     pairs = (
         goal_sets.select("*", F.posexplode("goals").alias("pos", "goal_a"))
+        .repartition(F.xxhash64("goals", "pos"))
         .withColumn("goal_b", F.explode(later_goals))
         .groupBy("version", "goal_a", "goal_b")
         .agg(F.sum("count").alias("visits_both"))

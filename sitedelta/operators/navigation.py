@@ -5,12 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitedelta.functions.clock import day_of, seconds
-from sitedelta.functions.ids import id_digits
-from sitedelta.functions.measures import total
+from sitedelta.functions.clock import day_of, in_seconds, seconds
+from sitedelta.functions.measures import is_bounce, total
 from sitedelta.functions.urls import is_web_url, page_of
 from sitedelta.operators.holdout import HOLDOUT_DAYS, mark_holdout
 from sitedelta.operators.skew import HotKeys, salted_join, top_k, with_successor
+from sitedelta.operators.visits import list_key, listed_hits, lists_a_goal
 from sitedelta.settings import SESSION_TIMEOUT_SEC
 from sitedelta.sources.scratch import materialize
 
@@ -50,14 +50,15 @@ def page_steps(hits: DataFrame, timeout_sec: int = SESSION_TIMEOUT_SEC) -> DataF
     )
 
 
-def _count_moves(steps: DataFrame) -> DataFrame:
+def count_moves(steps: DataFrame) -> DataFrame:
+    """The ``moves`` from each page to each other one, out of ``page_steps``."""
     moves = steps.dropna(subset=["next_page"]).groupBy("version", "page", "next_page").count()
     return moves.toDF("version", "from_page", "to_page", "moves")
 
 
 def page_transitions(hits: DataFrame) -> DataFrame:
     """The moves between each two pages, and their share of all moves out of the first."""
-    moves = materialize(_count_moves(page_steps(hits)))
+    moves = materialize(count_moves(page_steps(hits)))
     origin = ["from_page", "version"]
     outgoing = moves.groupBy(*origin).agg(F.sum("moves").alias("outgoing"))
     share = F.col("moves") / F.col("outgoing")
@@ -76,7 +77,7 @@ def time_on_page(hits: DataFrame) -> DataFrame:
     """
     stay, stays = F.col("stay"), F.col("stays")
     steps = page_steps(hits).withColumns(
-        {"second": stay.cast("long"), "stay": stay.cast("decimal(18,6)").cast("double")}
+        {"second": stay.cast("long"), "stay": in_seconds(stay)}
     )
     histogram = steps.groupBy(*_PAGE, "second").agg(
         F.count("*").alias("page_hits"),
@@ -134,7 +135,7 @@ def likely_next_pages(hits: DataFrame, k: int = 3, holdout_days: int = HOLDOUT_D
     """The ``k`` most frequent targets of each page, learnt without each version's last days."""
     day = day_of(F.col("ts"))
     steps = mark_holdout(page_steps(hits), day, holdout_days, calendar=_traceable(hits))
-    moves = _count_moves(steps.where(~F.col("held_out")))
+    moves = count_moves(steps.where(~F.col("held_out")))
     origin = ["version", "from_page"]
     ranked = top_k(moves, origin, [F.desc("moves"), F.asc("to_page")], k)
     targets = [
@@ -148,30 +149,68 @@ def _without_repeats(pages: Column) -> Column:
     return F.filter(pages, lambda page, i: ~page.eqNullSafe(F.get(pages, i - 1)))
 
 
-def top_paths(visits: DataFrame, hits: DataFrame, k: int = 100) -> DataFrame:
-    """Each version's ``k`` most common whole routes, from the hit lists of the visits.
+def visit_routes(visits: DataFrame, hits: DataFrame, **tallies: Column) -> DataFrame:
+    """The ``route`` of pages of each distinct hit list, its ``visits`` and further aggregates.
 
     Equal lists are resolved once. A route is gathered from the ids of one list, so it is never
-    longer than the row it came from.
+    longer than the row it came from. Equal neighbours merge, and a list without pages has no row.
     """
-    lists = visits.groupBy("version", "watch_ids").agg(F.count("*").alias("visits"))
-    ids = id_digits(F.col("watch_ids"), within_64_bits=False)
-    each_id = F.posexplode(ids).alias("pos", "digits")
-    listed = lists.withColumn("list_key", F.unhex(F.md5("watch_ids"))).select(
-        "list_key", "version", "visits", each_id
-    )
-    hot = HotKeys.measure(visits.select("version", each_id), ["digits", "version"])
+    counts = {"visits": F.count("*")} | tallies
+    lists = visits.groupBy("version", "watch_ids").agg(*(c.alias(n) for n, c in counts.items()))
+    identity = ["list_key", "version", *counts]
+    listed = lists.select("*", list_key()).select(*identity, listed_hits())
+    hot = HotKeys.measure(visits.select("version", listed_hits()), ["digits", "version"])
     pages = (
         hits.where(is_web_url(F.col("url")))
         .groupBy(F.col("watch_id").cast("string").alias("digits"), "version")
         .agg(page_of(F.min("url")).alias("page"))
     )
     in_list_order = F.sort_array(F.collect_list(F.struct("pos", "page")))["page"]
+    gathered = hot.join(listed, pages).groupBy(*identity).agg(in_list_order.alias("pages"))
+    return gathered.select("version", _without_repeats(F.col("pages")).alias("route"), *counts)
+
+
+def page_snapshot(visits: DataFrame, hits: DataFrame, search_page: str) -> DataFrame:
+    """The measures of each page that follow from the routes through it, one row per version."""
+    route, page, weight = F.col("route"), F.col("page"), F.col("visits")
+    tallies = {"converted": F.count_if(lists_a_goal()), "bounced": F.count_if(is_bounce())}
+    turns = F.filter(route, lambda _, i: F.get(route, i - 1) == F.get(route, i + 1))
+    routes = visit_routes(visits, hits, **tallies).withColumns(
+        {
+            "seen": F.array_distinct(route),
+            "turns": turns,
+            "length": F.size(route),
+            "searched": F.array_contains(route, search_page),
+        }
+    )
+    # A route gives one row for each page it has seen, and then one for each place it turned back.
+    stops = routes.select("*", F.posexplode(F.concat("seen", "turns")).alias("pos", "page"))
+    is_turn, is_landing = F.col("pos") >= F.size("seen"), F.col("pos") == 0
+
+    def summed(condition: Column, value: Column = weight) -> Column:
+        return F.sum(F.when(condition, value).otherwise(0))
+
+    sessions = summed(~is_turn)
+    measures = {
+        "sessions": sessions,
+        "bounce_rate": F.try_divide(summed(is_landing, F.col("bounced")), summed(is_landing)),
+        "exit_rate": summed(~is_turn & (page == F.element_at(route, -1))) / sessions,
+        "pages_per_session": summed(~is_turn, weight * F.col("length")) / sessions,
+        "search_usage_pct": summed(~is_turn & F.col("searched")) / sessions,
+        "conversions": summed(~is_turn, F.col("converted")),
+        "back_button_clicks": summed(is_turn),
+    }
+    measured = stops.groupBy(*_PAGE).agg(*(value.alias(name) for name, value in measures.items()))
+    stay = F.avg(in_seconds(F.col("stay"))).alias("time_on_page_avg")
+    timed = measured.join(page_steps(hits).groupBy(*_PAGE).agg(stay), _PAGE, "left")
+    return timed.select("version", "page", "sessions", "time_on_page_avg", *list(measures)[1:])
+
+
+def top_paths(visits: DataFrame, hits: DataFrame, k: int = 100) -> DataFrame:
+    """Each version's ``k`` most common whole routes, from the hit lists of the visits."""
     routes = (
-        hot.join(listed, pages)
-        .groupBy("list_key", "version", "visits")
-        .agg(in_list_order.alias("pages"))
-        .groupBy("version", _without_repeats(F.col("pages")).alias("route"))
+        visit_routes(visits, hits)
+        .groupBy("version", "route")
         .agg(F.sum("visits").alias("total_visits"))
         .select(
             "version",

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitedelta.functions import measures
-from sitedelta.functions.urls import fill_missing
-from sitedelta.operators.goals import GOAL_TOTALS, goal_totals
+from sitedelta.operators.goals import GOAL_TOTALS, goal_sums, goal_totals
 from sitedelta.operators.skew import top_k
+from sitedelta.operators.urls import visit_ends
 from sitedelta.settings import V1_V2, Versions
 
 # The columns of the full metrics table and the rows of the side-by-side table, in stored order.
@@ -74,24 +74,24 @@ def top_pages(hits: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("version", "url_rank", "url", "views")
 
 
-def top_pages_count(hits: DataFrame, k: int = 3) -> DataFrame:
-    """The views of each version's ``k`` most viewed URLs, added up."""
-    return top_pages(hits, k).groupBy("version").agg(F.sum("views").alias("top_pages_count"))
+def top_pages_count(by_url: DataFrame, k: int = 3) -> DataFrame:
+    """The ``views`` of each version's ``k`` most viewed URLs, added up."""
+    leaders = top_k(by_url.select("version", "views"), ["version"], [F.desc("views")], k)
+    return leaders.groupBy("version").agg(F.sum("views").alias("top_pages_count"))
 
 
-def _most_frequent(visits: DataFrame, column: str, name: str) -> DataFrame:
-    counts = visits.groupBy("version", fill_missing(F.col(column)).alias(name)).count()
-    return top_k(counts, ["version"], [F.desc("count"), F.asc(name)], 1).select("version", name)
+def _url_with_most(count: str) -> Column:
+    return F.min(F.when(F.col(count) > 0, F.struct(-F.col(count), "url")))["url"]
 
 
-def top_landing_page(visits: DataFrame) -> DataFrame:
-    """Each version's most frequent start URL; null reads as ``unknown`` and can win."""
-    return _most_frequent(visits, "start_url", "top_landing_page")
+def top_landing_page() -> Column:
+    """Aggregate over URL counts: the URL with most ``landings``; ties go to the smaller."""
+    return _url_with_most("landings").alias("top_landing_page")
 
 
-def top_exit_page(visits: DataFrame) -> DataFrame:
-    """Each version's most frequent end URL; null reads as ``unknown`` and can win."""
-    return _most_frequent(visits, "end_url", "top_exit_page")
+def top_exit_page() -> Column:
+    """Aggregate over URL counts: the URL with most ``exits``; ties go to the smaller."""
+    return _url_with_most("exits").alias("top_exit_page")
 
 
 def join_site_totals(*parts: DataFrame) -> DataFrame:
@@ -112,20 +112,27 @@ def traffic_metrics(visits: DataFrame, hits: DataFrame, *more: DataFrame) -> Dat
     )
 
 
-def _page_leaders(visits: DataFrame, hits: DataFrame) -> list[DataFrame]:
-    return [top_landing_page(visits), top_exit_page(visits), top_pages_count(hits)]
+def site_metrics(visits: DataFrame, hits: DataFrame, by_url: DataFrame | None = None) -> DataFrame:
+    """The 18 site metrics of every version found in either log.
 
-
-def site_metrics(visits: DataFrame, hits: DataFrame) -> DataFrame:
-    """The 18 site metrics of every version found in either log."""
-    table = traffic_metrics(visits, hits, *_page_leaders(visits, hits))
+    A job that has already stored the logs' ``url_counts`` passes them as ``by_url``.
+    """
+    ends = visit_ends(visits) if by_url is None else by_url
+    views = page_views_by_url(hits) if by_url is None else by_url
+    leaders = ends.groupBy("version").agg(top_landing_page(), top_exit_page())
+    table = traffic_metrics(visits, hits, leaders, top_pages_count(views))
     return table.select("version", *SITE_METRICS)
 
 
+def with_goal_totals(metrics: DataFrame, sums: DataFrame) -> DataFrame:
+    """The three goal totals from ``goal_sums``, followed by the site metrics."""
+    joined = metrics.join(goal_totals(sums), "version", "left").fillna(0, [GOAL_TOTALS[0]])
+    return joined.select("version", *GOAL_TOTALS, *SITE_METRICS)
+
+
 def site_metrics_with_goals(visits: DataFrame, hits: DataFrame) -> DataFrame:
-    """The three goal totals, followed by the site metrics."""
-    table = traffic_metrics(visits, hits, goal_totals(visits), *_page_leaders(visits, hits))
-    return table.select("version", *GOAL_TOTALS, *SITE_METRICS)
+    """That table, straight from the logs."""
+    return with_goal_totals(site_metrics(visits, hits), goal_sums(visits))
 
 
 def key_metrics(

@@ -81,23 +81,31 @@ def count_page_changes(
     )
 
 
+def _fraction() -> Column:
+    return F.try_divide(F.col("version_b") - F.col("version_a"), F.abs("version_a"))
+
+
+def with_z_scores(findings: DataFrame, peers: DataFrame) -> DataFrame:
+    """Add ``z_score``: how far each change lies from those of its measure among the ``peers``.
+
+    It is null from a baseline of 0, and where fewer than two different changes are known.
+    """
+    change = _fraction()
+    # Equal changes can leave a deviation of rounding noise, so their range decides.
+    deviation = F.when(F.min(change) < F.max(change), F.stddev_samp(change))
+    norms = peers.groupBy("metric").agg(F.avg(change).alias("mean"), deviation.alias("deviation"))
+    z_score = F.try_divide(change - F.col("mean"), F.col("deviation")).alias("z_score")
+    # The norms have one row per column of the table, however many pages there are.
+    return findings.join(F.broadcast(norms), "metric").select(*findings.columns, z_score)
+
+
 def unusual_changes(
     snapshots: DataFrame, versions: Versions = V1_V2, z_limit: float = 2.0
 ) -> DataFrame:
     """Changes more than ``z_limit`` standard deviations from how the measure moved on all pages."""
-    a, b, change = F.col("v1_value"), F.col("v2_value"), F.col("relative_change")
-    changes = _paired_measures(snapshots, versions).select(
-        "page", "metric", F.try_divide(b - a, F.abs(a)).alias("relative_change")
-    )
-    # Equal changes can leave a deviation of rounding noise, so their range decides.
-    deviation = F.when(F.min(change) < F.max(change), F.stddev_samp(change))
-    norms = changes.groupBy("metric").agg(F.avg(change).alias("mean"), deviation.alias("deviation"))
-    z_score = F.try_divide(change - F.col("mean"), F.col("deviation"))
-    # The norms have one row per column of the table, however many pages there are.
-    scored = changes.join(F.broadcast(norms), "metric")
-    return scored.select("page", "metric", change, z_score.alias("z_score")).where(
-        F.abs("z_score") > z_limit
-    )
+    changes = as_findings(_paired_measures(snapshots, versions))
+    scored = with_z_scores(changes, changes).where(F.abs("z_score") > z_limit)
+    return scored.select("page", "metric", _fraction().alias("relative_change"), "z_score")
 
 
 def section_rate_changes(

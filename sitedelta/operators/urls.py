@@ -19,35 +19,63 @@ def filter_site(df: DataFrame, column: str, site: Site) -> DataFrame:
     return df.where(is_site_url(F.col(column), site))
 
 
-def url_traffic(visits: DataFrame, hits: DataFrame, site: Site) -> DataFrame:
-    """Hits on, visits starting on and bounces from every site URL of either log, with their ratios.
+def _visit_tallies(visits: DataFrame) -> DataFrame:
+    """Each visit as a landing and as an exit. A null URL reads as ``unknown``, and is on no site."""
+    is_start, named = F.col("pos") == 0, F.isnotnull("start_url")
+    ends = F.posexplode(F.array("start_url", "end_url")).alias("pos", "end")
+    tallies = {
+        "landings": is_start,
+        "exits": ~is_start,
+        "page_visits": is_start & named,
+        "page_bounces": is_start & named & measures.is_bounce(),
+    }
+    counts = (flag.cast("int").alias(name) for name, flag in tallies.items())
+    url = fill_missing(F.col("end")).alias("url")
+    return visits.select("*", ends).select("version", url, *counts)
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("version", "url").agg(*map(measures.total, tallies.columns[2:]))
+
+
+def visit_ends(visits: DataFrame) -> DataFrame:
+    """The visits that start and end on each URL."""
+    return _add_up(_visit_tallies(visits))
+
+
+def url_counts(visits: DataFrame, hits: DataFrame) -> DataFrame:
+    """All that is counted for a URL of either log, on any host.
 
     The two logs are stacked and added up together: an outer join of their counts in one shuffle.
     """
-    landings = filter_site(visits, "start_url", site).select(
-        "version",
-        F.col("start_url").alias("url"),
-        F.lit(1).alias("page_visits"),
-        measures.is_bounce().cast("int").alias("page_bounces"),
-    )
-    requests = filter_site(hits, "url", site).select("version", "url", F.lit(1).alias("page_hits"))
+    is_view = F.isnotnull("page_view_id").cast("int")
+    requests = hits.select("version", "url", F.lit(1).alias("page_hits"), is_view.alias("views"))
+    return _add_up(_visit_tallies(visits).unionByName(requests, allowMissingColumns=True))
+
+
+def site_traffic(by_url: DataFrame, site: Site) -> DataFrame:
+    """Hits on, visits starting on and bounces from the site's ``url_counts``, with their ratios."""
     return (
-        landings.unionByName(requests, allowMissingColumns=True)
-        .groupBy("version", "url")
-        .agg(*map(measures.total, URL_COUNTS))
+        filter_site(by_url, "url", site)
+        .where(F.greatest("page_hits", "page_visits") > 0)
         .withColumns(measures.url_ratios())
         .select("url", *URL_COUNTS, "bounce_rate", "avg_pages_per_visit", "version")
     )
 
 
+def url_traffic(visits: DataFrame, hits: DataFrame, site: Site) -> DataFrame:
+    """The same straight from the logs, of which only the site's rows are read."""
+    return site_traffic(url_counts(filter_site(visits, "start_url", site), hits), site)
+
+
 def top_urls(traffic: DataFrame, top_n: int = TOP_URLS) -> DataFrame:
     """Each version's URLs with most hits; ties go to the smaller URL."""
     return top_k(traffic, ["version"], [F.desc("page_hits"), F.asc("url")], top_n).drop("rank")
 
 
-def url_metrics(visits: DataFrame, hits: DataFrame, site: Site, top_n: int = TOP_URLS) -> DataFrame:
-    """The traffic of the site's busiest URLs in each version."""
-    return top_urls(url_traffic(visits, hits, site), top_n)
+def url_metrics(by_url: DataFrame, site: Site, top_n: int = TOP_URLS) -> DataFrame:
+    """The traffic of the site's busiest URLs in each version, from ``url_counts``."""
+    return top_urls(site_traffic(by_url, site), top_n)
 
 
 def hourly_url_hits(hits: DataFrame, site: Site) -> DataFrame:

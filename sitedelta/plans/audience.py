@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitedelta.jobs.intake import filter_robots
 from sitedelta.operators import audience, sessions
-from sitedelta.plans.shop import load
+from sitedelta.plans import sql_parts as sql
+from sitedelta.plans.shop import load, log_paths
+from sitedelta.sources.scratch import scratch_folder
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +72,32 @@ SELECT version, client_id, min(ts) AS session_start, max(ts) AS session_end,
     first(url ORDER BY ts, watch_id) AS start_url, last(url ORDER BY ts, watch_id) AS end_url
 FROM numbered GROUP BY version, client_id, session_no
 """
+
+
+def robot_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both logs without robots, and show how much those distorted each version's metrics."""
+    return filter_robots(spark, *log_paths(data_dir), scratch_folder(spark, "robot-filter"))
+
+
+TRAFFIC_BY_KIND_SQL = f"""
+WITH {sql.VISIT_FACTS}, {sql.LISTED_HITS},
+robots AS (
+    SELECT DISTINCT version, client_id, 'robot' AS kind FROM hits WHERE ts IS NOT NULL
+    GROUP BY version, client_id, date_trunc('minute', ts) HAVING count(DISTINCT watch_id) > 20
+),
+traced AS (
+    SELECT row_no, min(client_id) AS client_id
+    FROM listed JOIN hits USING (version, watch_id) GROUP BY row_no
+),
+both_logs AS (
+    SELECT version, client_id, row_no, bounced, visit_duration
+    FROM facts LEFT JOIN traced USING (row_no)
+    UNION ALL BY NAME SELECT version, client_id FROM hits
+)
+SELECT version, if(client_id IS NULL, 'unknown', coalesce(kind, 'human')) AS traffic,
+    count(DISTINCT client_id) AS clients, count(*) - count(row_no) AS total_hits,
+    count(row_no) AS total_visits, coalesce(avg(bounced::INT) * 100, 0) AS bounce_rate,
+    coalesce(total_hits / nullif(total_visits, 0), 0) AS pages_per_visit,
+    coalesce(sum(visit_duration) / nullif(total_visits, 0), 0) AS session_duration_sec
+FROM both_logs LEFT JOIN robots USING (version, client_id) GROUP BY version, traffic
+"""

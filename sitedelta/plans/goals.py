@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitedelta.jobs.advice import Advisor
-from sitedelta.jobs.comparisons import run_goal_comparison
+from sitedelta.jobs.comparisons import run_analysis_document, run_goal_comparison
 from sitedelta.jobs.metrics import run_goal_metrics
-from sitedelta.jobs.reports import goals_report
-from sitedelta.operators import catalog, compare, goals
+from sitedelta.jobs.reports import goals_report, workbook_goals_report
+from sitedelta.operators import catalog, compare, goal_paths, goals
 from sitedelta.plans import sql_parts as sql
-from sitedelta.plans.shop import load, log_paths, table_path
+from sitedelta.plans.shop import load, load_logs, log_paths, table_path
 from sitedelta.sources.scratch import scratch_folder
 from sitedelta.sources.tables import write_table
 
+GOAL_TEMPLATE = (
+    "The goal {goal_name} ({goal_description}) changed from version A to version B:\n{finding}"
+)
+
 
 def goal_stats_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences, mean steps and mean duration of every goal in every version."""
@@ -57,6 +61,14 @@ WHERE a.version = 'v1' AND b.version = 'v2'
 """
 
 
+def goal_analysis_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the common goals, and give their structure, comparison and counts as one document."""
+    folder = scratch_folder(spark, "goal-analysis")
+    stored = f"{folder}/goal_stats_common_v1_v2"
+    write_table(goals.common_goal_stats(load(spark, data_dir, "visits")), stored)
+    return run_analysis_document(spark, "goals", stored, folder)
+
+
 def goal_comparison_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each common goal's comparison into the nested JSON that prompts and tools receive."""
     changes = compare.compare_goals(goal_stats_by_version(spark, data_dir))
@@ -80,6 +92,34 @@ QUALIFY bool_or(significant) OVER (PARTITION BY goal_id)
 """
 
 
+def workbook_goals_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the goal report straight from the visit log, with names from the spreadsheet files."""
+    visits, workbooks = (load(spark, data_dir, name) for name in ("visits", "goal_workbooks"))
+    output = scratch_folder(spark, "goal-report")
+    return workbook_goals_report(visits, workbooks, output, Advisor(template=GOAL_TEMPLATE))
+
+
+def steps_to_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the hits and seconds that pass in a visit before each goal is first reached."""
+    return goal_paths.steps_to_goal(*load_logs(spark, data_dir), load(spark, data_dir, "goal_hits"))
+
+
+STEPS_TO_GOAL_SQL = f"""
+WITH {sql.VISIT_FACTS}, {sql.LISTED_HITS},
+times AS (SELECT version, watch_id, min(ts) AS hit_ts FROM hits GROUP BY ALL),
+firsts AS (
+    SELECT version, goal_id, place - 1 AS steps, if(hit_ts >= ts, epoch(hit_ts - ts), NULL) AS waited
+    FROM listed JOIN goal_hits USING (version, watch_id) LEFT JOIN times USING (version, watch_id)
+    WHERE goal_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY row_no, goal_id ORDER BY place) = 1
+)
+SELECT version, goal_id, count(*) AS reached_visits, count(waited) AS timed_visits,
+    avg(steps) AS avg_steps_before, median(steps) AS median_steps_before,
+    avg(waited) AS avg_seconds_before, median(waited) AS median_seconds_before
+FROM firsts GROUP BY version, goal_id
+"""
+
+
 def goals_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the goals reached in each version and count those that both versions share."""
     return goals.goals_per_version(load(spark, data_dir, "visits"))

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitedelta.operators import graph, navigation
+from sitedelta.jobs.metrics import run_page_snapshots
+from sitedelta.operators import graph, navigation, renames
 from sitedelta.plans import sql_parts as sql
-from sitedelta.plans.shop import CHECKOUT, HOME_PAGE, load, load_logs
+from sitedelta.plans.shop import CHECKOUT, HOME_PAGE, SEARCH_PAGE, SHOP, load, load_logs, log_paths
+from sitedelta.plans.urls import PAGE_CHURN_SQL
+from sitedelta.sources.scratch import scratch_folder
 
 PAGE_STEPS = f"""
 taken AS (
@@ -72,12 +75,8 @@ def top_visit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.top_paths(*load_logs(spark, data_dir))
 
 
-TOP_PATHS_SQL = f"""
-WITH {sql.VISIT_FACTS},
-listed AS (
-    SELECT version, row_no, generate_subscripts(hit_list, 1) AS place, unnest(hit_list) AS watch_id
-    FROM facts
-),
+_STOPS = f"""
+{sql.VISIT_FACTS}, {sql.LISTED_HITS},
 urls AS (
     SELECT version, watch_id, {sql.page("min(url)")} AS page
     FROM hits WHERE regexp_matches(url, '^https?://') GROUP BY ALL
@@ -85,7 +84,10 @@ urls AS (
 stops AS (
     FROM listed JOIN urls USING (version, watch_id)
     QUALIFY page IS DISTINCT FROM lag(page) OVER (PARTITION BY row_no ORDER BY place)
-),
+)"""
+
+TOP_PATHS_SQL = f"""
+WITH {_STOPS},
 routes AS (
     SELECT version, string_agg(page, ' > ' ORDER BY place) AS path, count(*)::INT AS path_length
     FROM stops GROUP BY version, row_no
@@ -98,6 +100,63 @@ FROM routes GROUP BY version, path, path_length QUALIFY path_rank <= 100
 """
 
 
+def page_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each version's page snapshot from the logs, so that its own pages can be compared."""
+    output = scratch_folder(spark, "page-snapshots")
+    return run_page_snapshots(spark, *log_paths(data_dir), output, SEARCH_PAGE)
+
+
+PAGE_SNAPSHOT_SQL = f"""
+WITH {_STOPS}, {PAGE_STEPS},
+places AS (
+    SELECT version, row_no, page, lag(page) OVER route AS earlier, lead(page) OVER route AS later,
+        count(*) OVER (PARTITION BY row_no) AS length,
+        bool_or(page = '{SEARCH_PAGE}') OVER (PARTITION BY row_no) AS searched
+    FROM stops WINDOW route AS (PARTITION BY row_no ORDER BY place)
+),
+passes AS (
+    SELECT version, row_no, page, length, searched, bool_or(earlier IS NULL) AS landed,
+        bool_or(later IS NULL) AS exited, count(*) FILTER (earlier = later) AS turns
+    FROM places GROUP BY ALL
+)
+SELECT version, page, count(*) AS sessions,
+    (SELECT avg(stay) FROM steps WHERE version = p.version AND page = p.page) AS time_on_page_avg,
+    avg(bounced::INT) FILTER (landed) AS bounce_rate, avg(exited::INT) AS exit_rate,
+    avg(length) AS pages_per_session, avg(searched::INT) AS search_usage_pct,
+    count(*) FILTER (len(goal_list) > 0) AS conversions, sum(turns)::BIGINT AS back_button_clicks
+FROM passes p JOIN facts USING (version, row_no) GROUP BY p.version, p.page
+"""
+
+
+def renamed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair pages that vanished with the new pages that took their place in visitors' navigation."""
+    return renames.renamed_pages(load(spark, data_dir, "hits"), SHOP)
+
+
+RENAMED_PAGES_SQL = f"""
+WITH churn AS MATERIALIZED ({PAGE_CHURN_SQL}), moved AS MATERIALIZED ({PAGE_TRANSITIONS_SQL}),
+ends AS (
+    SELECT from_page AS page, to_page AS neighbour, 'out' AS direction, moves FROM moved
+    UNION ALL SELECT to_page, from_page, 'in', moves FROM moved
+),
+links AS (
+    SELECT *, sum(moves) OVER (PARTITION BY page) AS total
+    FROM ends JOIN churn USING (page) WHERE neighbour NOT IN (SELECT page FROM churn)
+),
+scored AS (
+    SELECT a.page AS v1_page, b.page AS v2_page, count(*) AS shared_links,
+        sum(least(a.moves, b.moves)) / (a.total + b.total - sum(least(a.moves, b.moves)))
+            AS similarity
+    FROM links a JOIN links b USING (neighbour, direction)
+    WHERE a.status = 'removed' AND b.status = 'added'
+    GROUP BY a.page, b.page, a.total, b.total HAVING count(*) >= 3
+)
+FROM scored
+QUALIFY row_number() OVER (PARTITION BY v1_page ORDER BY similarity DESC, v2_page) = 1
+    AND row_number() OVER (PARTITION BY v2_page ORDER BY similarity DESC, v1_page) = 1
+"""
+
+
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the visitors who pass from a product to the cart and on to a finished checkout."""
     return navigation.funnel_progress(load(spark, data_dir, "hits"), CHECKOUT)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitedelta.jobs.advice import Advisor
-from sitedelta.jobs.reports import page_report
+from sitedelta.jobs.reports import page_conclusion_report, page_report
 from sitedelta.operators import clusters, profile, snapshots, verdict
 from sitedelta.operators.annotate import offline_provider
 from sitedelta.plans import sql_parts as sql
@@ -168,6 +168,23 @@ FROM ({PAGE_CHANGES_SQL}) WHERE significant
 """
 
 
+def page_conclusion_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every significant page change with its z-score and insight, and which version wins."""
+    output = scratch_folder(spark, "page-conclusion")
+    return page_conclusion_report(_snapshots(spark, data_dir), output, Advisor())
+
+
+SCORED_PAGE_FINDINGS_SQL = f"""
+WITH peers AS (
+    SELECT *, if(version_a <> 0, relative_change, NULL) AS x FROM ({PAGE_CHANGES_SQL})
+)
+SELECT page, metric, version_a, version_b, relative_change,
+    CASE WHEN min(x) OVER measure < max(x) OVER measure
+        THEN (x - avg(x) OVER measure) / stddev_samp(x) OVER measure END AS z_score
+FROM peers WINDOW measure AS (PARTITION BY metric) QUALIFY significant
+"""
+
+
 def version_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for each sign of a good experience, on how many pages it got better or worse."""
     return verdict.scorecard(_snapshots(spark, data_dir))

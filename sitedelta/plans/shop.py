@@ -8,6 +8,7 @@ from sitedelta.sources.tables import read_table
 
 SHOP = Site(host="shop.example.com")
 HOME_PAGE = "https://shop.example.com/"
+SEARCH_PAGE = "https://shop.example.com/search"
 CHECKOUT = Funnel(
     "https://shop.example.com/product/",
     "https://shop.example.com/checkout/cart",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitedelta.jobs.advice import Advisor
-from sitedelta.jobs.comparisons import run_site_comparison
+from sitedelta.jobs.comparisons import run_analysis_document, run_site_comparison
 from sitedelta.jobs.metrics import run_site_metrics
 from sitedelta.jobs.reports import metrics_report
 from sitedelta.operators import compare, site
@@ -107,9 +107,17 @@ def site_metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 SITE_METRIC_CHANGES_SQL = f"WITH {_NUMERIC_METRICS} {sql.comparison('metrics')}"
 
 
+def site_analysis_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the site metrics, and give their structure, comparison and counts as one document."""
+    folder = scratch_folder(spark, "site-analysis")
+    write_table(site.site_metrics(*load_logs(spark, data_dir)), f"{folder}/full_metrics")
+    return run_analysis_document(spark, "site", f"{folder}/full_metrics", folder)
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     visits, hits = load_logs(spark, data_dir)
-    return compare.compare_metrics(site.traffic_metrics(visits, hits, site.top_pages_count(hits)))
+    top_views = site.top_pages_count(site.page_views_by_url(hits))
+    return compare.compare_metrics(site.traffic_metrics(visits, hits, top_views))
 
 
 def site_comparison_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,13 @@ facts AS MATERIALIZED (
 ),
 occurrences AS (SELECT *, unnest(goal_list) AS goal_id FROM facts)"""
 
+LISTED_HITS = """
+listed AS (
+    SELECT version, row_no, ts, generate_subscripts(hit_list, 1) AS place,
+        unnest(hit_list) AS watch_id
+    FROM facts
+)"""
+
 VISIT_QUALITY = """
     count(*) AS total_visits,
     count(*) FILTER (bounced) / count(*) * 100 AS bounce_rate,

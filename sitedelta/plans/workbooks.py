@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitedelta.jobs.intake import build_goal_catalog, ingest_workbooks
-from sitedelta.operators import catalog
+from sitedelta.jobs.intake import build_goal_catalog, export_workbook_records, ingest_workbooks
 from sitedelta.plans.shop import load
 from sitedelta.sources.scratch import scratch_folder
-from sitedelta.sources.workbooks import read_workbooks
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +15,8 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sheet row as a JSON record under its headers, for prompts and other tools."""
-    return catalog.workbook_records(read_workbooks(load(spark, data_dir, "goal_workbooks")))
+    workbooks = load(spark, data_dir, "goal_workbooks")
+    return export_workbook_records(workbooks, scratch_folder(spark, "workbook-records"))
 
 
 def workbook_goal_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

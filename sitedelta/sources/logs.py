@@ -120,6 +120,15 @@ def read_log(spark: SparkSession, log: Log, source: LogSource, columns: Sequence
     return read_table(spark, source, [*columns, "version"]).select(*columns, "version")
 
 
+def read_whole_log(
+    spark: SparkSession, log: Log, source: LogSource, required: Sequence[str]
+) -> DataFrame:
+    """Read all columns of a labelled table, or all declared ones of raw exports."""
+    if isinstance(source, Mapping):
+        return read_versions(spark, log, source)
+    return read_table(spark, source, [*required, "version"])
+
+
 def load_exports(
     spark: SparkSession, log: Log, exports: Mapping[str, str], table: str
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """Report files: UTF-8 JSON documents of the form ``{"analysis": [finding, ...]}``."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitedelta.functions.json_text import KEEP_NULLS, json_record
+from sitedelta.functions.json_text import json_record
 from sitedelta.sources import files
 
 SAVED_REPORT_SCHEMA = "report_id bigint, kind string, saved_at timestamp_ntz, body string"
@@ -32,13 +33,23 @@ def nest(findings: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return findings.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias(name))
 
 
-def write_reports(findings: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
+def write_reports(
+    findings: DataFrame,
+    path: str,
+    keys: Sequence[str] = (),
+    conclusion: Mapping[str, str] | None = None,
+) -> None:
     """Overwrite ``path`` with one report per key, one on each line, written in parallel.
 
-    A key, such as a page, has at most one finding per metric. Findings keep their key fields.
+    A key, such as a page, has at most one finding per metric. Findings keep their key fields. A
+    ``conclusion`` gets one more line, without findings.
     """
     analysis = F.sort_array(F.collect_list(F.struct(*findings.columns))).alias("analysis")
-    findings.groupBy(*keys).agg(analysis).write.options(**KEEP_NULLS).json(path, mode="overwrite")
+    lines = findings.groupBy(*keys).agg(analysis).select(json_record("*"))
+    if conclusion is not None:
+        line = json.dumps({"analysis": [], "conclusion": dict(conclusion)}, ensure_ascii=False)
+        lines = lines.union(findings.sparkSession.range(1, numPartitions=1).select(F.lit(line)))
+    lines.write.mode("overwrite").text(path)
 
 
 def write_report(findings: DataFrame, path: str, order: Sequence[str]) -> None:

@@ -28,6 +28,7 @@ _ROW_SCHEMA = pa.schema(
         ("sheet", pa.string()),
         ("row_no", pa.int32()),
         ("headers", pa.map_(pa.int32(), pa.string())),
+        ("columns", pa.map_(pa.int32(), pa.string())),
         ("cells", pa.map_(pa.int32(), pa.string())),
         ("error", pa.string()),
     ]
@@ -50,8 +51,9 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def read_workbooks(workbooks: DataFrame) -> DataFrame:
     """One row for each non-empty sheet row below row 1, over all sheets of all workbooks.
 
-    ``headers`` (row 1) and ``cells`` map column numbers to non-empty texts. A file that cannot
-    be read gives just one row, with the reason in ``error``.
+    ``headers`` (row 1) and ``cells`` map column numbers to non-empty texts, and ``columns`` gives
+    every column in use a name of its own. A sheet without such rows gives one row without a
+    ``row_no``, and a file that cannot be read gives one with the reason in ``error``.
     """
     contents = workbooks.select("workbook_id", "file_path", "content")
     return contents.mapInArrow(_decode_batches, from_arrow_schema(_ROW_SCHEMA))
@@ -86,11 +88,24 @@ def _workbook_rows(book: zipfile.ZipFile) -> Iterator[dict]:
     for sheet_no, sheet in enumerate(_elements(book, "xl/workbook.xml", "sheet"), start=1):
         (link_id,) = [value for name, value in sheet.items() if name.endswith("}id")]
         rows = _sheet_cells(book, parts[link_id], strings)
-        place = {"sheet_no": sheet_no, "sheet": sheet.get("name"), "headers": rows.pop(1, {})}
-        for row_no, cells in rows.items():
+        place = {"sheet_no": sheet_no, "sheet": sheet.get("name"), "columns": _column_names(rows)}
+        place["headers"] = rows.pop(1, {})
+        for row_no, cells in rows.items() or [(None, None)]:
             yield place | {"row_no": row_no, "cells": cells}
 
 
+def _column_names(rows: dict[int, dict[int, str]]) -> dict[int, str]:
+    """A column's header, followed by ``#`` and its number if that is absent or already taken."""
+    headers, names = rows.get(1, {}), {}
+    reserved = set(headers.values())
+    for number in sorted(set().union(*rows.values())):
+        name = headers.get(number, "")
+        while not name or name in names or (name != headers.get(number) and name in reserved):
+            name += f"#{number}"
+        names[name] = number
+    return {number: name for name, number in names.items()}
+
+
 def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     with book.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):

@@ -15,6 +15,7 @@ TABLES = (
     "saved_reports",
     "goal_workbooks",
     "goal_catalog",
+    "goal_hits",
 )
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 

@@ -28,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_shop(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_shop("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_shop("sf0.1")
 
 
 @pytest.fixture(scope="session")

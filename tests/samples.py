@@ -63,6 +63,7 @@ SCHEMAS = {
         "goal_name": "string",
         "goal_description": "string",
     },
+    "goal_hits": {"reach_id": "int64", "watch_id": _ID, "goal_id": _ID, **_DELIVERY},
 }
 
 ODD_LISTS = [
@@ -156,6 +157,11 @@ def hit(watch_id, url=None, second=0, client_id=1, version="v1", export_day=0, *
     }
 
 
+def goal_hit(watch_id, goal_id, version="v1"):
+    """A goal_hits row."""
+    return {"watch_id": Decimal(watch_id), "goal_id": goal_id and Decimal(goal_id), "version": version}
+
+
 def snapshot(page, version, **measures):
     """A snapshot row in which the counts not given are 100 and the other measures 0.5."""
     usual = dict.fromkeys(SNAPSHOT_COUNTS, 100) | dict.fromkeys(SNAPSHOT_DOUBLES, 0.5)
@@ -336,4 +342,8 @@ def awkward_tables():
             {"entry_id": n, "goal_id": goal and Decimal(goal), "goal_name": name}
             for n, (goal, name) in enumerate(listed)
         ],
+        "goal_hits": [
+            goal_hit(pick([*range(12), 500, 2**64 - 1]), pick([None, 7, 8, 2**63]), version)
+            for version in ["v1", "v2", "1.10"] * 12
+        ],
     }

@@ -23,6 +23,7 @@ STATED_QUERIES = [
     (goals.goal_catalog_audit, goals.GOAL_CATALOG_AUDIT_SQL),
     (goals.goal_conversion_changes, goals.GOAL_CONVERSION_CHANGES_SQL),
     (goals.goal_pairs, goals.GOAL_PAIRS_SQL),
+    (goals.steps_to_goal, goals.STEPS_TO_GOAL_SQL),
     (pages.page_changes, pages.PAGE_CHANGES_SQL),
     (pages.page_comparison_counts, pages.PAGE_COMPARISON_COUNTS_SQL),
     (pages.unusual_page_changes, pages.UNUSUAL_PAGE_CHANGES_SQL),
@@ -51,6 +52,9 @@ STATED_QUERIES = [
     (audience.weekly_retention, audience.WEEKLY_RETENTION_SQL),
     (audience.heaviest_clients, audience.HEAVIEST_CLIENTS_SQL),
     (audience.client_sessions, audience.CLIENT_SESSIONS_SQL),
+    (audience.robot_filter_job, audience.TRAFFIC_BY_KIND_SQL),
+    (navigation.page_snapshot_job, navigation.PAGE_SNAPSHOT_SQL),
+    (navigation.renamed_pages, navigation.RENAMED_PAGES_SQL),
     (navigation.page_transitions, navigation.PAGE_TRANSITIONS_SQL),
     (navigation.time_on_page, navigation.TIME_ON_PAGE_SQL),
     (navigation.next_page_prediction, navigation.NEXT_PAGES_SQL),

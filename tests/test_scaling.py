@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitedelta.cli import ready_made_queries
-from sitedelta.operators import skew
+from sitedelta.jobs import metrics
+from sitedelta.operators import sieve, skew
 from sitedelta.operators.skew import HotKeys
-from sitedelta.plans import navigation
-from sitedelta.sources import files, scratch
+from sitedelta.plans import audience, goals, navigation
+from sitedelta.sources import files, scratch, tables
 from tests.checks import assert_matches_sql, assert_rows
 
 
@@ -68,11 +69,14 @@ def test_top_k_below_and_above_the_limit_that_spark_plans_for(spark, k):
         (navigation.time_on_page, navigation.TIME_ON_PAGE_SQL),
         (navigation.top_visit_paths, navigation.TOP_PATHS_SQL),
         (navigation.checkout_funnel, navigation.CHECKOUT_FUNNEL_SQL),
+        (audience.robot_filter_job, audience.TRAFFIC_BY_KIND_SQL),
+        (goals.steps_to_goal, goals.STEPS_TO_GOAL_SQL),
     ],
-    ids=["transitions", "time", "paths", "funnel"],
+    ids=["transitions", "time", "paths", "funnel", "robots", "steps"],
 )
 def test_results_stay_whole_when_keys_are_split(spark, awkward_dir, monkeypatch, query, statement):
     monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 1)
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 0)
     assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
 
 
@@ -99,6 +103,40 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert "Range" not in plan_of(stored)
 
 
+def test_a_loop_frees_each_state_once_the_next_is_stored(spark):
+    relay = scratch.Relay()
+    first = relay.store(spark.range(3))
+    stored_at = first.inputFiles()
+    assert_rows(relay.store(first.select(F.col("id") + 1)), [(1,), (2,), (3,)])
+    assert not any(files.exists(spark, path) for path in stored_at)
+
+
+def test_a_stored_table_is_narrowed_to_a_batch_without_losing_a_match(spark):
+    stored = scratch.materialize(spark.range(100_000).select(F.col("id").cast("decimal(20,0)")))
+    batch = stored.where("id < 50 OR id > 99949")
+    in_ranges = stored.where(sieve.within_ranges(batch, "id"))
+    assert "PushedFilters: [Or(" in plan_of(in_ranges)
+    for narrowed in (in_ranges, sieve.sieve(stored, batch, ["id"])):
+        assert_rows(narrowed, batch.collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "column"), [("goal_metrics_job", "goal_ids"), ("url_metrics_job", "page_view_id")]
+)
+def test_a_job_reads_its_costly_column_once(spark, shop_dir, monkeypatch, name, column):
+    plans = []
+
+    def recording(df, *args, **options):
+        plans.append(plan_of(df))
+        return tables.write_table(df, *args, **options)
+
+    for module in (metrics, scratch):
+        monkeypatch.setattr(module, "write_table", recording)
+    ready_made_queries()[name](spark, shop_dir)
+    scanned = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans))
+    assert [sum(read in columns for columns in scanned) for read in (column, "end_url")] == [1, 1]
+
+
 def test_a_batch_leaves_no_scratch_files_behind(spark):
     with scratch.batch_scratch(spark) as folder:
         scratch.broadcast_if_small(spark.range(3), folder)

@@ -1,6 +1,7 @@
 """Reading spreadsheet files. The damaged files are made up for these tests."""
 
 import io
+import json
 import os
 import re
 import zipfile
@@ -77,10 +78,21 @@ def test_the_first_entry_of_the_newest_workbook_wins(spark, tmp_path):
     assert_rows(merged, [(Decimal(7), None, None, 1, 4), (Decimal(8), " a ", "b", 0, 1)])
 
 
-def test_records_have_every_header_once(spark):
-    content = workbook({"S": sheet(["я", "b", "я"], [1, None, 3, "headerless"])})
-    records = catalog.workbook_records(read_workbooks(files(spark, content, b"")))
-    assert_rows(records, [(0, "S", 2, '{"я":"1","b":null}')])
+def test_records_lose_no_cell_sheet_or_file(spark, tmp_path):
+    filled = sheet(["я", "я#3", "я"], [1, None, 3, "headerless"])
+    content = workbook({"S": filled, "Bare": sheet(["a"]), "Empty": ""})
+    records = intake.export_workbook_records(files(spark, content, b""), str(tmp_path))
+    record = '{"я":"1","я#3":null,"я#3#3":"3","#4":"headerless"}'
+    assert_rows(
+        records,
+        [
+            (0, "S", '["я","я#3","я#3#3","#4"]', 2, record, None),
+            (0, "Bare", '["a"]', None, None, None),
+            (0, "Empty", "[]", None, None, None),
+            (1, None, None, None, None, "BadZipFile: File is not a zip file"),
+        ],
+    )
+    assert read_table(spark, f"{tmp_path}/unreadable").count() == 1
 
 
 def test_files_in_a_folder_rank_by_their_time_of_change(spark, tmp_path):
@@ -104,9 +116,10 @@ def test_ingest_finds_every_cell_and_the_catalogue_agrees_with_them(spark, shop_
     contents = connect(shop_dir).execute("SELECT content FROM goal_workbooks").fetchall()
     cells = workbooks.workbook_ingest(spark, shop_dir).collect()
     assert len(cells) == sum(filled_cells(content) for (content,) in contents)
-    assert workbooks.workbook_records(spark, shop_dir).count() == len(
-        {cell[:3] for cell in cells if cell.readable}
-    )
+    records = workbooks.workbook_records(spark, shop_dir).collect()
+    values = [value for row in records for value in json.loads(row.record or "{}").values() if value]
+    assert sorted(values) == sorted(cell.cell_value for cell in cells if cell.readable)
+    assert sum(bool(row.error) for row in records) == sum(not cell.readable for cell in cells)
 
     listed_in = {}
     for cell in cells:
