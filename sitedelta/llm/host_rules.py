@@ -5,12 +5,13 @@ therefore shrunk towards the rate of the corpus, by a beta prior fitted to all h
 here is built from Spark's own functions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitedelta.llm.lookups import join_lookup
+from sitedelta.operators.skew import join_lookup
 from sitedelta.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -63,21 +64,41 @@ def host_of(source: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.trim(source)), _HOST, 1), F.lit(""))
 
 
-def _sorted_windows(words: Column) -> Column:
-    def window(_: Column, at: Column) -> Column:
-        key = F.xxhash64(*(F.get(words, at + step) for step in range(_REPEAT_WIDTH)))
-        return F.struct(key.alias("key"), at.alias("at"))
+def _window(words: Column, at: Column) -> list[Column]:
+    return [F.get(words, at + step if step else at) for step in range(_REPEAT_WIDTH)]
+
+
+def _hashed_windows(words: Column) -> Column:
+    """Each window as one number, its hash above its position, because numbers sort fastest."""
+
+    def packed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(words, at)).cast("long"), 32) + at
 
     places = F.array_repeat(F.lit(0), F.size(words) - (_REPEAT_WIDTH - 1))
-    return F.sort_array(F.transform(places, window))
+    return F.sort_array(F.transform(places, packed))
+
+
+def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def has_twin(entry: Column, rank: Column) -> Column:
+        before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
+        return (key(before) == key(entry)) | (key(after) == key(entry))
+
+    return F.filter(ordered, has_twin)
+
+
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The windows whose hash occurs twice, spelt out so that a collision counts for nothing."""
+
+    def spelt(packed: Column) -> Column:
+        at = packed.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, at)).alias("words"), at.alias("at"))
 
+    suspects = _with_twins(hashed, lambda packed: F.shiftright(packed, 32))
+    return F.sort_array(F.transform(suspects, spelt))
 
-def _repeated_starts(windows: Column) -> Column:
-    def has_twin(window: Column, rank: Column) -> Column:
-        before, after = F.get(windows, rank - 1), F.get(windows, rank + 1)
-        return (before["key"] == window["key"]) | (after["key"] == window["key"])
 
-    return F.sort_array(F.filter(windows, has_twin)["at"])
+def _repeated_starts(suspects: Column) -> Column:
+    return F.sort_array(_with_twins(suspects, lambda window: window["words"])["at"])
 
 
 def _covered_words(starts: Column) -> Column:
@@ -104,8 +125,9 @@ def measure_texts(docs: DataFrame, source: str = "source") -> DataFrame:
     )
     # Each array is a column of its own, so that lambdas index it instead of computing it again.
     counted = (
-        split.withColumn("windows", _sorted_windows(words))
-        .withColumn("starts", _repeated_starts(F.col("windows")))
+        split.withColumn("hashed", _hashed_windows(words))
+        .withColumn("suspects", _suspect_windows(words, F.col("hashed")))
+        .withColumn("starts", _repeated_starts(F.col("suspects")))
         .withColumns(
             {
                 "n_words": F.size(words),
