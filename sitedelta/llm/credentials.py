@@ -12,7 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitedelta.llm.lookups import join_lookup, packed, row_key
+from sitedelta.llm.lookups import packed, row_key
+from sitedelta.operators.skew import join_lookup
 from sitedelta.sources.scratch import materialize
 
 REACH = 200

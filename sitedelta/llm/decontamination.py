@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from sitedelta.llm import arrays, slots
 from sitedelta.llm.batches import map_texts
-from sitedelta.llm.lookups import join_lookup, packed, row_key
+from sitedelta.llm.lookups import packed, row_key
+from sitedelta.operators.skew import join_lookup
 from sitedelta.sources.scratch import materialize
 
 _WINDOWS = """n_words int, windows array<struct<

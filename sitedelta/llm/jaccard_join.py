@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from sitedelta.llm import arrays
 from sitedelta.llm.batches import map_texts
 from sitedelta.llm.components import component_roots
-from sitedelta.llm.lookups import join_lookup, packed, row_key
+from sitedelta.llm.lookups import packed, row_key
 from sitedelta.llm.prefix_tree import PrefixTree, Probes
 from sitedelta.llm.shingles import SHINGLE_BITS, describe_sets, private_shingles, shingle_sets
+from sitedelta.operators.skew import join_lookup
 from sitedelta.sources.scratch import materialize
 
 # A set weighs at least so many tokens in a block, which bounds the number of sets there.

@@ -1,36 +1,14 @@
-"""Joining verdicts back to the rows that they are about."""
-
-from collections.abc import Sequence
+"""Naming documents, so that verdicts can be joined back to them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitedelta.operators.skew import HotKeys
-from sitedelta.sources import files, scratch
-from sitedelta.sources.tables import write_table
-
 
 def row_key() -> Column:
     """A join key for a document that also works where ids are null or name several texts."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join many rows, whose keys may be hot, to a table with few rows per key.
-
-    The lookup table is stored and measured. A small one is broadcast; a large one is shuffled, and
-    the rows of hot keys are then spread over several tasks. The result is the same either way.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch.scratch_folder(spark, 'lookup')}/rows"
-    stored = write_table(lookup, path)
-    if files.size_in_bytes(spark, path) <= scratch.BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return HotKeys.measure(rows, keys).join(rows, stored, how)
-
-
 def packed(docs: DataFrame) -> DataFrame:
     """Each document as its ``key`` and one struct ``row``, so that no column name can clash."""
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
