@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import tempfile
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -18,6 +19,7 @@ from sitedelta.operators.profile import records_json, table_profile
 from sitedelta.operators.robots import HITS_PER_MINUTE
 from sitedelta.operators.urls import TOP_URLS
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Site, Versions
+from sitedelta.sources import scratch
 from sitedelta.sources.incremental import KEY_BUCKETS
 from sitedelta.sources.logs import HITS, VISITS, LogSource, load_exports, read_log
 from sitedelta.sources.reports import SAVED_REPORT_SCHEMA, read_report
@@ -366,6 +368,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("sitedelta").setLevel(logging.INFO)
+    scratch.local_default = tempfile.gettempdir()
     spark = SparkSession.builder.appName(f"sitedelta {args.run.__name__}").getOrCreate()
     try:
         result = args.run(spark, args)

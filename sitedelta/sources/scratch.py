@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from contextlib import AbstractContextManager
 
@@ -12,6 +11,9 @@ from sitedelta.sources.tables import write_table
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
+# An application may name a folder of this machine here, for local sessions that name none.
+local_default: str | None = None
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,8 +21,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sitedelta-"))
-    return context.getCheckpointDir()
+    return local_default or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
