@@ -36,9 +36,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark and count ``n_chars`` again, unless the text is null."""
-    redacted = redact_credentials(docs.select(DOCUMENT_COLUMNS))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace credentials by a mark and correct ``n_chars``. Other rows stay as they are."""
+    length = F.length("text").cast("long")
+    redacted = redact_credentials(docs.select(*DOCUMENT_COLUMNS, length.alias("length_before")))
+    n_chars = F.when(length != F.col("length_before"), length).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,6 +93,7 @@ def encode_turns(
             yield pa.record_batch([rows["conv_id"], rows["run"], starts, *lists], schema.names)
 
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    # The bounds of the runs are sampled by the start of a text, so that the sample stays small.
     runs = (
         turns.select("conv_id", "turn", *filled)
         .repartitionByRange("conv_id", F.asc_nulls_last("turn"), "role", F.substring("text", 1, 64))

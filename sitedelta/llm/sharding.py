@@ -133,8 +133,9 @@ def shard_documents(
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("There must be at least one shard, and the tolerance cannot be negative")
-    row = F.struct(*docs.drop("size", "shard", "slot").columns)
-    keyed = docs.select(row.alias("row"), sort_key(seed).alias("key"), document_size().alias("size"))
+    keyed = docs.drop("size", "shard", "slot").select(
+        F.struct("*").alias("row"), sort_key(seed).alias("key"), document_size().alias("size")
+    )
     splitters = find_splitters(materialize(keyed.drop("row")), shards, tolerance)
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id")) - 1
     return keyed.withColumn("range", _range_of(F.col("key"), splitters.keys)).select(
