@@ -134,7 +134,7 @@ def _add_to_days(metrics: IncrementalTable, clients: IncrementalTable, visits: D
     hit_sums = clients.read_last().select(*_DAY, "total_hits", first_seen)
 
     slicing = daily(F.col("metric_date"))
-    touched = slices_of(dated, slicing) | clients.last_slices
+    touched = slices_of(dated, slicing) | clients.last_days
     merged = (
         metrics.together_with(visit_sums.unionByName(hit_sums, allowMissingColumns=True), touched)
         .groupBy(*_DAY)

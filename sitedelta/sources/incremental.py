@@ -79,6 +79,11 @@ class IncrementalTable:
         last = self._manifest["last_folder"]
         return {name for name, folders in self._manifest["slices"].items() if last in folders}
 
+    @property
+    def last_days(self) -> set[str]:
+        """The days of those slices."""
+        return {name.partition("_")[0] for name in self.last_slices}
+
     def slices_in_buckets_of(self, rows: DataFrame, *keys: str) -> set[str]:
         """The slices, of any day, in which the keys of the rows can lie."""
         buckets = slices_of(rows, self.bucket(*keys))

@@ -155,6 +155,12 @@ def test_visits_may_come_after_their_hits_but_a_closed_export_cannot_change(spar
         refreshed(*visits, visits[2])
 
 
+def test_a_late_hit_alone_corrects_its_day(spark, tmp_path):
+    tables = frame(spark, "visits", []), frame(spark, "hits", [hit(1), hit(2, export_day=5)])
+    daily = refresh.refresh_daily_metrics(*tables, str(tmp_path), exports_per_batch=1)
+    assert_rows(daily.select("total_hits", "unique_users"), [(2, 1)])
+
+
 def test_an_upsert_takes_more_rows_for_a_date_and_leaves_other_files_alone(spark, tmp_path):
     def upserted(rows):
         return refresh.upsert_visits(frame(spark, "visits", rows), str(tmp_path), key_buckets=4)
