@@ -21,7 +21,7 @@ def metric_change(a: Column, b: Column) -> Column:
 
 
 def symmetric_change(a: Column, b: Column) -> Column:
-    """Percent change against the smaller of ``|a|`` and ``|b|``; swapping them flips only the sign."""
+    """Percent change against the smaller of ``|a|`` and ``|b|``; a swap flips only its sign."""
     return F.when(F.abs(a) <= F.abs(b), metric_change(a, b)).otherwise(-metric_change(b, a))
 
 

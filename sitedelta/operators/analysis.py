@@ -81,11 +81,12 @@ def goal_document(
     versions: Versions = V1_V2,
     threshold: float = SIGNIFICANT_PERCENT,
 ) -> DataFrame:
-    """The same for goal statistics. If they lack a column, the document says so and compares none."""
+    """The same for goal statistics. If they lack a column, the document only says so."""
     description = _description(stats, source, columns=stats.columns)
     if missing_columns(stats, GOAL_STATS_COLUMNS):
         error = f"Found the columns {stats.columns}, but {list(GOAL_STATS_COLUMNS)} are required"
-        document, nothing = json_record(*description, *_members(error=error)), F.lit(None).cast("long")
+        document = json_record(*description, *_members(error=error))
+        nothing = F.lit(None).cast("long")
         counts = _members(total_goals=nothing, significant_goals_count=nothing)
         sized = stats.agg(F.count("*").alias("total_rows"))
         return sized.select(document.alias("document"), "total_rows", *counts)

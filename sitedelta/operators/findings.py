@@ -37,7 +37,7 @@ def _last_name_wins(text: Column, lists: tuple[str, ...]) -> Column:
     if lists:
         # Read as text, a string that holds JSON looks like an object, unless it is blanked first.
         shapes = F.from_json(json_text.blank_strings(text), schema[-1])[lists[0]]
-        objects = F.zip_with(fields[lists[0]], shapes, lambda item, shape: F.when(shape != "", item))
+        objects = F.zip_with(fields[lists[0]], shapes, lambda item, bare: F.when(bare != "", item))
         items = F.transform(objects, lambda item: _last_name_wins(item, lists[1:]))
         fields = fields.withField(lists[0], items)
     return F.when(json_text.is_json_object(text), F.to_variant_object(fields))

@@ -66,7 +66,7 @@ def exact_medians(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def steps_to_goal(visits: DataFrame, hits: DataFrame, goal_hits: DataFrame) -> DataFrame:
-    """For each version and goal, the mean and median hits and seconds before it is first reached."""
+    """For each version and goal, the mean and median hits and seconds before its first reach."""
     series = [*_GOAL, "measure"]
     histogram = materialize(
         first_reaches(visits, hits, goal_hits)

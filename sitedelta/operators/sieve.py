@@ -24,7 +24,8 @@ def within_ranges(batch: DataFrame, column: str) -> Column:
     cell = F.floor((value.cast("double") - float(low)) / float(high - low + 1) * _RANGES)
     ranges = batch.dropna(subset=[column]).groupBy(cell).agg(F.min(value), F.max(value)).collect()
     kind = batch.schema[column].dataType
-    return reduce(or_, (value.between(*(F.lit(end).cast(kind) for end in row[1:])) for row in ranges))
+    ends = ([F.lit(end).cast(kind) for end in row[1:]] for row in ranges)
+    return reduce(or_, (value.between(*pair) for pair in ends))
 
 
 def sieve(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

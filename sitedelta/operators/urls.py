@@ -20,7 +20,7 @@ def filter_site(df: DataFrame, column: str, site: Site) -> DataFrame:
 
 
 def _visit_tallies(visits: DataFrame) -> DataFrame:
-    """Each visit as a landing and as an exit. A null URL reads as ``unknown``, and is on no site."""
+    """Each visit as a landing and an exit. A null URL reads as ``unknown``, and is on no site."""
     is_start, named = F.col("pos") == 0, F.isnotnull("start_url")
     ends = F.posexplode(F.array("start_url", "end_url")).alias("pos", "end")
     tallies = {

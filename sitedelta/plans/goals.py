@@ -108,7 +108,8 @@ STEPS_TO_GOAL_SQL = f"""
 WITH {sql.VISIT_FACTS}, {sql.LISTED_HITS},
 times AS (SELECT version, watch_id, min(ts) AS hit_ts FROM hits GROUP BY ALL),
 firsts AS (
-    SELECT version, goal_id, place - 1 AS steps, if(hit_ts >= ts, epoch(hit_ts - ts), NULL) AS waited
+    SELECT version, goal_id, place - 1 AS steps,
+        if(hit_ts >= ts, epoch(hit_ts - ts), NULL) AS waited
     FROM listed JOIN goal_hits USING (version, watch_id) LEFT JOIN times USING (version, watch_id)
     WHERE goal_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_no, goal_id ORDER BY place) = 1

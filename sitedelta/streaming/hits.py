@@ -56,7 +56,9 @@ def track_sessions(
     return start(hits.select(*sessions.HIT_KEY, "url"), output, apply_batch, every)
 
 
-def _merge_spans(spans: IncrementalTable, fresh: DataFrame, timeout_sec: int, batch_id: int) -> None:
+def _merge_spans(
+    spans: IncrementalTable, fresh: DataFrame, timeout_sec: int, batch_id: int
+) -> None:
     """Regroup only the sessions that new hits can join; they lie in the slice of their last hit."""
     slicing = spans.by_day_and_key(F.col("last_hit.ts"), "client_id")
     if not spans.slices:

@@ -159,7 +159,8 @@ def hit(watch_id, url=None, second=0, client_id=1, version="v1", export_day=0, *
 
 def goal_hit(watch_id, goal_id, version="v1"):
     """A goal_hits row."""
-    return {"watch_id": Decimal(watch_id), "goal_id": goal_id and Decimal(goal_id), "version": version}
+    goal_id = goal_id and Decimal(goal_id)
+    return {"watch_id": Decimal(watch_id), "goal_id": goal_id, "version": version}
 
 
 def snapshot(page, version, **measures):

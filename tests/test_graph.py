@@ -126,7 +126,7 @@ def test_long_rings_and_many_small_loops_settle_in_few_rounds(spark):
         found = by_page(graph.reach_probability(hits, CHECKOUT.third))
     assert sweeps.call_count <= 7 and contractions.call_count <= 30 and len(found) == 7303
     for (version, page), chance in found.items():
-        # A lap is left with 1 in laps + 1 at its first page, and finished with 1 in laps at its last.
+        # One in laps + 1 leaves from a ring's first page, and one in laps checks out from its last.
         after_first = 0.5 + 0.5 / (100 if version == "many" else 300)
         expected = 1 if page == CHECKOUT.third else 0.5 if page.endswith("/0") else after_first
         assert chance == pytest.approx(expected, abs=0.001)

@@ -147,7 +147,8 @@ def test_visits_may_come_after_their_hits_but_a_closed_export_cannot_change(spar
         daily = refresh.refresh_daily_metrics(*tables, str(tmp_path))
         return daily.select("version", "total_visits", "total_hits")
 
-    visits = [visit(n, label, visit_date=START.date()) for n, label in enumerate(["v1", "v1", "v2"])]
+    labels = ["v1", "v1", "v2"]
+    visits = [visit(n, label, visit_date=START.date()) for n, label in enumerate(labels)]
     assert_rows(refreshed(), [("v1", 0, 1)])
     assert_rows(refreshed(*visits[:2]), [("v1", 2, 1)])
     assert_rows(refreshed(*visits), [("v1", 2, 1), ("v2", 1, 0)])
@@ -198,7 +199,9 @@ def test_a_late_hit_leaves_the_sessions_of_other_days_and_buckets_alone(spark, t
 def test_a_hit_id_that_many_visits_share_is_split(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 1)
     tables = {
-        "visits": [visit(n, watch_ids=f"[{n and 7 or ''}]", ts=START, start_url="a") for n in range(31)],
+        "visits": [
+            visit(n, watch_ids="[7]" if n else "[]", ts=START, start_url="a") for n in range(31)
+        ],
         "hits": [hit(7, f"u{n}") for n in range(20)],
     }
     for name, rows in tables.items():
@@ -210,7 +213,8 @@ def test_a_hit_id_that_many_visits_share_is_split(spark, tmp_path, monkeypatch):
     assert spy.call_count == 2 and all(call.args[0] for call in spy.call_args_list)
     found = result_table(spark, f"{tmp_path}/out").read().select("visit_id", "hit_url")
     assert_rows(found, [(n, f"u{url}") for n in range(1, 31) for url in range(20)])
-    assert IncrementalTable(spark, f"{tmp_path}/out/landings").read().where("visit_id = 0").isEmpty()
+    waiting = IncrementalTable(spark, f"{tmp_path}/out/landings").read()
+    assert waiting.where("visit_id = 0").isEmpty()
 
 
 def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path):

@@ -98,7 +98,11 @@ def test_every_measure_has_a_part_in_the_verdict():
 
 @pytest.mark.parametrize(
     ("change", "expected"),
-    [({"funnel_step_2": 10}, ("v1", 0)), ({"bounce_rate": 0.61}, ("v1", 0)), ({"clicks": 9}, ("tie", 1))],
+    [
+        ({"funnel_step_2": 10}, ("v1", 0)),
+        ({"bounce_rate": 0.61}, ("v1", 0)),
+        ({"clicks": 9}, ("tie", 1)),
+    ],
 )
 def test_one_change_decides_alike_from_either_baseline(spark, change, expected):
     rows = table(spark, snapshot("a", "v1"), snapshot("a", "v2", **change))

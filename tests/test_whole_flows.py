@@ -82,11 +82,14 @@ def test_a_document_needs_its_table_and_names_missing_columns(spark, tmp_path):
 
 
 def test_goals_are_named_from_the_workbooks(spark, data_dir):
-    report = goals.workbook_goals_report_job(spark, data_dir).where("insight > '' AND solution > ''")
-    figures = f"SELECT * EXCLUDE (goal_name, goal_description) FROM ({goals.GOAL_REPORT_FIGURES_SQL})"
+    report = goals.workbook_goals_report_job(spark, data_dir)
+    report = report.where("insight > '' AND solution > ''")
+    unnamed = "* EXCLUDE (goal_name, goal_description)"
+    figures = f"SELECT {unnamed} FROM ({goals.GOAL_REPORT_FIGURES_SQL})"
     names = report.columns[1:4]
     assert_matches_sql(report.drop(*names, "insight", "solution"), figures, data_dir)
-    listed = {row[0]: row[1:4] for row in workbooks.workbook_goal_catalog(spark, data_dir).collect()}
+    catalog = workbooks.workbook_goal_catalog(spark, data_dir)
+    listed = {row[0]: row[1:4] for row in catalog.collect()}
     assert all(row[1:4] == listed.get(row.goal_id, (None,) * 3) for row in report.collect())
 
 
@@ -115,7 +118,8 @@ def test_a_rerun_replaces_the_findings_and_the_conclusion(spark, tmp_path):
         return [item for line in lines for item in line["analysis"]], conclusion["winning_version"]
 
     (item,), winner = saved(Advisor(lambda: lambda *_: "no JSON"), bounce_rate=0.1)
-    assert (item["significant"], item["z_score"], item["insight"], winner) == (True, None, None, "v2")
+    assert (item["significant"], item["z_score"], item["insight"]) == (True, None, None)
+    assert winner == "v2"
     assert saved(Advisor()) == ([], "tie")
 
 

@@ -117,7 +117,7 @@ def test_ingest_finds_every_cell_and_the_catalogue_agrees_with_them(spark, shop_
     cells = workbooks.workbook_ingest(spark, shop_dir).collect()
     assert len(cells) == sum(filled_cells(content) for (content,) in contents)
     records = workbooks.workbook_records(spark, shop_dir).collect()
-    values = [value for row in records for value in json.loads(row.record or "{}").values() if value]
+    values = [cell for row in records for cell in json.loads(row.record or "{}").values() if cell]
     assert sorted(values) == sorted(cell.cell_value for cell in cells if cell.readable)
     assert sum(bool(row.error) for row in records) == sum(not cell.readable for cell in cells)
 

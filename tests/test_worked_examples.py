@@ -6,6 +6,7 @@ import pytest
 
 from sitedelta.operators import visits as visit_lists
 from sitedelta.plans import audience, goals, navigation, segments, urls
+from sitedelta.plans.shop import CHECKOUT
 from tests.checks import assert_rows
 from tests.samples import SHOP, START, frame, goal_hit, hit, visit, write_tables
 
@@ -68,7 +69,7 @@ def test_depth_distribution(run):
 
 def test_alerts_compare_only_days_a_week_apart_and_beyond_a_fifth(run):
     counts = {0: 5, 7: 6, 14: 3, 20: 30, 28: 30}
-    rows = [visit(visit_date=MONDAY + timedelta(day)) for day, n in counts.items() for _ in range(n)]
+    rows = [visit(visit_date=MONDAY + timedelta(d)) for d, n in counts.items() for _ in range(n)]
     expected = [("v1", date(2024, 3, 18), "total_visits", 6.0, 3.0, -50.0)]
     assert_rows(run(segments.daily_metric_alerts, visits=rows), expected)
 
@@ -87,7 +88,8 @@ def test_metric_change_intervals(run):
 def test_goal_lists_pairs_and_conversions(run):
     lists = [(1, '[10,"9",10]'), (1, "[9]"), (2, '["010"]'), (3, "[-1]"), (4, None)]
     rows = [visit(visit_id, goal_ids=listed) for visit_id, listed in lists]
-    rows += [visit(n, "v2", goal_ids="[10]" if n < 3 else "[]") for n in range(5)] + [visit(1, "v3")]
+    rows += [visit(n, "v2", goal_ids="[10]" if n < 3 else "[]") for n in range(5)]
+    rows += [visit(1, "v3")]
     listed = [("v1", 2, 1, "9,10"), ("v2", 1, 1, "10"), ("v3", 0, 0, "")]
     assert_rows(run(goals.goals_per_version, visits=rows), listed)
     assert_rows(run(goals.goal_pairs, visits=rows), [("v1", 9, 10, 1, 1, 2, 2.0)])
@@ -106,7 +108,7 @@ def test_retention_and_heaviest_clients(run):
 
 
 def test_the_funnel_counts_steps_only_in_order_and_within_a_day(run):
-    product, cart, done = (f"{SHOP}/{path}" for path in ("product/1", "checkout/cart", "checkout/done"))
+    product, cart, done = CHECKOUT
     rows = walk(product, A, cart, done, pause=0) + walk(done, cart, product, client=2)
     rows += walk(product, done, cart, client=3) + walk(product, cart, client=4, pause=DAY)
     expected = [("v1", 1, 4, None), ("v1", 2, 2, 50.0), ("v1", 3, 1, 50.0)]
@@ -124,7 +126,7 @@ def test_paths_and_page_snapshots(run):
     search = f"{SHOP}/search"
     hits = walk(A, f"{A}?again", f"{search}?q", A, "goal://x")
     lists = ["[0,1,2,3]", '["0",9,2,1]', "[2]", "[0]", "[4]"]
-    rows = [visit(watch_ids=listed, goal_ids='["x"]' if "3" in listed else "[]") for listed in lists]
+    rows = [visit(watch_ids=ids, goal_ids='["x"]' if "3" in ids else "[]") for ids in lists]
     paths = [("v1", 1, f"{A} > {search} > {A}", 3, 2), ("v1", 2, A, 1, 1), ("v1", 3, search, 1, 1)]
     assert_rows(run(navigation.top_visit_paths, visits=rows, hits=hits), paths)
     snapshots = [
@@ -135,7 +137,7 @@ def test_paths_and_page_snapshots(run):
 
 
 def test_churn_and_section_traffic(run):
-    rows = [hit(1, A, page_view_id=1), hit(2, f"{B}?x"), hit(3, f"{B}#y", client_id=None), hit(4, A)]
+    rows = [hit(1, A, page_view_id=1), hit(2, f"{B}?x"), hit(3, f"{B}#y", 0, None), hit(4, A)]
     churn = [(B, "removed", 2, 1, 50.0), (C, "added", 1, 1, 50.0)]
     assert_rows(run(urls.page_churn, hits=rows + walk(A, C, "x", version="v2")), churn)
     rollup = [
@@ -154,13 +156,14 @@ def test_steps_to_goal(run):
     reached = [goal_hit(2, 7), goal_hit(2, 7), goal_hit(3, 7), goal_hit(4, 7), goal_hit(5, 8)]
     lists = ['["x",null,2,4]', "[3]", "[1,1,1,4,5]", "[1,1,1,1,1,1,1,3]", "[2"]
     rows = [visit(watch_ids=listed, ts=START) for listed in lists]
-    found = run(goals.steps_to_goal, visits=rows, hits=hits, goal_hits=[*reached, goal_hit(1, None)])
+    reached.append(goal_hit(1, None))
+    found = run(goals.steps_to_goal, visits=rows, hits=hits, goal_hits=reached)
     expected = [("v1", 7, 4, 2, 3.0, 2.5, 55.25, 55.25), ("v1", 8, 1, 0, 4.0, 4.0, None, None)]
     assert_rows(found, expected)
 
 
 def test_a_renamed_page_pairs_only_with_its_best_and_smallest_candidate(run):
-    old, rival, new, twin, thin = (f"{SHOP}/{name}" for name in ("old", "rival", "n1", "n2", "thin"))
+    old, rival, new, twin, thin = (f"{SHOP}/{name}" for name in "old rival n1 n2 thin".split())
     rows = walk(A, old, B, old, C) + walk(A, rival, B, rival, client=2)
     for client, page in enumerate([twin, new]):
         rows += walk(A, page, B, page, C, A, page, client=client, version="v2")
