@@ -40,7 +40,7 @@ class Merges:
         return np.where(self.pairs[entries] == wanted, entries, -1).astype(np.int32)
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge within each run of symbols until no pair can; returns the new symbols and offsets."""
+        """Merge within each run of symbols until no pair can; gives new symbols and offsets."""
         starts, lengths = offsets[:-1], np.diff(offsets)
         merged = np.full(len(symbols), _GONE, np.int32)
         long = lengths > _LONGEST_IN_STEP

@@ -29,5 +29,5 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if degrees.where((F.col("up") > 0) & (F.col("all") > 1)).isEmpty():
             return edges.withColumnRenamed("parent", "root")
         moved = F.when(parent == least, node).otherwise(parent)
-        joined = _with_least_parent(edges, "node").select(moved.alias("node"), least.alias("parent"))
+        joined = _with_least_parent(edges, "node").select(moved, least).toDF("node", "parent")
         edges = materialize(joined.distinct())

@@ -163,7 +163,8 @@ def link_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
         .join(extents, meeting)
         .where((F.col("first") <= end + reach) & (F.col("last") >= start - reach))
     )
-    return parts.where(~_of_part("weak")).unionByName(complemented.select(*parts.columns).distinct())
+    strong = parts.where(~_of_part("weak"))
+    return strong.unionByName(complemented.select(*parts.columns).distinct())
 
 
 def _with_spans(rows: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
@@ -201,7 +202,7 @@ def redact_credentials(docs: DataFrame, mark: str = "[REDACTED]", reach: int = R
     # With starts and ends sorted apart, what no span covers lies from an end to the next start.
     starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
     next_starts = F.slice(starts, 2, F.size(spans))
-    gaps = F.zip_with(ends, next_starts, lambda end, start: F.when(end < start, between(end, start)))
+    gaps = F.zip_with(ends, next_starts, lambda end, to: F.when(end < to, between(end, to)))
     head, tail = between(F.lit(0), F.array_min(starts)), between(F.array_max(ends), F.length(text))
     redacted = F.when(F.size(spans) > 0, F.concat_ws(mark, head, gaps, tail)).otherwise(text)
     return (

@@ -128,7 +128,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     rows on either side count once.
     """
     all_widths = range(min(matching.min_literals, matching.window), matching.window + 1)
-    asked = _windows(benchmark.select(F.col("item_id").alias("doc_id"), "text"), all_widths, matching)
+    items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
+    asked = _windows(items, all_widths, matching)
     count, widths = asked.agg(F.count("*"), F.collect_set(F.size("words"))).first()
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(asked, count))
     found = _windows(docs, widths or [matching.window], matching, bloom)

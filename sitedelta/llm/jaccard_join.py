@@ -116,7 +116,8 @@ def _tiles(ordered: DataFrame, similarity: Similarity) -> DataFrame:
         F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD)).alias("load"),
         F.explode(F.slice("tokens", 1, "prefix")).alias("token"),
     )
-    anchors = prefixes.groupBy("token").agg(F.min("set_id").alias("anchor"), F.count("*").alias("n"))
+    smallest = F.min("set_id").alias("anchor")
+    anchors = prefixes.groupBy("token").agg(smallest, F.count("*").alias("n"))
     routes = materialize(
         join_lookup(prefixes, anchors.where(F.col("n") > 1).drop("n"), ["token"])
         .repartition("set_id")

@@ -29,7 +29,7 @@ _CODE_POINTS = 0x110000
 _PORTION_BYTES = 2 << 20
 _ROWS_PER_DECODE = 512
 # Tells BPE from other model types, and shows any normalisation beyond marking spaces.
-_PROBE = " A  ﬁne probe:\tunbelievably hyperparameterised 1234 \U0001f9ea\n"
+_PROBE = " A  ﬁne\u00a0probe:\tunbelievably hyperparameterised 1234 \U0001f9ea\n"
 
 
 class PieceCodec:
@@ -41,7 +41,8 @@ class PieceCodec:
         kinds = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
         plain = [at for at in range(self.size) if not any(is_kind(at) for is_kind in kinds)]
         ids = dict(zip(library.id_to_piece(plain), plain))
-        self.byte_ids = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        byte_pieces = [f"<0x{byte:02X}>" for byte in range(256)]
+        self.byte_ids = np.array(library.piece_to_id(byte_pieces), np.int32)
 
         # A character that is no piece is a symbol above the vocabulary, until it becomes bytes.
         alphabet = sorted(set("".join(ids)))
@@ -128,7 +129,7 @@ class PieceCodec:
         offsets, ids = arrays.offsets_of(lengths), ids[visible]
         ids[offsets[:-1][lengths > 0]] += self.size
         joined = pc.binary_join(arrays.as_lists(offsets, self.surfaces.take(ids)), b"")
-        codecs.register_error("replace-each-byte", lambda error: ("�", error.start + 1))
+        codecs.register_error("replace-each-byte", lambda error: ("\ufffd", error.start + 1))
         return [data.decode(errors="replace-each-byte") for data in joined.to_pylist()]
 
 

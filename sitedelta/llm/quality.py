@@ -108,8 +108,9 @@ def train_quality_model(
 
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.min("quality").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
-    labelled = docs.select("doc_id", "text").join(F.broadcast(materialize(bounded(known))), "doc_id")
-    described = map_texts(labelled, lambda: _feature_lists, "features array<double>", [*ID, "label"])
+    chosen = F.broadcast(materialize(bounded(known)))
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    described = map_texts(labelled, lambda: _feature_lists, "features array<double>", known.columns)
     sample = bounded(described.distinct()).toArrow()
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(rows, sample["label"].to_numpy(), boosting)

@@ -24,8 +24,9 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in one of 24 shards of nearly equal bytes, with a checksum of its text."""
-    return shard_documents(load(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).select(
+    """Place every document in one of 24 shards of nearly equal bytes, with its text's checksum."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return shard_documents(docs, SHARDS).select(
         "doc_id",
         "size",
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
@@ -72,7 +73,8 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether a benchmark item has leaked into it, and which."""
-    return flag_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    docs, benchmark = (load(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

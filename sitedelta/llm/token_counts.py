@@ -50,7 +50,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     """
     length = F.col("n_tokens")
     counts = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
-    counts = counts.withColumns({"tokens": length * F.col("n_docs"), "band": F.floor(length / _BAND)})
+    counts = counts.withColumn("tokens", length * F.col("n_docs"))
+    counts = counts.withColumn("band", F.floor(length / _BAND))
     downwards = Window.partitionBy(F.lit(0)).orderBy(F.desc("band"))
     everything = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = counts.groupBy("band").agg(*(F.sum(name).alias(name) for name in ("n_docs", "tokens")))

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     " two  words\n",
     "a b c d",
     "a b c d e",
-    "É é x y \x85z \x1cw 😀 ▁ İ ß ﻿\x00",
+    "É é\u00a0x\u2028y \x85z \x1cw 😀 ▁ İ ß \ufeff\x00",
     "line\nline\n\n \n \nline\r\nline",
     "go " * 400,
     "x" * 70_000,
@@ -85,7 +85,7 @@ def brute_force_components(rows, width=5, percent=75):
             if 100 * common >= percent * (len(left) + len(right) - common):
                 links[i], links[j] = links[i] + 1, links[j] + 1
                 labels = [labels[j] if label == labels[i] else label for label in labels]
-    named = sorted((doc_id, label) for (doc_id, _), label in zip(rows, labels) if doc_id is not None)
+    named = sorted((row[0], label) for row, label in zip(rows, labels) if row[0] is not None)
     names = {label: doc_id for doc_id, label in reversed(named)}
     return [
         (doc_id, len(own), names.get(label), n_links)

@@ -22,7 +22,7 @@ STRONG = {
 FRAGMENTS = [
     *["token", "PassWord", "api_key", "ſecret", "=", "=", ": ", '"', " ", " ", "\n", "\n\n", "😀"],
     *["abc", "0123456789ab", "AKIA", ACCESS, BARE_KEY, " user=ann ", " pwd=x! ", "\n[next]\n"],
-    *[" db://ann:pw@db.test ", " host: db.test ", "﻿", " " * 25],
+    *[" db://ann:pw@db.test ", " host: db.test ", "\ufeff", " " * 25],
 ]
 
 

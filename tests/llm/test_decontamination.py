@@ -30,7 +30,8 @@ def test_consistent_rewrites_are_caught_and_inconsistent_ones_are_not(spark):
         ASKED.replace("carries", "slowly carries"),
     ]
     texts = [f"😀 {prose(n, 40)} {text} {prose(-n, 40)}" for n, text in enumerate(passages)]
-    found = flag_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, (7, ASKED)))
+    docs = documents(spark, list(enumerate(texts)))
+    found = flag_contamination(docs, benchmark(spark, (7, ASKED)))
     clean = (False, None, None, None)
     assert_rows(
         found.select("doc_id", "contaminated", "item_id", "coverage", "reparameterised"),
@@ -53,7 +54,8 @@ def test_lists_of_names_and_numbers_do_not_match_each_other(spark):
 
 
 def test_odd_rows_and_items_are_judged_by_their_own_text(spark, rows, as_if_large):
-    items = [(4, ASKED), (4, ASKED), (3, ASKED), (None, SHORT), (5, None), (6, ""), (8, "two words")]
+    items = [(4, ASKED), (4, ASKED), (3, ASKED), (None, SHORT)]
+    items += [(5, None), (6, ""), (8, "two words")]
     leaks = [(None, ASKED), (1003, f"so {SHORT}, then"), (9, ASKED * 50), (9, ASKED * 50)]
     docs, asked = documents(spark, rows + leaks[: len(rows)]), benchmark(spark, *items)
     expected = [(None, 2, 3), (1003, 1, None), (9, 2, 3), (9, 2, 3)][: len(rows)]
@@ -71,7 +73,8 @@ def test_the_corpus_is_flagged_as_by_a_search_for_runs_of_words(spark, large_sho
         words = re.findall(r"\w+", text.lower())
         return zip(*(words[skip:] for skip in range(13)))
 
-    asked = {run for (text,) in stored_rows(large_shop_dir, "benchmark", "text") for run in runs(text)}
+    items = stored_rows(large_shop_dir, "benchmark", "text")
+    asked = {run for (text,) in items for run in runs(text)}
     rows = stored_rows(large_shop_dir, "documents", "doc_id", "text")
     expected = [(doc_id, not asked.isdisjoint(runs(text))) for doc_id, text in rows]
     found = queries.benchmark_contamination(spark, large_shop_dir)

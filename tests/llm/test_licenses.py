@@ -55,7 +55,8 @@ def test_every_template_is_found_as_itself_inside_a_comment(spark):
 def test_edits_lower_the_coverage_until_nothing_is_reported(spark):
     words = [f"w{n}" for n in range(100)]
     edited = " ".join([*words[:20], "extra", "words", *words[20:50], "other", *words[55:]])
-    found = scanned(spark, [edited, " ".join(words[:70])], templates=[Template("T", " ".join(words))])
+    templates = [Template("T", " ".join(words))]
+    found = scanned(spark, [edited, " ".join(words[:70])], templates=templates)
     assert found == [[("T", 0.95, edited)], []]
 
 

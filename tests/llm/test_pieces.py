@@ -1,6 +1,7 @@
 """Encoding and decoding against the sentencepiece library, and merging against its definition."""
 
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from sitedelta.llm.vocabularies import PIECE_MODEL, read_vocabulary
 from tests.checks import assert_rows
 from tests.llm.corpus import documents, stored_rows
 
-SCORED = {(0, 0): (2, -1.0), (0, 1): (3, -1.0), (2, 2): (4, -3.0), (1, 2): (5, 0.0), (3, 3): (6, -2.0)}
+SCORED = {(0, 0): (2, -1), (0, 1): (3, -1), (2, 2): (4, -3), (1, 2): (5, 0), (3, 3): (6, -2)}
 FRAGMENTS = st.sampled_from([" ", " " * 37, "▁", "\n", "\r", "<s>", "<0x41>", "ing" * 20, "=" * 50])
 TEXTS = st.lists(st.lists(st.text(max_size=8) | FRAGMENTS).map("".join), min_size=1, max_size=4)
 IDS = st.lists(st.integers(0, 300) | st.just(28705) | st.integers(0, 31999), max_size=12)
@@ -36,7 +37,7 @@ def codec():
 @settings(deadline=None)
 def test_the_best_and_then_the_leftmost_pair_merges_first(runs, repeats):
     def merged(run):
-        while found := [(-SCORED[p][1], at) for at, p in enumerate(zip(run, run[1:])) if p in SCORED]:
+        while found := [(-SCORED[p][1], at) for at, p in enumerate(pairwise(run)) if p in SCORED]:
             at = min(found)[1]
             run = [*run[:at], SCORED[run[at], run[at + 1]][0], *run[at + 2 :]]
         return run
@@ -77,7 +78,8 @@ def test_odd_rows_make_the_round_trip(spark, rows, library):
 
 
 def test_null_and_control_ids_decode_to_nothing(spark):
-    lists = spark.createDataFrame([(1, None), (2, [1, None, 264, 2])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, [1, None, 264, 2])]
+    lists = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     assert_rows(pieces.decode_documents(lists), [(1, ""), (2, "a")])
 
 

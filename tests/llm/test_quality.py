@@ -72,7 +72,8 @@ def test_odd_rows_and_labels_get_the_score_of_their_text_alone(spark, rows):
     model = quality.train_quality_model(docs, spark.createDataFrame(marks, LABELS))
     alone = [model.probabilities(quality.text_features(pa.array([t or ""]))) for _, t in rows]
     expected = [(doc_id, float(score[0])) for (doc_id, _), score in zip(rows, alone)]
-    assert_rows(quality.score_quality(docs, model, docs.columns).select("doc_id", "score"), expected)
+    scored = quality.score_quality(docs, model, docs.columns)
+    assert_rows(scored.select("doc_id", "score"), expected)
 
 
 def test_training_takes_no_more_rows_than_its_bound(spark):
