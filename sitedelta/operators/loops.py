@@ -5,7 +5,7 @@ the values of its sources. Its row from itself stands for leaving, which is wort
 
 A robot that circles some pages a million times holds walkers there for as many steps. Putting a
 page's rows in place of the links to it changes no value and saves a step, and a walk that thereby
-returns to its start drops out of the mean. Each round does so for an independent set of pages, so
+returns to its start drops out of the mean. Each pass does so for an independent set of pages, so
 rings and trails of any length, and any number of them at once, shrink by a fixed share.
 """
 

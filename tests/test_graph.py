@@ -116,7 +116,7 @@ def circling(spark, name, robots, ring, laps):
     )
 
 
-def test_long_rings_and_many_small_loops_settle_in_few_rounds(spark):
+def test_long_rings_and_many_small_loops_settle_in_few_passes(spark):
     hits = circling(spark, "ring", 1, 300, 300).union(circling(spark, "long", 1, 5000, 300))
     hits = hits.union(circling(spark, "many", 1000, 2, 100))
     with (
