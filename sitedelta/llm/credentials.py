@@ -63,7 +63,7 @@ PARTS = (
         "passphrase",
         SECRET,
         f"(?i)(?<![a-z])(?:(?:pwd|pass(?:phrase)?|(?:access|secret|private)_?key){_IS}"
-        f"|passw(?:or)?d(?>{_IS})(?!{_VALUE}{{6,}}+(?!{_ANY_VALUE}))){_ANY_VALUE}",
+        f"|passw(?:or)?d(?>{_IS})(?!{_VALUE}{{6,256}}+(?!{_ANY_VALUE}))){_ANY_VALUE}",
         marks=(":", "="),
     ),
     Part("url_login", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", marks=("://",)),
