@@ -18,12 +18,22 @@ ID = ("doc_id",)
 TextFunction = Callable[[pa.Array], Sequence]
 
 
+def _readable(texts: pa.Array) -> pa.Array:
+    """The texts with nothing for a null, and U+FFFD for bytes that are not UTF-8."""
+    texts = texts.cast(pa.string()).fill_null("")
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in texts.view(pa.binary()).tolist()])
+    return texts
+
+
 def text_portions(
     batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Slices of whole rows with about ``size`` bytes of text, and their texts without nulls."""
     for batch in batches:
-        texts = batch["text"].cast(pa.string()).fill_null("")
+        texts = _readable(batch["text"])
         begins = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
         cuts = [*np.flatnonzero(opens_run(begins // size)), len(texts)]
         for start, end in pairwise(cuts):

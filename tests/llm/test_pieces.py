@@ -77,6 +77,12 @@ def test_odd_rows_make_the_round_trip(spark, rows, library):
     assert_rows(pieces.decode_documents(encoded), [(doc_id, text) for doc_id, _, text in expected])
 
 
+def test_bytes_that_are_not_utf8_stop_nothing(spark):
+    # This text is deliberately corrupted for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
+    assert pieces.encode_documents(docs, decode=True).first().decoded == f"a{chr(0xFFFD)}b"
+
+
 def test_null_and_control_ids_decode_to_nothing(spark):
     rows = [(1, None), (2, [1, None, 264, 2])]
     lists = spark.createDataFrame(rows, "doc_id long, ids array<int>")
