@@ -5,7 +5,6 @@ candidate boundaries and puts finer probes where a splitter is not yet close eno
 sizes are read for that; the documents themselves are exchanged once, at the end.
 """
 
-import json
 import math
 from bisect import bisect_right
 from dataclasses import dataclass
@@ -107,7 +106,8 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> Splitters
 
 
 def _constants(values: list[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<long>")
+    """An array that is handed to Spark in one piece and folded into a literal while planning."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
 def _range_of(key: Column, first_keys: list[int]) -> Column:

@@ -35,7 +35,8 @@ def test_odd_rows_arrive_whole(spark, rows, shards):
 
 def test_the_corpus_is_exchanged_once_and_keeps_copies_together(spark, large_shop_dir):
     sharded = queries.balanced_shards(spark, large_shop_dir)
-    assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    plan = sharded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "split(" not in plan
     rows = stored_rows(large_shop_dir, "documents", "doc_id", "text")
     expected = [(doc_id, size_of(text), zlib.crc32(text.encode())) for doc_id, text in rows]
     assert_rows(sharded.select("doc_id", "size", "text_crc32"), expected)
