@@ -2,12 +2,12 @@
 
 A turn is ``<turn>role<says>text</turn>``. Role and text are encoded apart and the three markers are
 spliced in as reserved ids, so no token straddles the edge of the mask and no text can forge a
-marker. Where a text spells one, a backslash is added, which keeps the rendered form unambiguous too.
+marker. Where a text spells one, a backslash is added, which keeps the rendered form unambiguous.
 """
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -27,14 +27,16 @@ from sitedelta.sources.scratch import materialize
 
 MARKERS = OPENING, BODY, CLOSING = "<turn>", "<says>", "</turn>"
 SEQUENCE_TOKENS = 8192
+BLOCK_TURNS = 1024
 
 _MARKER_REST = rf"(?=\\*+(?:{'|'.join(marker[1:] for marker in MARKERS)}))"
 _TO_ESCAPE, _ESCAPED = re.compile(f"<{_MARKER_REST}"), re.compile(rf"<\\{_MARKER_REST}")
 _SEGMENTS_PER_TURN, _TEXT_SEGMENT = 5, 3
-_TURN_COLUMNS = "run int, start long, input_ids array<int>, loss_mask array<boolean>"
+_SEQUENCE_COLUMNS = """block long, part long, whole boolean, input_ids array<int>,
+    loss_mask array<boolean>"""
 _AUDIT_COLUMNS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_tokens long, loss_tokens long"""
-_AUDITS_PER_BATCH = 1024
+_ROWS_PER_BATCH = 256
 
 
 def escape(text: str) -> str:
@@ -49,8 +51,8 @@ def unescape(text: str) -> str:
 
 def _assemble(
     tokenizer: tiktoken.Encoding, roles: list[str], texts: list[str], trained_role: str
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The offsets, ids and mask of some turns."""
+) -> list[np.ndarray]:
+    """The tokens of each turn: a row of ids above a row of mask values."""
     opening, body, closing = ([tokenizer.encode_single_token(marker)] for marker in MARKERS)
     headers = {role: tokenizer.encode_ordinary(escape(role)) for role in set(roles)}
     segments = []
@@ -62,52 +64,65 @@ def _assemble(
     steps = np.zeros(len(ids), np.int8)
     steps[bounds[trained]] += 1
     steps[bounds[trained + 1]] -= 1
-    return bounds[::_SEGMENTS_PER_TURN], ids, steps.cumsum(dtype=np.int8) > 0
+    tokens = np.stack((ids, steps.cumsum(dtype=np.int8)))
+    return np.split(tokens, bounds[_SEGMENTS_PER_TURN:-1:_SEGMENTS_PER_TURN], axis=1)
 
 
-def _with_conv_id(rows: DataFrame, columns: str) -> StructType:
-    return StructType([rows.schema["conv_id"], *StructType.fromDDL(columns)])
+def _cut(turns: Iterable[np.ndarray], length: int) -> Iterator[tuple[np.ndarray, bool]]:
+    """The turns' tokens in sequences of ``length``, each with whether it is the last."""
+    held, size = [], 0
+    for tokens in turns:
+        held.append(tokens)
+        size += tokens.shape[1]
+        if size > length:
+            *full, rest = np.split(np.hstack(held), range(length, size, length), axis=1)
+            yield from ((sequence, False) for sequence in full)
+            held, size = [rest], rest.shape[1]
+    yield np.hstack(held), True
 
 
-def encode_turns(
-    turns: DataFrame, ranks_path: str | None = None, trained_role: str = "assistant"
+def _stream(
+    table: DataFrame, make_rows: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], columns: str
 ) -> DataFrame:
-    """Each turn's ``input_ids`` and ``loss_mask``, and its ``start`` within its conversation.
+    """The rows of ``conv_id`` and ``columns`` made from each partition, a few at a time."""
+    schema = StructType([table.schema["conv_id"], *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
 
-    Turns are dealt into sorted runs of even size, so a huge conversation is spread over many tasks.
-    Starts are prefix sums within a run, plus the totals of the conversation's earlier runs.
-    """
-    tokenizer = byte_tokenizer(turns.sparkSession, ranks_path, MARKERS)
-    schema = _with_conv_id(turns, _TURN_COLUMNS)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = make_rows(batches)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, position = None, 0
-        for rows, texts in text_portions(batches):
-            roles = rows["role"].to_pylist()
-            offsets, ids, mask = _assemble(tokenizer(), roles, texts.to_pylist(), trained_role)
-            starts = []
-            for conversation, length in zip(rows["conv_id"].to_pylist(), np.diff(offsets).tolist()):
-                starts.append(position if conversation == current else 0)
-                current, position = conversation, starts[-1] + length
-            lists = arrays.as_lists(offsets, ids), arrays.as_lists(offsets, mask)
-            yield pa.record_batch([rows["conv_id"], rows["run"], starts, *lists], schema.names)
+    return table.mapInArrow(run, schema)
 
-    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+
+def _with_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    """Number the blocks of the conversations that have more than one; others get a null ``block``.
+
+    Those are dealt into sorted runs of even size, however their turn numbers bunch up. A turn's
+    rank is its place in its run plus the turns of the conversation's earlier runs.
+    """
+    turns = turns.withColumn("conversation", F.struct("conv_id"))
+    counts = turns.groupBy("conversation").count()
+    long = materialize(counts.where(F.col("count") > block_turns).drop("count"))
+    turns = turns.withColumn("block", F.lit(None).cast("long"))
+    if long.isEmpty():
+        return turns
+    order = ["conv_id", F.asc_nulls_last("turn"), "role"]
     # The bounds of the runs are sampled by the start of a text, so that the sample stays small.
-    runs = (
-        turns.select("conv_id", "turn", *filled)
-        .repartitionByRange("conv_id", F.asc_nulls_last("turn"), "role", F.substring("text", 1, 64))
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-        .withColumn("run", F.spark_partition_id())
+    runs = materialize(
+        join_lookup(turns, long, ["conversation"], "semi")
+        .repartitionByRange(*order, F.substring("text", 1, 64))
+        .sortWithinPartitions(*order, "text")
+        .withColumns({"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
-    encoded = materialize(runs.mapInArrow(encode, schema))
-    encoded = encoded.withColumn("stretch", F.struct("conv_id", "run"))
-    totals = encoded.groupBy("stretch").agg(F.sum(F.size("input_ids")).alias("tokens"))
-    so_far = F.sum("tokens").over(Window.partitionBy("stretch.conv_id").orderBy("stretch.run"))
-    carried = totals.select("stretch", (so_far - F.col("tokens")).alias("earlier"))
-    start = (F.col("start") + F.coalesce("earlier", F.lit(0))).alias("start")
-    placed = join_lookup(encoded, carried.where(F.col("earlier") > 0), ["stretch"], "left")
-    return placed.select("conv_id", start, "input_ids", "loss_mask")
+    stretch = ["conversation", "run"]
+    sizes = runs.groupBy(*stretch).agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    so_far = F.sum("n").over(Window.partitionBy("conversation").orderBy("run"))
+    shifts = sizes.select(*stretch, (so_far - 1 - F.col("last")).alias("shift"))
+    block = F.floor((F.col("place") + F.col("shift")) / block_turns)
+    ranked = join_lookup(runs, shifts, stretch).withColumn("block", block).select(turns.columns)
+    return ranked.unionByName(join_lookup(turns, long, ["conversation"], "anti"))
 
 
 def format_conversations(
@@ -115,38 +130,56 @@ def format_conversations(
     ranks_path: str | None = None,
     sequence_tokens: int = SEQUENCE_TOKENS,
     trained_role: str = "assistant",
+    block_turns: int = BLOCK_TURNS,
 ) -> DataFrame:
-    """``conv_id, part, input_ids, loss_mask``: each conversation in parts of ``sequence_tokens``.
+    """Each conversation as sequences of ``input_ids`` and ``loss_mask``, in one shuffle.
 
-    No token is dropped, and the mask covers exactly the texts of the trained role. Turns follow
-    ``turn`` with nulls last, then role and text; a repeated row is a repeated turn. A null role or
-    text is empty, and all rows without a ``conv_id`` form one conversation.
+    No token is dropped: a conversation that is not ``whole`` in one sequence goes on in the next
+    ``part``. After every ``block_turns`` turns a new ``block`` of parts begins, so that a huge
+    conversation is spread over many tasks. The mask covers exactly the texts of the trained role.
+
+    Turns follow ``turn`` with nulls last, then role and text; a repeated row is a repeated turn. A
+    null role or text is empty, and all rows without a ``conv_id`` form one conversation.
     """
-    if sequence_tokens < 1:
-        raise ValueError("A sequence must hold at least one token")
-    start, end = F.col("start"), F.col("start") + F.size("input_ids")
-    parts = F.sequence(F.floor(start / sequence_tokens), F.floor((end - 1) / sequence_tokens))
-    low = F.greatest(start, F.col("part") * sequence_tokens)
-    high = F.least(end, (F.col("part") + 1) * sequence_tokens)
-    lists = ("input_ids", "loss_mask")
-    within = (low - start + 1).cast("int"), (high - low).cast("int")
-    piece = F.struct(start, *(F.slice(name, *within).alias(name) for name in lists))
-    return (
-        encode_turns(turns, ranks_path, trained_role)
-        .withColumn("part", F.explode(parts))
-        .select("conv_id", "part", piece.alias("piece"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-        .select("conv_id", "part", *(F.flatten(f"pieces.{name}").alias(name) for name in lists))
+    if sequence_tokens < 1 or block_turns < 1:
+        raise ValueError("A sequence must hold at least one token, and a block one turn")
+    tokenizer = byte_tokenizer(turns.sparkSession, ranks_path, MARKERS)
+
+    def each_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for rows, texts in text_portions(batches):
+            *keys, roles = (rows[name].to_pylist() for name in ("conv_id", "block", "role"))
+            tokens = _assemble(tokenizer(), roles, texts.to_pylist(), trained_role)
+            yield from zip(zip(*keys), tokens)
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (conv_id, block), own in groupby(each_turn(batches), itemgetter(0)):
+            cut = _cut(map(itemgetter(1), own), sequence_tokens)
+            for part, ((ids, mask), is_last) in enumerate(cut):
+                whole = block is None and part == 0 and is_last
+                yield conv_id, block or 0, part, whole, ids, mask == 1
+
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    ordered = (
+        _with_blocks(turns.select("conv_id", "turn", *filled), block_turns)
+        .repartition("conv_id", "block")
+        .sortWithinPartitions("conv_id", "block", F.asc_nulls_last("turn"), "role", "text")
     )
+    return _stream(ordered.select("conv_id", "block", "role", "text"), sequences, _SEQUENCE_COLUMNS)
+
 
+def _each_sequence(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        *labels, ids, mask = batch.columns
+        lists = (np.split(values, at[1:-1]) for at, values in map(arrays.from_lists, (ids, mask)))
+        yield from zip(*(column.to_pylist() for column in labels), *lists)
 
-def _audit(tokenizer: tiktoken.Encoding, parts: Iterable[tuple]) -> tuple:
+
+def _audit(tokenizer: tiktoken.Encoding, sequences: Iterable[tuple]) -> tuple:
     """Parse one conversation from its rendered text, holding one turn at a time."""
     closing = tokenizer.encode_single_token(CLOSING)
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts, unfinished = np.zeros(5, np.int64), []
-    for _, part_ids, part_mask in parts:
+    for *_, part_ids, part_mask in sequences:
         cuts = np.flatnonzero(part_ids == closing) + 1
         *finished, rest = np.split(np.stack((part_ids, part_mask)), cuts, axis=1)
         for ending in finished:
@@ -166,23 +199,26 @@ def audit_conversations(sequences: DataFrame, ranks_path: str | None = None) ->
     """Counts and SHA-256 digests of what formatted sequences say, to compare with their source.
 
     ``turns_sha256`` covers role, line feed, text, line feed of every turn, and ``loss_sha256`` the
-    unescaped text under the mask. A digest cannot be split, so one task streams each conversation.
+    unescaped text under the mask. Whole conversations are read where they lie. The parts of the
+    others are brought together, and as a digest cannot be split, one task streams each of those.
     """
     tokenizer = byte_tokenizer(sequences.sparkSession, ranks_path, MARKERS)
-    schema = _with_conv_id(sequences, _AUDIT_COLUMNS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def each_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            lists = (arrays.from_lists(batch[name]) for name in ("input_ids", "loss_mask"))
-            rows = (np.split(values, offsets[1:-1]) for offsets, values in lists)
-            yield from zip(batch["conv_id"].to_pylist(), *rows)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(each_part(batches), itemgetter(0))
-        audits = ((key, *_audit(tokenizer(), parts)) for key, parts in conversations)
-        while rows := list(islice(audits, _AUDITS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    parts = sequences.select("conv_id", "part", "input_ids", "loss_mask").repartition("conv_id")
-    return parts.sortWithinPartitions("conv_id", "part").mapInArrow(run, schema)
+    def settle_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for *labels, whole, ids, mask in _each_sequence(batches):
+            if whole:
+                yield *labels, whole, None, None, _audit(tokenizer(), [(ids, mask)])
+            else:
+                yield *labels, whole, ids, mask, None
+
+    def settle_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, own in groupby(_each_sequence(batches), itemgetter(0)):
+            yield conv_id, *_audit(tokenizer(), own)
+
+    sequences = sequences.select("conv_id", *StructType.fromDDL(_SEQUENCE_COLUMNS).names)
+    columns = f"{_SEQUENCE_COLUMNS}, audit struct<{_AUDIT_COLUMNS}>"
+    settled = materialize(_stream(sequences, settle_whole, columns))
+    parts = settled.where("NOT whole").drop("audit").repartition("conv_id")
+    parts = parts.sortWithinPartitions("conv_id", "block", "part")
+    rest = _stream(parts, settle_parts, _AUDIT_COLUMNS)
+    return settled.where("whole").select("conv_id", "audit.*").union(rest)

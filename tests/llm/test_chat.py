@@ -66,14 +66,17 @@ def test_odd_turns_read_back_exactly(spark, rows):
     assert_rows(read_back(sequences), audited(odd * 2))
 
 
-def test_a_huge_conversation_is_spread_over_tasks_and_cut_into_full_parts(spark):
-    rows = [(n % 2 * n, n, ["user", "assistant"][n % 3 % 2], prose(n, 8)) for n in range(3000)]
+def test_huge_conversations_are_cut_into_even_blocks_whatever_their_turns(spark, as_if_large):
+    roles = ["user", "assistant", "user"]
+    rows = [(n % 2 * n, n**3, roles[n % 3], prose(n, 8)) for n in range(2000)]
+    rows += [(None, None, roles[n % 3], prose(n, 8)) for n in range(500)]
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert chat.encode_turns(turns(session, rows)).inputFiles()[3:]
-    sequences = chat.format_conversations(turns(session, rows), sequence_tokens=64)
-    sizes = sequences.where("conv_id = 0").orderBy("part").select(F.size("input_ids")).collect()
-    assert set(sizes[:-1]) == {(64,)}
+    sequences = chat.format_conversations(turns(session, rows), sequence_tokens=64, block_turns=100)
+    closings = F.sum(F.size(F.filter("input_ids", lambda token: token == 50258)))
+    blocks = sequences.where("NOT whole").groupBy("conv_id", "block")
+    expected = [(0, block, 100, 64) for block in range(10)] + [(None, b, 100, 64) for b in range(5)]
+    assert_rows(blocks.agg(closings, F.max(F.size("input_ids"))), expected)
     assert_rows(read_back(sequences), audited(rows))
 
 
