@@ -3,7 +3,8 @@
 1. Documents that provably have too many shingles of their own are set aside, and equal sets are
    folded into one class with a weight.
 2. The classes' shingles are put in one global order, rare ones first. Two similar sets then have
-   their first common shingle within a short prefix of both.
+   their first common shingle within a short prefix of both. Sets that differ only in shingles of
+   their own, like pages filled from one form, are twins, and one of them is compared for all.
 3. Each prefix shingle belongs to one group, and a set goes to the groups of its prefix. A pair
    counts only in the group of its first common shingle, and so exactly once.
 4. A large group is cut into blocks. For each pair of blocks, one is stored in a trie that the
@@ -48,7 +49,7 @@ def _least_overlap(similarity: Similarity) -> Column:
 
 
 def _owner(doc_id: str) -> Column:
-    return F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("owner")
+    return F.coalesce(F.col(doc_id).try_cast("long"), F.xxhash64(doc_id)).alias("owner")
 
 
 def _open_classes(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -87,7 +88,7 @@ def _ordered_sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -
         return [arrays.as_lists(*shingle_sets(texts, similarity.width))]
 
     keyed = docs.select(row_key().alias("key"), "text")
-    texts = join_lookup(keyed, classes.select("key", "set_id"), ["key"])
+    texts = join_lookup(keyed, classes.select("key", "set_id"), ["key"]).dropDuplicates(["set_id"])
     sets = materialize(map_texts(texts, lambda: shingle, "shingles array<long>", ["set_id"]))
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
@@ -98,11 +99,32 @@ def _ordered_sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -
         .select("set_id", token.alias("token"))
         .repartition("set_id")
         .groupBy("set_id")
-        .agg(F.sort_array(F.array_distinct(F.collect_list("token"))).alias("tokens"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .join(classes.select("set_id", "n_shingles", "weight"), "set_id")
         .withColumn("prefix", (F.size("tokens") - _least_overlap(similarity) + 1).cast("int"))
     )
-    return materialize(ordered.where(F.col("prefix") > 0))
+    halves = (F.xxhash64(F.lit(half), "n_shingles", "tokens").alias(half) for half in "ab")
+    return materialize(ordered.where(F.col("prefix") > 0).withColumn("shape", F.struct(*halves)))
+
+
+def _with_leaders(ordered: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``leader`` of each set's twins and its ``twin_links``, and pool their weights.
+
+    Twins have one size and the same tokens, and so the same overlap with every other set.
+    """
+    twins = ordered.groupBy("shape").agg(
+        F.min("set_id").alias("leader"), F.sum("weight").alias("pooled"), F.count("*").alias("n")
+    )
+    joined = join_lookup(ordered, twins.where(F.col("n") > 1).drop("n"), ["shape"], "left")
+    pooled, overlap = F.coalesce("pooled", "weight"), F.size("tokens").cast("long")
+    alike = 100 * overlap >= similarity.percent * (2 * F.col("n_shingles") - overlap)
+    return joined.withColumns(
+        {
+            "leader": F.coalesce("leader", "set_id"),
+            "twin_links": F.when(alike, pooled - F.col("weight")).otherwise(0),
+            "weight": pooled,
+        }
+    ).drop("shape", "pooled")
 
 
 def _tiles(ordered: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,6 +184,28 @@ def join_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"set_id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
+def _class_verdicts(classes: DataFrame, sets: DataFrame, forest: DataFrame) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of each class, under its ``digest``."""
+    edges = forest.where(F.col("set_id") != F.col("root")).select("set_id", "root")
+    roots = component_roots(edges.toDF("node", "parent")).withColumnRenamed("node", "leader")
+    links = forest.groupBy(F.col("set_id").alias("leader")).agg(F.sum("links").alias("links"))
+    outcomes = join_lookup(sets, links.join(roots, "leader", "left"), ["leader"], "left").select(
+        "set_id",
+        F.coalesce("root", "leader").alias("root"),
+        (F.col("twin_links") + F.coalesce("links", F.lit(0))).alias("links"),
+    )
+    rooted = materialize(
+        classes.join(outcomes.where(F.col("links") > 0), "set_id", "left").select(
+            "digest",
+            "first_id",
+            F.coalesce("root", "set_id").alias("root"),
+            (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        )
+    )
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return join_lookup(rooted, names, ["root"]).select("digest", "component_id", "n_links")
+
+
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
@@ -170,8 +214,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     or blank text has no shingles and no links. Rows with a null or repeated id are compared like
     any other; a component in which no row has an id has a null name.
 
-    Shingles are compared by 56-bit hashes. Exact copies cost nothing extra, but counting the links
-    among n different near copies takes work in n squared, which is spread over bounded tasks.
+    Shingles are compared by 56-bit hashes. Exact copies and twins cost linear work. Counting the
+    links among n otherwise different near copies takes n squared, spread over bounded tasks.
     """
 
     def describe(texts: pa.Array) -> list:
@@ -184,25 +228,12 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     described = map_texts(keyed, lambda: describe, "n_shingles long, digest binary", ["key"])
     members = materialize(described)
     classes = _open_classes(docs, members, similarity)
-    tiles = _tiles(_ordered_sets(docs, classes, similarity), similarity)
+    sets = _with_leaders(_ordered_sets(docs, classes, similarity), similarity)
+    leaders = sets.where(F.col("leader") == F.col("set_id")).drop("leader", "twin_links")
+    tiles = _tiles(leaders, similarity)
     schema = "set_id long, root long, links long"
     forest = materialize(tiles.groupBy("anchor", "low", "high").applyInArrow(join, schema))
-
-    edges = forest.where(F.col("set_id") != F.col("root")).select("set_id", "root")
-    roots = component_roots(edges.toDF("node", "parent")).withColumnRenamed("node", "set_id")
-    links = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
-    rooted = materialize(
-        classes.join(roots, "set_id", "left")
-        .join(links, "set_id", "left")
-        .select(
-            "digest",
-            "first_id",
-            F.coalesce("root", "set_id").alias("root"),
-            (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
-    )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    verdicts = join_lookup(rooted, names, ["root"]).select("digest", "component_id", "n_links")
+    verdicts = _class_verdicts(classes, sets, forest)
     return join_lookup(members, verdicts, ["digest"], "left").select(
         "key.doc_id",
         "n_shingles",

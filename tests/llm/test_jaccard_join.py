@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from sitedelta.llm import components, queries
+from sitedelta.llm import components, jaccard_join, queries
 from sitedelta.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from sitedelta.llm.prefix_tree import PrefixTree, Probes
 from tests.checks import assert_rows
@@ -33,6 +34,11 @@ def families():
         chain.append(edited(chain[-1], rng, 2))
     crowd = [edited(prose(10, 120), rng, rng.randint(0, 5)) for _ in range(120)]
     framed = [f"{prose(12, 60)} {prose(100 + n, n)}" for n in range(40)]
+    # Twins that link with each other, only through their form, and not at all.
+    for seed, length, with_form in [(13, 2, False), (14, 12, True), (15, 12, False)]:
+        endings = (" ".join(f"{name}{k}" for k in range(length)) for name in "abb")
+        framed += [f"{prose(seed, 60)} {ending}" for ending in endings]
+        framed += [prose(seed, 60)] * with_form
     texts = [*chain, *crowd, *framed, *[crowd[0].upper()] * 3, *[crowd[1]] * 100]
     rng.shuffle(texts)
     return list(enumerate(texts, start=-20))
@@ -84,6 +90,15 @@ def test_groups_cut_into_blocks_lose_and_repeat_no_link(spark, as_if_large):
     assert_rows(found, brute_force_components(rows))
 
 
+def test_a_huge_group_filled_from_one_form_is_compared_once(spark):
+    filled = F.concat_ws(" ", F.lit(prose(1, 40)), "id", F.lit(prose(2, 40))).alias("text")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), filled)
+    with mock.patch.object(jaccard_join, "_tiles", wraps=jaccard_join._tiles) as tiles:
+        found = jaccard_components(docs)
+    assert tiles.call_args.args[0].count() == 1
+    assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 19_999, 20_000)])
+
+
 def test_other_widths_and_a_similarity_exactly_at_the_threshold(spark):
     rows = list(enumerate(["a b c", "a b c d e", "a b c d e f g h i j", "q", "Q", "q r"]))
     found = jaccard_components(documents(spark, rows), Similarity(width=2, percent=50))
