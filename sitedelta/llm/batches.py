@@ -14,6 +14,7 @@ from sitedelta.llm.arrays import offsets_of, opens_run
 
 PORTION_BYTES = 1 << 20
 ID = ("doc_id",)
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 TextFunction = Callable[[pa.Array], Sequence]
 
@@ -40,6 +41,17 @@ def text_portions(
             yield batch[start:end], texts[start:end]
 
 
+def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of a few megabytes, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With texts, each task would hold several buffers of 64 MB
+    outside the heap. The setting stays on the session, where it changes no result.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(
     docs: DataFrame,
     prepare: Callable[[], TextFunction],
@@ -65,4 +77,4 @@ def map_texts(
             yield pa.record_batch([*rows.select(kept).columns, *new], names=names)
 
     schema = StructType([*docs.select(*kept).schema, *added])
-    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(run, schema)
+    return map_batches(docs.select(*dict.fromkeys([*kept, "text"])), run, schema)

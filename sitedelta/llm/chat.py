@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitedelta.llm import arrays
-from sitedelta.llm.batches import text_portions
+from sitedelta.llm.batches import map_batches, text_portions
 from sitedelta.llm.vocabularies import byte_tokenizer
 from sitedelta.operators.skew import join_lookup
 from sitedelta.sources.scratch import materialize
@@ -93,7 +93,7 @@ def _stream(
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    return table.mapInArrow(run, schema)
+    return map_batches(table, run, schema)
 
 
 def _with_blocks(turns: DataFrame, block_turns: int) -> DataFrame:

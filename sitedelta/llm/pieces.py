@@ -20,14 +20,13 @@ from pyspark.sql.types import StructType
 
 from sitedelta.llm import arrays
 from sitedelta.llm.agenda import Merges
-from sitedelta.llm.batches import ID, TextFunction, map_texts
+from sitedelta.llm.batches import ID, TextFunction, map_batches, map_texts
 from sitedelta.llm.vocabularies import PIECE_MODEL, read_vocabulary
 from sitedelta.llm.words import code_points
 
 SPACE_MARK = "▁"
 _CODE_POINTS = 0x110000
 _PORTION_BYTES = 2 << 20
-_ROWS_PER_DECODE = 512
 # Tells BPE from other model types, and shows any normalisation beyond marking spaces.
 _PROBE = " A  ﬁne\u00a0probe:\tunbelievably hyperparameterised 1234 \U0001f9ea\n"
 
@@ -73,6 +72,8 @@ class PieceCodec:
 
         if self.encode([_PROBE]).to_pylist() != [library.encode(_PROBE)]:
             raise ValueError("The model must be BPE with byte fallback and no normalisation")
+        # These tables are quicker to build again in a task than to send there.
+        del self._lookups
 
     @cached_property
     def _lookups(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,10 +194,8 @@ def decode_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_DECODE):
-                rows = batch.slice(start, _ROWS_PER_DECODE)
-                texts = pa.array(codec.decode(rows["ids"]), pa.string())
-                yield rows.select(kept).append_column("text", texts)
+            texts = pa.array(codec.decode(batch["ids"]), pa.string())
+            yield batch.select(kept).append_column("text", texts)
 
     schema = StructType([*encoded.select(*kept).schema]).add("text", "string")
-    return encoded.select(*kept, F.array_compact("ids").alias("ids")).mapInArrow(run, schema)
+    return map_batches(encoded.select(*kept, F.array_compact("ids").alias("ids")), run, schema)

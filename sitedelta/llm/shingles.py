@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sitedelta.llm import arrays
-from sitedelta.llm.batches import text_portions
+from sitedelta.llm.batches import map_batches, text_portions
 from sitedelta.llm.words import spaced_words, utf8_bytes
 from sitedelta.operators.skew import shares
 
@@ -86,5 +86,5 @@ def private_shingles(owned: DataFrame, width: int, total_shingles: int) -> DataF
         return pa.table({"owner": np.sort(owners[order[opens & np.append(opens[1:], True)]])})
 
     schema = "bucket long, prints array<int>, owners array<long>"
-    dealt = owned.select("owner", "text").mapInArrow(deal, schema)
+    dealt = map_batches(owned.select("owner", "text"), deal, schema)
     return dealt.groupBy("bucket").applyInArrow(alone, "owner long")
