@@ -9,6 +9,8 @@
    counts only in the group of its first common shingle, and so exactly once.
 4. A large group is cut into blocks. For each pair of blocks, one is stored in a trie that the
    other one walks. Only counts and a spanning forest come back, never the pairs.
+5. Where links need not be counted, the blocks of a crowded group first meet only their neighbours.
+   The largest component that this finds is then never compared with itself again.
 """
 
 from dataclasses import dataclass
@@ -29,6 +31,8 @@ from sitedelta.sources.scratch import materialize
 
 # A set weighs at least so many tokens in a block, which bounds the number of sets there.
 _LEAST_LOAD = 256
+# With no more blocks than this, meeting all of them costs a set no more than meeting its neighbours.
+_FEW_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -127,35 +131,90 @@ def _with_leaders(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     ).drop("shape", "pooled")
 
 
-def _tiles(ordered: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set once for every pair of blocks that it must be compared in.
+def _routes(leaders: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``anchor`` of each group that a set goes to, and the ``leading`` tokens that send it.
 
     A token's group is named after the smallest set that has it in its prefix. Near copies thus
     share a few groups, instead of one for each of their many prefix tokens.
     """
-    prefixes = ordered.select(
+    prefixes = leaders.select(
         "set_id",
         F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD)).alias("load"),
         F.explode(F.slice("tokens", 1, "prefix")).alias("token"),
     )
     smallest = F.min("set_id").alias("anchor")
     anchors = prefixes.groupBy("token").agg(smallest, F.count("*").alias("n"))
-    routes = materialize(
+    return materialize(
         join_lookup(prefixes, anchors.where(F.col("n") > 1).drop("n"), ["token"])
         .repartition("set_id")
         .groupBy("anchor", "set_id", "load")
         .agg(F.collect_list("token").alias("leading"))
     )
-    needed = F.least(F.ceil(F.sum("load") / similarity.block_tokens), F.count("*"))
-    large = routes.groupBy("anchor").agg(needed.alias("blocks")).where(F.col("blocks") > 1)
-    blocks = F.coalesce("blocks", F.lit(1))
+
+
+def _blocks_for(load: Column, n_sets: Column, similarity: Similarity) -> Column:
+    return F.least(F.ceil(load / similarity.block_tokens), n_sets)
+
+
+def _in_blocks(routes: DataFrame, similarity: Similarity, neighbours_only: bool) -> DataFrame:
+    """Add each route's ``block``, and the ``first`` and ``last`` of the blocks that it meets."""
+    block, blocks, crowded = F.col("block"), F.col("blocks"), F.col("crowded")
+    needed = _blocks_for(F.sum("load"), F.count("*"), similarity)
+    large = routes.groupBy("anchor").agg(needed.alias("blocks")).where(blocks > 1)
+    reach = F.when(crowded, 1).otherwise(blocks)
     return (
         join_lookup(routes, large, ["anchor"], "left")
-        .join(ordered, "set_id")
+        .withColumn("blocks", F.coalesce(blocks, F.lit(1)))
         .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("crowded", (blocks > _FEW_BLOCKS) & F.lit(neighbours_only))
+        .withColumn("first", F.greatest(block - reach, F.lit(0)))
+        .withColumn("last", F.least(block + reach, blocks - 1))
+    )
+
+
+def _around_cores(crowded: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """New blocks in which every pair of a group meets, unless both lie in the group's core.
+
+    The core is the group's largest component so far. A link within it would join nothing new.
+    """
+    root, load, n = F.col("root"), F.col("load"), F.col("n")
+    routes = crowded.select("anchor", "set_id", load, "leading").join(roots, "set_id", "left")
+    routes = routes.withColumn("root", F.coalesce(root, "set_id"))
+    groups = (
+        routes.groupBy("anchor", root)
+        .agg(F.sum(load).alias("load"), F.count("*").alias("n"))
+        .groupBy("anchor")
+        .agg(
+            F.max(F.struct(load, n, root)).alias("core"),
+            F.sum(load).alias("load"),
+            F.sum(n).alias("n"),
+        )
+    )
+    core, inner, outer = F.col("core"), F.col("inner_blocks"), F.col("outer_blocks")
+    layouts = groups.select(
+        "anchor",
+        core["root"].alias("core"),
+        _blocks_for(core["load"], core["n"], similarity).alias("inner_blocks"),
+        _blocks_for(load - core["load"], n - core["n"], similarity).alias("outer_blocks"),
+    )
+    in_core, lot = root == core, F.xxhash64("set_id")
+    return join_lookup(routes, layouts.where(outer > 0), ["anchor"]).withColumns(
+        {
+            "block": F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)),
+            "first": F.lit(0),
+            "last": F.when(in_core, outer).otherwise(outer + inner) - 1,
+        }
+    )
+
+
+def _tiles(leaders: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each set once for every pair of blocks that it must be compared in."""
+    return (
+        placed.select("anchor", "set_id", "leading", "block", "first", "last")
+        .join(leaders, "set_id")
+        .withColumn("other", F.explode(F.sequence("first", "last")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("load", "prefix", "blocks", "other")
+        .drop("prefix", "first", "last", "other")
     )
 
 
@@ -184,10 +243,38 @@ def join_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"set_id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
-def _class_verdicts(classes: DataFrame, sets: DataFrame, forest: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of each class, under its ``digest``."""
+def _roots(forest: DataFrame) -> DataFrame:
     edges = forest.where(F.col("set_id") != F.col("root")).select("set_id", "root")
-    roots = component_roots(edges.toDF("node", "parent")).withColumnRenamed("node", "leader")
+    return component_roots(edges.toDF("node", "parent")).withColumnRenamed("node", "set_id")
+
+
+def _link(sets: DataFrame, similarity: Similarity, every_link: bool) -> tuple[DataFrame, DataFrame]:
+    """What the tiles found for the leaders, and the ``root`` of each that is not one itself."""
+
+    def join(tile: pa.Table) -> pa.Table:
+        return join_tile(tile, similarity.percent)
+
+    def search(placed: DataFrame) -> DataFrame:
+        tiles = _tiles(leaders, placed).groupBy("anchor", "low", "high")
+        return materialize(tiles.applyInArrow(join, "set_id long, root long, links long"))
+
+    leaders = sets.where(F.col("leader") == F.col("set_id")).drop("leader", "twin_links")
+    placed = _in_blocks(_routes(leaders, similarity), similarity, neighbours_only=not every_link)
+    forest, crowded = search(placed), placed.where("crowded")
+    roots = _roots(forest)
+    if crowded.isEmpty():
+        return forest, roots
+    more = search(_around_cores(crowded, roots, similarity))
+    if more.isEmpty():
+        return forest, roots
+    return forest.union(more), _roots(roots.unionByName(more.drop("links")))
+
+
+def _class_verdicts(
+    classes: DataFrame, sets: DataFrame, forest: DataFrame, roots: DataFrame
+) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of each class, under its ``digest``."""
+    roots = roots.withColumnRenamed("set_id", "leader")
     links = forest.groupBy(F.col("set_id").alias("leader")).agg(F.sum("links").alias("links"))
     outcomes = join_lookup(sets, links.join(roots, "leader", "left"), ["leader"], "left").select(
         "set_id",
@@ -206,7 +293,9 @@ def _class_verdicts(classes: DataFrame, sets: DataFrame, forest: DataFrame) -> D
     return join_lookup(rooted, names, ["root"]).select("digest", "component_id", "n_links")
 
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
     The component is named after the smallest id reachable by links, and a similarity exactly at the
@@ -216,30 +305,26 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     Shingles are compared by 56-bit hashes. Exact copies and twins cost linear work. Counting the
     links among n otherwise different near copies takes n squared, spread over bounded tasks.
+    Without ``count_links`` there is no ``n_links``, and the same components take linear work for
+    such a crowd: only the sets outside it are compared with all others of their group.
     """
 
     def describe(texts: pa.Array) -> list:
         return describe_sets(texts, similarity.width)
 
-    def join(tile: pa.Table) -> pa.Table:
-        return join_tile(tile, similarity.percent)
-
     keyed = docs.select(row_key().alias("key"), "text")
     described = map_texts(keyed, lambda: describe, "n_shingles long, digest binary", ["key"])
     members = materialize(described)
     classes = _open_classes(docs, members, similarity)
     sets = _with_leaders(_ordered_sets(docs, classes, similarity), similarity)
-    leaders = sets.where(F.col("leader") == F.col("set_id")).drop("leader", "twin_links")
-    tiles = _tiles(leaders, similarity)
-    schema = "set_id long, root long, links long"
-    forest = materialize(tiles.groupBy("anchor", "low", "high").applyInArrow(join, schema))
-    verdicts = _class_verdicts(classes, sets, forest)
-    return join_lookup(members, verdicts, ["digest"], "left").select(
+    verdicts = _class_verdicts(classes, sets, *_link(sets, similarity, count_links))
+    components = join_lookup(members, verdicts, ["digest"], "left").select(
         "key.doc_id",
         "n_shingles",
         F.coalesce("component_id", "key.doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return components if count_links else components.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -248,7 +333,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that repeat such an id with one text, the least by its columns stays; other texts under
     that id stay too. A row without an id cannot be told from another and always stays.
     """
-    components = jaccard_components(docs, similarity).where(F.col("doc_id").isNotNull())
+    components = jaccard_components(docs, similarity, count_links=False)
+    components = components.where(F.col("doc_id").isNotNull())
     is_first = F.max(F.col("doc_id") == F.col("component_id")).alias("is_first")
     verdicts = components.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
     singled_out = materialize(verdicts.where(~F.col("is_first") | (F.col("rows") > 1)))

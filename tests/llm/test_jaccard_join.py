@@ -1,6 +1,7 @@
 """The trie, the components and the whole join, against comparisons of all pairs."""
 
 import random
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -99,6 +100,29 @@ def test_a_huge_group_filled_from_one_form_is_compared_once(spark):
     assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 19_999, 20_000)])
 
 
+def test_links_between_distant_blocks_are_found_without_counting(spark):
+    rows = families()
+    with mock.patch.object(jaccard_join, "_roots", wraps=jaccard_join._roots) as roots:
+        found = jaccard_components(documents(spark, rows), Similarity(block_tokens=600), False)
+    assert roots.call_count == 2
+    assert_rows(found, [row[:3] for row in brute_force_components(rows)])
+
+
+def test_a_crowd_of_different_near_copies_is_dropped_in_linear_work(spark):
+    words = prose(7, 200).split(" ")
+    texts = [
+        " ".join("x" if at in places else word for at, word in enumerate(words))
+        for places in combinations(range(5, 195, 5), 2)
+    ]
+    with mock.patch.object(jaccard_join, "_tiles", wraps=jaccard_join._tiles) as tiles:
+        docs = documents(spark, list(enumerate(texts)))
+        kept = drop_near_duplicates(docs, Similarity(block_tokens=6000))
+    assert_rows(kept.select("doc_id"), [(0,)])
+    routes = tiles.call_args_list[0].args[1]
+    copies = sum(jaccard_join._tiles(*call.args).count() for call in tiles.call_args_list)
+    assert routes.agg(F.max("blocks")).first()[0] > 25 and copies <= 3 * routes.count()
+
+
 def test_other_widths_and_a_similarity_exactly_at_the_threshold(spark):
     rows = list(enumerate(["a b c", "a b c d e", "a b c d e f g h i j", "q", "Q", "q r"]))
     found = jaccard_components(documents(spark, rows), Similarity(width=2, percent=50))
