@@ -4,6 +4,9 @@ Both sides become templates with typed placeholders, and their windows are hash-
 one offset form a passage, which counts only if its slots were refilled consistently: a name that
 became another must have become that one throughout. Windows are also joined as plain lower-case
 words, so a copy whose capitals were changed is caught too.
+
+What a document shares with the benchmark is its excerpt. Each distinct excerpt is compared once, so
+boilerplate that many documents share with many items does not pair all of them with each other.
 """
 
 from collections.abc import Sequence
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sitedelta.llm import arrays, slots
 from sitedelta.llm.batches import map_texts
-from sitedelta.llm.lookups import packed, row_key
+from sitedelta.llm.lookups import packed, row_key, wide_hash
 from sitedelta.operators.skew import join_lookup
 from sitedelta.sources.scratch import materialize
 
@@ -119,20 +122,33 @@ def _consistency(pairs: Column) -> Column:
     return 1 - (forked + fused) / F.greatest(distinct(slots.NUMBER, "at"), F.lit(1))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row for each document ``key`` and each benchmark item that has leaked into it.
+def _excerpts(docs: DataFrame, asked: DataFrame, matching: Matching) -> DataFrame:
+    """The ``windows`` that each document shares with any item, and their digest ``excerpt``.
 
-    It has the ``item_id``, its ``matched_words`` and their ``coverage``, whether the passage was
-    ``reparameterised``, and its ``start`` and ``end`` in code points. An item shorter than a window
-    must match whole; one that is null or under ``min_literals`` words matches nothing. Repeated
-    rows on either side count once.
+    Places count from the first of them, which lies at the code point ``origin``, so the digest does
+    not depend on what comes before or after.
     """
-    all_widths = range(min(matching.min_literals, matching.window), matching.window + 1)
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    asked = _windows(items, all_widths, matching)
+
+    def moved(window: Column) -> Column:
+        span = ((window[name] - F.col("origin")).alias(name) for name in ("start", "end"))
+        said = (window[name].alias(name) for name in ("hash", "words"))
+        return F.struct((window["at"] - F.col("first_word")).alias("at"), *said, *span)
+
     count, widths = asked.agg(F.count("*"), F.collect_set(F.size("words"))).first()
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(asked, count))
     found = _windows(docs, widths or [matching.window], matching, bloom)
+    windows = F.sort_array(F.collect_set(F.struct("at", "hash", "words", "start", "end")))
+    return materialize(
+        join_lookup(found, asked.select("hash").distinct(), ["hash"], "semi")
+        .groupBy("key")
+        .agg(windows.alias("own"), F.min("at").alias("first_word"), F.min("start").alias("origin"))
+        .select("key", "origin", F.transform("own", moved).alias("windows"))
+        .withColumn("excerpt", wide_hash("windows"))
+    )
+
+
+def _leaks(excerpts: DataFrame, asked: DataFrame, matching: Matching) -> DataFrame:
+    """One row for each distinct ``excerpt`` and each benchmark item that has leaked into it."""
 
     def pair(word: Column, step: Column) -> Column:
         return F.struct(
@@ -142,13 +158,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
             word.alias("found"),
         )
 
+    found = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
     pairs = F.col("pairs")
     span = F.min("start").alias("start"), F.max("end").alias("end")
     passages = (
         join_lookup(found, asked.select("hash", F.struct("*").alias("item")), ["hash"])
         .withColumn("pair", F.explode(F.transform("words", pair)))
         .groupBy(
-            "key",
+            "excerpt",
             F.col("item.key").alias("item_key"),
             F.col("item.n_words").alias("item_words"),
             F.col("at") - F.col("item.at"),
@@ -160,7 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     matched, coverage = F.col("matched_words"), F.col("matched_words") / F.col("item_words")
     return (
         passages.withColumn("at", F.explode(pairs["at"]))
-        .groupBy("key", "item_key", "item_words")
+        .groupBy("excerpt", "item_key", "item_words")
         .agg(
             F.size(F.collect_set("at")).alias("matched_words"),
             F.max("refilled").alias("reparameterised"),
@@ -168,7 +185,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         )
         .where((matched >= matching.min_words) | (coverage >= matching.min_coverage))
         .withColumns({"item_id": F.col("item_key.doc_id"), "coverage": coverage})
-        .select("key", "item_id", matched, "coverage", "reparameterised", "start", "end")
+        .select("excerpt", "item_id", matched, "coverage", "reparameterised", "start", "end")
+    )
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """One row for each document ``key`` into which items have leaked, with their number.
+
+    For the best covered item it has the ``item_id``, its ``matched_words`` and their ``coverage``,
+    whether the passage was ``reparameterised``, and its ``start`` and ``end`` in code points. An
+    item shorter than a window must match whole; one that is null or under ``min_literals`` words
+    matches nothing. Repeated rows on either side count once.
+    """
+    all_widths = range(min(matching.min_literals, matching.window), matching.window + 1)
+    items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
+    asked = _windows(items, all_widths, matching)
+    excerpts = _excerpts(docs, asked, matching)
+    leaks = _leaks(excerpts, asked, matching)
+    worst = F.min_by(F.struct(*leaks.columns[1:]), F.struct(-F.col("coverage"), "item_id", "start"))
+    verdicts = leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), worst.alias("worst"))
+    return (
+        join_lookup(excerpts.drop("windows"), verdicts, ["excerpt"])
+        .select("key", "origin", "n_items", "worst.*")
+        .withColumns({name: F.col("origin") + F.col(name) for name in ("start", "end")})
+        .drop("origin")
     )
 
 
@@ -181,14 +221,12 @@ def flag_contamination(
     nulls for it. Each row is judged by its own text, also if its id is null or repeated.
     """
     leaks = find_leaks(docs, benchmark, matching)
-    worst = F.min_by(F.struct(*leaks.columns[1:]), F.struct(-F.col("coverage"), "item_id", "start"))
-    verdicts = leaks.groupBy("key").agg(F.count("*").alias("n_items"), worst.alias("worst"))
     keys = materialize(docs.select(row_key().alias("key")))
-    return join_lookup(keys, verdicts, ["key"], "left").select(
+    return join_lookup(keys, leaks, ["key"], "left").select(
         "key.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        "worst.*",
+        *leaks.drop("key", "n_items").columns,
     )
 
 
@@ -196,5 +234,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The documents, with all their columns, into which no benchmark item has leaked."""
-    leaked = find_leaks(docs, benchmark, matching).select("key").distinct()
+    leaked = find_leaks(docs, benchmark, matching).select("key")
     return join_lookup(packed(docs), leaked, ["key"], "anti").select("row.*")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sitedelta.llm import arrays
 from sitedelta.llm.batches import map_texts
 from sitedelta.llm.components import component_roots
-from sitedelta.llm.lookups import packed, row_key
+from sitedelta.llm.lookups import packed, row_key, wide_hash
 from sitedelta.llm.prefix_tree import PrefixTree, Probes
 from sitedelta.llm.shingles import SHINGLE_BITS, describe_sets, private_shingles, shingle_sets
 from sitedelta.operators.skew import join_lookup
@@ -31,7 +31,7 @@ from sitedelta.sources.scratch import materialize
 
 # A set weighs at least so many tokens in a block, which bounds the number of sets there.
 _LEAST_LOAD = 256
-# With no more blocks than this, meeting all of them costs a set no more than meeting its neighbours.
+# Up to so many blocks, meeting all of them costs a set no more than meeting its neighbours.
 _FEW_BLOCKS = 3
 
 
@@ -107,8 +107,8 @@ def _ordered_sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -
         .join(classes.select("set_id", "n_shingles", "weight"), "set_id")
         .withColumn("prefix", (F.size("tokens") - _least_overlap(similarity) + 1).cast("int"))
     )
-    halves = (F.xxhash64(F.lit(half), "n_shingles", "tokens").alias(half) for half in "ab")
-    return materialize(ordered.where(F.col("prefix") > 0).withColumn("shape", F.struct(*halves)))
+    shape = wide_hash("n_shingles", "tokens")
+    return materialize(ordered.where(F.col("prefix") > 0).withColumn("shape", shape))
 
 
 def _with_leaders(ordered: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,6 +9,11 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def wide_hash(*columns: str) -> Column:
+    """Two 64-bit hashes of the columns, enough to tell apart the values of any corpus."""
+    return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in "ab"))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Each document as its ``key`` and one struct ``row``, so that no column name can clash."""
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))

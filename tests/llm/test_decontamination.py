@@ -1,8 +1,9 @@
 """Leaks of benchmark questions. All questions and names are made up for the tests."""
 
 import re
+from unittest import mock
 
-from sitedelta.llm import queries
+from sitedelta.llm import decontamination, queries
 from sitedelta.llm.decontamination import drop_contaminated, flag_contamination
 from tests.checks import assert_rows
 from tests.llm.corpus import documents, prose, stored_rows
@@ -64,6 +65,18 @@ def test_odd_rows_and_items_are_judged_by_their_own_text(spark, rows, as_if_larg
     assert_rows(drop_contaminated(docs, asked), documents(spark, rows).collect())
 
 
+def test_a_preamble_of_many_items_and_documents_is_compared_once(spark):
+    preamble = "read the question with care and then choose the best of the answers given below"
+    asked = benchmark(spark, *((n, f"{preamble} {prose(n, 5 + n)}") for n in range(200)))
+    rows = [(n, f"{prose(1000 + n, n % 40)} {preamble} also{n}") for n in range(2000)]
+    with mock.patch.object(decontamination, "_leaks", wraps=decontamination._leaks) as compared:
+        found = flag_contamination(documents(spark, rows), asked)
+    assert compared.call_args.args[0].select("excerpt").distinct().count() == 1
+    starts = ((n, text.index(preamble)) for n, text in rows)
+    expected = [(n, 200, 0, start, start + len(preamble)) for n, start in starts]
+    assert_rows(found.select("doc_id", "n_items", "item_id", "start", "end"), expected)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(documents(spark, [(1, ASKED)]), benchmark(spark)).count() == 1
 
