@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitedelta.functions.clock import seconds, slot_day, time_slot
 from sitedelta.functions.ids import ID_TYPE, id_digits
+from sitedelta.jobs.parallel import run_together
 from sitedelta.operators.sieve import sieve, within_ranges
 from sitedelta.operators.skew import grid_join
 from sitedelta.settings import SESSION_TIMEOUT_SEC
@@ -81,14 +82,19 @@ def track_landing_redirects(
     result = result_table(spark, output, key_buckets)
     slicing = landings.by_day_and_key(slot_day(F.col("slot"), window_sec), "digits")
 
-    def waiting(table: IncrementalTable, other: IncrementalTable) -> DataFrame:
-        return sieve(table.read(other.last_slices), other.read_last(), _MATCH_KEY)
+    def store(table: IncrementalTable, rows: DataFrame, batch_id: int) -> None:
+        if is_pending(table, batch_id):
+            table.commit(rows, batch_id, slicing)
 
     def add_matches(batch_id: int) -> None:
-        found = _redirects(landings.read_last(), waiting(sightings, landings), window_sec)
+        new_visits = landings.read_last()
+        their_hits = sieve(sightings.read(landings.last_slices), new_visits, _MATCH_KEY)
+        found = _redirects(new_visits, their_hits, window_sec)
         with batch_scratch(spark) as folder:
             if result.exists:
-                late = _redirects(waiting(landings, sightings), sightings.read_last(), window_sec)
+                new_hits = sightings.read_last()
+                their_visits = sieve(landings.read(sightings.last_slices), new_hits, _MATCH_KEY)
+                late = _redirects(their_visits, new_hits, window_sec)
                 found = write_table(found.union(late), f"{folder}/found")
                 known = result.read(result.slices_in_buckets_of(found, *_VISIT_KEY))
                 known = known.where(within_ranges(found, "visit_id"))
@@ -98,10 +104,11 @@ def track_landing_redirects(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         is_visit = F.col("visit_id").isNotNull()
-        if is_pending(landings, batch_id):
-            landings.commit(_landings(batch.where(is_visit), window_sec), batch_id, slicing)
-        if is_pending(sightings, batch_id):
-            sightings.commit(_sightings(batch.where(~is_visit), window_sec), batch_id, slicing)
+        run_together(
+            spark,
+            lambda: store(landings, _landings(batch.where(is_visit), window_sec), batch_id),
+            lambda: store(sightings, _sightings(batch.where(~is_visit), window_sec), batch_id),
+        )
         if is_pending(result, batch_id):
             add_matches(batch_id)
 
