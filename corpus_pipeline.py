@@ -14,7 +14,7 @@ from sitedelta.llm.pieces import encode_documents
 from sitedelta.llm.quality import score_quality
 from sitedelta.llm.queries import quality_model
 from sitedelta.plans.shop import load
-from sitedelta.sources.scratch import materialize
+from sitedelta.sources.scratch import Relay
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -66,8 +66,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages, storing each as Parquet in the shared folder before the next reads it."""
-    docs = load(spark, sf_dir, "documents")
+    """Apply all stages, storing each as Parquet in the shared folder before the next reads it.
+
+    A stage's table is freed once the next one is stored, so at most two of them exist at a time.
+    """
+    docs, relay = load(spark, sf_dir, "documents"), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = relay.store(stage(spark, docs, sf_dir))
     return docs
