@@ -158,3 +158,46 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
         .select(*keys, "head.*", "run", F.lit(True).alias("borrowed"))
     )
     return runs.withColumn("borrowed", F.lit(False)).unionByName(heads)
+
+
+def running_totals(
+    rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Add, for each named amount, its sum over the rows of the key up to and including this one.
+
+    An amount of 1 numbers the rows. Amounts must not be null; keys may be. An ordinary key is one
+    window, and the hot ones are shared out as by ``running_totals_in_ranges``.
+    """
+    if not hot:
+        return _add_up(rows, hot.keys, order, amounts)
+    split = running_totals_in_ranges(rows.where(hot.is_hot), hot.keys, order, **amounts)
+    return _add_up(rows.where(~hot.is_hot), hot.keys, order, amounts).unionByName(split)
+
+
+def running_totals_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """The same sums for keys of any size, whose rows are cut into even, ordered runs.
+
+    Each run is added up on its own and starts from the total of the key's earlier runs.
+    """
+    ranged = rows.repartitionByRange(shares(rows.sparkSession), *keys, *order)
+    run = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("number"))
+    runs = materialize(ranged.withColumn("run", run))
+    sums = runs.groupBy("run").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    so_far = Window.partitionBy("run.key").orderBy("run.number")
+    earlier = ((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in amounts)
+    carried = sums.select("run", F.struct(*earlier).alias("carried"))
+    added = _add_up(runs.join(carried, "run"), ["run"], order, amounts)
+    totals = {
+        name: (F.col(name) + F.col("carried")[name]).cast(added.schema[name].dataType)
+        for name in amounts
+    }
+    return added.withColumns(totals).drop("run", "carried")
+
+
+def _add_up(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: dict[str, Column]
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and its whole path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -40,9 +46,10 @@ def fingerprint(spark: SparkSession, location: str) -> str:
 
 
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
-    """Give a file a name that is not yet taken."""
+    """Give a file or folder a name that is not yet taken, making the folders above it."""
     file_system, path = _resolve(spark, location)
     _, new_path = _resolve(spark, new_location)
+    file_system.mkdirs(new_path.getParent())
     if file_system.exists(new_path) or not file_system.rename(path, new_path):
         raise FileExistsError(f"Cannot rename {location} to {new_location}")
 

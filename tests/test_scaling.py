@@ -11,7 +11,7 @@ from sitedelta.jobs import metrics
 from sitedelta.operators import sieve, skew
 from sitedelta.operators.skew import HotKeys
 from sitedelta.plans import audience, goals, navigation
-from sitedelta.sources import files, scratch, tables
+from sitedelta.sources import buckets, files, scratch, tables
 from tests.checks import assert_matches_sql, assert_rows
 
 
@@ -55,6 +55,28 @@ def test_successors_of_a_hot_key_equal_those_of_one_window(skewed):
     assert_rows(found, skewed.distinct().withColumn("next", following).collect())
 
 
+def test_running_totals_of_a_hot_null_key_equal_those_of_one_window(skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    so_far = Window.partitionBy("key").orderBy("item").rowsBetween(Window.unboundedPreceding, 0)
+    hot = HotKeys.measure(rows, ["key"])
+    found = skew.running_totals(rows, hot, ["item"], number=F.lit(1), total=F.col("item"))
+    expected = rows.select("*", F.count("*").over(so_far), F.sum("item").over(so_far))
+    assert hot and "run" in plan_of(found)
+    assert_rows(found, expected.collect())
+
+
+def test_a_bucketed_table_is_reopened_grouped_and_sorted(spark, skewed, tmp_path):
+    path = f"{tmp_path}/it's here"
+    buckets.write_buckets(skewed, path, 5, ["key"], ["item"])
+    stored = buckets.read_buckets(spark.newSession(), path)
+    ranked = stored.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy("item")))
+    assert not re.search("Exchange|Sort ", plan_of(ranked))
+    assert_rows(ranked.drop("rank"), skewed.collect())
+    assert spark.read.parquet(path).count() == 60_000 and not spark.catalog.listTables()
+    with pytest.raises(FileExistsError):
+        buckets.write_buckets(skewed, path, 5, ["key"])
+
+
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_k_below_and_above_the_limit_that_spark_plans_for(spark, k):
     rows = spark.range(50_000).withColumn("key", F.lit("a"))
