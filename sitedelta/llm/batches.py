@@ -1,7 +1,7 @@
 """Running array code over the texts of a table, a bounded portion at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from sitedelta.llm.arrays import offsets_of, opens_run
 PORTION_BYTES = 1 << 20
 ID = ("doc_id",)
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+_ROWS_PER_BATCH = 256
 
 TextFunction = Callable[[pa.Array], Sequence]
 
@@ -52,6 +53,22 @@ def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> Dat
     return rows.mapInArrow(run, schema)
 
 
+def map_rows(
+    table: DataFrame,
+    make_rows: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]],
+    schema: StructType,
+) -> DataFrame:
+    """The rows that ``make_rows`` yields for each partition, handed back a few at a time."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = make_rows(batches)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return map_batches(table, run, schema)
+
+
 def map_texts(
     docs: DataFrame,
     prepare: Callable[[], TextFunction],

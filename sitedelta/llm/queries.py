@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitedelta.llm.additive_model import AdditiveModel
+from sitedelta.llm.conversation_trie import PrefixTrie
 from sitedelta.llm.credentials import STRONG_KINDS, find_credentials
 from sitedelta.llm.decontamination import flag_contamination
+from sitedelta.llm.digests import EMPTY_SHA256, id_list_digests
 from sitedelta.llm.host_rules import apply_host_rules
 from sitedelta.llm.jaccard_join import jaccard_components
 from sitedelta.llm.licenses import scan_licenses
+from sitedelta.llm.line_dedup import deduplicate_lines
 from sitedelta.llm.pieces import encode_documents
 from sitedelta.llm.quality import is_held_out, score_quality, train_quality_model
+from sitedelta.llm.search import search
 from sitedelta.llm.sharding import shard_documents
 from sitedelta.llm.token_counts import length_histogram, token_lengths
 from sitedelta.plans.shop import load
@@ -104,3 +108,67 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Every node with a digest of the conversations that end there. A byte counts as one token."""
+    node = ["conv_id", "depth"]
+    digested = trie.nodes.join(id_list_digests(trie.endings, node, "member"), node, "left")
+    digested = digested.fillna(EMPTY_SHA256, ["sha256"])
+    return digested.withColumnsRenamed({"saved_bytes": "saved_tokens", "sha256": "ends_sha256"})
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item, and list its 20 best."""
+    return search(*(load(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERMS = rf"""unnest(regexp_extract_all(
+    {_LOWER.format("text")}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BEST_MATCHES_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY doc_id, term
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM postings),
+scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * docs // terms))))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} FROM benchmark) JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop from every document the lines that an earlier one has, and digest what is left."""
+    cleaned = deduplicate_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
+
+
+KEPT_LINES_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(every, 1) AS line_no, unnest(every) AS line
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS every FROM documents)
+),
+keyed AS (
+    SELECT *, regexp_replace({_LOWER.format("line")}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS key
+    FROM lines
+),
+judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), ''))
+        AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

@@ -1,8 +1,11 @@
 """Small corpora for the tests. Every text, the damaged ones too, is made up for them."""
 
+import hashlib
 import random
 import re
+from collections import defaultdict
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -24,7 +27,8 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for columns of their own.
 CLASHING = """key row size shard slot range host words windows score predicted n_tokens ids decoded
-    spans part start end matches digest owner component_id n_shingles features label wide""".split()
+    spans part start end matches digest owner component_id n_shingles features label wide
+    a b lines dropped batch n_lines query queries rank""".split()
 
 
 def prose(seed, n_words):
@@ -68,8 +72,42 @@ def stored_rows(data_dir, name, *columns):
     return list(zip(*(table[column].to_pylist() for column in columns)))
 
 
+def sql_rows(statement, data_dir):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return database.sql(statement).fetchall()
+
+
+def ascii_lower(text):
+    return re.sub("[A-Z]+", lambda run: run[0].lower(), text or "")
+
+
+def plain_trie(conversations):
+    """The report on every node, from a dictionary of each id's list of ``(role, text)``."""
+    numbers, members, ends, depths = {}, defaultdict(list), defaultdict(list), {0: 0}
+    for conv_id, turns in sorted(conversations.items()):
+        node = 0
+        members[node].append(conv_id)
+        for depth, turn in enumerate(turns, start=1):
+            node = numbers.setdefault((node, *turn), len(numbers) + 1)
+            members[node].append(conv_id)
+            depths[node] = depth
+        ends[node].append(str(conv_id))
+    edges = {0: (None, "", "")} | {node: edge for edge, node in numbers.items()}
+    below = defaultdict(list)
+    for node in sorted(members, reverse=True):
+        (parent, _, text), own = edges[node], members[node]
+        leaves = sum(leaves for leaves, _ in below[node]) or 1
+        saved = (len(own) - 1) * len(text.encode()) + sum(saved for _, saved in below[node])
+        below[parent].append((leaves, saved))
+        digest = hashlib.sha256(",".join(ends[node]).encode()).hexdigest()
+        above = None if parent is None else members[parent][0]
+        yield own[0], depths[node], above, len(own), len(below[node]), leaves, saved, digest
+
+
 def shingles_of(text, width=5):
-    words = words_of(re.sub("[A-Z]+", lambda run: run[0].lower(), text or ""))
+    words = words_of(ascii_lower(text))
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
