@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sitedelta.functions.json_text import json_record, text_field
 from sitedelta.functions.prompts import render_prompt
-from sitedelta.operators.annotate import ProviderFactory, annotate, offline_provider
+from sitedelta.operators.annotate import annotate, has_insight, offline_provider
+from sitedelta.operators.calls import CallLimits, ProviderFactory
 from sitedelta.operators.findings import parse_report
 from sitedelta.sources.incremental import IncrementalTable
 from sitedelta.sources.scratch import materialize
@@ -31,21 +33,21 @@ class Advisor:
     """Whom to ask and how.
 
     The template may name any column of a finding, or ``{finding}`` for all of them as JSON.
-    Replies are stored after every ``wave_size`` calls, which is the most that a stop can waste.
+    Replies are stored after every ``wave_size`` rows, which is the most that a stop can waste.
     """
 
     provider_factory: ProviderFactory = offline_provider
     instructions: str = INSTRUCTIONS
     template: str = TEMPLATE
-    calls_per_task: int = 1
+    limits: CallLimits = CallLimits()
     wave_size: int = 250_000
 
 
 def advise(findings: DataFrame, advisor: Advisor, reply_store: str) -> DataFrame:
     """Add ``insight``, ``solution`` and a ``status`` of ``ok`` or ``failed`` to distinct findings.
 
-    Every reply and error is kept in the table at ``reply_store``, and only findings without a
-    reply there are sent. A reply counts for as long as the finding, its prompt and the
+    Each finding's last reply or error is kept in the table at ``reply_store``, and only findings
+    without a reply there are sent. A reply counts for as long as the finding, its prompt and the
     instructions stay the same. Only words are taken from it, never numbers.
     """
     values = {name: F.col(name) for name in findings.columns} | {"finding": json_record("*")}
@@ -54,7 +56,11 @@ def advise(findings: DataFrame, advisor: Advisor, reply_store: str) -> DataFrame
     requests = materialize(prompts.withColumn("request_id", request_id))
 
     replies = IncrementalTable(findings.sparkSession, reply_store)
-    _ask_for_missing(requests.select("request_id", "prompt"), advisor, replies)
+    unanswered = requests.select("request_id", "prompt")
+    if replies.exists:
+        answered = replies.read().dropna(subset=["response"])
+        unanswered = materialize(unanswered.join(answered, "request_id", "left_anti"))
+    ask_in_waves(unanswered, advisor, has_insight, _validated, replies)
     answers = replies.read().dropna(subset=["insight"]).select("request_id", "insight", "solution")
     advised = requests.join(answers, "request_id", "left")
     if failed := advised.where(F.isnull("insight")).count():
@@ -63,25 +69,27 @@ def advise(findings: DataFrame, advisor: Advisor, reply_store: str) -> DataFrame
     return advised.select(*findings.columns, status.alias("status"), "insight", "solution")
 
 
-def _ask_for_missing(requests: DataFrame, advisor: Advisor, replies: IncrementalTable) -> None:
-    if replies.exists:
-        answered = replies.read().dropna(subset=["response"])
-        requests = materialize(requests.join(answered, "request_id", "left_anti"))
+def ask_in_waves(
+    requests: DataFrame,
+    advisor: Advisor,
+    accept: Callable[[str], bool],
+    shape: Callable[[DataFrame], DataFrame],
+    outcomes: IncrementalTable,
+) -> None:
+    """Send the ``prompt`` of each stored request, and add the shaped outcomes wave by wave."""
     pending = requests.count()
-    if replies.exists and not pending:
+    if outcomes.exists and not pending:
         return
     waves = max(math.ceil(pending / advisor.wave_size), 1)
     cores = requests.sparkSession.sparkContext.defaultParallelism
     tasks = min(pending // waves // _MIN_CALLS_PER_TASK + 1, cores)
-    requests = requests.withColumn("wave", F.pmod(F.xxhash64("request_id"), waves))
+    requests = requests.withColumn("wave", F.pmod(F.xxhash64(requests.columns[0]), waves))
     if waves > 1:
         requests = materialize(requests.hint("rebalance", "wave"), split_by="wave")
+    asking = advisor.instructions, advisor.provider_factory, advisor.limits, accept, tasks
     for wave in range(waves):
-        due = requests.where(F.col("wave") == wave).drop("wave").repartition(tasks, "request_id")
-        responses = annotate(
-            due, "prompt", advisor.instructions, advisor.provider_factory, advisor.calls_per_task
-        )
-        replies.commit(_validated(responses))
+        due = requests.where(F.col("wave") == wave).drop("wave")
+        outcomes.commit(shape(annotate(due, "prompt", *asking)))
 
 
 def _validated(responses: DataFrame) -> DataFrame:

@@ -1,22 +1,31 @@
 """Asking a text provider, such as a hosted language model, about each row of a table."""
 
+import asyncio
 import json
+import re
 import sys
+import threading
+from collections import Counter, deque
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from concurrent.futures import Future
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from sitedelta.operators import calls
+from sitedelta.operators.calls import CallLimits, Provider, ProviderFactory
+
 # Ship this code with the task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A provider takes instructions and a prompt and returns the reply's text.
-Provider = Callable[[str, str], str]
-ProviderFactory = Callable[[], Provider]
+_OUTCOME = pa.schema(
+    {"status": pa.string(), "response": pa.string(), "error": pa.string(), "attempts": pa.int32()}
+)
+# Rows under way for each open call, so that those which pause between attempts idle no line.
+_ROWS_PER_CALL = 32
 
 
 def annotate(
@@ -24,35 +33,68 @@ def annotate(
     prompt_column: str,
     instructions: str,
     provider_factory: ProviderFactory,
-    calls_per_task: int = 1,
+    limits: CallLimits = CallLimits(),
+    accept: Callable[[str], bool] = bool,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Add the provider's ``response`` to each row's prompt, or the ``error`` of a failed call.
+    """Add ``status``, ``response``, ``error`` and ``attempts`` from asking about each prompt.
+
+    The provider may be a coroutine function or a blocking one, which is then called from threads.
+    A call is tried again if it fails, passes its deadline or gives a reply that ``accept`` turns
+    down; none of these stops the job. The rows are dealt to ``tasks`` tasks, by default one for
+    each core, and each makes its own provider and keeps to its share of the limits. Turn off
+    speculative execution, under which two copies of a task would each use that share.
 
-    Each task makes its own provider and keeps up to ``calls_per_task`` calls under way. Every
-    evaluation of the result calls the provider again, so store it before using it.
+    Every evaluation of the result calls the provider again, so store it before using it.
     """
+    tasks = min(tasks or rows.sparkSession.sparkContext.defaultParallelism, limits.open_calls)
+
+    def with_outcomes(batch: pa.RecordBatch, asked: list[Future]) -> pa.RecordBatch:
+        outcomes = pa.RecordBatch.from_pylist([one.result()._asdict() for one in asked], _OUTCOME)
+        names = batch.column_names + outcomes.column_names
+        return pa.record_batch(batch.columns + outcomes.columns, names)
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        provider = None
-        with ThreadPoolExecutor(calls_per_task) as pool:
+        room = threading.Semaphore(_ROWS_PER_CALL * limits.open_calls // tasks)
+        task, caller, under_way = TaskContext.get().partitionId() % tasks, None, deque()
+        with calls.event_loop() as start:
             for batch in batches:
-                provider = provider or provider_factory()
-                prompts = batch.column(prompt_column).to_pylist()
-                outcomes = list(pool.map(partial(_ask, provider, instructions), prompts))
-                for name in ("response", "error"):
-                    texts = pa.array([outcome.get(name) for outcome in outcomes], pa.string())
-                    batch = batch.append_column(name, texts)
-                yield batch
+                if caller is None:
+                    provider = start(calls.connect(provider_factory)).result()
+                    caller = calls.Caller(provider, accept, limits, task, tasks)
+                under_way.append((batch, asked := []))
+                for prompt in batch[prompt_column].to_pylist():
+                    room.acquire()
+                    asked.append(start(caller.ask(instructions, prompt)))
+                    asked[-1].add_done_callback(lambda _: room.release())
+                while under_way and all(one.done() for one in under_way[0][1]):
+                    yield with_outcomes(*under_way.popleft())
+            yield from (with_outcomes(*rest) for rest in under_way)
+
+    rows = rows.drop(*_OUTCOME.names)
+    schema = StructType([*rows.schema, *from_arrow_schema(_OUTCOME)])
+    return rows.repartition(tasks).mapInArrow(ask_all, schema)
+
+
+def _json_object(text: str) -> dict | None:
+    try:
+        value = json.loads(text, parse_int=float, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
 
-    schema = StructType(list(rows.schema)).add("response", "string").add("error", "string")
-    return rows.mapInArrow(ask_all, schema)
 
+def is_report(reply: str) -> bool:
+    """Whether all of a reply is one strict JSON object."""
+    return _json_object(reply) is not None
 
-def _ask(provider: Provider, instructions: str, prompt: str) -> dict[str, bytes]:
-    try:
-        return {"response": provider(instructions, prompt).encode()}
-    except Exception as error:
-        return {"error": f"{type(error).__name__}: {error}".encode(errors="replace")}
+
+def has_insight(reply: str) -> bool:
+    """Whether a reply is a report whose first finding has an insight."""
+    match _json_object(reply):
+        case {"analysis": [{"insight": str(insight)}, *_]}:
+            return bool(insight)
+    return False
 
 
 def offline_provider(failing_pages: tuple[str, ...] = ()) -> Provider:
@@ -74,3 +116,26 @@ def offline_provider(failing_pages: tuple[str, ...] = ()) -> Provider:
         return json.dumps({"analysis": [{"insight": insight, "solution": solution}]})
 
     return reply
+
+
+def unreliable_provider() -> Provider:
+    """An asynchronous provider for dry runs, which fails in every way that a hosted one can.
+
+    The prompt's first number decides, by its remainder of 20: 0 always hangs, 1 always fails and 2
+    always answers in prose; 3 to 5 refuse twice, 6 hangs once, and 7 to 9 answer in prose once.
+    """
+    asked = Counter()
+
+    async def reply(instructions: str, prompt: str) -> str:
+        number = int(re.search("-?[0-9]+", prompt)[0])
+        asked[number] += 1
+        case, attempt = number % 20, asked[number]
+        if case == 0 or (case == 6 and attempt == 1):
+            await asyncio.Event().wait()
+        if case == 1 or (3 <= case <= 5 and attempt <= 2):
+            raise ConnectionRefusedError(f"No answer for {number}")
+        if case == 2 or (7 <= case <= 9 and attempt == 1):
+            return "All figures look fine."
+        return f'{{"analysis":[],"id":{number}}}'
+
+    return reply

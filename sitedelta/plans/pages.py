@@ -9,6 +9,7 @@ from sitedelta.jobs.advice import Advisor
 from sitedelta.jobs.reports import page_conclusion_report, page_report
 from sitedelta.operators import clusters, profile, snapshots, verdict
 from sitedelta.operators.annotate import offline_provider
+from sitedelta.operators.calls import CallLimits
 from sitedelta.plans import sql_parts as sql
 from sitedelta.plans.shop import load
 from sitedelta.sources.scratch import scratch_folder
@@ -158,7 +159,7 @@ def records_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a report for each changed page, as a dry run in which calls about FAQ pages fail."""
-    advisor = Advisor(partial(offline_provider, failing_pages=("faq/",)))
+    advisor = Advisor(partial(offline_provider, ("faq/",)), limits=CallLimits(backoff_sec=0.02))
     return page_report(page_changes(spark, data_dir), scratch_folder(spark, "page-report"), advisor)
 
 

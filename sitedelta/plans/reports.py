@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitedelta.jobs import retries
+from sitedelta.jobs.advice import Advisor
 from sitedelta.jobs.findings import run_graded_findings
 from sitedelta.jobs.intake import take_in_replies
 from sitedelta.operators import findings
+from sitedelta.operators.annotate import unreliable_provider
 from sitedelta.plans import sql_parts as sql
 from sitedelta.plans.goals import GOAL_CHANGES_SQL
-from sitedelta.plans.shop import load, log_paths
+from sitedelta.plans.shop import OFFLINE_LIMITS, load, log_paths
 from sitedelta.plans.site import SITE_METRIC_CHANGES_SQL
 from sitedelta.sources.scratch import scratch_folder
 
@@ -67,6 +70,21 @@ FROM (SELECT *, {sql.json_of_type("reply", "OBJECT")} AS body FROM model_replies
 """
 
 
+def reply_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask an unreliable asynchronous provider again for every missing or invalid reply."""
+    advisor = Advisor(unreliable_provider, retries.INSTRUCTIONS, retries.TEMPLATE, OFFLINE_LIMITS)
+    replies = load(spark, data_dir, "model_replies")
+    return retries.retry_replies(replies, scratch_folder(spark, "retries"), advisor)
+
+
+RETRY_OUTCOMES_SQL = f"""
+SELECT reply_id, kind, coalesce(['timeout', 'error', 'invalid'][n + 1], 'ok') AS status,
+    CASE WHEN n <= 5 THEN 3 WHEN n <= 9 THEN 2 ELSE 1 END AS attempts,
+    CASE WHEN n > 2 THEN '{{"analysis":[],"id":' || reply_id || '}}' END AS new_reply
+FROM (SELECT *, (reply_id % 20 + 20) % 20 AS n FROM ({REPLY_STATUS_SQL}) WHERE status <> 'ok')
+"""
+
+
 def report_severity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every finding of the saved site reports as minor, serious or critical."""
     return findings.severity_table(load(spark, data_dir, "saved_reports"))

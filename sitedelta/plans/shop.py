@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitedelta.operators.calls import CallLimits
 from sitedelta.operators.navigation import Funnel
 from sitedelta.settings import Site
 from sitedelta.sources.tables import read_table
@@ -14,6 +15,8 @@ CHECKOUT = Funnel(
     "https://shop.example.com/checkout/cart",
     "https://shop.example.com/checkout/done",
 )
+# The unreliable offline provider answers at once or never, so there is little to wait for.
+OFFLINE_LIMITS = CallLimits(open_calls=64, calls_per_second=2000, timeout_sec=0.5, backoff_sec=0.02)
 
 
 def table_path(data_dir: str, name: str) -> str:

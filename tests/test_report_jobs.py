@@ -10,6 +10,7 @@ import pytest
 from sitedelta.jobs import advice, intake, reports
 from sitedelta.jobs.advice import Advisor
 from sitedelta.operators import findings
+from sitedelta.operators.calls import CallLimits
 from sitedelta.plans import goals, pages, site
 from sitedelta.sources.incremental import IncrementalTable
 from sitedelta.sources.reports import read_report
@@ -84,10 +85,11 @@ def test_site_report_is_one_document_that_the_dashboard_reads(spark, tmp_path):
 
 def test_failures_are_stored_and_only_unanswered_findings_are_asked_again(spark, tmp_path, caplog):
     findings, store = site_changes(spark, "fine", "down", "prose"), f"{tmp_path}/replies"
-    flaky = scripted(tmp_path / "first", {"down": None, "prose": '{"analysis": []} Enjoy!'})
+    script = {"down": None, "prose": '{"analysis": []} Enjoy!'}
+    flaky = scripted(tmp_path / "first", script, limits=CallLimits(backoff_sec=0))
     outcome = advice.advise(findings, flaky, store).select("metric", "status")
     assert_rows(outcome, [("fine", "ok"), ("down", "failed"), ("prose", "failed")])
-    assert calls(tmp_path / "first") == ["down", "fine", "prose"]
+    assert calls(tmp_path / "first") == [*["down"] * 3, "fine", *["prose"] * 3]
     assert "2 findings got no usable reply" in caplog.text
     errors = dict(IncrementalTable(spark, store).read().select("prompt", "error").collect())
     assert errors["down"] == "TimeoutError: too slow" and "not a JSON report" in errors["prose"]
@@ -100,7 +102,7 @@ def test_failures_are_stored_and_only_unanswered_findings_are_asked_again(spark,
 def test_a_stop_between_waves_wastes_no_call(spark, tmp_path, monkeypatch):
     names = [f"m{n:02}" for n in range(20)]
     findings, store = site_changes(spark, *names), f"{tmp_path}/replies"
-    advisor = scripted(tmp_path / "calls", wave_size=7, calls_per_task=3)
+    advisor = scripted(tmp_path / "calls", wave_size=7, limits=CallLimits(open_calls=3))
     commit = IncrementalTable.commit
 
     def commit_and_stop(table, rows):
