@@ -1,26 +1,38 @@
 """From a stored metric table to its stored comparison.
 
 Each comparison leaves three tables under ``output``: the ``changes``, their ``counts`` and the
-``profile`` of the table they were made from.
+``profile`` of the table they were made from. The last two are tallied while the first is written.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitedelta.jobs.parallel import run_together
 from sitedelta.operators import analysis, compare, snapshots
-from sitedelta.operators.profile import table_profile
+from sitedelta.operators.profile import profile_totals, table_profile
+from sitedelta.operators.tally import Tally
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Versions
-from sitedelta.sources.tables import read_table, write_table
+from sitedelta.sources.staging import replacing_in
+from sitedelta.sources.tables import read_table, stored_at, write_table
 
 
-def _store(changes: DataFrame, key: str, table: DataFrame, source: str, output: str) -> DataFrame:
-    stored, _ = run_together(
-        table.sparkSession,
-        lambda: write_table(changes, f"{output}/changes"),
-        lambda: write_table(table_profile(table, source), f"{output}/profile"),
-    )
-    write_table(compare.comparison_counts(stored, key), f"{output}/counts")
-    return stored
+def _store(
+    comparison: Callable[[DataFrame], DataFrame], key: str, table: DataFrame, name: str, output: str
+) -> DataFrame:
+    read = Tally(table, *profile_totals(table))
+    changes = comparison(read.rows)
+    written = compare.comparison_counts(changes, key)
+    with replacing_in(table.sparkSession, output) as staged:
+        write_table(written.rows.select(changes.columns), f"{staged}/changes")
+        profile = table_profile(table, name, totals=read.totals())
+        run_together(
+            table.sparkSession,
+            lambda: write_table(written.totals(), f"{staged}/counts"),
+            lambda: write_table(profile, f"{staged}/profile"),
+        )
+    return stored_at(changes, f"{output}/changes")
 
 
 def run_site_comparison(
@@ -32,8 +44,8 @@ def run_site_comparison(
 ) -> DataFrame:
     """Compare every numeric column of a stored ``full_metrics`` table."""
     table = read_table(spark, source, ["version"])
-    changes = compare.compare_metrics(table, [], versions, threshold)
-    return _store(changes, "metric", table, source, output)
+    comparison = partial(compare.compare_metrics, versions=versions, threshold=threshold)
+    return _store(comparison, "metric", table, source, output)
 
 
 def run_goal_comparison(
@@ -45,8 +57,8 @@ def run_goal_comparison(
 ) -> DataFrame:
     """Compare the means of every goal in a stored table of goal statistics."""
     table = read_table(spark, source, compare.GOAL_STATS_COLUMNS)
-    changes = compare.compare_goals(table, versions, threshold)
-    return _store(changes, "goal_id", table, source, output)
+    comparison = partial(compare.compare_goals, versions=versions, threshold=threshold)
+    return _store(comparison, "goal_id", table, source, output)
 
 
 def run_page_comparison(
@@ -58,8 +70,8 @@ def run_page_comparison(
 ) -> DataFrame:
     """Compare every measure of every page in a stored table of page snapshots."""
     table = read_table(spark, source, ["page", "version"])
-    changes = snapshots.compare_pages(table, versions, threshold)
-    return _store(changes, "page", table, source, output)
+    comparison = partial(snapshots.compare_pages, versions=versions, threshold=threshold)
+    return _store(comparison, "page", table, source, output)
 
 
 def run_analysis_document(

@@ -47,8 +47,8 @@ def run_stage(
 ) -> Stage:
     """Make the output at ``path``, unless it was already finished from the same ``inputs``.
 
-    The marker is written last and lies inside the output, so overwriting takes it away first and
-    a half-written output never has one.
+    The marker is written last and lies inside the output, so it goes when that is replaced and a
+    half-written output never has one.
     """
     marker = f"{path}/{MARKER}"
     if files.exists(spark, marker):

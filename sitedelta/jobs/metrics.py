@@ -1,7 +1,7 @@
 """From the two logs to stored metric tables.
 
-Each job checks all its inputs before it writes, and overwrites its tables under ``output``, so
-running it again after a stop leaves the same tables.
+Each job checks all its inputs before it writes, and replaces its tables under ``output`` only when
+all of them are finished. A stop leaves the earlier tables, and running it again the same new ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from sitedelta.operators import goals, navigation, site, urls
 from sitedelta.settings import V1_V2, Site, Versions
 from sitedelta.sources.logs import HITS, VISITS, LogSource, read_log
 from sitedelta.sources.scratch import materialize
-from sitedelta.sources.tables import write_table
+from sitedelta.sources.staging import replacing_in
+from sitedelta.sources.tables import stored_at, write_table
 
 VISIT_COLUMNS = ("watch_ids", "is_new_user", "visit_duration", "start_url", "end_url")
 GOAL_VISIT_COLUMNS = (*VISIT_COLUMNS, "goal_ids")
@@ -24,10 +25,15 @@ def _store_site_tables(metrics: DataFrame, output: str, versions: Versions) -> D
     return stored
 
 
+def common_goals_name(versions: Versions) -> str:
+    """The name of the table of the goals that both versions have."""
+    return f"goal_stats_common_{versions.base}_{versions.other}"
+
+
 def _store_goal_tables(stats: DataFrame, output: str, versions: Versions) -> DataFrame:
     stored = write_table(stats, f"{output}/goal_stats", split_by="version")
     common = goals.keep_common_goals(stored, versions)
-    return write_table(common, f"{output}/goal_stats_common_{versions.base}_{versions.other}")
+    return write_table(common, f"{output}/{common_goals_name(versions)}")
 
 
 def run_site_metrics(
@@ -36,7 +42,9 @@ def run_site_metrics(
     """Store ``full_metrics`` and ``advanced_metrics``, and return the former."""
     visit_rows = read_log(spark, VISITS, visits, VISIT_COLUMNS)
     hit_rows = read_log(spark, HITS, hits, HIT_COLUMNS)
-    return _store_site_tables(site.site_metrics(visit_rows, hit_rows), output, versions)
+    with replacing_in(spark, output) as staged:
+        metrics = _store_site_tables(site.site_metrics(visit_rows, hit_rows), staged, versions)
+    return stored_at(metrics, f"{output}/full_metrics")
 
 
 def run_url_metrics(
@@ -51,15 +59,19 @@ def run_url_metrics(
     """Store the site tables, over all hosts, and ``url_metrics`` by version; return the latter."""
     visit_rows = read_log(spark, VISITS, visits, VISIT_COLUMNS)
     hit_rows = read_log(spark, HITS, hits, HIT_COLUMNS)
-    by_url = materialize(urls.url_counts(visit_rows, hit_rows))
-    metrics = site.site_metrics(visit_rows, hit_rows, by_url)
-    busiest = urls.url_metrics(by_url, website, top_n)
-    _, stored = run_together(
+    totals, by_url = run_together(
         spark,
-        lambda: _store_site_tables(metrics, output, versions),
-        lambda: write_table(busiest, f"{output}/url_metrics", split_by="version"),
+        lambda: materialize(site.log_totals(visit_rows, hit_rows)),
+        lambda: materialize(urls.url_counts(visit_rows, hit_rows)),
     )
-    return stored
+    busiest = urls.url_metrics(by_url, website, top_n)
+    with replacing_in(spark, output) as staged:
+        run_together(
+            spark,
+            lambda: _store_site_tables(site.site_metrics_from(totals, by_url), staged, versions),
+            lambda: write_table(busiest, f"{staged}/url_metrics", split_by="version"),
+        )
+    return stored_at(busiest, f"{output}/url_metrics")
 
 
 def run_goal_metrics(
@@ -77,13 +89,14 @@ def run_goal_metrics(
         lambda: materialize(goals.goal_sums(visit_rows)),
     )
     key_metrics = site.key_metrics(metrics, versions=versions)
-    *_, common = run_together(
-        spark,
-        lambda: write_table(site.with_goal_totals(metrics, sums), f"{output}/full_metrics"),
-        lambda: write_table(key_metrics, f"{output}/advanced_metrics"),
-        lambda: _store_goal_tables(goals.goal_means(sums), output, versions),
-    )
-    return common
+    with replacing_in(spark, output) as staged:
+        *_, common = run_together(
+            spark,
+            lambda: write_table(site.with_goal_totals(metrics, sums), f"{staged}/full_metrics"),
+            lambda: write_table(key_metrics, f"{staged}/advanced_metrics"),
+            lambda: _store_goal_tables(goals.goal_means(sums), staged, versions),
+        )
+    return stored_at(common, f"{output}/{common_goals_name(versions)}")
 
 
 def run_page_snapshots(

@@ -29,7 +29,8 @@ from sitedelta.operators.verdict import scorecard, verdict
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Versions
 from sitedelta.sources.reports import nest, write_report, write_reports
 from sitedelta.sources.scratch import materialize
-from sitedelta.sources.tables import read_table, write_table
+from sitedelta.sources.staging import replacing_in
+from sitedelta.sources.tables import read_table, stored_at, write_table
 from sitedelta.sources.workbooks import list_workbooks, read_workbooks
 
 log = logging.getLogger(__name__)
@@ -136,6 +137,8 @@ def page_conclusion_report(
 
 def publish_dashboard(reports: DataFrame, output: str) -> DataFrame:
     """Overwrite ``findings``, ``cards`` and ``summary`` for saved site reports; return the last."""
-    write_table(severity_table(reports), f"{output}/findings")
-    write_table(metric_cards(reports), f"{output}/cards")
-    return write_table(severity_summary(reports), f"{output}/summary")
+    with replacing_in(reports.sparkSession, output) as staged:
+        write_table(severity_table(reports), f"{staged}/findings")
+        write_table(metric_cards(reports), f"{staged}/cards")
+        summary = write_table(severity_summary(reports), f"{staged}/summary")
+    return stored_at(summary, f"{output}/summary")

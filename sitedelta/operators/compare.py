@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from sitedelta.functions.changes import goal_change, is_significant, metric_change
 from sitedelta.functions.json_text import KEEP_NULLS, json_record
 from sitedelta.functions.measures import to_double
+from sitedelta.operators.tally import Tally
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Versions
 from sitedelta.sources.tables import require_columns
 
@@ -131,10 +132,15 @@ def significant_goals(changes: DataFrame) -> DataFrame:
     return significant_metrics(changes.withColumn("significant", flagged))
 
 
-def comparison_counts(changes: DataFrame, key: str) -> DataFrame:
-    """How many values of ``key`` were compared, and how many of them changed significantly."""
-    flags = changes.groupBy(key).agg(F.bool_or("significant").alias("flagged"))
-    return flags.agg(F.count("*").alias("compared"), F.count_if("flagged").alias("significant"))
+def comparison_counts(changes: DataFrame, key: str) -> Tally:
+    """A tally of the values of ``key`` that are ``compared``, and that are ``significant``.
+
+    A comparison leaves the rows of a key together, so marking the leading one shuffles nothing.
+    """
+    leads = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("significant"))) == 1
+    compared = F.count_if("leads").alias("compared")
+    significant = F.count_if(F.col("leads") & F.col("significant")).alias("significant")
+    return Tally(changes.withColumn("leads", leads), compared, significant)
 
 
 def comparison_json(changes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

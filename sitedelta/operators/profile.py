@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitedelta.functions.json_text import json_record
@@ -12,18 +12,26 @@ from sitedelta.sources.tables import missing_columns
 _FLOATING = ("float", "double")
 
 
-def table_profile(table: DataFrame, name: str, required: Sequence[str] = ()) -> DataFrame:
-    """One row per column with its type and nulls, and the table's size and versions, in one scan.
-
-    A required column that is absent gets a row too, of the type ``missing`` and without a number.
-    """
-    missing = missing_columns(table, required)
+def profile_totals(table: DataFrame) -> list[Column]:
+    """The aggregates behind a table's profile."""
     version = F.col("version") if "version" in table.columns else F.lit(None).cast("string")
-    totals = table.agg(
+    return [
         F.count("*").alias("total_rows"),
         F.array(*[F.count(f"`{column}`") for column in table.columns]).alias("filled"),
         F.array_join(F.sort_array(F.collect_set(version)), ",").alias("versions_found"),
-    )
+    ]
+
+
+def table_profile(
+    table: DataFrame, name: str, required: Sequence[str] = (), totals: DataFrame | None = None
+) -> DataFrame:
+    """One row per column with its type and nulls, and the table's size and versions.
+
+    That takes one scan, or none if a job has tallied the ``profile_totals`` already. A required
+    column that is absent gets a row too, of the type ``missing`` and without a number.
+    """
+    missing = missing_columns(table, required)
+    totals = table.agg(*profile_totals(table)) if totals is None else totals
     columns = F.arrays_zip(
         F.lit(table.columns + missing),
         F.sequence(F.lit(1), F.lit(len(table.columns))),

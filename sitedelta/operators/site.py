@@ -102,25 +102,38 @@ def join_site_totals(*parts: DataFrame) -> DataFrame:
     return joined.fillna(0, [name for name, kind in types.items() if kind == "bigint"])
 
 
-def traffic_metrics(visits: DataFrame, hits: DataFrame, *more: DataFrame) -> DataFrame:
-    """The counts and ratios that need no URL, side by side with ``more`` per-version tables."""
+def log_totals(visits: DataFrame, hits: DataFrame) -> DataFrame:
+    """The totals of both logs, side by side."""
+    return join_site_totals(visit_totals(visits), hit_totals(hits))
+
+
+def _with_ratios(*parts: DataFrame) -> DataFrame:
     return (
-        join_site_totals(visit_totals(visits), hit_totals(hits), *more)
+        join_site_totals(*parts)
         .fillna(0.0, ["session_duration_sec"])
         .withColumn("visits_depth_2plus", F.col("total_visits") - F.col("visits_depth_1"))
         .withColumns(measures.visit_rates() | measures.traffic_ratios())
     )
 
 
-def site_metrics(visits: DataFrame, hits: DataFrame, by_url: DataFrame | None = None) -> DataFrame:
-    """The 18 site metrics of every version found in either log.
+def traffic_metrics(visits: DataFrame, hits: DataFrame, *more: DataFrame) -> DataFrame:
+    """The counts and ratios that need no URL, side by side with ``more`` per-version tables."""
+    return _with_ratios(visit_totals(visits), hit_totals(hits), *more)
+
+
+def _leaders(ends: DataFrame) -> DataFrame:
+    return ends.groupBy("version").agg(top_landing_page(), top_exit_page())
+
+
+def site_metrics(visits: DataFrame, hits: DataFrame) -> DataFrame:
+    """The 18 site metrics of every version found in either log."""
+    by_url = _leaders(visit_ends(visits)), top_pages_count(page_views_by_url(hits))
+    return traffic_metrics(visits, hits, *by_url).select("version", *SITE_METRICS)
+
 
-    A job that has already stored the logs' ``url_counts`` passes them as ``by_url``.
-    """
-    ends = visit_ends(visits) if by_url is None else by_url
-    views = page_views_by_url(hits) if by_url is None else by_url
-    leaders = ends.groupBy("version").agg(top_landing_page(), top_exit_page())
-    table = traffic_metrics(visits, hits, leaders, top_pages_count(views))
+def site_metrics_from(totals: DataFrame, by_url: DataFrame) -> DataFrame:
+    """The same for a job that has already stored the ``log_totals`` and the ``url_counts``."""
+    table = _with_ratios(totals, _leaders(by_url), top_pages_count(by_url))
     return table.select("version", *SITE_METRICS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sitedelta.functions.measures import duration
 from sitedelta.sources import files
+from sitedelta.sources.staging import replacing_in
 from sitedelta.sources.tables import read_table
 
 # The path of a labelled table, or the path of each version's raw export.
@@ -80,7 +81,11 @@ def scan_export(
     """
     names = list(columns or log.raw_names)
     raw_names = [log.raw_names[name] for name in names]
-    rows = read_table(spark, path, raw_names).select(*raw_names).toDF(*names)
+    return parse_texts(read_table(spark, path, raw_names).select(*raw_names).toDF(*names), log)
+
+
+def parse_texts(rows: DataFrame, log: Log) -> DataFrame:
+    """Convert the durations, dates and times that some or all of the files hold as text."""
     from_text = {"visit_duration": duration()} | {
         column.name: F.col(column.name).try_cast(column.data_type)
         for column in log.columns
@@ -117,7 +122,7 @@ def read_log(spark: SparkSession, log: Log, source: LogSource, columns: Sequence
     """Read the given columns and ``version`` from a labelled table or from raw exports."""
     if isinstance(source, Mapping):
         return read_versions(spark, log, source, columns)
-    return read_table(spark, source, [*columns, "version"]).select(*columns, "version")
+    return read_whole_log(spark, log, source, columns).select(*columns, "version")
 
 
 def read_whole_log(
@@ -126,7 +131,7 @@ def read_whole_log(
     """Read all columns of a labelled table, or all declared ones of raw exports."""
     if isinstance(source, Mapping):
         return read_versions(spark, log, source)
-    return read_table(spark, source, [*required, "version"])
+    return parse_texts(read_table(spark, source, [*required, "version"]), log)
 
 
 def load_exports(
@@ -134,8 +139,8 @@ def load_exports(
 ) -> DataFrame:
     """Store raw exports in one table split by version, and return the whole table.
 
-    Every export is checked before anything is written. Each one replaces its own version, even
-    if it is empty, and versions that are not named stay as they are.
+    Each export replaces its own version, even if it is empty, but only once all are written.
+    Versions that are not named stay as they are.
     """
     rows = read_versions(spark, log, exports)
     folders = {label: _version_folder(label) for label in exports}
@@ -144,9 +149,10 @@ def load_exports(
             stored = read_table(spark, f"{table}/{kept}")
             if differing := set(stored.dtypes) - set(rows.dtypes):
                 raise ValueError(f"The exports differ in type from {kept}: {sorted(differing)}")
-    for label, folder in folders.items():
-        version = rows.where(F.col("version") == label).drop("version")
-        version.write.parquet(f"{table}/{folder}", mode="overwrite")
+    with replacing_in(spark, table) as staged:
+        for label, folder in folders.items():
+            version = rows.where(F.col("version") == label).drop("version")
+            version.write.parquet(f"{staged}/{folder}")
     return spark.read.schema(rows.schema).parquet(table)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from sitedelta.functions.json_text import json_record
 from sitedelta.sources import files
+from sitedelta.sources.staging import last_finished, replacing
+from sitedelta.sources.tables import write_lines
 
 SAVED_REPORT_SCHEMA = "report_id bigint, kind string, saved_at timestamp_ntz, body string"
 DOCUMENT_NAME = "report.json"
@@ -22,7 +24,7 @@ def read_report(spark: SparkSession, path: str, kind: str, one_per_line: bool =
     report_id = F.col("_metadata.file_path")
     if one_per_line:
         report_id = F.concat_ws("#", report_id, F.md5("value"))
-    return spark.read.text(path, wholetext=not one_per_line).select(
+    return spark.read.text(last_finished(spark, path), wholetext=not one_per_line).select(
         report_id.alias("report_id"), F.lit(kind).alias("kind"), F.col("value").alias("body")
     )
 
@@ -39,7 +41,7 @@ def write_reports(
     keys: Sequence[str] = (),
     conclusion: Mapping[str, str] | None = None,
 ) -> None:
-    """Overwrite ``path`` with one report per key, one on each line, written in parallel.
+    """Replace ``path`` by one report per key, one on each line, written in parallel.
 
     A key, such as a page, has at most one finding per metric. Findings keep their key fields. A
     ``conclusion`` gets one more line, without findings.
@@ -49,11 +51,11 @@ def write_reports(
     if conclusion is not None:
         line = json.dumps({"analysis": [], "conclusion": dict(conclusion)}, ensure_ascii=False)
         lines = lines.union(findings.sparkSession.range(1, numPartitions=1).select(F.lit(line)))
-    lines.write.mode("overwrite").text(path)
+    write_lines(lines, path)
 
 
 def write_report(findings: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Overwrite ``path`` with a folder that holds all findings in the one document ``report.json``.
+    """Replace ``path`` by a folder that holds all findings in the one document ``report.json``.
 
     One file has one writer, but it streams the findings line by line and never holds the array
     in memory. For findings that grow with the site, use ``write_reports``.
@@ -65,13 +67,13 @@ def write_report(findings: DataFrame, path: str, order: Sequence[str]) -> None:
     frame = spark.sql("""VALUES (0, '{"analysis": ['), (2, ']}') AS frame(part, line)""")
     lines = items.unionByName(frame, allowMissingColumns=True)
     follows_an_item = (F.col("part") == 1) & (F.col("line_no") > 1)
-    (
+    document = (
         lines.repartition(1)
         .sortWithinPartitions("part", "place")
         .withColumn("line_no", F.monotonically_increasing_id())
         .select(F.concat(F.when(follows_an_item, ",").otherwise(""), "line"))
-        .write.mode("overwrite")
-        .text(path, compression="none")
     )
-    (written,) = [name for name in files.list_names(spark, path) if name.startswith("part-")]
-    files.rename(spark, f"{path}/{written}", f"{path}/{DOCUMENT_NAME}")
+    with replacing(spark, path) as target:
+        document.write.text(target, compression="none")
+        (written,) = [name for name in files.list_names(spark, target) if name.startswith("part-")]
+        files.rename(spark, f"{target}/{written}", f"{target}/{DOCUMENT_NAME}")

@@ -4,7 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+
+from sitedelta.sources.schemas import read_reconciled
+from sitedelta.sources.staging import last_finished, replacing
 
 
 def missing_columns(df: DataFrame, required: Iterable[str]) -> list[str]:
@@ -20,26 +22,37 @@ def require_columns(df: DataFrame, required: Iterable[str], source: str) -> Data
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a Parquet table, stopping at once if it or a required column is missing."""
+    """Read a Parquet table, stopping at once if it or a required column is missing.
+
+    Its files may differ: a column that some lack is null there, and types are widened exactly.
+    """
     try:
-        table = spark.read.parquet(path)
+        table = read_reconciled(spark, last_finished(spark, path))
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise FileNotFoundError(f"No Parquet table at {path}") from error
         raise
-    if dict(table.dtypes).get("version", "string") != "string":
-        # Folder names such as version=1.10 are labels, which Spark has taken for numbers.
-        label = StructField("version", StringType())
-        fields = [label if field.name == label.name else field for field in table.schema]
-        table = spark.read.schema(StructType(fields)).parquet(path)
     return require_columns(table, required, path)
 
 
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """The rows of ``df`` as they now lie at ``path``."""
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored if stored.columns == df.columns else stored.select(*df.columns)
+
+
 def write_table(df: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
-    """Overwrite a Parquet table and return the stored rows, so that nothing is computed twice.
+    """Store a Parquet table and return the stored rows, so that nothing is computed twice.
 
-    With ``split_by``, each value of that column gets its own subfolder.
+    An earlier table stays in place until the new one is finished. With ``split_by``, each value of
+    that column gets its own subfolder.
     """
-    df.write.parquet(path, mode="overwrite", partitionBy=split_by)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns) if split_by else stored
+    with replacing(df.sparkSession, path) as target:
+        df.write.parquet(target, partitionBy=split_by)
+    return stored_at(df, path)
+
+
+def write_lines(lines: DataFrame, path: str, split_by: str | None = None) -> None:
+    """Store one column of text in the same way."""
+    with replacing(lines.sparkSession, path) as target:
+        lines.write.save(target, "text", partitionBy=split_by)
