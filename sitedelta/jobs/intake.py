@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitedelta.jobs.parallel import run_together
-from sitedelta.operators import catalog, robots
+from sitedelta.operators import catalog, robots, sheets
 from sitedelta.operators.findings import check_replies
 from sitedelta.operators.visits import has_faulty_list, list_faults
 from sitedelta.sources.logs import HITS, VISITS, LogSource, read_whole_log
 from sitedelta.sources.scratch import materialize
-from sitedelta.sources.tables import write_table
+from sitedelta.sources.staging import replacing_in
+from sitedelta.sources.tables import write_lines, write_table
 from sitedelta.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
@@ -66,10 +67,10 @@ def take_in_replies(replies: DataFrame, output: str) -> DataFrame:
     is_ok = F.col("status") == "ok"
     raw_if_rejected = F.when(~is_ok, F.col("reply"))
     checked = materialize(check_replies(replies).withColumn("reply", raw_if_rejected))
-    reports = checked.where(is_ok).select("kind", "report")
-    reports.write.mode("overwrite").partitionBy("kind").text(f"{output}/reports")
     rejected = checked.where(~is_ok).select("reply_id", "kind", "status", "reply")
-    write_table(rejected, f"{output}/rejected")
+    with replacing_in(replies.sparkSession, output) as staged:
+        write_lines(checked.where(is_ok).select("kind", "report"), f"{staged}/reports", "kind")
+        write_table(rejected, f"{staged}/rejected")
     return checked.select("reply_id", "kind", "status", "item_count")
 
 
@@ -88,10 +89,17 @@ def ingest_workbooks(workbooks: DataFrame, output: str) -> DataFrame:
 
 def export_workbook_records(workbooks: DataFrame, output: str) -> DataFrame:
     """Overwrite ``records`` with all rows of all sheets and ``unreadable`` with the bad files."""
-    records = catalog.workbook_records(_sheet_rows(workbooks, output))
+    records = sheets.workbook_records(_sheet_rows(workbooks, output))
     return write_table(records, f"{output}/records")
 
 
+def ingest_typed_cells(workbooks: DataFrame, output: str) -> DataFrame:
+    """Overwrite ``typed_cells``, ``column_types`` and ``unreadable``, and return the first."""
+    cells = write_table(sheets.typed_cells(_sheet_rows(workbooks, output)), f"{output}/typed_cells")
+    write_table(sheets.column_types(cells), f"{output}/column_types")
+    return cells
+
+
 def build_goal_catalog(workbooks: DataFrame, output: str) -> DataFrame:
     """Overwrite ``catalog`` with the merged goal sheets and ``unreadable`` with the bad files."""
     merged = catalog.merge_goal_sheets(_sheet_rows(workbooks, output))

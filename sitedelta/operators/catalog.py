@@ -27,20 +27,6 @@ def workbook_cells(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def workbook_records(sheet_rows: DataFrame) -> DataFrame:
-    """Every sheet row as a JSON ``record`` under the sheet's ``columns``; empty cells are null.
-
-    No cell is left out. A sheet without rows appears once without a record, and an unreadable
-    workbook once with its ``error``.
-    """
-    names = F.map_values("columns")
-    cells = F.transform(F.map_keys("columns"), lambda number: F.try_element_at("cells", number))
-    record = F.when(F.isnotnull("row_no"), F.to_json(F.map_from_arrays(names, cells)))
-    listed = F.to_json(names).alias("columns")
-    records = sheet_rows.withColumn("record", record)
-    return records.select("workbook_id", "sheet", listed, "row_no", "record", "error")
-
-
 def unreadable_workbooks(sheet_rows: DataFrame) -> DataFrame:
     """The id and path of each file that could not be read, and why."""
     return sheet_rows.where(F.col("error").isNotNull()).select("workbook_id", "file_path", "error")

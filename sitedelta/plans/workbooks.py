@@ -1,10 +1,17 @@
-"""The spreadsheet files in which teams describe their goals."""
+"""The spreadsheet files in which teams describe and track their goals."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitedelta.jobs.intake import build_goal_catalog, export_workbook_records, ingest_workbooks
+from sitedelta.jobs.intake import (
+    build_goal_catalog,
+    export_workbook_records,
+    ingest_typed_cells,
+    ingest_workbooks,
+)
+from sitedelta.operators.sheets import column_types, typed_cells
 from sitedelta.plans.shop import load
 from sitedelta.sources.scratch import scratch_folder
+from sitedelta.sources.workbooks import read_workbooks
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +30,20 @@ def workbook_goal_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all goal sheets into one catalogue with a single name and description per goal."""
     workbooks = load(spark, data_dir, "goal_workbooks")
     return build_goal_catalog(workbooks, scratch_folder(spark, "goal-catalog"))
+
+
+def tracking_sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every row of the tracking sheets as JSON with real numbers, booleans and ISO dates."""
+    workbooks = load(spark, data_dir, "tracking_workbooks")
+    return export_workbook_records(workbooks, scratch_folder(spark, "tracking-records"))
+
+
+def tracking_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every cell of the tracking sheets with its kind and in a column of its type."""
+    workbooks = load(spark, data_dir, "tracking_workbooks")
+    return ingest_typed_cells(workbooks, scratch_folder(spark, "tracking-cells"))
+
+
+def tracking_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what each column of the tracking sheets holds, and how many of its cells do not fit."""
+    return column_types(typed_cells(read_workbooks(load(spark, data_dir, "tracking_workbooks"))))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sitedelta.sources.cell_types import CellTypes
+
 # Ship the decoder with the task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,6 +32,7 @@ _ROW_SCHEMA = pa.schema(
         ("headers", pa.map_(pa.int32(), pa.string())),
         ("columns", pa.map_(pa.int32(), pa.string())),
         ("cells", pa.map_(pa.int32(), pa.string())),
+        ("typed", pa.map_(pa.int32(), pa.struct({"kind": pa.string(), "value": pa.string()}))),
         ("error", pa.string()),
     ]
 )
@@ -52,8 +55,9 @@ def read_workbooks(workbooks: DataFrame) -> DataFrame:
     """One row for each non-empty sheet row below row 1, over all sheets of all workbooks.
 
     ``headers`` (row 1) and ``cells`` map column numbers to non-empty texts, and ``columns`` gives
-    every column in use a name of its own. A sheet without such rows gives one row without a
-    ``row_no``, and a file that cannot be read gives one with the reason in ``error``.
+    every column in use a name of its own. ``typed`` has the ``kind`` and ``value`` of the cells
+    that are not text. A sheet without such rows gives one row without a ``row_no``, and a file
+    that cannot be read gives one with the reason in ``error``.
     """
     contents = workbooks.select("workbook_id", "file_path", "content")
     return contents.mapInArrow(_decode_batches, from_arrow_schema(_ROW_SCHEMA))
@@ -76,22 +80,23 @@ def _decode(workbook_id: int, file_path: str, content: bytes) -> list[dict]:
 
 
 def _workbook_rows(book: zipfile.ZipFile) -> Iterator[dict]:
-    parts, strings_part = {}, "xl/sharedStrings.xml"
+    parts = {"sharedStrings": "xl/sharedStrings.xml", "styles": "xl/styles.xml"}
     for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
-        parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:]
-        if link.get("Type", "").endswith("/sharedStrings"):
-            strings_part = parts[link.get("Id")]
+        target = posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:]
+        parts[link.get("Id")] = parts[posixpath.basename(link.get("Type", ""))] = target
     strings = []
-    if strings_part in book.namelist():
-        strings = [_text(item) for item in _elements(book, strings_part, "si")]
+    if parts["sharedStrings"] in book.namelist():
+        strings = [_text(item) for item in _elements(book, parts["sharedStrings"], "si")]
+    styles = book.read(parts["styles"]) if parts["styles"] in book.namelist() else b""
+    types = CellTypes.parse(book.read("xl/workbook.xml"), styles)
 
     for sheet_no, sheet in enumerate(_elements(book, "xl/workbook.xml", "sheet"), start=1):
         (link_id,) = [value for name, value in sheet.items() if name.endswith("}id")]
-        rows = _sheet_cells(book, parts[link_id], strings)
+        rows, typed = _sheet_cells(book, parts[link_id], strings, types)
         place = {"sheet_no": sheet_no, "sheet": sheet.get("name"), "columns": _column_names(rows)}
         place["headers"] = rows.pop(1, {})
         for row_no, cells in rows.items() or [(None, None)]:
-            yield place | {"row_no": row_no, "cells": cells}
+            yield place | {"row_no": row_no, "cells": cells, "typed": typed.get(row_no)}
 
 
 def _column_names(rows: dict[int, dict[int, str]]) -> dict[int, str]:
@@ -114,9 +119,11 @@ def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTr
                 element.clear()
 
 
-def _sheet_cells(book: zipfile.ZipFile, part: str, strings: list[str]) -> dict[int, dict[int, str]]:
-    """Rows and cells that state no position follow the one before them."""
-    rows, row_no = {}, 0
+def _sheet_cells(
+    book: zipfile.ZipFile, part: str, strings: list[str], types: CellTypes
+) -> tuple[dict[int, dict], dict[int, dict]]:
+    """The texts and the typed values by row and column. What states no position follows on."""
+    rows, typed, row_no = {}, {}, 0
     for row in _elements(book, part, "row"):
         row_no, column_no = int(row.get("r", row_no + 1)), 0
         for cell in row.iterfind("{*}c"):
@@ -125,7 +132,9 @@ def _sheet_cells(book: zipfile.ZipFile, part: str, strings: list[str]) -> dict[i
                 raise ValueError(f"no such cell: row {row_no}, column {column_no}")
             if value := _cell_value(cell, strings):
                 rows.setdefault(row_no, {})[column_no] = value
-    return rows
+                if (meaning := types.read(cell, value))[0] != "text":
+                    typed.setdefault(row_no, {})[column_no] = meaning
+    return rows, typed
 
 
 def _column_number(address: str) -> int:

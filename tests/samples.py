@@ -57,6 +57,7 @@ SCHEMAS = {
     "model_replies": {"reply_id": "int64", "kind": "string", "reply": "string"},
     "saved_reports": {"report_id": "int64", "kind": "string", "saved_at": _TIME, "body": "string"},
     "goal_workbooks": {"workbook_id": "int64", "file_path": "string", "content": "binary"},
+    "tracking_workbooks": {"workbook_id": "int64", "file_path": "string", "content": "binary"},
     "goal_catalog": {
         "entry_id": "int64",
         "goal_id": _ID,
@@ -184,11 +185,11 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
-def workbook(sheets, shared_strings=""):
+def workbook(sheets, shared_strings="", styles=None, settings=""):
     """An .xlsx file from each sheet's name and the XML of its rows."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    tabs = "".join(f'<sheet name="{name}" r:id="r{i}"/>' for i, name in enumerate(sheets))
+    tabs = settings + "".join(f'<sheet name="{n}" r:id="r{i}"/>' for i, n in enumerate(sheets))
     targets = "".join(
         f'<Relationship Id="r{i}" Target="{"/xl/" * (i % 2)}worksheets/{i}.xml"/>'
         for i in range(len(sheets))
@@ -198,6 +199,8 @@ def workbook(sheets, shared_strings=""):
         book.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}">{tabs}</workbook>')
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
         book.writestr("xl/sharedStrings.xml", f"<sst {main}>{shared_strings}</sst>")
+        if styles is not None:
+            book.writestr("xl/styles.xml", f"<styleSheet {main}>{styles}</styleSheet>")
         for i, rows in enumerate(sheets.values()):
             book.writestr(f"xl/worksheets/{i}.xml", f"<worksheet {main}>{rows}</worksheet>")
     return content.getvalue()

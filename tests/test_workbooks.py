@@ -5,11 +5,17 @@ import json
 import os
 import re
 import zipfile
+from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+import pytest
+
 from sitedelta.jobs import intake
 from sitedelta.operators import catalog
 from sitedelta.plans import workbooks
+from sitedelta.sources.cell_types import shown_as
 from sitedelta.sources.tables import read_table
 from sitedelta.sources.workbooks import list_workbooks, read_workbooks
 from tests.checks import assert_rows, connect
@@ -82,7 +88,7 @@ def test_records_lose_no_cell_sheet_or_file(spark, tmp_path):
     filled = sheet(["я", "я#3", "я"], [1, None, 3, "headerless"])
     content = workbook({"S": filled, "Bare": sheet(["a"]), "Empty": ""})
     records = intake.export_workbook_records(files(spark, content, b""), str(tmp_path))
-    record = '{"я":"1","я#3":null,"я#3#3":"3","#4":"headerless"}'
+    record = '{"я":1,"я#3":null,"я#3#3":3,"#4":"headerless"}'
     assert_rows(
         records,
         [
@@ -117,7 +123,8 @@ def test_ingest_finds_every_cell_and_the_catalogue_agrees_with_them(spark, shop_
     cells = workbooks.workbook_ingest(spark, shop_dir).collect()
     assert len(cells) == sum(filled_cells(content) for (content,) in contents)
     records = workbooks.workbook_records(spark, shop_dir).collect()
-    values = [cell for row in records for cell in json.loads(row.record or "{}").values() if cell]
+    values = [cell for row in records for cell in json.loads(row.record or "{}").values()]
+    values = [str(cell) for cell in values if cell is not None]
     assert sorted(values) == sorted(cell.cell_value for cell in cells if cell.readable)
     assert sum(bool(row.error) for row in records) == sum(not cell.readable for cell in cells)
 
@@ -128,3 +135,87 @@ def test_ingest_finds_every_cell_and_the_catalogue_agrees_with_them(spark, shop_
     merged = workbooks.workbook_goal_catalog(spark, shop_dir)
     expected = [(goal, max(books), len(books)) for goal, books in listed_in.items()]
     assert_rows(merged.select("goal_id", "workbook_id", "entries"), expected)
+
+
+@pytest.mark.parametrize(
+    ("kind", "codes"),
+    {
+        "date": [r"dd\.mm\.yyyy", r'[$-419]d\ mmmm\ yyyy\ "г.";@', "MMM"],
+        "datetime": [r"YYYY\-MM\-DD\ HH:MM:SS"],
+        "time": ["h:mm AM/PM", "mm:ss"],
+        "number": ["General", '0.0 "days"', r"0\ \s", r"0.00;[Red]\-0.00", "[h]:mm", "0.0E+00_m"],
+    }.items(),
+)
+def test_only_placeholders_make_a_format_a_date(kind, codes):
+    assert set(map(shown_as, codes)) == {kind}
+
+
+STYLES = (
+    '<numFmts><numFmt numFmtId="170" formatCode="0 &quot;days&quot;"/></numFmts>'
+    '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs>'
+    + "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 22, 170, 21))
+    + "</cellXfs>"
+)
+# A cell, its value, and its value if the workbook counts days from 1904 and that differs.
+TYPED_CELLS = [
+    ("<c><v>18446744073709551615</v></c>", 2**64 - 1),
+    ("<c><v>-1.2999999999999999E-05</v></c>", -1.3e-05),
+    ("<c><v>1.5E3</v></c>", 1500),
+    ('<c t="b"><f>FALSE()</f><v>0</v></c>', False),
+    ('<c t="b"><v>1</v></c>', True),
+    ('<c t="str" s="1"><f>A1</f><v>12</v></c>', "12"),
+    ('<c t="inlineStr"><is><t>true</t></is></c>', "true"),
+    ('<c t="e"><v>#N/A</v></c>', None),
+    ('<c s="1"/>', None),
+    ('<c s="3"><v>45361</v></c>', 45361),
+    ('<c s="1"><v>-3</v></c>', -3),
+    ('<c s="1"><v>1E9</v></c>', 10**9),
+    ('<c s="4"><v>0.75</v></c>', "18:00:00"),
+    ('<c t="d"><v>2024-03-10T00:00:00</v></c>', "2024-03-10"),
+    ('<c s="1"><v>59</v></c>', "1900-02-28", "1904-02-29"),
+    ('<c s="1"><v>45361</v></c>', "2024-03-10", "2028-03-11"),
+    ('<c s="2"><v>45361.104166666664</v></c>', "2024-03-10T02:30:00", "2028-03-11T02:30:00"),
+]
+
+
+def test_records_hold_numbers_booleans_and_dates_of_either_calendar(spark, tmp_path):
+    rows = sheet(range(len(TYPED_CELLS))) + f"<row>{''.join(c[0] for c in TYPED_CELLS)}</row>"
+    books = [workbook({"S": rows}, "", STYLES, s) for s in ("", '<workbookPr date1904="1"/>')]
+    books.append(workbook({"S": rows}, styles="<cut off"))
+    records = intake.export_workbook_records(files(spark, *books), str(tmp_path))
+    found = [[*json.loads(row.record).values()] for row in records.orderBy("workbook_id").collect()]
+    assert repr(found[:2]) == repr([[cell[at] for cell in TYPED_CELLS] for at in (1, -1)])
+    assert found[2][-2] == 45361
+
+
+def test_columns_name_their_usual_kind_and_count_the_other_cells(spark, tmp_path):
+    dates = '<row><c/><c s="1"><v>45361</v></c></row><row><c/><c s="2"><v>45361.125</v></c></row>'
+    rows = sheet(["sum", "day"], [1.5, "soon"], [-4], ["7"]) + dates
+    intake.ingest_typed_cells(files(spark, workbook({"S": rows}, "", STYLES)), str(tmp_path))
+    times = datetime(2024, 3, 10), datetime(2024, 3, 10, 3)
+    assert_rows(
+        read_table(spark, f"{tmp_path}/column_types"),
+        [
+            (0, 1, "S", 1, "sum", "number", 3, 1, -4.0, 1.5, -2.5, None, None),
+            (0, 1, "S", 2, "day", "date", 3, 1, None, None, None, *times),
+        ],
+    )
+
+
+def test_every_tracked_cell_has_its_stored_type_in_all_three_forms(spark, data_dir):
+    stored = Counter()
+    for content in pq.read_table(f"{data_dir}/tracking_workbooks.parquet")["content"].to_pylist():
+        if zipfile.is_zipfile(io.BytesIO(content)):
+            book = zipfile.ZipFile(io.BytesIO(content))
+            xml = "".join(book.read(name).decode() for name in book.namelist())
+            cells = re.findall(r'<c r="[A-Z]+(?!1")\d+"([^>/]*)>(?:<f>[^<]*</f>)?<v>[^<]', xml)
+            stored.update(re.search(r' t="(\w+)"|$', cell)[1] or "n" for cell in cells)
+    kinds = Counter(row.kind for row in workbooks.tracking_sheet_cells(spark, data_dir).collect())
+    numeric = kinds["number"] + kinds["date"] + kinds["datetime"] + kinds["time"]
+    assert [numeric, kinds["boolean"], kinds["error"]] == [stored[letter] for letter in "nbe"]
+    records = workbooks.tracking_sheet_records(spark, data_dir).dropna(subset="record").collect()
+    types = Counter(type(value) for row in records for value in json.loads(row.record).values())
+    assert (types[int] + types[float], types[bool]) == (kinds["number"], kinds["boolean"])
+    columns = workbooks.tracking_column_types(spark, data_dir).collect()
+    assert sum(column.cells for column in columns) == kinds.total()
+    assert all(2020 < column.first_time.year < 2026 for column in columns if column.first_time)
