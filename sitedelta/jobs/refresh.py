@@ -6,6 +6,7 @@ arrive in any order, and a job can be pointed at the whole log or at its recent
 stop, and applies just the exports that are new.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from datetime import date
 
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 from sitedelta.functions import measures
 from sitedelta.functions.clock import day_of
 from sitedelta.jobs.upsert import append_marking_new, upsert
+from sitedelta.operators.deliveries import VISIT_KEY, current_visit_first
 from sitedelta.sources.incremental import KEY_BUCKETS, IncrementalTable, daily, slices_of
 
+log = logging.getLogger(__name__)
+
 EXPORTS_PER_BATCH = 45
 
 # The checksum of each export, under the name <date>/<log>/<version>.
@@ -76,12 +80,16 @@ def upsert_visits(
     export whose rows have changed is simply applied again, as a further delivery.
     """
     table = IncrementalTable(visits.sparkSession, f"{output}/visits", key_buckets)
-    keys, leading = ["visit_id", "version"], ["export_date", "visit_duration"]
-    ranking = leading + [name for name in visits.columns if name not in keys + leading]
-    order = [F.desc_nulls_last(name) for name in ranking]
-    found = _checksums(visits, "visits", *visits.columns)
+    order = current_visit_first(visits.columns)
+    found, held = _checksums(visits, "visits", *visits.columns), _applied(table)
+    if changed := sorted(name for name in found.keys() & held if found[name] != held[name]):
+        log.warning(
+            "These exports have changed and are applied as further deliveries, so a visit that "
+            "was removed or shortened in them keeps its earlier form: %s",
+            ", ".join(changed),
+        )
     for due in _pending_batches(table, found, exports_per_batch):
-        upsert(table, _exports(visits, "visits", due), keys, order, _applied(table) | due)
+        upsert(table, _exports(visits, "visits", due), VISIT_KEY, order, _applied(table) | due)
     return table.read()
 
 

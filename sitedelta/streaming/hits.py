@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitedelta.functions.clock import seconds
 from sitedelta.jobs.upsert import append_marking_new, upsert
 from sitedelta.operators import sessions
+from sitedelta.operators.deliveries import original_hit_first
 from sitedelta.operators.sieve import sieve
 from sitedelta.settings import SESSION_TIMEOUT_SEC
 from sitedelta.sources.incremental import KEY_BUCKETS, IncrementalTable, daily, slices_of
@@ -20,8 +21,7 @@ def deduplicate_hits(
 ) -> StreamingQuery:
     """Keep each hit once, as it was first delivered, however late a repeat comes."""
     table = result_table(hits.sparkSession, output, key_buckets)
-    earliest = ("export_date", "ts", "url", "client_id", "page_view_id")
-    order = [F.asc_nulls_last(name) for name in earliest]
+    order = original_hit_first()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if is_pending(table, batch_id):
