@@ -1,17 +1,33 @@
-"""Pairing pages that vanished with the new ones that took their place in the navigation."""
+"""Pairing pages that vanished with the new ones that took their place in the navigation.
 
-from pyspark.sql import DataFrame
+Under a common menu, every removed page shares links with every added one, so a shared link alone
+cannot choose the pairs to score. Instead, the pages of each link are lined up so that those with
+similar weights lie together. A page first scores a few of its neighbours there, which puts a floor
+under its best similarity. It then goes down from long stretches of the line to single pages, and
+leaves out every stretch that provably stays below that floor. No best partner is ever lost.
+"""
+
+from functools import reduce
+from itertools import count
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitedelta.operators.compare import select_versions
 from sitedelta.operators.navigation import count_moves, page_steps
-from sitedelta.operators.skew import grid_join, join_lookup, top_k
+from sitedelta.operators.skew import HotKeys, grid_join, join_lookup, running_totals, top_k
 from sitedelta.operators.urls import page_churn
 from sitedelta.settings import V1_V2, Site, Versions
-from sitedelta.sources.scratch import materialize
+from sitedelta.sources.scratch import Relay, materialize
 
 MIN_SHARED_LINKS = 3
 _SIDES = {"v1": "removed", "v2": "added"}
+_PAIR = ["v1_page", "v2_page"]
+_AXES = range(8)
+_NEIGHBOURS = 8
+_SEEDS = 3
+_FAN_OUT = 8
 
 
 def _links(hits: DataFrame, site: Site, versions: Versions) -> DataFrame:
@@ -30,54 +46,137 @@ def _links(hits: DataFrame, site: Site, versions: Versions) -> DataFrame:
 def _contenders(links: DataFrame, min_shared: int) -> DataFrame:
     """The links that can be shared, with their page's ``total`` and the pairs that each would make.
 
-    Of pages with the very same links only the smallest can be anyone's best, so the others go.
+    Of pages that are equal in those links, only the lightest and then smallest can be anyone's
+    best, so the others go.
     """
-    profile = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "link", "moves")) for seed in (1, 2)))
+    removed, added = (F.count_if(F.col("status") == status) for status in _SIDES.values())
+    spread = links.groupBy("link").agg((removed * added).alias("pairs")).where(F.col("pairs") > 0)
+    links = join_lookup(links, spread, ["link"], "left")
+    hashes = (F.when(F.isnotnull("pairs"), F.xxhash64(F.lit(n), "link", "moves")) for n in (1, 2))
+    profile = F.struct(*map(F.bit_xor, hashes)).alias("profile")
     pages = (
         links.groupBy("status", "page")
-        .agg(profile.alias("profile"), F.sum("moves").alias("total"), F.count("*").alias("links"))
+        .agg(profile, F.sum("moves").alias("total"), F.count("pairs").alias("links"))
         .where(F.col("links") >= min_shared)
-        .groupBy("status", "profile", "total")
-        .agg(F.min("page").alias("page"))
+        .groupBy("status", "profile")
+        .agg(F.min(F.struct("total", "page")).alias("first"))
     )
-    links = join_lookup(links, pages.select("page", "total"), ["page"])
-    removed, added = (F.count_if(F.col("status") == status) for status in _SIDES.values())
-    spread = links.groupBy("link").agg((removed * added).alias("pairs")).where(F.col("pairs") > 0)
-    return materialize(join_lookup(links, spread, ["link"]))
+    return materialize(join_lookup(links.dropna(), pages.select("first.*"), ["page"]))
 
 
-def _side(links: DataFrame, side: str, *columns: str) -> DataFrame:
-    renamed = (F.col(name).alias(f"{side}_{name}") for name in ("page", *columns))
-    return links.where(F.col("status") == _SIDES[side]).select("link", *renamed)
+def _lined_up(links: DataFrame, min_shared: int) -> DataFrame:
+    """A row for each link that can be the rarest which its page shares with a partner.
 
+    ``w0`` and so on are the weights of that link and all more widespread ones, added up on a few
+    axes; the most widespread links have an axis each. The pages of a link are ordered by the
+    interleaved bits of those weights. ``place`` counts the earlier ones of the page's own side,
+    and ``across`` those of the other.
+    """
+    widespread = [F.desc("pairs"), F.asc("link")]
+    hubs = links.select("link", "pairs").distinct().orderBy(*widespread).take(len(_AXES))
+    own_axes = (F.when(F.col("link") == hub.link, axis) for axis, hub in enumerate(hubs))
+    axis = F.coalesce(*own_axes, F.pmod(F.hash("link"), len(_AXES)))
+    weights = {f"w{n}": F.when(axis == n, F.col("moves")).otherwise(0) for n in _AXES}
+    hot_pages, hot_links = (HotKeys.measure(links, [key]) for key in ("page", "link"))
+    rests = running_totals(links, hot_pages, widespread, n=F.lit(1), **weights)
 
-def renamed_pages(
-    hits: DataFrame, site: Site, versions: Versions = V1_V2, min_shared: int = MIN_SHARED_LINKS
-) -> DataFrame:
-    """Pairs of a removed and an added page that resemble each other more than any other.
+    def bits_at(bit: Column) -> Column:
+        return reduce(add, (F.getbit(f"w{n}", bit) * (1 << n) for n in _AXES))
 
-    The similarity is the weighted Jaccard index of their links. Two pages with ``min_shared`` links
-    in common still share one after each sets aside its ``min_shared - 1`` most widespread, so hubs
-    such as the home page need not be used to find candidates.
-    """
-    links = _contenders(_links(hits, site, versions), min_shared)
-    widespread = top_k(links, ["page"], [F.desc("pairs"), F.asc("link")], min_shared - 1)
-    telling = materialize(links.join(widespread, ["page", "link"], "anti"))
-    pair = ["v1_page", "v2_page"]
-    met = grid_join(_side(telling, "v1"), _side(telling, "v2"), ["link"])
-    candidates = materialize(met.select(*pair).distinct())
-
-    before, after = (_side(links, side, "moves", "total") for side in _SIDES)
+    curve = F.transform(F.sequence(F.lit(39), F.lit(0)), bits_at)
+    entries = rests.where(F.col("n") >= min_shared).withColumn("curve", curve)
+    is_removed = F.col("status") == "removed"
+    amounts = {"so_far": F.lit(1), "removed": is_removed.cast("int")}
+    lined = running_totals(entries, hot_links, ["curve", "page"], **amounts)
+    own = F.when(is_removed, F.col("removed")).otherwise(F.col("so_far") - F.col("removed"))
+    places = (own - 1).alias("place"), (F.col("so_far") - own).alias("across")
+    return materialize(lined.select("link", "status", "page", "total", *weights, *places))
+
+
+def _stretches(entries: DataFrame, length: int) -> DataFrame:
+    """The extremes of every ``length`` neighbours, under the status of the pages that seek them."""
+    seeker = F.when(F.col("status") == "removed", "added").otherwise("removed").alias("status")
+    rarer = F.col("total") - reduce(add, (F.col(f"w{n}") for n in _AXES))
+    return entries.groupBy("link", seeker, F.floor(F.col("place") / length).alias("stretch")).agg(
+        F.min("page").alias("partner"),
+        F.min(rarer).alias("rarer"),
+        *(F.min(f"w{n}").alias(f"low{n}") for n in _AXES),
+        *(F.max(f"w{n}").alias(f"high{n}") for n in _AXES),
+    )
+
+
+def _ceiling() -> Column:
+    """The most that a page can resemble one of a stretch, if they share no rarer link."""
+    common = reduce(add, (F.least(f"w{n}", f"high{n}") for n in _AXES))
+    surplus = reduce(add, (F.greatest(F.col(f"low{n}") - F.col(f"w{n}"), F.lit(0)) for n in _AXES))
+    return common / (F.col("total") + F.col("rarer") + surplus)
+
+
+def _scored(met: DataFrame, links: DataFrame, min_shared: int) -> DataFrame:
+    """The exact similarity of each ``page`` and ``partner`` with enough links in common."""
+
+    def side(name: str) -> DataFrame:
+        own = (F.col(column).alias(f"{name}_{column}") for column in ("page", "moves", "total"))
+        return links.where(F.col("status") == _SIDES[name]).select("link", *own)
+
+    ends = (F.when(F.col("status") == s, F.col("page")) for s in _SIDES.values())
+    pairs = met.select(*(end.otherwise(F.col("partner")) for end in ends)).toDF(*_PAIR)
+    before = grid_join(materialize(pairs.distinct()), side("v1"), ["v1_page"])
     common = F.sum(F.least("v1_moves", "v2_moves"))
     similarity = common / (F.max("v1_total") + F.max("v2_total") - common)
-    scored = materialize(
-        join_lookup(grid_join(candidates, before, ["v1_page"]), after, ["v2_page", "link"])
-        .groupBy(*pair)
+    return materialize(
+        join_lookup(before, side("v2"), ["v2_page", "link"])
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_links"), similarity.alias("similarity"))
         .where(F.col("shared_links") >= min_shared)
     )
+
+
+def _floors(entries: DataFrame, links: DataFrame, min_shared: int) -> DataFrame:
+    """A similarity that each page is known to reach, with one of its most promising neighbours."""
+    nearby = F.sequence(F.col("across") - _NEIGHBOURS, F.col("across") + _NEIGHBOURS - 1)
+    seekers = entries.withColumn("stretch", F.explode(nearby))
+    met = join_lookup(seekers, _stretches(entries, 1), ["link", "status", "stretch"])
+    seeds = top_k(met, ["page"], [_ceiling().desc(), F.asc("partner")], _SEEDS)
+    scores = _scored(seeds, links, min_shared).withColumn("page", F.explode(F.array(*_PAIR)))
+    return scores.groupBy("page").agg(F.max("similarity").alias("floor"))
+
+
+def _within_reach(entries: DataFrame, floors: DataFrame) -> DataFrame:
+    """Each page with every ``partner`` that may reach its floor."""
+    (last,) = entries.agg(F.coalesce(F.max("place"), F.lit(0))).first()
+    levels = next(level for level in count(1) if _FAN_OUT**level > last)
+    seekers = join_lookup(entries.drop("place", "across"), floors, ["page"], "left").fillna(0.0)
+    met, relay = seekers.withColumn("stretch", F.lit(0).cast("long")), Relay()
+    for level in reversed(range(levels)):
+        parts = _stretches(entries, _FAN_OUT**level)
+        parts = parts.withColumn("parent", F.floor(F.col("stretch") / _FAN_OUT))
+        met = met.select(*seekers.columns, F.col("stretch").alias("parent"))
+        met = join_lookup(met, parts, ["link", "status", "parent"])
+        met = met.where(_ceiling() >= F.col("floor"))
+        met = relay.store(met.select(*seekers.columns, "stretch", "partner"))
+    return met
+
+
+def mutual_best(links: DataFrame, min_shared: int = MIN_SHARED_LINKS) -> DataFrame:
+    """The pairs of ``renamed_pages``, from rows of ``status, page, link, moves``."""
+    links = _contenders(links, min_shared)
+    entries = _lined_up(links, min_shared)
+    met = _within_reach(entries, _floors(entries, links, min_shared))
+    scored = _scored(met, links, min_shared)
     forwards, backwards = (
         top_k(scored, [own], [F.desc("similarity"), F.asc(other)], 1)
-        for own, other in (pair, pair[::-1])
+        for own, other in (_PAIR, _PAIR[::-1])
     )
-    return forwards.join(backwards, pair, "semi").select(*scored.columns)
+    return forwards.join(backwards, _PAIR, "semi").select(*scored.columns)
+
+
+def renamed_pages(
+    hits: DataFrame, site: Site, versions: Versions = V1_V2, min_shared: int = MIN_SHARED_LINKS
+) -> DataFrame:
+    """Pairs of a removed and an added page that resemble each other more than any other.
+
+    The similarity is the weighted Jaccard index of their links, of which they must have at least
+    ``min_shared`` in common. Ties go to the smaller page.
+    """
+    return mutual_best(_links(hits, site, versions), min_shared)
