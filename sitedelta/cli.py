@@ -8,22 +8,31 @@ import pkgutil
 import tempfile
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sitedelta import plans
-from sitedelta.jobs import advice, comparisons, findings, intake, metrics, refresh, reports
+from sitedelta.jobs import advice, comparisons, findings, intake, metrics, refresh, reports, retries
+from sitedelta.jobs.clickstream import build_clickstream, read_clickstream
+from sitedelta.jobs.daily_users import DailyUsers
+from sitedelta.jobs.releases import compare_releases, publish_metrics
+from sitedelta.operators.calls import CallLimits
+from sitedelta.operators.clickstream import page_moves, pages_before_goals
 from sitedelta.operators.profile import records_json, table_profile
 from sitedelta.operators.robots import HITS_PER_MINUTE
 from sitedelta.operators.urls import TOP_URLS
+from sitedelta.operators.user_bitmaps import count_users, rolling_users, weekly_user_flow
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Site, Versions
 from sitedelta.sources import scratch
 from sitedelta.sources.incremental import KEY_BUCKETS
 from sitedelta.sources.logs import HITS, VISITS, LogSource, load_exports, read_log
+from sitedelta.sources.releases import Releases
 from sitedelta.sources.reports import SAVED_REPORT_SCHEMA, read_report
-from sitedelta.sources.tables import read_table, write_table
+from sitedelta.sources.tables import read_table, write_lines, write_table
 from sitedelta.sources.workbooks import list_workbooks
 from sitedelta.streaming import hits, redirects, totals
 from sitedelta.streaming.arrivals import read_arrivals
@@ -64,7 +73,11 @@ def _file_text(path: str) -> str:
 
 
 _LOG_HELP = "a table with a version column, or raw exports as v1=PATH,v2=PATH"
+_PATH_ANALYSES = {"moves": page_moves, "goals": pages_before_goals}
+_USER_COUNTS = {"total": count_users, "rolling": rolling_users, "flow": weekly_user_flow}
 _ARGUMENTS = {
+    "analysis": {"choices": list(_PATH_ANALYSES)},
+    "count": {"choices": list(_USER_COUNTS)},
     "log": {"choices": ["visits", "hits"]},
     "subject": {"choices": ["site", "goals", "pages"]},
     "table": {"choices": ["site", "goals"]},
@@ -91,7 +104,17 @@ _ARGUMENTS = {
     },
     "--instructions": {"type": _file_text, "metavar": "FILE", "help": "sent with every prompt"},
     "--template": {"type": _file_text, "metavar": "FILE", "help": "filled for every finding"},
-    "--calls-per-task": {"type": int, "default": 1, "help": "calls under way in each task"},
+    "--open-calls": {"type": int, "default": CallLimits.open_calls, "help": "in the whole job"},
+    "--calls-per-second": {"type": float, "help": "in the whole job; unlimited by default"},
+    "--timeout-sec": {"type": float, "default": CallLimits.timeout_sec, "help": "for one call"},
+    "--attempts": {"type": int, "default": CallLimits.attempts, "help": "calls for one prompt"},
+    "--backoff-sec": {"type": float, "default": CallLimits.backoff_sec, "help": "the first pause"},
+    "--max-delay-days": {"type": int, "help": "leave out the rows that were delivered later"},
+    "--release": {"type": int, "help": "its number; by default the one before the current"},
+    "--goal-hit-files": {"required": True, "help": "the folder of delivered goal hits"},
+    "--buckets": {"type": int, "help": "by default as many as the shuffle partitions"},
+    "--first-day": {"type": date.fromisoformat, "default": date.min, "metavar": "YYYY-MM-DD"},
+    "--last-day": {"type": date.fromisoformat, "default": date.max, "metavar": "YYYY-MM-DD"},
     "--one-per-line": {"action": "store_true", "help": "each line is a report, not each file"},
     "--required": {"nargs": "*", "default": [], "help": "columns to report if absent"},
     "--strict": {"action": "store_true", "help": "stop on a list that is no JSON array"},
@@ -101,7 +124,9 @@ _ARGUMENTS = {
     "--every": {"help": "poll at this interval, such as '5 minutes'; otherwise catch up and end"},
 }
 _STREAM_ARGUMENTS = ("--output", "--files-per-batch", "--every")
-_ADVISOR_ARGUMENTS = ("--provider", "--instructions", "--template", "--calls-per-task")
+_LIMITS = [field.name for field in fields(CallLimits)]
+_LIMIT_ARGUMENTS = [f"--{name.replace('_', '-')}" for name in _LIMITS]
+_ADVISOR_ARGUMENTS = ("--provider", "--instructions", "--template", *_LIMIT_ARGUMENTS)
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -131,7 +156,7 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
 def records(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export every row of a table as one line of JSON."""
     path = f"{args.output}/records"
-    records_json(read_table(spark, args.input)).write.mode("overwrite").text(path)
+    write_lines(records_json(read_table(spark, args.input)), path)
     return spark.read.text(path)
 
 
@@ -167,6 +192,64 @@ def goal_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
     return metrics.run_goal_metrics(spark, args.visits, args.hits, args.output, args.versions)
 
 
+@_command("--visits", "--hits", "--output", "--site", "--top", "--versions", "--max-delay-days")
+def release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the site, URL and goal metrics together as the next release."""
+    settings = args.site, args.top, args.versions, args.max_delay_days
+    published = publish_metrics(spark, args.visits, args.hits, args.output, *settings)
+    return published.table("full_metrics")
+
+
+def _earlier_release(args: Namespace, releases: Releases) -> int:
+    return args.release or releases.latest_number() - 1
+
+
+@_command("--input", "--output", "--release")
+def release_changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List which figures of the current release differ from those of an earlier one."""
+    releases = Releases(spark, args.input)
+    changes = compare_releases(releases.get(_earlier_release(args, releases)), releases.get())
+    return write_table(changes, f"{args.output}/release_changes")
+
+
+@_command("--output", "--release")
+def restore_release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make an earlier release current again."""
+    releases = Releases(spark, args.output)
+    return releases.restore(_earlier_release(args, releases)).table("full_metrics")
+
+
+@_command("--visit-files", "--hit-files", "--goal-hit-files", "--output", "--buckets")
+def clickstream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store every hit with its visit and its goals, grouped and sorted by client."""
+    logs = args.visit_files, args.hit_files, args.goal_hit_files
+    return build_clickstream(spark, *logs, args.output, args.buckets).rows
+
+
+@_command("analysis", "--input", "--output")
+def paths(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the moves between pages, or the pages before goals, from a stored clickstream."""
+    analyse = _PATH_ANALYSES[args.analysis]
+    found = analyse(read_clickstream(spark, args.input))
+    return write_table(found, f"{args.output}/{analyse.__name__}")
+
+
+@_command("--hits", "--output")
+def add_users(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the users of new or late hits to the stored daily bitmaps."""
+    users = DailyUsers(spark, args.output)
+    users.add(read_log(spark, HITS, args.hits, ("ts", "client_id")))
+    return users.bitmaps().drop("users")
+
+
+@_command("count", "--input", "--output", "--first-day", "--last-day")
+def active_users(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count users exactly from the daily bitmaps of a range of days."""
+    count = _USER_COUNTS[args.count]
+    counted = count(DailyUsers(spark, args.input).bitmaps(args.first_day, args.last_day))
+    return write_table(counted, f"{args.output}/{count.__name__}")
+
+
 @_command("--visits", "--hits", "--output", "--search-page")
 def page_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the measures of every page in each version."""
@@ -192,13 +275,12 @@ def document(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-def _advisor(args: Namespace) -> advice.Advisor:
-    return advice.Advisor(
-        args.provider,
-        args.instructions or advice.INSTRUCTIONS,
-        args.template or advice.TEMPLATE,
-        args.calls_per_task,
-    )
+def _advisor(
+    args: Namespace, instructions: str = advice.INSTRUCTIONS, template: str = advice.TEMPLATE
+) -> advice.Advisor:
+    limits = CallLimits(*(getattr(args, name) for name in _LIMITS))
+    wording = args.instructions or instructions, args.template or template
+    return advice.Advisor(args.provider, *wording, limits)
 
 
 @_command("subject", "--input", "--output", *_ADVISOR_ARGUMENTS, "--catalog")
@@ -252,6 +334,25 @@ def replies(spark: SparkSession, args: Namespace) -> DataFrame:
     return intake.take_in_replies(raw, args.output)
 
 
+@_command("--input", "--output", *_ADVISOR_ARGUMENTS)
+def retry_replies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ask the provider again for every missing or invalid model reply."""
+    advisor = _advisor(args, retries.INSTRUCTIONS, retries.TEMPLATE)
+    return retries.retry_replies(read_table(spark, args.input), args.output, advisor)
+
+
+@_command("--input", "--output")
+def workbook_records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give every row of all .xlsx files below a folder as a typed JSON record."""
+    return intake.export_workbook_records(list_workbooks(spark, args.input), args.output)
+
+
+@_command("--input", "--output")
+def workbook_values(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the cells of all .xlsx files below a folder by type, and describe their columns."""
+    return intake.ingest_typed_cells(list_workbooks(spark, args.input), args.output)
+
+
 @_command("--input", "--output")
 def workbook_cells(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read all .xlsx files below a folder into one table of cells."""

@@ -1,4 +1,4 @@
-"""How far into a visit each goal is first reached."""
+"""How far into a visit each goal is first reached, and on which pages its steps are spent."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitedelta.functions.clock import in_seconds
-from sitedelta.operators.skew import join_lookup
-from sitedelta.operators.visits import list_key, listed_hits
+from sitedelta.functions.ids import id_digits
+from sitedelta.functions.urls import fill_missing
+from sitedelta.operators.compare import select_versions
+from sitedelta.operators.navigation import hit_pages
+from sitedelta.operators.skew import HotKeys, join_lookup
+from sitedelta.operators.visits import explode_goals, list_key, listed_hits
+from sitedelta.settings import V1_V2, Versions
 from sitedelta.sources.scratch import materialize
 
 _HIT = ["digits", "version"]
@@ -90,3 +95,37 @@ def steps_to_goal(visits: DataFrame, hits: DataFrame, goal_hits: DataFrame) -> D
         figure("mean", "seconds").alias("avg_seconds_before"),
         figure("median", "seconds").alias("median_seconds_before"),
     )
+
+
+def goal_steps_by_page(visits: DataFrame, hits: DataFrame, versions: Versions = V1_V2) -> DataFrame:
+    """Each common goal's mean steps on each page in both versions, and their ``step_change``.
+
+    A step whose hit has no web URL is on the page ``unknown``, so a goal's pages add up to its
+    mean steps. Steps are counted per goal and hit before they meet the hit log.
+    """
+    lists = select_versions(visits, versions).select(
+        "version", "goal_ids", id_digits(F.col("watch_ids"), within_64_bits=False).alias("hit_list")
+    )
+    # An empty list counts as an occurrence too, so each list opens with an element for that.
+    elements = F.posexplode_outer(F.array_prepend("hit_list", F.lit(None).cast("string")))
+    counted = materialize(
+        explode_goals(lists)
+        .select("version", "goal_id", elements.alias("pos", "digits"))
+        .dropna(subset=["goal_id", "pos"])
+        .groupBy(*_HIT, "goal_id")
+        .agg(F.count_if(F.col("pos") > 0).alias("steps"), F.count_if(F.col("pos") == 0).alias("n"))
+    )
+
+    def in_each_version(count: str) -> list[Column]:
+        own = (F.when(F.col("version") == label, F.col(count)).otherwise(0) for label in versions)
+        return [F.sum(part).alias(f"{side}_{count}") for side, part in zip(("v1", "v2"), own)]
+
+    goals = counted.where(F.col("n") > 0).groupBy("goal_id").agg(*in_each_version("n"))
+    steps = counted.where(F.col("steps") > 0).drop("n")
+    paged = HotKeys.measure(steps, _HIT).join(steps, hit_pages(hits), "left")
+    pages = paged.groupBy("goal_id", fill_missing(F.col("page")).alias("page"))
+    pages = materialize(pages.agg(*in_each_version("steps")))
+    common = join_lookup(pages, goals.where(F.least("v1_n", "v2_n") > 0), ["goal_id"])
+    before, after = (F.col(f"{side}_steps") / F.col(f"{side}_n") for side in ("v1", "v2"))
+    means = before.alias("v1_steps"), after.alias("v2_steps"), (after - before).alias("step_change")
+    return common.select("goal_id", "page", *means)

@@ -149,6 +149,15 @@ def _without_repeats(pages: Column) -> Column:
     return F.filter(pages, lambda page, i: ~page.eqNullSafe(F.get(pages, i - 1)))
 
 
+def hit_pages(hits: DataFrame) -> DataFrame:
+    """The ``page`` of each hit's smallest web URL, under its version and its id's ``digits``."""
+    return (
+        hits.where(is_web_url(F.col("url")))
+        .groupBy(F.col("watch_id").cast("string").alias("digits"), "version")
+        .agg(page_of(F.min("url")).alias("page"))
+    )
+
+
 def visit_routes(visits: DataFrame, hits: DataFrame, **tallies: Column) -> DataFrame:
     """The ``route`` of pages of each distinct hit list, its ``visits`` and further aggregates.
 
@@ -160,13 +169,9 @@ def visit_routes(visits: DataFrame, hits: DataFrame, **tallies: Column) -> DataF
     identity = ["list_key", "version", *counts]
     listed = lists.select("*", list_key()).select(*identity, listed_hits())
     hot = HotKeys.measure(visits.select("version", listed_hits()), ["digits", "version"])
-    pages = (
-        hits.where(is_web_url(F.col("url")))
-        .groupBy(F.col("watch_id").cast("string").alias("digits"), "version")
-        .agg(page_of(F.min("url")).alias("page"))
-    )
     in_list_order = F.sort_array(F.collect_list(F.struct("pos", "page")))["page"]
-    gathered = hot.join(listed, pages).groupBy(*identity).agg(in_list_order.alias("pages"))
+    paged = hot.join(listed, hit_pages(hits))
+    gathered = paged.groupBy(*identity).agg(in_list_order.alias("pages"))
     return gathered.select("version", _without_repeats(F.col("pages")).alias("route"), *counts)
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitedelta.jobs.daily_users import DailyUsers
 from sitedelta.jobs.intake import filter_robots
-from sitedelta.operators import audience, sessions
+from sitedelta.operators import audience, sessions, user_bitmaps
 from sitedelta.plans import sql_parts as sql
 from sitedelta.plans.shop import load, log_paths
 from sitedelta.sources.scratch import scratch_folder
@@ -101,3 +102,49 @@ SELECT version, if(client_id IS NULL, 'unknown', coalesce(kind, 'human')) AS tra
     coalesce(sum(visit_duration) / nullif(total_visits, 0), 0) AS session_duration_sec
 FROM both_logs LEFT JOIN robots USING (version, client_id) GROUP BY version, traffic
 """
+
+
+def _stored_bitmaps(hits: DataFrame) -> DataFrame:
+    users = DailyUsers(hits.sparkSession, scratch_folder(hits.sparkSession, "daily-users"))
+    users.add(hits)
+    return users.bitmaps()
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's daily, weekly, monthly and cumulative users exactly, from stored bitmaps."""
+    return user_bitmaps.rolling_users(_stored_bitmaps(load(spark, data_dir, "hits")))
+
+
+ROLLING_USERS_SQL = """
+WITH seen AS (SELECT DISTINCT version, ts::DATE AS day, [client_id] AS who FROM hits)
+SELECT d.version, d.day AS metric_date,
+    count(DISTINCT who) FILTER (s.day = d.day) AS users_1d,
+    count(DISTINCT who) FILTER (s.day > d.day - 7) AS users_7d,
+    count(DISTINCT who) FILTER (s.day > d.day - 28) AS users_28d,
+    count(DISTINCT who) AS users_to_date
+FROM (SELECT DISTINCT version, day FROM seen) d
+JOIN seen s ON s.version = d.version AND s.day <= d.day GROUP BY ALL
+"""
+
+
+def weekly_user_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each week's users into new, retained and returned ones, and count those lost."""
+    return user_bitmaps.weekly_user_flow(_stored_bitmaps(load(spark, data_dir, "hits")))
+
+
+WEEKLY_USER_FLOW_SQL = """
+WITH seen AS (
+    SELECT *, lag(week) OVER (PARTITION BY version, client_id ORDER BY week) AS seen_before
+    FROM (SELECT DISTINCT version, date_trunc('week', ts)::DATE AS week, client_id FROM hits)
+    WHERE week IS NOT NULL
+),
+flows AS (
+    SELECT version, week, count(*) AS active_users,
+        count(*) FILTER (seen_before IS NULL) AS new_users,
+        count(*) FILTER (seen_before = week - 7) AS retained_users,
+        count(*) FILTER (seen_before < week - 7) AS returned_users
+    FROM seen GROUP BY ALL
+)
+SELECT f.*, coalesce(b.active_users, 0) - f.retained_users AS lost_users
+FROM flows f LEFT JOIN flows b ON b.version = f.version AND b.week = f.week - 7
+"""

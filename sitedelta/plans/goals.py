@@ -196,3 +196,28 @@ FROM reached a JOIN reached b USING (version, visit_id) JOIN sizes USING (versio
 WHERE a.goal_id < b.goal_id
 GROUP BY version, goal_a, goal_b, a.n, b.n, size
 """
+
+
+def goal_steps_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the change in each goal's mean steps over the pages on which they are spent."""
+    return goal_paths.goal_steps_by_page(*load_logs(spark, data_dir))
+
+
+GOAL_STEPS_BY_PAGE_SQL = f"""
+WITH {sql.VISIT_FACTS},
+taken AS (FROM occurrences WHERE goal_id IS NOT NULL AND depth IS NOT NULL),
+goals AS (
+    SELECT goal_id, count(*) FILTER (version = 'v1') AS n1, count(*) FILTER (version = 'v2') AS n2
+    FROM taken GROUP BY goal_id HAVING n1 > 0 AND n2 > 0
+),
+pages AS (
+    SELECT version, watch_id, {sql.page("min(url)")} AS page
+    FROM hits WHERE regexp_matches(url, '^https?://') GROUP BY ALL
+)
+SELECT goal_id, coalesce(page, 'unknown') AS page,
+    count(*) FILTER (version = 'v1') / n1 AS v1_steps,
+    count(*) FILTER (version = 'v2') / n2 AS v2_steps, v2_steps - v1_steps AS step_change
+FROM (SELECT version, goal_id, unnest(hit_list) AS watch_id FROM taken)
+JOIN goals USING (goal_id) LEFT JOIN pages USING (version, watch_id)
+WHERE version IN ('v1', 'v2') GROUP BY 1, 2, n1, n2
+"""

@@ -15,7 +15,8 @@ def json_value(item: str, name: str, sql_type: str) -> str:
     return f"CASE WHEN json_type({item}, '$.{name}') IN ({kinds}) THEN {value} END AS {name}"
 
 
-def _ids(text: str) -> str:
+def ids(text: str) -> str:
+    """The elements of a JSON array as ids, with null for each that is none."""
     value = "CASE WHEN regexp_full_match(e, '[0-9]+') THEN TRY_CAST(e AS UBIGINT) END"
     elements = f"json_extract_string({json_of_type(text, 'ARRAY')}, '$[*]')"
     return f"list_transform({elements}, lambda e: ({value})::DECIMAL(20, 0))"
@@ -62,8 +63,8 @@ def comparison(table: str, *keys: str) -> str:
 VISIT_FACTS = f"""
 facts AS MATERIALIZED (
     SELECT *, row_number() OVER () AS row_no,
-        {_ids("watch_ids")} AS hit_list,
-        {_ids("goal_ids")} AS goal_list,
+        {ids("watch_ids")} AS hit_list,
+        {ids("goal_ids")} AS goal_list,
         len(hit_list) AS depth,
         coalesce(depth = 1, false) AS bounced,
         coalesce(list_count(goal_list) > 0, false) AS has_goal

@@ -37,7 +37,7 @@ def write_buckets(
         raise FileExistsError(f"{path} exists already")
     with _external_entry(spark) as name:
         writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*sorting)
-        writer.saveAsTable(name, format="parquet", path=path)
+        writer.saveAsTable(name, format="parquet", path=files.absolute(spark, path))
     layout = {"columns": rows.dtypes, "buckets": buckets, "keys": list(keys), "sorting": sorting}
     files.create_text(spark, f"{path}/{_LAYOUT}", json.dumps(layout))
 

@@ -95,3 +95,27 @@ def test_logs_are_given_as_tables_or_as_labelled_exports():
     command = "site-metrics --visits v1=/a/d=1,v2=/b --hits /logs/day=1 --output /out"
     args = cli.build_parser().parse_args(command.split())
     assert (args.visits, args.hits) == ({"v1": "/a/d=1", "v2": "/b"}, "/logs/day=1")
+
+
+def test_releases_paths_and_users_are_stored_and_read_again(spark, awkward_dir, tmp_path):
+    visits, hits, goals = (f"{awkward_dir}/{n}.parquet" for n in ("visits", "hits", "goal_hits"))
+    publish = f"release --visits {visits} --hits {hits} --site shop.example.com"
+    provider = "sitedelta.operators.annotate:unreliable_provider --timeout-sec 0.1 --attempts 1"
+    for command in (
+        f"{publish} --top 1",
+        f"{publish} --top 2",
+        "restore-release",
+        f"release-changes --input {tmp_path}",
+        f"clickstream --visit-files {visits} --hit-files {hits} --goal-hit-files {goals}",
+        f"paths goals --input {tmp_path}/clickstream",
+        f"add-users --hits {hits}",
+        f"active-users total --input {tmp_path} --last-day 2024-03-12",
+        f"retry-replies --input {awkward_dir}/model_replies.parquet --provider {provider}",
+    ):
+        run(f"{command} --output {tmp_path}")
+    changes = read_table(spark, f"{tmp_path}/release_changes")
+    assert {row.status for row in changes.collect()} == {"kept", "removed"}
+    for name in ("pages_before_goals", "count_users"):
+        assert not read_table(spark, f"{tmp_path}/{name}").isEmpty()
+    outcomes = IncrementalTable(spark, f"{tmp_path}/outcomes").read()
+    assert {row.attempts for row in outcomes.collect()} == {1}

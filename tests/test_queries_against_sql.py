@@ -2,7 +2,19 @@
 
 import pytest
 
-from sitedelta.plans import audience, goals, logs, navigation, pages, reports, segments, site, urls
+from sitedelta.plans import (
+    audience,
+    clickstream,
+    goals,
+    logs,
+    navigation,
+    pages,
+    releases,
+    reports,
+    segments,
+    site,
+    urls,
+)
 from tests.checks import assert_matches_sql
 
 STATED_QUERIES = [
@@ -60,6 +72,14 @@ STATED_QUERIES = [
     (navigation.next_page_prediction, navigation.NEXT_PAGES_SQL),
     (navigation.top_visit_paths, navigation.TOP_PATHS_SQL),
     (navigation.checkout_funnel, navigation.CHECKOUT_FUNNEL_SQL),
+    (releases.metrics_release_job, releases.RESTATED_FIGURES_SQL),
+    (reports.reply_retry_job, reports.RETRY_OUTCOMES_SQL),
+    (goals.goal_steps_by_page, goals.GOAL_STEPS_BY_PAGE_SQL),
+    (audience.rolling_active_users, audience.ROLLING_USERS_SQL),
+    (audience.weekly_user_flow, audience.WEEKLY_USER_FLOW_SQL),
+    (clickstream.clickstream_table_job, clickstream.CLICKSTREAM_SQL),
+    (clickstream.clickstream_page_moves, clickstream.PAGE_MOVES_SQL),
+    (clickstream.pages_before_goals, clickstream.PAGES_BEFORE_GOALS_SQL),
 ]
 
 
