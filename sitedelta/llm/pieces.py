@@ -29,6 +29,8 @@ _CODE_POINTS = 0x110000
 _PORTION_BYTES = 2 << 20
 # Tells BPE from other model types, and shows any normalisation beyond marking spaces.
 _PROBE = " A  ﬁne\u00a0probe:\tunbelievably hyperparameterised 1234 \U0001f9ea\n"
+# A control id gives no text, but ends a run of bytes. It is spelt as a byte that UTF-8 never uses.
+_CONTROL = 0xFF
 
 
 class PieceCodec:
@@ -59,15 +61,15 @@ class PieceCodec:
             }
         )
 
-        surfaces = [b""] * self.size
+        surfaces = [bytes([_CONTROL])] * self.size
         for byte, at in enumerate(self.byte_ids):
-            surfaces[at] = bytes([byte])
+            surfaces[at] = bytes([min(byte, _CONTROL - 1)])
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         at_text_start = surfaces.copy()
         for piece, at in ids.items():
             surfaces[at] = piece.replace(SPACE_MARK, " ").encode()
             at_text_start[at] = surfaces[at].removeprefix(b" ")
-        self.is_visible = np.array([bool(surface) for surface in surfaces])
+        self.is_visible = np.array([_CONTROL not in surface for surface in surfaces])
         self.surfaces = pa.array(surfaces + at_text_start, pa.binary())
 
         if self.encode([_PROBE]).to_pylist() != [library.encode(_PROBE)]:
@@ -125,15 +127,18 @@ class PieceCodec:
         offsets, ids = arrays.from_lists(encoded)
         if len(ids) and not 0 <= ids.min() <= ids.max() < self.size:
             raise ValueError(f"Ids must lie between 0 and {self.size - 1}")
-        visible = self.is_visible[ids]
-        lengths = arrays.row_sums(visible, offsets)
-        offsets, ids = arrays.offsets_of(lengths), ids[visible]
-        ids[offsets[:-1][lengths > 0]] += self.size
+        ids, visible = ids.copy(), np.flatnonzero(self.is_visible[ids])
+        firsts = np.append(visible, len(ids))[visible.searchsorted(offsets[:-1])]
+        ids[firsts[firsts < offsets[1:]]] += self.size
         joined = pc.binary_join(arrays.as_lists(offsets, self.surfaces.take(ids)), b"")
-        codecs.register_error("replace-each-byte", lambda error: ("\ufffd", error.start + 1))
+        codecs.register_error("replace-each-byte", _replace_one_byte)
         return [data.decode(errors="replace-each-byte") for data in joined.to_pylist()]
 
 
+def _replace_one_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    return "" if error.object[error.start] == _CONTROL else "\ufffd", error.start + 1
+
+
 def check_batch(
     library: sentencepiece.SentencePieceProcessor,
     texts: list[str],
@@ -160,6 +165,7 @@ def encode_documents(
 
     Null and empty texts have no ids and decode to the empty text. With ``check``, the job fails if
     the library disagrees on any text; that triples the cost, so turn it off for a trusted model.
+    A text is held whole, in several arrays with an entry for each of its characters.
     """
     model = read_vocabulary(model_path, PIECE_MODEL)
     codec = PieceCodec(model)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from sitedelta.llm import pieces, queries
@@ -54,6 +54,7 @@ def test_any_text_is_encoded_as_by_the_library(codec, library, texts):
 
 
 @given(st.lists(IDS, min_size=1, max_size=4))
+@example([[197, 1, 131], [197, 2, 131], [197, 0, 131], [197, 131], [1], [], [1, 2, 272, 258, 257]])
 @settings(deadline=None, max_examples=500)
 def test_any_ids_are_decoded_as_by_the_library(codec, library, lists):
     found = codec.decode(pa.array(lists, pa.list_(pa.int32())))
