@@ -5,6 +5,7 @@ therefore shrunk towards the rate of the corpus, by a beta prior fitted to all h
 here is built from Spark's own functions.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,13 +20,15 @@ SYMBOL = "[#*$%&|<>]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REPEAT_WIDTH = 3
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
-# Bounds on how many documents the prior is worth, for hosts that are all alike or all extreme.
-_WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1000.0
 
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits beyond which a document fails, and the rate beyond which its host does."""
+    """The limits beyond which a document fails, and those beyond which its host does.
+
+    A host's rate must exceed ``max_host_failure_rate``, and must also lie more than
+    ``min_host_deviations`` of its posterior standard deviations above the rate of the corpus.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -33,6 +36,7 @@ class Rules:
     max_dup_lines_per_word: float = 0.05
     mean_word_chars: tuple[float, float] = (2.0, 12.0)
     max_host_failure_rate: float = 0.5
+    min_host_deviations: float = 3.0
 
     def failures(self) -> dict[str, Column]:
         """Whether a measured document fails each rule, by the rule's name."""
@@ -49,14 +53,21 @@ class Rules:
 
 @dataclass(frozen=True)
 class BetaPrior:
-    """What is believed of a host's failure rate before any of its documents is seen."""
+    """What is believed of a host's failure rate before any of its documents is seen.
+
+    The ``strength`` is how many documents that belief is worth, from 0 to infinity.
+    """
 
     mean: float
     strength: float
 
     def shrink(self, failed: Column, seen: Column) -> Column:
         """The posterior mean of the rate."""
-        return (failed + self.mean * self.strength) / (seen + self.strength)
+        return self.mean + (failed - self.mean * seen) / (seen + self.strength)
+
+    def deviation(self, rate: Column, seen: Column) -> Column:
+        """The posterior standard deviation around a shrunk rate."""
+        return F.sqrt(F.abs(rate * (1 - rate)) / (seen + self.strength + 1))
 
 
 def host_of(source: Column) -> Column:
@@ -161,32 +172,38 @@ def fit_prior(counts: DataFrame) -> BetaPrior:
     """Fit the beta-binomial model to all hosts by the method of moments.
 
     The spread between the hosts' rates, less what chance alone would give, estimates how alike two
-    documents of one host are. The more alike they are, the weaker the prior.
+    documents of one host are. The more alike they are, the weaker the prior. Where hosts differ no
+    more than by chance, or cannot be compared, it is infinitely strong and all get the corpus's
+    rate. Where every host fails always or never, it has no strength and each keeps its own.
     """
     n, failed = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
     sums = (F.sum(term) for term in (n, n * n, failed, failed * failed / n))
     hosts, docs, docs_squared, failures, rates_squared = counts.agg(F.count("*"), *sums).first()
     mean = failures / docs if hosts else 0.0
     if hosts < 2 or docs == hosts or mean in (0.0, 1.0):
-        return BetaPrior(mean, _STRONGEST_PRIOR)
+        return BetaPrior(mean, math.inf)
     spread = (rates_squared - failures * mean) / (mean * (1 - mean))
     likeness = (spread - (hosts - 1)) / (docs - docs_squared / docs - (hosts - 1))
-    strength = 1 / likeness - 1 if likeness > 0 else _STRONGEST_PRIOR
-    return BetaPrior(mean, min(max(strength, _WEAKEST_PRIOR), _STRONGEST_PRIOR))
+    if likeness <= 0:
+        return BetaPrior(mean, math.inf)
+    return BetaPrior(mean, 1 / likeness - 1 if likeness < 1 else 0.0)
 
 
 def judge_hosts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Each host's counts, its shrunk ``host_failure_rate``, and whether that makes it blocked."""
     counts = materialize(count_failures(measured, rules))
-    rate = fit_prior(counts).shrink(F.col("n_failed"), F.col("n_docs"))
-    blocked = rate > rules.max_host_failure_rate
+    prior, seen = fit_prior(counts), F.col("n_docs")
+    rate = prior.shrink(F.col("n_failed"), seen)
+    stands_out = rate - prior.mean > rules.min_host_deviations * prior.deviation(rate, seen)
+    blocked = stands_out & (rate > rules.max_host_failure_rate)
     return counts.withColumns({"host_failure_rate": rate, "host_blocked": blocked})
 
 
 def apply_host_rules(docs: DataFrame, rules: Rules = Rules(), source: str = "source") -> DataFrame:
     """Each document's measures, the rules it fails, its host's verdict and whether it is ``kept``.
 
-    A document goes if it is too short or repetitive (``base_failed``), or if its host is blocked.
+    A document goes if it is too short or repetitive (``base_failed``), or if its host is blocked,
+    which takes a host that is both bad and clearly worse than the corpus as a whole.
     The other rules are weaker signs and count only against the host. Null and empty texts are too
     short. A document without a source has no host and stands or falls alone. Repeated rows count
     each time, and a rate exactly at the limit passes. The texts are read once and never shuffled.

@@ -1,5 +1,6 @@
 """Text measures against plain Python, and verdicts on made-up hosts."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -65,3 +66,38 @@ def test_the_prior_is_recovered_from_simulated_hosts(spark):
     counts = list(zip(sizes.tolist(), failures.tolist()))
     prior = fit_prior(spark.createDataFrame(counts, "n_docs long, n_failed long"))
     assert (prior.mean, prior.strength) == pytest.approx((0.2, 15), rel=0.1)
+
+
+@pytest.mark.parametrize(
+    ("counts", "strength"),
+    [
+        ([(10**7, 10**6 + shift) for shift in (-20_000, 20_000)], 11_262),
+        ([(100, 2), (100, 98), (100, 1), (100, 90)], 0.0),
+        ([(100, 5), (100, 80), (100, 10), (100, 60)], 0.74),
+        ([(50, 10), (50, 11)], math.inf),
+        ([(50, 40)], math.inf),
+    ],
+)
+def test_the_prior_may_have_any_strength(spark, counts, strength):
+    prior = fit_prior(spark.createDataFrame(counts, "n_docs long, n_failed long"))
+    assert prior.strength == pytest.approx(strength, rel=0.02)
+
+
+def test_in_a_poor_corpus_only_a_clearly_worse_host_is_blocked(spark):
+    tallies = {f"site{n}": (18 + n % 3, 24 - n % 3) for n in range(25)}
+    tallies |= {"clean": (20, 0), "spam": (2, 120), "unlucky": (1, 4)}
+    pairs = [(h, t) for h, (a, b) in tallies.items() for t in [prose(7, 60)] * a + ["junk"] * b]
+    docs = documents(spark, list(enumerate(text for _, text in pairs)), [host for host, _ in pairs])
+
+    sizes = {host: sum(tally) for host, tally in tallies.items()}
+    mean, freedom = sum(bad for _, bad in tallies.values()) / len(pairs), len(tallies) - 1
+    spread = sum(n * (tallies[h][1] / n - mean) ** 2 for h, n in sizes.items()) / mean / (1 - mean)
+    effective = len(pairs) - sum(n * n for n in sizes.values()) / len(pairs)
+    strength, expected = (effective - freedom) / (spread - freedom) - 1, []
+    for host, (good, bad) in tallies.items():
+        a, b = mean * strength + bad, (1 - mean) * strength + good
+        rate, deviation = a / (a + b), math.sqrt(a * b / (a + b + 1)) / (a + b)
+        expected.append((host, rate, rate <= max(0.5, mean + 3 * deviation)))
+    found = apply_host_rules(docs).where("NOT base_failed")
+    assert_rows(found.select("host", "host_failure_rate", "kept").distinct(), expected)
+    assert mean > 0.55 and [host for host, _, kept in expected if not kept] == ["spam"]
