@@ -1,5 +1,6 @@
 """A quality classifier that judges a document by the shape of its whole text alone."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,6 +14,8 @@ from sitedelta.llm.batches import ID, map_texts
 from sitedelta.llm.words import Words, spaced_words, utf8_bytes
 from sitedelta.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_TRAINING_ROWS = 50_000
 
 _BYTE_CLASSES = {
@@ -100,18 +103,29 @@ def train_quality_model(
     They are chosen by a hash of their id, so the model does not depend on the order of rows. That
     bound limits both the labels that are broadcast and the feature rows that are collected. Labels
     other than 0 and 1, or without a document, are ignored; of two labels for one id the lower
-    counts, and so does one of several equal rows. With no labels at all, every score is 0.5.
+    counts, and so does one of several equal rows.
+
+    One class teaches nothing, and a model of it would reject or accept everything. A label table
+    with only one is therefore an error. If just the given documents lack a class, or there are no
+    labels, a warning is logged and every score is 0.5, which accepts all.
     """
 
     def bounded(rows: DataFrame) -> DataFrame:
         return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(max_rows)
 
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-    known = known.agg(F.min("quality").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
+    usable = labels.where(F.col("quality").isin(0, 1))
+    known = usable.groupBy("doc_id").agg(F.min("quality").alias("label"))
+    known = known.join(docs.select("doc_id"), "doc_id", "semi")
     chosen = F.broadcast(materialize(bounded(known)))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
     described = map_texts(labelled, lambda: _feature_lists, "features array<double>", known.columns)
     sample = bounded(described.distinct()).toArrow()
+    classes = sample["label"].unique()
+    if len(classes) == 1 and usable.select("quality").distinct().count() == 1:
+        raise ValueError(f"All quality labels are {classes[0]}; the classifier needs both 0 and 1")
+    if len(classes) < 2:
+        log.warning("The documents do not have both quality labels, so none will be rejected")
+        return AdditiveModel(0.0, ())
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(rows, sample["label"].to_numpy(), boosting)
 
@@ -120,6 +134,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, keep: Sequence[str] = I
     """Each document's ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
     Null, empty and blank texts have all features at 0 and get the score that the model gives those.
+    A text is held whole, in a few arrays of its length, and its words are sorted.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from sitedelta.llm.pieces import decode_documents
@@ -52,5 +53,17 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     assert encode(spark, docs, folder).count() == len(expected)
 
 
+def test_odd_rows_meet_a_trained_classifier(spark, tmp_path):
+    good = [(n, prose(n, 20 + n**2)) for n in range(60)]
+    junk = [(n, [None, " ", "one", "go " * n, "#*$%& " * n][n % 5]) for n in range(100, 160)]
+    labels = [(doc_id, int(doc_id < 60)) for doc_id, _ in good + junk]
+    docs, stage = documents(spark, good + junk + odd_rows()), corpus_pipeline.keep_good_quality
+    kept = stage(spark, docs, write_folder(tmp_path, [], labels)).select("doc_id", "text").collect()
+    assert all(kept.count(row) == odd_rows().count(row) for row in odd_rows()[-6:])
+    assert not any(text in (None, "", "one", "go " * 400) for _, text in kept)
+    with pytest.raises(ValueError, match="both 0 and 1"):
+        stage(spark, docs, write_folder(tmp_path, [], labels[60:]))
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).isEmpty()

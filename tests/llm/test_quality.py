@@ -2,6 +2,8 @@
 
 import math
 import zlib
+from itertools import combinations, product
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +80,48 @@ def test_odd_rows_and_labels_get_the_score_of_their_text_alone(spark, rows):
 
 def test_training_takes_no_more_rows_than_its_bound(spark):
     docs = documents(spark, [(n, prose(n, 20)) for n in range(50)])
-    labels = spark.createDataFrame([(n, 1) for n in range(500)], LABELS)
-    assert quality.train_quality_model(docs, labels, 9).intercept == pytest.approx(math.log(10))
-    unlabelled = quality.train_quality_model(docs, labels.limit(0))
-    assert_rows(quality.score_quality(docs, unlabelled, keep=()).distinct(), [(0.5, 1)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(500)], LABELS)
+    with mock.patch.object(quality, "fit_additive_model") as fit:
+        quality.train_quality_model(docs, labels, 9)
+    assert fit.call_args.args[0].shape == (9, len(quality.FEATURES))
+
+
+def test_one_class_of_labels_never_rejects_a_corpus(spark, caplog):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(5)])
+    labels = spark.createDataFrame([(n, n // 9) for n in range(10)], LABELS)
+    with pytest.raises(ValueError, match="All quality labels are 0"):
+        quality.train_quality_model(docs, labels.where("quality = 0"))
+    for known in (labels, labels.limit(0)):
+        neutral = quality.train_quality_model(docs, known)
+        assert_rows(quality.score_quality(docs, neutral, keep=()).distinct(), [(0.5, 1)])
+    assert "none will be rejected" in caplog.text
+
+
+def test_the_model_equals_boosting_by_loops_over_all_cuts():
+    rng = np.random.default_rng(2)
+    rows = rng.integers(0, 5, (300, 3)).astype(float)
+    labels = rng.binomial(1, 0.1 + 0.05 * rows[:, 0] * rows[:, 2])
+    log_odds = np.full(len(labels), math.log((labels.sum() + 1) / (301 - labels.sum())))
+
+    def best_tree(partitions):
+        chance, trees = 1 / (1 + np.exp(-log_odds)), []
+        for leaves in partitions:
+            gain, steps = 0, np.zeros(len(labels))
+            for own in (leaves == leaf for leaf in set(leaves)):
+                slope = (labels - chance)[own].sum()
+                steps[own] = step = slope / ((chance * (1 - chance))[own].sum() + 1)
+                gain += slope * step
+            trees.append((gain, steps))
+        return max(trees, key=lambda tree: tree[0])
+
+    def quadrants(i, j):
+        return [2 * (rows[:, i] > a) + (rows[:, j] > b) for a, b in product(range(5), repeat=2)]
+
+    for feature in [0, 1, 2] * 4:
+        log_odds += 0.3 * best_tree(quadrants(feature, feature))[1]
+    pair = max(combinations(range(3), 2), key=lambda pair: best_tree(quadrants(*pair))[0])
+    for _ in range(3):
+        log_odds += 0.3 * best_tree(quadrants(*pair))[1]
+    boosting = Boosting(cycles=4, pairs=1, pair_cycles=3, learning_rate=0.3)
+    model = fit_additive_model(rows, labels, boosting)
+    assert model.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-log_odds)))
