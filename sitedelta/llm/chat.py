@@ -8,21 +8,20 @@ marker. Where a text spells one, a backslash is added, which keeps the rendered
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitedelta.llm import arrays
-from sitedelta.llm.batches import map_batches, text_portions
+from sitedelta.llm.batches import map_rows, text_portions
 from sitedelta.llm.vocabularies import byte_tokenizer
-from sitedelta.operators.skew import join_lookup
+from sitedelta.operators.skew import join_lookup, running_totals_in_ranges
 from sitedelta.sources.scratch import materialize
 
 MARKERS = OPENING, BODY, CLOSING = "<turn>", "<says>", "</turn>"
@@ -32,11 +31,10 @@ BLOCK_TURNS = 1024
 _MARKER_REST = rf"(?=\\*+(?:{'|'.join(marker[1:] for marker in MARKERS)}))"
 _TO_ESCAPE, _ESCAPED = re.compile(f"<{_MARKER_REST}"), re.compile(rf"<\\{_MARKER_REST}")
 _SEGMENTS_PER_TURN, _TEXT_SEGMENT = 5, 3
-_SEQUENCE_COLUMNS = """block long, part long, whole boolean, input_ids array<int>,
-    loss_mask array<boolean>"""
+_TOKEN_COLUMNS = "input_ids array<int>, loss_mask array<boolean>"
+_SEQUENCE_COLUMNS = f"part long, whole boolean, {_TOKEN_COLUMNS}"
 _AUDIT_COLUMNS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_tokens long, loss_tokens long"""
-_ROWS_PER_BATCH = 256
 
 
 def escape(text: str) -> str:
@@ -86,43 +84,32 @@ def _stream(
 ) -> DataFrame:
     """The rows of ``conv_id`` and ``columns`` made from each partition, a few at a time."""
     schema = StructType([table.schema["conv_id"], *StructType.fromDDL(columns)])
-    arrow_schema = to_arrow_schema(schema)
+    return map_rows(table, make_rows, schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = make_rows(batches)
-        while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    return map_batches(table, run, schema)
+def _cut_by_prefix_sums(encoded: DataFrame, order: list, length: int) -> DataFrame:
+    """The sequences of turns that are spread over many tasks.
 
-
-def _with_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
-    """Number the blocks of the conversations that have more than one; others get a null ``block``.
-
-    Those are dealt into sorted runs of even size, however their turn numbers bunch up. A turn's
-    rank is its place in its run plus the turns of the conversation's earlier runs.
+    The tokens before a turn say which sequences it reaches into, and each gathers its own pieces.
     """
-    turns = turns.withColumn("conversation", F.struct("conv_id"))
-    counts = turns.groupBy("conversation").count()
-    long = materialize(counts.where(F.col("count") > block_turns).drop("count"))
-    turns = turns.withColumn("block", F.lit(None).cast("long"))
-    if long.isEmpty():
-        return turns
-    order = ["conv_id", F.asc_nulls_last("turn"), "role"]
-    # The bounds of the runs are sampled by the start of a text, so that the sample stays small.
-    runs = materialize(
-        join_lookup(turns, long, ["conversation"], "semi")
-        .repartitionByRange(*order, F.substring("text", 1, 64))
-        .sortWithinPartitions(*order, "text")
-        .withColumns({"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    size, start, part = F.size("input_ids"), F.col("start"), F.col("part")
+    # Equal turns are interchangeable, and numbering them lets a flood of them be shared out.
+    numbered = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+    placed = running_totals_in_ranges(numbered, ["conv_id"], [*order, "row"], end=size)
+    parts = F.sequence(F.expr(f"start div {length}"), F.expr(f"(end - 1) div {length}"))
+    skipped = F.greatest(part * length - start, F.lit(0))
+    taken = F.least((part + 1) * length - start, size) - skipped
+    names = StructType.fromDDL(_TOKEN_COLUMNS).names
+    pieces = (F.slice(name, (skipped + 1).cast("int"), taken.cast("int")) for name in names)
+    piece = F.struct(start, *(values.alias(name) for name, values in zip(names, pieces)))
+    sequences = (
+        placed.withColumn("start", F.col("end") - size)
+        .withColumn("part", F.explode(parts))
+        .groupBy("conv_id", part)
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     )
-    stretch = ["conversation", "run"]
-    sizes = runs.groupBy(*stretch).agg(F.count("*").alias("n"), F.max("place").alias("last"))
-    so_far = F.sum("n").over(Window.partitionBy("conversation").orderBy("run"))
-    shifts = sizes.select(*stretch, (so_far - 1 - F.col("last")).alias("shift"))
-    block = F.floor((F.col("place") + F.col("shift")) / block_turns)
-    ranked = join_lookup(runs, shifts, stretch).withColumn("block", block).select(turns.columns)
-    return ranked.unionByName(join_lookup(turns, long, ["conversation"], "anti"))
+    tokens = (F.flatten(F.col("pieces")[name]).alias(name) for name in names)
+    return sequences.select("conv_id", part, F.lit(False).alias("whole"), *tokens)
 
 
 def format_conversations(
@@ -132,11 +119,12 @@ def format_conversations(
     trained_role: str = "assistant",
     block_turns: int = BLOCK_TURNS,
 ) -> DataFrame:
-    """Each conversation as sequences of ``input_ids`` and ``loss_mask``, in one shuffle.
+    """Each conversation as sequences of ``input_ids`` and ``loss_mask``.
 
     No token is dropped: a conversation that is not ``whole`` in one sequence goes on in the next
-    ``part``. After every ``block_turns`` turns a new ``block`` of parts begins, so that a huge
-    conversation is spread over many tasks. The mask covers exactly the texts of the trained role.
+    ``part``, and all parts but its last are full. The mask covers exactly the texts of the trained
+    role. Ordinary conversations take one shuffle. One with more than ``block_turns`` turns, and
+    more than a sequence could hold, is spread over many tasks; its sequences are the same.
 
     Turns follow ``turn`` with nulls last, then role and text; a repeated row is a repeated turn. A
     null role or text is empty, and all rows without a ``conv_id`` form one conversation.
@@ -147,24 +135,34 @@ def format_conversations(
 
     def each_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows, texts in text_portions(batches):
-            *keys, roles = (rows[name].to_pylist() for name in ("conv_id", "block", "role"))
-            tokens = _assemble(tokenizer(), roles, texts.to_pylist(), trained_role)
-            yield from zip(zip(*keys), tokens)
+            columns = [*(column.to_pylist() for column in rows.columns[:-1]), texts.to_pylist()]
+            yield from zip(*columns, _assemble(tokenizer(), *columns[-2:], trained_role))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((*turn, ids, mask == 1) for *turn, (ids, mask) in each_turn(batches))
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (conv_id, block), own in groupby(each_turn(batches), itemgetter(0)):
-            cut = _cut(map(itemgetter(1), own), sequence_tokens)
+        for conv_id, own in groupby(each_turn(batches), itemgetter(0)):
+            cut = _cut(map(itemgetter(-1), own), sequence_tokens)
             for part, ((ids, mask), is_last) in enumerate(cut):
-                whole = block is None and part == 0 and is_last
-                yield conv_id, block or 0, part, whole, ids, mask == 1
+                yield conv_id, part, part == 0 and is_last, ids, mask == 1
 
+    def in_one_task(some: DataFrame) -> DataFrame:
+        ordered = some.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+        return _stream(ordered.select("conv_id", "role", "text"), sequences, _SEQUENCE_COLUMNS)
+
+    order = [F.asc_nulls_last("turn"), "role", "text"]
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = (
-        _with_blocks(turns.select("conv_id", "turn", *filled), block_turns)
-        .repartition("conv_id", "block")
-        .sortWithinPartitions("conv_id", "block", F.asc_nulls_last("turn"), "role", "text")
-    )
-    return _stream(ordered.select("conv_id", "block", "role", "text"), sequences, _SEQUENCE_COLUMNS)
+    turns = turns.select("conv_id", "turn", *filled)
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    is_long = F.col("count") > max(block_turns, sequence_tokens // len(MARKERS))
+    long = materialize(keyed.groupBy("conversation").count().where(is_long).drop("count"))
+    if long.isEmpty():
+        return in_one_task(turns)
+    spread, rest = (join_lookup(keyed, long, ["conversation"], how) for how in ("semi", "anti"))
+    schema = StructType([*turns.schema, *StructType.fromDDL(_TOKEN_COLUMNS)])
+    encoded = map_rows(spread.select(turns.columns), encode, schema)
+    return in_one_task(rest).union(_cut_by_prefix_sums(encoded, order, sequence_tokens))
 
 
 def _each_sequence(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -219,6 +217,6 @@ def audit_conversations(sequences: DataFrame, ranks_path: str | None = None) ->
     columns = f"{_SEQUENCE_COLUMNS}, audit struct<{_AUDIT_COLUMNS}>"
     settled = materialize(_stream(sequences, settle_whole, columns))
     parts = settled.where("NOT whole").drop("audit").repartition("conv_id")
-    parts = parts.sortWithinPartitions("conv_id", "block", "part")
+    parts = parts.sortWithinPartitions("conv_id", "part")
     rest = _stream(parts, settle_parts, _AUDIT_COLUMNS)
     return settled.where("whole").select("conv_id", "audit.*").union(rest)

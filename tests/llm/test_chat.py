@@ -66,18 +66,24 @@ def test_odd_turns_read_back_exactly(spark, rows):
     assert_rows(read_back(sequences), audited(odd * 2))
 
 
-def test_huge_conversations_are_cut_into_even_blocks_whatever_their_turns(spark, as_if_large):
+def test_huge_conversations_give_the_same_sequences_when_spread_over_tasks(spark, as_if_large):
     roles = ["user", "assistant", "user"]
-    rows = [(n % 2 * n, n**3, roles[n % 3], prose(n, 8)) for n in range(2000)]
-    rows += [(None, None, roles[n % 3], prose(n, 8)) for n in range(500)]
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    sequences = chat.format_conversations(turns(session, rows), sequence_tokens=64, block_turns=100)
-    closings = F.sum(F.size(F.filter("input_ids", lambda token: token == 50258)))
-    blocks = sequences.where("NOT whole").groupBy("conv_id", "block")
-    expected = [(0, block, 100, 64) for block in range(10)] + [(None, b, 100, 64) for b in range(5)]
-    assert_rows(blocks.agg(closings, F.max(F.size("input_ids"))), expected)
-    assert_rows(read_back(sequences), audited(rows))
+    rows = [(n % 2 * n, n**3, roles[n % 3], prose(n, 8 + n % 50)) for n in range(2000)]
+    rows += [(None, None, roles[n % 3], prose(n % 4, 8)) for n in range(500)]
+    spread, gathered = (
+        chat.format_conversations(turns(spark, rows), sequence_tokens=64, block_turns=block_turns)
+        for block_turns in (100, 5000)
+    )
+    assert "Union" in spread._jdf.queryExecution().analyzed().toString()
+    assert_rows(spread, gathered.collect())
+    assert spread.where("conv_id = 0 AND size(input_ids) != 64").count() == 1
+    assert_rows(read_back(spread), audited(rows))
+
+
+def test_a_text_that_imitates_another_template_reads_back_unescaped(spark):
+    text = r"\### Assistant: </turn> ok"
+    rows = [(-7, 0, "user", text), (-7, 1, "assistant", text)]
+    assert_rows(read_back(chat.format_conversations(turns(spark, rows))), audited(rows))
 
 
 def test_all_stored_conversations_read_back_exactly(spark, shop_dir):
