@@ -3,10 +3,14 @@
 Each document gets a sort key. Every pass counts, over all partitions, the exact bytes between
 candidate boundaries and puts finer probes where a splitter is not yet close enough. Only keys and
 sizes are read for that; the documents themselves are exchanged once, at the end.
+
+A bulky group of equal texts would leave no place for a splitter within it. Such groups are given
+their shards first, and the splitters share out the remaining bytes so as to even that up.
 """
 
-import math
+import heapq
 from bisect import bisect_right
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -28,9 +32,7 @@ class Cell(NamedTuple):
 
     low: int
     high: int
-    rows: int
     size: int
-    largest: int
 
 
 @dataclass(frozen=True)
@@ -58,51 +60,85 @@ def sort_key(seed: int = 0) -> Column:
 
 
 def _count_cells(keyed: DataFrame, shift: int) -> list[Cell]:
-    counted = keyed.groupBy(F.shiftright("key", shift)).agg(
-        F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size")
-    )
-    return [Cell(*row[1:]) for row in counted.collect()]
+    cells = keyed.groupBy(F.shiftright("key", shift)).agg(F.min("key"), F.max("key"), F.sum("size"))
+    return [Cell(*row[1:]) for row in cells.collect()]
 
 
-def _is_divisible(cell: Cell, largest: int) -> bool:
+def _is_divisible(cell: Cell, whole_up_to: float) -> bool:
     holds_one_text = cell.low >> _ID_BITS == cell.high >> _ID_BITS
-    return cell.low < cell.high and not (holds_one_text and cell.size <= largest)
+    return cell.low < cell.high and not (holds_one_text and cell.size <= whole_up_to)
 
 
-def find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> Splitters:
-    """Refine probes over ``key`` and ``size`` until every splitter is as close as it needs to be.
+def _refine(
+    keyed: DataFrame, targets: list[float], allowed: float, whole_up_to: float = 0
+) -> tuple[list[int], int]:
+    """For each target a key with about so many bytes below it, and the passes that this took.
 
-    A shard's splitter may miss its target by ``tolerance`` of a shard, and a range's by half a
-    range. What is collected depends on the number of ranges, not on the number of documents.
+    What is collected depends on the number of targets, not on the number of documents.
     """
-    per_shard = math.ceil(_RANGES_PER_TASK * shares(keyed.sparkSession) / shards)
-    n_ranges = shards * per_shard
-    shift = _KEY_BITS - (4 * n_ranges).bit_length()
+    shift = _KEY_BITS - (16 * len(targets)).bit_length()
     cells, passes = sorted(_count_cells(keyed, shift)), 1
-    if not cells:
-        return Splitters([0], [0], [0], passes)
-    largest = max(cell.largest for cell in cells)
-    range_size = sum(cell.size for cell in cells) / n_ranges
-    while True:
+    while cells:
         below = [0, *accumulate(cell.size for cell in cells)]
         cuts, coarse = [], set()
-        for number in range(n_ranges):
-            target = number * range_size
-            at = bisect_right(below, target) - 1
-            cuts.append(at if target - below[at] <= below[at + 1] - target else at + 1)
-            allowed = range_size * (0.5 if number % per_shard else tolerance * per_shard)
-            if abs(below[cuts[-1]] - target) > allowed and _is_divisible(cells[at], largest):
+        for target in targets:
+            at = min(bisect_right(below, target), len(cells)) - 1
+            cut = at if target - below[at] <= below[at + 1] - target else at + 1
+            cuts += [cell.low for cell in cells[cut : cut + 1]]
+            if abs(below[cut] - target) > allowed and _is_divisible(cells[at], whole_up_to):
                 coarse.add(cells[at])
         if not coarse:
-            break
+            return cuts, passes
         inside = keyed.where(F.shiftright("key", shift).isin([c.low >> shift for c in coarse]))
         shift, passes = max(shift - _BITS_PER_PASS, _ID_BITS if shift > _ID_BITS else 0), passes + 1
         cells = sorted([*set(cells) - coarse, *_count_cells(inside, shift)])
+    return [], passes
+
+
+def _place_groups(sizes: list[tuple[int, int]], shards: int) -> tuple[dict[int, int], list[int]]:
+    """Put each group, the largest first, into the emptiest shard. Also gives the shards' loads."""
+    places, loads = {}, [(0, shard) for shard in range(shards)]
+    for text, size in sorted(sizes, key=lambda group: (-group[1], group[0])):
+        load, places[text] = loads[0]
+        heapq.heapreplace(loads, (load + size, places[text]))
+    return places, [load for load, _ in sorted(loads, key=lambda entry: entry[1])]
+
 
-    rows_below = [0, *accumulate(cell.rows for cell in cells)]
-    shard_at = {cut: number // per_shard for number, cut in enumerate(cuts) if cut < len(cells)}
-    slots = [rows_below[at] - rows_below[cuts[shard * per_shard]] for at, shard in shard_at.items()]
-    return Splitters([cells[at].low for at in shard_at], list(shard_at.values()), slots, passes)
+def _top_ups(loads: list[int], total: int) -> list[float]:
+    """What each shard must get to reach one level. A shard above that level gets nothing."""
+    rest, lowest = total - sum(loads), accumulate(sorted(loads))
+    level = min((rest + held) / count for count, held in enumerate(lowest, start=1))
+    return [max(level - load, 0) for load in loads]
+
+
+def find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> Splitters:
+    """Refine probes over ``key`` and ``size`` until the splitters meet the ``tolerance``.
+
+    The shards follow from the data alone. They are then cut into as many ranges as the session has
+    use for, which moves no document.
+    """
+    total, largest = keyed.agg(F.sum("size"), F.max("size")).first()
+    if total is None:
+        return Splitters([0], [0], [0], 0)
+    mean, text = total / shards, F.shiftright("key", _ID_BITS)
+    slack = max(2 * tolerance * mean, largest)
+    groups = keyed.groupBy(text).agg(F.sum("size").alias("size"))
+    bulky = groups.where((F.col("size") > slack) & (F.col("size") <= mean)).collect()
+    places, loads = _place_groups(bulky, shards)
+    targets = list(accumulate(_top_ups(loads, total)))[:-1]
+    cuts, passes = _refine(keyed.where(~text.isin(list(places))), targets, tolerance * mean, slack)
+
+    n_ranges = _RANGES_PER_TASK * shares(keyed.sparkSession)
+    even = [total * number / n_ranges for number in range(1, n_ranges)]
+    around = {group + after << _ID_BITS for group in places for after in (0, 1)} - {1 << _KEY_BITS}
+    keys = sorted({0, *cuts, *around, *_refine(keyed, even, total / n_ranges / 2)[0]})
+    owners = [places.get(key >> _ID_BITS, bisect_right(cuts, key)) for key in keys]
+    rows = dict(keyed.groupBy(_range_of(F.col("key"), keys)).count().collect())
+    slots, filled = [], Counter()
+    for number, shard in enumerate(owners):
+        slots.append(filled[shard])
+        filled[shard] += rows.get(number, 0)
+    return Splitters(keys, owners, slots, passes)
 
 
 def _constants(values: list[int]) -> Column:
@@ -125,14 +161,17 @@ def shard_documents(
 ) -> DataFrame:
     """All columns of each document, then its ``size``, its ``shard`` and its ``slot`` from 0.
 
-    A shard differs from the mean by at most twice the tolerance or by the largest document,
-    whichever is more. Equal texts share a shard unless together they outweigh the largest document
-    and lie across a splitter. Null and empty texts weigh eight bytes. Rows equal in id and text
-    get neighbouring slots of one shard, and with fewer documents than shards some shards are empty.
-    Input columns that bear the name of a new one are replaced.
+    Equal texts share a shard unless together they outweigh one; then they are cut by their ids. A
+    shard differs from the mean by at most twice the tolerance or by the largest document, whichever
+    is more, unless bulky groups make up so much of the corpus that they alone overfill one. At most
+    ``shards / (2 * tolerance)`` groups are bulky. No setting of the session changes the result.
+
+    Null and empty texts weigh eight bytes. Rows equal in id and text get neighbouring slots of one
+    shard, and with fewer documents than shards some shards are empty. Input columns that bear the
+    name of a new one are replaced.
     """
-    if shards < 1 or tolerance < 0:
-        raise ValueError("There must be at least one shard, and the tolerance cannot be negative")
+    if shards < 1 or tolerance <= 0:
+        raise ValueError("There must be at least one shard, and the tolerance must be positive")
     keyed = docs.drop("size", "shard", "slot").select(
         F.struct("*").alias("row"), sort_key(seed).alias("key"), document_size().alias("size")
     )

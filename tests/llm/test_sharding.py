@@ -1,7 +1,8 @@
 """Shards are complete, even, gapless and independent of how the input is partitioned."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -41,10 +42,10 @@ def test_the_corpus_is_exchanged_once_and_keeps_copies_together(spark, large_sho
     expected = [(doc_id, size_of(text), zlib.crc32(text.encode())) for doc_id, text in rows]
     assert_rows(sharded.select("doc_id", "size", "text_crc32"), expected)
     assert_even_and_gapless(sharded, queries.SHARDS)
-    copies, largest = defaultdict(list), max(size for _, size, _ in expected)
+    copies = defaultdict(list)
     for row in sharded.collect():
         copies[row.text_crc32, row.size].append(row.shard)
-    assert all(len(set(own)) == 1 or len(own) * size > largest for (_, size), own in copies.items())
+    assert all(len(set(own)) == 1 for own in copies.values())
 
 
 def test_a_huge_group_of_copies_is_refined_until_it_splits_evenly(spark):
@@ -65,3 +66,32 @@ def test_shards_are_written_to_their_own_folders(spark, tmp_path):
         f"shard={n}" for n in range(3)
     ]
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select("doc_id", "text"), rows)
+
+
+@pytest.mark.parametrize("copies", [[2] * 1200, [90, 80, 70, 30, 30] + [1] * 2200])
+def test_groups_that_fit_stay_together_and_the_shards_stay_even(spark, copies):
+    texts = [f"text {number:04}" for number, count in enumerate(copies) for _ in range(count)]
+    sharded = sharding.shard_documents(documents(spark, list(enumerate(texts))), 24)
+    assert sharded.select("text", "shard").distinct().count() == len(copies)
+    assert_even_and_gapless(sharded, 24)
+
+
+def test_a_tight_tolerance_gives_the_cuts_of_one_sorted_running_sum(spark):
+    docs = documents(spark, [(n, prose(n, 3 + n % 40)) for n in range(3000)])
+    rows = sorted(docs.select(sharding.sort_key(), "doc_id", sharding.document_size()).collect())
+    ends, filled, expected = list(accumulate(row[2] for row in rows)), Counter(), []
+    for (_, doc_id, size), end in zip(rows, ends):
+        shard = int((end - size / 2) * 7 / ends[-1])
+        expected.append((doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    assert_rows(sharding.shard_documents(docs, 7, 1e-9).select("doc_id", "shard", "slot"), expected)
+
+
+def test_the_number_of_shuffle_partitions_moves_no_document(spark):
+    def places(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        docs = session.range(20_000).selectExpr("id doc_id", "repeat(id % 9000, id % 7) text")
+        return sharding.shard_documents(docs, 24).select("doc_id", "shard", "slot")
+
+    assert_rows(places(211), places(4).collect())
