@@ -5,106 +5,120 @@ one offset form a passage, which counts only if its slots were refilled consiste
 became another must have become that one throughout. Windows are also joined as plain lower-case
 words, so a copy whose capitals were changed is caught too.
 
-What a document shares with the benchmark is its excerpt. Each distinct excerpt is compared once, so
-boilerplate that many documents share with many items does not pair all of them with each other.
+Items that are equal in a view are one *form* there. A document meets a form only through windows on
+the form's own part, and the windows that it shares with many others are then looked up at the same
+offset. So an instruction that all items begin with pairs nothing, and is no leak by itself.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitedelta.llm import arrays, slots
+from sitedelta.llm import slots, windows
 from sitedelta.llm.batches import map_texts
-from sitedelta.llm.lookups import packed, row_key, wide_hash
+from sitedelta.llm.lookups import packed, row_key
+from sitedelta.llm.windows import Matching
 from sitedelta.operators.skew import join_lookup
 from sitedelta.sources.scratch import materialize
 
-_WINDOWS = """n_words int, windows array<struct<
-    hash: long, at: long, start: long, end: long, words: array<long>, kinds: array<tinyint>>>"""
-# The Bloom filter sets three bits of one 64-bit word for a window, and takes 0.5 to 32 MiB.
-_FILTER_SHIFTS = (46, 52, 58)
+log = logging.getLogger(__name__)
+
+# The Bloom filter takes 0.5 to 32 MiB.
 _FEWEST_FILTER_WORDS, _MOST_FILTER_WORDS = 1 << 16, 1 << 22
 
 
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a leak: ``min_words`` of an item, or ``min_coverage`` of a short one."""
-
-    window: int = 8
-    min_literals: int = 4
-    min_consistency: float = 0.85
-    min_words: int = 13
-    min_coverage: float = 0.6
-
-
-def _window_table(texts: slots.Templates, widths, min_literals, bloom) -> pa.ListArray:
-    """Each text's windows: all of an item's, or those of a document that pass the filter."""
-    words, counts = texts.words, texts.words.counts()
-    canonical = texts.canonical()
-    literals = arrays.offsets_of(texts.kinds == slots.LITERAL)
-    found = []
-    for width in widths:
-        starts = arrays.window_starts(words.offsets, width)
-        if bloom is None and width < max(widths):
-            starts = words.offsets[:-1][counts == width]
-        n_literals = literals[starts + width] - literals[starts]
-        templated = starts[(n_literals >= min_literals) & (n_literals < width)]
-        for view, places in ((words.hashes, starts), (canonical, templated)):
-            hashes = arrays.hash_windows(view, width)[places]
-            for shift in _FILTER_SHIFTS if bloom is not None else ():
-                held = bloom[hashes.view(np.int64) & len(bloom) - 1] >> (hashes >> shift & 63) & 1
-                hashes, places = hashes[held == 1], places[held == 1]
-            found.append(np.stack((places, np.full_like(places, width), hashes.view(np.int64))))
-    found = np.hstack(found)
-    places, sizes, hashes = found[:, found[0].argsort(kind="stable")]
-    rows = words.offsets.searchsorted(places, "right") - 1
-    members, offsets = arrays.ranges(places, sizes), arrays.offsets_of(sizes)
-    fields = {
-        "hash": hashes,
-        "at": places - words.offsets[rows],
-        "start": words.starts[places] - texts.bounds[rows],
-        "end": words.ends[places + sizes - 1] - texts.bounds[rows],
-        "words": arrays.as_lists(offsets, words.hashes[members].view(np.int64)),
-        "kinds": arrays.as_lists(offsets, texts.kinds[members]),
-    }
-    windows = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return arrays.as_lists(places.searchsorted(words.offsets), windows)
-
-
-def _windows(
-    texts: DataFrame, widths: Sequence[int], matching: Matching, bloom: Broadcast | None = None
-) -> DataFrame:
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     canonicalise = slots.Canonicaliser()
 
-    def cut(portion: pa.Array) -> list:
-        templates = canonicalise(portion.to_pylist())
-        bits = bloom.value if bloom else None
-        windows = _window_table(templates, widths, matching.min_literals, bits)
-        return [templates.words.counts(), windows]
+    def cut(texts: pa.Array) -> list:
+        return [windows.item_forms(canonicalise(texts.to_pylist()), matching)]
+
+    distinct = benchmark.select("item_id", "text").distinct()
+    return map_texts(distinct, lambda: cut, windows.ITEM_COLUMNS, ["item_id"], 1 << 16)
+
+
+def unsearchable_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The ``item_id`` of each item that nothing can match, as it has no letter or digit."""
+    return _items(benchmark, matching).where(F.size("forms") == 0).select("item_id")
+
+
+def _forms(items: DataFrame) -> DataFrame:
+    """Each form once, with the number of its items and the first of them."""
+    each = items.select("item_id", F.explode("forms").alias("own"))
+    first = F.min(F.struct(F.isnull("item_id").alias("unnamed"), "item_id", "own")).alias("first")
+    folded = each.groupBy("own.form").agg(F.count("*").alias("n_items"), first)
+    return materialize(folded.select("n_items", "first.item_id", "first.own.*"))
+
+
+def _covered(first: Column) -> Column:
+    return F.sequence(first, first + F.col("width") - 1)
 
-    keyed = texts.select(row_key().alias("key"), "text")
-    cut_up = map_texts(keyed, lambda: cut, _WINDOWS, ["key"])
-    return materialize(cut_up.select("key", "n_words", F.inline("windows")))
 
+def _asked(forms: DataFrame, matching: Matching) -> DataFrame:
+    """Every window of every form, with the places that it covers of the form's ``own`` part.
 
-def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
+    A place is as common as the most widely shared window over it. Of a form that has only common
+    places, the least common ones are its own.
+    """
+    asked = forms.select("form", "shape", "width", F.inline("windows"))
+    sharers = asked.groupBy("hash").agg(F.count_distinct("shape").alias("sharers"))
+    commonness = F.max("sharers").over(Window.partitionBy("form", "place"))
+    least = F.min("commonness").over(Window.partitionBy("form"))
+    is_own = F.col("commonness") <= F.greatest(least, F.lit(matching.max_sharers))
+    return materialize(
+        join_lookup(asked, sharers, ["hash"])
+        .repartition("form")
+        .withColumn("place", F.explode(_covered(F.col("at"))))
+        .withColumn("commonness", commonness)
+        .withColumn("own", F.when(is_own, F.col("place")))
+        .groupBy("form", "width", "hash", "at", "slots")
+        .agg(F.collect_list("own").alias("own"))
+    )
+
+
+def _bloom_filter(asked: DataFrame) -> np.ndarray:
     """A filter of bounded size that spares the join most windows, and never a matching one."""
-    size = min(max(1 << count.bit_length(), _FEWEST_FILTER_WORDS), _MOST_FILTER_WORDS)
-    places = ((F.shiftrightunsigned("hash", shift) % 64).cast("int") for shift in _FILTER_SHIFTS)
+    size = min(max(1 << asked.count().bit_length(), _FEWEST_FILTER_WORDS), _MOST_FILTER_WORDS)
+    places = ((F.shiftrightunsigned("hash", n) % 64).cast("int") for n in windows.FILTER_SHIFTS)
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    filled = windows.groupBy(F.pmod("hash", size)).agg(F.bit_or(mask)).toArrow()
+    filled = asked.groupBy(F.pmod("hash", size)).agg(F.bit_or(mask)).toArrow()
     bloom = np.zeros(size, np.int64)
     bloom[filled[0].to_numpy()] = filled[1].to_numpy()
     return bloom.view(np.uint64)
 
 
+def _found(docs: DataFrame, forms: DataFrame, asked: DataFrame, matching: Matching) -> DataFrame:
+    """The windows of all documents that may be an item's."""
+    widths = dict(forms.groupBy("view").agg(F.collect_set("width")).collect())
+    widths = widths or {slots.WORDS: [matching.window]}
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(asked))
+    canonicalise = slots.Canonicaliser()
+
+    def cut(texts: pa.Array) -> list:
+        templates = canonicalise(texts.to_pylist())
+        return [windows.document_windows(templates, widths, matching, bloom.value)]
+
+    keyed = docs.select(row_key().alias("key"), "text")
+    cut_up = map_texts(keyed, lambda: cut, windows.DOCUMENT_COLUMNS, ["key"])
+    return materialize(cut_up.select("key", F.inline("windows")))
+
+
+def _matches(found: DataFrame, asked: DataFrame) -> DataFrame:
+    """Equal windows of a document and a form, at each ``offset`` where one is on the own part."""
+    asked = asked.withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
+    seeds = join_lookup(found, asked.where(F.size("own") > 0), ["hash"])
+    seeds = materialize(seeds.withColumn("offset", F.col("at") - F.col("item_at")))
+    passages = seeds.select("key", "form", "offset").distinct()
+    expected = join_lookup(passages, asked.where(F.size("own") == 0), ["form"])
+    expected = expected.withColumn("at", F.col("offset") + F.col("item_at"))
+    return seeds.unionByName(expected.join(found, ["key", "at", "hash"]))
+
+
 def _consistency(pairs: Column) -> Column:
     """The share of slots left after taking away every conflict.
 
@@ -117,75 +131,49 @@ def _consistency(pairs: Column) -> Column:
         values = F.transform(chosen, lambda pair: F.xxhash64(*(pair[name] for name in fields)))
         return F.size(F.array_distinct(values))
 
-    forked = distinct(slots.NUMBER, "asked", "found") - distinct(slots.NUMBER, "asked")
-    fused = distinct(slots.NAME, "asked", "found") - distinct(slots.NAME, "found")
+    forked = distinct(slots.NUMBER, "value", "found") - distinct(slots.NUMBER, "value")
+    fused = distinct(slots.NAME, "value", "found") - distinct(slots.NAME, "found")
     return 1 - (forked + fused) / F.greatest(distinct(slots.NUMBER, "at"), F.lit(1))
 
 
-def _excerpts(docs: DataFrame, asked: DataFrame, matching: Matching) -> DataFrame:
-    """The ``windows`` that each document shares with any item, and their digest ``excerpt``.
-
-    Places count from the first of them, which lies at the code point ``origin``, so the digest does
-    not depend on what comes before or after.
-    """
+def _leaks(matches: DataFrame, forms: DataFrame, asked: DataFrame, matching: Matching) -> DataFrame:
+    """One row for each document ``key`` and each form that has leaked into it."""
 
-    def moved(window: Column) -> Column:
-        span = ((window[name] - F.col("origin")).alias(name) for name in ("start", "end"))
-        said = (window[name].alias(name) for name in ("hash", "words"))
-        return F.struct((window["at"] - F.col("first_word")).alias("at"), *said, *span)
-
-    count, widths = asked.agg(F.count("*"), F.collect_set(F.size("words"))).first()
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(asked, count))
-    found = _windows(docs, widths or [matching.window], matching, bloom)
-    windows = F.sort_array(F.collect_set(F.struct("at", "hash", "words", "start", "end")))
-    return materialize(
-        join_lookup(found, asked.select("hash").distinct(), ["hash"], "semi")
-        .groupBy("key")
-        .agg(windows.alias("own"), F.min("at").alias("first_word"), F.min("start").alias("origin"))
-        .select("key", "origin", F.transform("own", moved).alias("windows"))
-        .withColumn("excerpt", wide_hash("windows"))
-    )
+    def union(values: Column | str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(values)))
 
+    def in_words(tokens: str) -> Column:
+        return F.col(tokens) * F.col("n_words") / F.col("n_tokens")
 
-def _leaks(excerpts: DataFrame, asked: DataFrame, matching: Matching) -> DataFrame:
-    """One row for each distinct ``excerpt`` and each benchmark item that has leaked into it."""
+    def is_enough(tokens: str, whole: Column) -> Column:
+        share = F.try_divide(tokens, whole)
+        return (in_words(tokens) >= matching.min_words) | (share >= matching.min_coverage)
 
-    def pair(word: Column, step: Column) -> Column:
-        return F.struct(
-            (F.col("item.at") + step).alias("at"),
-            F.get("item.kinds", step).alias("kind"),
-            F.get("item.words", step).alias("asked"),
-            word.alias("found"),
-        )
-
-    found = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
-    pairs = F.col("pairs")
+    refills = F.zip_with("item_slots", "slots", lambda a, b: a.withField("found", b["value"]))
     span = F.min("start").alias("start"), F.max("end").alias("end")
-    passages = (
-        join_lookup(found, asked.select("hash", F.struct("*").alias("item")), ["hash"])
-        .withColumn("pair", F.explode(F.transform("words", pair)))
-        .groupBy(
-            "excerpt",
-            F.col("item.key").alias("item_key"),
-            F.col("item.n_words").alias("item_words"),
-            F.col("at") - F.col("item.at"),
-        )
-        .agg(F.collect_set("pair").alias("pairs"), *span)
-        .where(_consistency(pairs) >= matching.min_consistency)
-        .withColumn("refilled", pairs["asked"] != pairs["found"])
-    )
-    matched, coverage = F.col("matched_words"), F.col("matched_words") / F.col("item_words")
-    return (
-        passages.withColumn("at", F.explode(pairs["at"]))
-        .groupBy("excerpt", "item_key", "item_words")
+    evidence = (
+        matches.groupBy("key", "form", "offset")
         .agg(
-            F.size(F.collect_set("at")).alias("matched_words"),
-            F.max("refilled").alias("reparameterised"),
+            F.flatten(F.collect_set(refills)).alias("pairs"),
+            union(_covered(F.col("item_at"))).alias("matched"),
+            union("own").alias("own"),
             *span,
         )
-        .where((matched >= matching.min_words) | (coverage >= matching.min_coverage))
-        .withColumns({"item_id": F.col("item_key.doc_id"), "coverage": coverage})
-        .select("excerpt", "item_id", matched, "coverage", "reparameterised", "start", "end")
+        .where(_consistency(F.col("pairs")) >= matching.min_consistency)
+        .groupBy("key", "form")
+        .agg(*(F.size(union(name)).alias(name) for name in ("matched", "own")), *span)
+    )
+    common = F.size(union(F.array_except(_covered(F.col("at")), "own"))).alias("n_common")
+    sizes = forms.drop("windows").join(asked.groupBy("form").agg(common), "form")
+    own_part = is_enough("own", F.col("n_tokens") - F.col("n_common"))
+    # An own part of a few words says little without the rest of its item.
+    in_context = (F.col("own") >= matching.window) | is_enough("matched", F.col("n_tokens"))
+    return (
+        join_lookup(materialize(evidence), sizes, ["form"])
+        .where(own_part & in_context)
+        .withColumn("matched_words", F.ceil(in_words("matched")).cast("int"))
+        .withColumn("coverage", F.col("matched") / F.col("n_tokens"))
+        .withColumn("reparameterised", F.col("view") == slots.TEMPLATE)
     )
 
 
@@ -194,21 +182,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     For the best covered item it has the ``item_id``, its ``matched_words`` and their ``coverage``,
     whether the passage was ``reparameterised``, and its ``start`` and ``end`` in code points. An
-    item shorter than a window must match whole; one that is null or under ``min_literals`` words
-    matches nothing. Repeated rows on either side count once.
+    item shorter than a window must match whole. Scripts without spaces are split by character.
+    Items that cannot be sought, such as null ones, are counted in a warning. Repeated rows on
+    either side count once. A text is held whole, at some 50 bytes of memory for each character.
     """
-    all_widths = range(min(matching.min_literals, matching.window), matching.window + 1)
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    asked = _windows(items, all_widths, matching)
-    excerpts = _excerpts(docs, asked, matching)
-    leaks = _leaks(excerpts, asked, matching)
-    worst = F.min_by(F.struct(*leaks.columns[1:]), F.struct(-F.col("coverage"), "item_id", "start"))
-    verdicts = leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), worst.alias("worst"))
+    items = materialize(_items(benchmark, matching))
+    if blank := items.where(F.size("forms") == 0).count():
+        log.warning("%d benchmark items have no letter or digit; see unsearchable_items", blank)
+    forms = _forms(items)
+    asked = _asked(forms, matching)
+    leaks = _leaks(_matches(_found(docs, forms, asked, matching), asked), forms, asked, matching)
+    leak = F.struct("item_id", "matched_words", "coverage", "reparameterised", "start", "end")
+    rank = F.struct(-F.col("coverage"), "reparameterised", F.isnull("item_id"), leak.alias("leak"))
+    # An item that is found word for word is also among those of its template.
+    views = F.col("reparameterised"), ~F.col("reparameterised")
+    by_view = (F.sum(F.when(view, F.col("n_items"))) for view in views)
     return (
-        join_lookup(excerpts.drop("windows"), verdicts, ["excerpt"])
-        .select("key", "origin", "n_items", "worst.*")
-        .withColumns({name: F.col("origin") + F.col(name) for name in ("start", "end")})
-        .drop("origin")
+        leaks.groupBy("key", "template")
+        .agg(F.greatest(*by_view).alias("n_items"), F.min(rank).alias("worst"))
+        .groupBy("key")
+        .agg(F.sum("n_items").alias("n_items"), F.min("worst").alias("worst"))
+        .select("key", "n_items", "worst.leak.*")
     )
 
 
@@ -217,8 +211,9 @@ def flag_contamination(
 ) -> DataFrame:
     """Whether each document is ``contaminated``, by how many items, and the best covered of them.
 
-    Ties go to the smaller item id. A clean document, as null and empty texts are, has no item and
-    nulls for it. Each row is judged by its own text, also if its id is null or repeated.
+    Ties go to a verbatim match and then to the smaller item id. A clean document, as null and empty
+    texts are, has no item and nulls for it. Each row is judged by its own text, also if its id is
+    null or repeated.
     """
     leaks = find_leaks(docs, benchmark, matching)
     keys = materialize(docs.select(row_key().alias("key")))

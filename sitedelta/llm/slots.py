@@ -1,12 +1,13 @@
-"""Turning texts into templates, in which numbers, names and units are typed placeholders."""
+"""Three views of a text: its words, its template of typed placeholders, and its lines."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from sitedelta.llm.arrays import scramble
+from sitedelta.llm import arrays
 from sitedelta.llm.words import Words, code_points, folded
 
+WORDS, TEMPLATE, LINES = range(3)
 LITERAL, PRONOUN, NUMBER, NAME, UNIT = range(5)
 _UNIT_AFTER_NUMBER = 5
 
@@ -29,20 +30,73 @@ _LEXICON = {
     ),
     _UNIT_AFTER_NUMBER: "m ft yd mi g oz lb lbs l s sec min h hr usd eur gbp",
 }
+# The Unicode blocks of scripts that are written without spaces, and the part of a word that one of
+# their characters stands for: Thai to Myanmar, Khmer, kana, and the Chinese characters.
+_UNSPACED = (
+    (0x0E00, 0x10A0, 0.25),
+    (0x1780, 0x1800, 0.25),
+    (0x3040, 0x3100, 0.5),
+    (0x3400, 0xA000, 0.5),
+    (0xF900, 0xFB00, 0.5),
+    (0xFF66, 0xFFA0, 0.5),
+    (0x20000, 0x40000, 0.5),
+)
+_BLOCK_EDGES = np.array([edge for block in _UNSPACED for edge in block[:2]])
+_BLOCK_SHARES = np.array([1.0, *(share for block in _UNSPACED for share in (block[2], 1.0))])
+
+
+def _word_share(points: np.ndarray) -> np.ndarray:
+    return _BLOCK_SHARES[_BLOCK_EDGES.searchsorted(points, "right")]
+
+
+def _joined(words: Words, follows_on: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words with each that ``follows_on`` added to the one before, and where those begin."""
+    opens = np.append(~follows_on, True)
+    opens[words.offsets] = True
+    cuts = np.flatnonzero(opens)
+    firsts, ends = cuts[:-1], cuts[1:]
+    hashes, several = words.hashes[firsts], ends - firsts > 1
+    hashes[several] = arrays.hash_slices(words.hashes, firsts[several], ends[several])
+    offsets = firsts.searchsorted(words.offsets)
+    return Words(words.starts[firsts], words.ends[ends - 1], hashes, offsets), firsts
 
 
 @dataclass(frozen=True)
 class Templates:
-    """The words of some texts in lower case, their kinds, and where each text begins."""
+    """The words of some texts in lower case, their kinds, and the code points behind them."""
 
     words: Words
     kinds: np.ndarray
+    points: np.ndarray
     bounds: np.ndarray
 
-    def canonical(self) -> np.ndarray:
-        """The hash of each literal word, and of the placeholder for each other one."""
-        placeholders = scramble(np.arange(UNIT + 1, dtype=np.uint64))
-        return np.where(self.kinds == LITERAL, self.words.hashes, placeholders[self.kinds])
+    def lengths(self) -> np.ndarray:
+        """The length of each text in words, of which a character without spaces is only a part."""
+        shares = _word_share(self.points[self.words.starts])
+        return arrays.row_sums(shares, self.words.offsets, np.float64)
+
+    def tokens(self, view: int) -> tuple[Words, np.ndarray]:
+        """The tokens of a view with their kinds. Only a template has any but literal ones.
+
+        There, names or number words with just a space or hyphen between them fill one slot.
+        """
+        words, follows_on = self.words, np.zeros(len(self.kinds), bool)
+        if view == TEMPLATE:
+            alike = (self.kinds[1:] == self.kinds[:-1]) & np.isin(self.kinds[1:], (NUMBER, NAME))
+            before = np.flatnonzero(alike & (words.starts[1:] == words.ends[:-1] + 1))
+            follows_on[before + 1] = np.isin(self.points[words.ends[before]], (ord(" "), ord("-")))
+            words, firsts = _joined(words, follows_on)
+            return words, self.kinds[firsts]
+        if view == LINES:
+            lines = np.flatnonzero(self.points == ord("\n")).searchsorted(words.starts)
+            words, _ = _joined(words, ~arrays.opens_run(lines))
+        return words, np.full(len(words.hashes), LITERAL, np.int8)
+
+
+def canonical(tokens: Words, kinds: np.ndarray, view: int) -> np.ndarray:
+    """The hash of each literal token, or of its placeholder. No two views share a hash."""
+    placeholders = arrays.scramble(np.arange(UNIT + 1, dtype=np.uint64))
+    return np.where(kinds == LITERAL, tokens.hashes, placeholders[kinds]) + np.uint64(view)
 
 
 def _is_digit(points: np.ndarray) -> np.ndarray:
@@ -56,7 +110,13 @@ def _split(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]
     between = np.flatnonzero(digits[:-2] & digits[2:]) + 1
     within_numbers = between[np.isin(points[between], (ord("."), ord(",")))]
     letters[within_numbers] = points[within_numbers]
-    return Words.find(letters, bounds, letters != 0), points, letters, bounds
+    in_word, alone = letters != 0, np.flatnonzero(letters >= _BLOCK_EDGES[0])
+    alone = alone[_word_share(letters[alone]) < 1]
+    is_cut = np.diff(in_word, prepend=False, append=False)
+    is_cut[alone] = is_cut[alone + 1] = True
+    starts, ends = np.flatnonzero(is_cut[:-1] & in_word), np.flatnonzero(is_cut[1:] & in_word) + 1
+    hashes = arrays.hash_slices(letters, starts, ends)
+    return Words(starts, ends, hashes, starts.searchsorted(bounds)), points, letters, bounds
 
 
 class Canonicaliser:
@@ -80,4 +140,4 @@ class Canonicaliser:
         doubtful = np.flatnonzero(kinds == _UNIT_AFTER_NUMBER)
         follows_number = (kinds[doubtful - 1] == NUMBER) & ~np.isin(doubtful, words.offsets)
         kinds[doubtful] = np.where(follows_number, UNIT, LITERAL)
-        return Templates(words, kinds, bounds)
+        return Templates(words, kinds, points, bounds)

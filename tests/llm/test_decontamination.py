@@ -1,10 +1,11 @@
 """Leaks of benchmark questions. All questions and names are made up for the tests."""
 
+import random
 import re
 from unittest import mock
 
 from sitedelta.llm import decontamination, queries
-from sitedelta.llm.decontamination import drop_contaminated, flag_contamination
+from sitedelta.llm.decontamination import drop_contaminated, flag_contamination, unsearchable_items
 from tests.checks import assert_rows
 from tests.llm.corpus import documents, prose, stored_rows
 
@@ -56,25 +57,90 @@ def test_lists_of_names_and_numbers_do_not_match_each_other(spark):
 
 def test_odd_rows_and_items_are_judged_by_their_own_text(spark, rows, as_if_large):
     items = [(4, ASKED), (4, ASKED), (3, ASKED), (None, SHORT)]
-    items += [(5, None), (6, ""), (8, "two words")]
+    items += [(5, None), (6, ""), (8, "?!")]
     leaks = [(None, ASKED), (1003, f"so {SHORT}, then"), (9, ASKED * 50), (9, ASKED * 50)]
     docs, asked = documents(spark, rows + leaks[: len(rows)]), benchmark(spark, *items)
     expected = [(None, 2, 3), (1003, 1, None), (9, 2, 3), (9, 2, 3)][: len(rows)]
     expected += [(doc_id, 0, None) for doc_id, _ in rows]
     assert_rows(flag_contamination(docs, asked).select("doc_id", "n_items", "item_id"), expected)
     assert_rows(drop_contaminated(docs, asked), documents(spark, rows).collect())
-
-
-def test_a_preamble_of_many_items_and_documents_is_compared_once(spark):
-    preamble = "read the question with care and then choose the best of the answers given below"
-    asked = benchmark(spark, *((n, f"{preamble} {prose(n, 5 + n)}") for n in range(200)))
-    rows = [(n, f"{prose(1000 + n, n % 40)} {preamble} also{n}") for n in range(2000)]
+    assert_rows(unsearchable_items(asked), [(5,), (6,), (8,)])
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    chinese = "小林有{}个苹果，他又从市场买了{}个苹果，请问他现在一共有多少个苹果？"
+    asked = benchmark(spark, (1, chinese.format(3, 5)), (2, "Define entropy"), (3, "Why?"))
+    texts = {
+        f"下面是一道练习题{chinese.format(3, 5)}答案在最后": 1,
+        chinese.format(12, 40): 1,
+        "他又从市场买了一些蔬菜，然后回家做饭。": None,
+        "Now define entropy, please.": 2,
+        "Define enthalpy and entropy": None,
+        "It fell.\n why ?\nNobody knows": 3,
+        "Nobody knows why": None,
+    }
+    found = flag_contamination(documents(spark, list(enumerate(texts))), asked)
+    assert_rows(found.select("doc_id", "item_id"), enumerate(texts.values()))
+
+
+def test_an_instruction_of_all_items_is_no_leak_and_pairs_nothing(spark):
+    preamble = "Read the question with care and then choose the best of the answers given below"
+    items = [(n, f"{preamble} {prose(n, 10 + n % 20)}") for n in range(2000)]
+    rows = [(n, f"{prose(9000 + n, n % 9)}. {text}") for n, text in items]
+    rows += [(2000 + n, f"{preamble} {prose(n, 1)} also{n}") for n in range(2000)]
+    rows.append((4000, prose(40, 10)))
     with mock.patch.object(decontamination, "_leaks", wraps=decontamination._leaks) as compared:
-        found = flag_contamination(documents(spark, rows), asked)
-    assert compared.call_args.args[0].select("excerpt").distinct().count() == 1
-    starts = ((n, text.index(preamble)) for n, text in rows)
-    expected = [(n, 200, 0, start, start + len(preamble)) for n, start in starts]
-    assert_rows(found.select("doc_id", "n_items", "item_id", "start", "end"), expected)
+        found = flag_contamination(documents(spark, rows), benchmark(spark, *items))
+    expected = [*((n, 1, n, 1.0) for n in range(2000)), (4000, 1, 40, 0.4)]
+    assert_rows(found.dropna().select("doc_id", "n_items", "item_id", "coverage"), expected)
+    pairs = compared.call_args.args[0].where("key.doc_id < 2000").select("key", "form").distinct()
+    assert pairs.count() < 2 * 2400
+
+
+def test_variants_of_one_question_are_one_template(spark):
+    def variant(name, n):
+        return QUESTION.format(name, "Ilse", n, 1, "km", name, "Ilse", "km", "km", name)
+
+    asked = benchmark(spark, *((n, variant("Tam", n)) for n in range(2, 302)))
+    docs = documents(spark, [(1, variant("Tam", 77)), (2, variant("Oru", 0))])
+    found = flag_contamination(docs, asked).select("n_items", "item_id", "reparameterised")
+    assert_rows(found, [(300, 77, False), (300, 2, True)])
+
+
+def test_rewrites_are_flagged_as_by_a_plain_search_for_templates(spark):
+    rng = random.Random(8)
+    values = {
+        "P": ["Natalia", "Maria", "Mary Jane", "Jean-Luc", "Oru Ben Tal"],
+        "N": ["3", "48", "1,200.5", "twenty-one", "two hundred"],
+        "U": ["km", "miles", "hours", "grams"],
+    }
+
+    def template(seed):
+        words = re.findall(r"\w+", prose(seed, rng.randint(16, 40)))
+        for slot in ["P0", "P1", "P0", "N0", "N1 U0", "U0"][: len(words) // 6]:
+            words[rng.choice([n for n, word in enumerate(words) if " " not in word])] += f" {slot}"
+        return " ".join(words)
+
+    def filled(text):
+        drawn = {f"{k}{n}": v for k in values for n, v in enumerate(rng.sample(values[k], 2))}
+        return re.sub("[PNU][01]", lambda slot: drawn[slot[0]], text)
+
+    def pattern(text):
+        def group(slot):
+            if text.index(slot[0]) < slot.start():
+                return f"(?P={slot[0]})"
+            return f"(?P<{slot[0]}>{'|'.join(values[slot[0][0]])})"
+
+        return re.compile(re.sub("[PNU][01]", group, text))
+
+    templates = [template(seed) for seed in range(150)]
+    patterns = [pattern(text) for text in templates[:100]]
+    rows = [(n, f"{prose(1000 + n, 20)} {filled(templates[n % 150])}.") for n in range(600)]
+    expected = [(n, any(own.search(text) for own in patterns)) for n, text in rows]
+    asked = benchmark(spark, *enumerate(map(filled, templates[:100])))
+    found = flag_contamination(documents(spark, rows), asked)
+    assert sum(leaked for _, leaked in expected) == 400
+    assert_rows(found.select("doc_id", "contaminated"), expected)
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
