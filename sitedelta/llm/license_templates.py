@@ -1,6 +1,7 @@
 """The wording of common public licenses and of the notices that point to them."""
 
 from dataclasses import dataclass
+from importlib import resources
 
 
 @dataclass(frozen=True)
@@ -12,6 +13,27 @@ class Template:
     decisive: str = ""
 
 
+# Each word, and the other spellings that are read as that word.
+SPELLINGS = {
+    "license": ["licence"],
+    "licensed": ["licenced"],
+    "nc": ["NonCommercial", "Non-Commercial"],
+    "nd": ["NoDerivatives", "No Derivatives", "NoDerivs", "No Derivs", "No Derivative Works"],
+    "sa": ["ShareAlike", "Share Alike"],
+    "lesser": ["Lesser General", "Library General"],
+    **{
+        number: [
+            f"{before}{spelt}{after}"
+            for spelt in (number, number.removesuffix(".0"))
+            for before in ("", "v", "v. ", "version ")
+            for after in ("", " International", " Unported", " Generic")
+        ]
+        for number in ("1.0", "1.1", "1.2", "1.3", "2.0", "2.1", "2.5", "3.0", "4.0")
+    },
+}
+# Words that turn a license into another one, or into none.
+QUALIFIERS = "nc nd sa lesser affero advertising non no not"
+
 # The operative texts of short licenses and the standard file headers of long ones.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -51,6 +73,7 @@ _GNU_NOTICE = "Licensed under the GNU {variant} General Public License, version
 _GNU_LICENSES = {
     "GPL-2.0": ("", "2"),
     "GPL-3.0": ("", "3"),
+    "LGPL-2.0": ("Lesser", "2"),
     "LGPL-2.1": ("Lesser", "2.1"),
     "LGPL-3.0": ("Lesser", "3"),
     "AGPL-3.0": ("Affero", "3"),
@@ -67,6 +90,7 @@ _COMMONS_TERMS = {
 TEMPLATES = (
     Template("MIT", _MIT),
     Template("MIT", "Released under the MIT License", "MIT"),
+    Template("MIT", "under the terms of the MIT License", "MIT"),
     Template("ISC", _ISC),
     Template("BSD-2-Clause", _BSD),
     Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
@@ -82,12 +106,17 @@ TEMPLATES = (
         for wording in (_GNU_HEADER, _GNU_NOTICE)
     ),
     *(
-        Template(f"CC-{short}-{version}.0", wording.format(terms, version), f"{terms} {version}")
+        Template(f"CC-{short}-{version}", wording.format(terms, version), f"{terms} {version}")
         for short, long in _COMMONS_TERMS.items()
-        for version in (3, 4)
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
         for terms, wording in (
-            (short, "Licensed under CC {} {}.0"),
-            (long, "Creative Commons {} {}.0 License"),
+            (short, "Licensed under CC {} {}"),
+            (long, "Creative Commons {} {} License"),
         )
     ),
+    # The whole texts of the long licenses, as their stewards publish them.
+    *(
+        Template(text.name.removesuffix(".txt"), text.read_text("utf-8").strip())
+        for text in sorted((resources.files(__package__) / "license_texts").iterdir(), key=str)
+    ),
 )

@@ -2,20 +2,24 @@
 
 Winnowed fingerprints of the templates (Schleimer, Wilkerson and Aiken, SIGMOD 2003) lie in an
 inverted index. A hit names a template and where it would begin; a banded local alignment around
-that place then measures how much of the template is really there.
+that place then measures how much of the template is really there, and what was put in between.
+An SPDX tag spells out its licenses, so those are read from it as they stand.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from sitedelta.llm import arrays
 from sitedelta.llm.batches import ID, map_texts
-from sitedelta.llm.license_templates import TEMPLATES, Template
+from sitedelta.llm.license_templates import QUALIFIERS, SPELLINGS, TEMPLATES, Template
 from sitedelta.llm.words import Words, code_points, folded
 
 MIN_COVERAGE = 0.8
@@ -24,6 +28,11 @@ _WINNOW_WINDOW = 4
 _MIN_FINGERPRINT_SHARE = 0.2
 _MATCH, _PENALTY = 2, 1
 _SIEVE_BITS = 20
+_SPDX_ID = r"[A-Za-z0-9]++(?:[.-][A-Za-z0-9]++)*+\+?"
+_SPDX_TAG = re.compile(
+    rf"SPDX-License-Identifier:[ \t(]*+({_SPDX_ID}(?:[ )]++(?:AND|OR|WITH)[ (]++{_SPDX_ID})*+)"
+)
+_SPDX_TERM = re.compile(rf"(?:AND|OR)[ (]|WITH[ (]++{_SPDX_ID}|({_SPDX_ID})")
 _COLUMNS = "matches array<struct<license: string, coverage: double, start: long, end: long>>"
 
 
@@ -34,6 +43,11 @@ class Alignment(NamedTuple):
     in_template: list[int]
     in_text: list[int]
 
+    def coverage(self, template_words: int) -> float:
+        """The equal words, out of all words of the template and those inserted between them."""
+        inserted = np.maximum(np.diff(self.in_text) - np.diff(self.in_template), 0).sum()
+        return len(self.in_text) / (template_words + inserted)
+
 
 class _Match(NamedTuple):
     score: int
@@ -45,24 +59,56 @@ class _Match(NamedTuple):
 
 def _plain_words(texts: list[str]) -> tuple[Words, np.ndarray]:
     points, bounds = code_points(texts)
-    letters = folded(points)
+    letters, digits = folded(points), (points >= ord("0")) & (points <= ord("9"))
+    letters[1:-1][digits[:-2] & digits[2:] & (points[1:-1] == ord("."))] = ord(".")
     return Words.find(letters, bounds, letters != 0), bounds
 
 
+class Spellings:
+    """Splits texts into words, and makes one and the same word of all its known spellings."""
+
+    def __init__(self):
+        others = _plain_words([other for own in SPELLINGS.values() for other in own])[0]
+        phrases = arrays.hash_slices(others.hashes, others.offsets[:-1], others.offsets[1:])
+        meanings = np.repeat(_plain_words([*SPELLINGS])[0].hashes, [*map(len, SPELLINGS.values())])
+        self.phrases, firsts = np.unique(phrases, return_index=True)
+        self.meanings, self.longest = meanings[firsts], others.counts().max()
+        self.may_open = np.zeros(1 << 16, bool)
+        self.may_open[others.hashes[others.offsets[:-1]] >> 48] = True
+
+    def __call__(self, texts: list[str]) -> tuple[Words, np.ndarray]:
+        words, bounds = _plain_words(texts)
+        hashes, ends, kept = words.hashes.copy(), words.ends.copy(), np.ones(len(words.ends), bool)
+        openings = np.flatnonzero(self.may_open[hashes >> 48])
+        room = words.offsets[words.offsets.searchsorted(openings, "right")] - openings
+        for width in range(1, self.longest + 1):
+            places = openings[room >= width]
+            phrases = arrays.hash_slices(words.hashes, places, places + width)
+            entries = self.phrases.searchsorted(phrases) % len(self.phrases)
+            places, entries = (own[self.phrases[entries] == phrases] for own in (places, entries))
+            hashes[places], ends[places] = self.meanings[entries], words.ends[places + width - 1]
+            kept[places[:, None] + np.arange(1, width)] = False
+        starts = words.starts[kept]
+        return Words(starts, ends[kept], hashes[kept], starts.searchsorted(bounds)), bounds
+
+
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     """The places of the least hash of every window, the rightmost among equals."""
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, window)
+    windows = sliding_window_view(hashes, window)
     return np.unique(np.arange(len(windows)) + window - 1 - windows[:, ::-1].argmin(axis=1))
 
 
 def align(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> Alignment:
     """The best local alignment that keeps word ``i`` within ``band`` of ``text[diagonal + i]``."""
-    places = np.arange(len(template))[:, None] + diagonal + np.arange(-band, band + 1)
-    inside = (places >= 0) & (places < len(text))
-    equal = inside & (text.take(places, mode="clip") == template[:, None])
-    gains = np.where(equal, _MATCH, -_PENALTY)
-    slope = _PENALTY * np.arange(2 * band + 1)
-    scores = np.zeros((len(template) + 1, 2 * band + 2), np.int64)
+    every = range(len(template))
+    if diagonal >= 0 and np.array_equal(text[diagonal : diagonal + len(template)], template):
+        return Alignment(_MATCH * len(template), list(every), [diagonal + word for word in every])
+    places = np.arange(diagonal - band, diagonal + band + len(template))
+    near, inside = text.take(places, mode="clip"), (places >= 0) & (places < len(text))
+    near, inside = (sliding_window_view(own, 2 * band + 1) for own in (near, inside))
+    gains = np.where(inside & (near == template[:, None]), np.int8(_MATCH), np.int8(-_PENALTY))
+    slope = _PENALTY * np.arange(2 * band + 1, dtype=np.int32)
+    scores = np.zeros((len(template) + 1, 2 * band + 2), np.int32)
     for above, row, gain in zip(scores, scores[1:], gains):
         arriving = np.maximum(np.maximum(above[:-1] + gain, above[1:] - _PENALTY), 0)
         row[:-1] = np.maximum.accumulate(arriving + slope) - slope
@@ -72,9 +118,9 @@ def align(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> A
     while scores[word, lane] > 0:
         if scores[word, lane] == scores[word - 1, lane] + gains[word - 1, lane]:
             word -= 1
-            if equal[word, lane]:
+            if gains[word, lane] == _MATCH:
                 in_template.append(word)
-                in_text.append(places[word, lane])
+                in_text.append(places[word + lane])
         elif scores[word, lane] == scores[word - 1, lane + 1] - _PENALTY:
             word, lane = word - 1, lane + 1
         else:
@@ -82,13 +128,27 @@ def align(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> A
     return Alignment(int(scores.max()), in_template[::-1], in_text[::-1])
 
 
+def _common_words(template: np.ndarray, text: np.ndarray) -> int:
+    """How many words could be aligned if their order were free."""
+    (words, counts), text = np.unique(template, return_counts=True), np.sort(text)
+    return np.minimum(counts, text.searchsorted(words, "right") - text.searchsorted(words)).sum()
+
+
+def _tagged(text: str) -> Iterator[tuple]:
+    for tag in _SPDX_TAG.finditer(text):
+        terms = _SPDX_TERM.finditer(text, *tag.span(1))
+        yield from ((term[1], 1.0, *term.span()) for term in terms if term[1])
+
+
 class TemplateIndex:
     """The templates' words, and their fingerprints in ascending order with where each is from."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         self.licenses = [template.license for template in templates]
-        self.words = [_plain_words([template.text])[0].hashes for template in templates]
-        self.decisive = [set(_plain_words([t.decisive])[0].hashes.tolist()) for t in templates]
+        self.split = Spellings()
+        self.words = [self.split([template.text])[0].hashes for template in templates]
+        self.decisive = [set(self.split([t.decisive])[0].hashes.tolist()) for t in templates]
+        self.qualifiers, (self.denial,) = (self.split([s])[0].hashes for s in (QUALIFIERS, "not"))
         self.min_coverage = min_coverage
         if min(map(len, self.words), default=0) < _GRAM:
             raise ValueError(f"There must be templates, each of at least {_GRAM} words")
@@ -103,7 +163,7 @@ class TemplateIndex:
         self.places = np.concatenate(chosen)[order]
 
     def _hits(self, words: Words) -> tuple[np.ndarray, ...]:
-        """The text, template, place and diagonal of every hit, sorted in that order."""
+        """The text, template and diagonal of every hit, sorted in that order."""
         grams = arrays.hash_windows(words.hashes, _GRAM)
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[self.fingerprints >> 64 - _SIEVE_BITS] = True
@@ -111,41 +171,53 @@ class TemplateIndex:
         low, high = (self.fingerprints.searchsorted(grams[places], s) for s in ("left", "right"))
         entries, places = arrays.ranges(low, high - low), np.repeat(places, high - low)
         rows = words.offsets.searchsorted(places, "right") - 1
-        hits = rows, self.templates[entries], places, places - self.places[entries]
+        hits = rows, self.templates[entries], places - self.places[entries]
         order = np.lexsort(hits[::-1])
         return tuple(column[order] for column in hits)
 
-    def _confirm(self, number: int, text: np.ndarray, places, diagonals) -> Iterator[_Match]:
-        """Align one template at each well-supported hit that no earlier alignment has passed."""
+    def accepts(self, number: int, text: np.ndarray, alignment: Alignment) -> bool:
+        """Whether an alignment covers enough of a template and leaves its meaning as it is."""
+        template, (_, in_template, in_text) = self.words[number], alignment
+        if alignment.coverage(len(template)) < self.min_coverage:
+            return False
+        between = np.delete(text[in_text[0] : in_text[-1] + 1], np.subtract(in_text, in_text[0]))
+        return (
+            self.decisive[number].issubset(template[in_template].tolist())
+            and not np.isin(between, self.qualifiers).any()
+            and self.denial not in text[: in_text[0]][-1 - min(in_template[0], 1) :]
+        )
+
+    def _confirm(self, number: int, text: np.ndarray, diagonals: np.ndarray) -> Iterator[_Match]:
+        """Align one template once in each well-supported band, from the fullest diagonal down."""
         template = self.words[number]
         band = max(2, len(template) // 5)
-        ordered = np.sort(diagonals)
-        near = ordered.searchsorted(diagonals + band + 1) - ordered.searchsorted(diagonals - band)
-        supported = near >= _MIN_FINGERPRINT_SHARE * self.n_fingerprints[number]
-        passed = 0
-        for place, diagonal in zip(places[supported], diagonals[supported]):
-            if place < passed:
+        diagonals, hits = np.unique(diagonals, return_counts=True)
+        low, high = (diagonals.searchsorted(diagonals + reach) for reach in (-band, band + 1))
+        below = arrays.offsets_of(hits)
+        is_open = below[high] - below[low] >= _MIN_FINGERPRINT_SHARE * self.n_fingerprints[number]
+        for at in filter(is_open.item, (-hits).argsort(kind="stable").tolist()):
+            diagonal, is_open[low[at] : high[at]] = int(diagonals[at]), False
+            within_reach = text[max(diagonal - band, 0) : diagonal + band + len(template)]
+            if _common_words(template, within_reach) / len(template) < self.min_coverage:
                 continue
-            score, in_template, in_text = align(template, text[passed:], diagonal - passed, band)
-            coverage = len(in_template) / len(template)
-            first, last = passed + in_text[0], passed + in_text[-1]
-            is_decided = self.decisive[number].issubset(template[in_template].tolist())
-            if coverage >= self.min_coverage and is_decided:
-                yield _Match(score, coverage, self.licenses[number], first, last)
-            passed = last + 1
-
-    def scan(self, texts: pa.Array) -> list[list[list[tuple]]]:
-        """The column of each text's matches."""
-        words, bounds = _plain_words(texts.to_pylist())
-        rows, templates, places, diagonals = self._hits(words)
+            if self.accepts(number, text, found := align(template, text, diagonal, band)):
+                coverage, ends = found.coverage(len(template)), (found.in_text[n] for n in (0, -1))
+                yield _Match(found.score, coverage, self.licenses[number], *ends)
+
+    def scan(self, portion: pa.Array) -> list[list[list[tuple]]]:
+        """The column of each text's matches. Equal texts are scanned once."""
+        portion = portion.dictionary_encode()
+        texts = portion.dictionary.to_pylist()
+        words, bounds = self.split(texts)
+        rows, templates, diagonals = self._hits(words)
         confirmed = []
         for low, high in pairwise([*np.flatnonzero(arrays.opens_run(rows, templates)), len(rows)]):
             begin, end = words.offsets[rows[low] : rows[low] + 2]
-            hits = places[low:high] - begin, diagonals[low:high] - begin
-            matches = self._confirm(templates[low], words.hashes[begin:end], *hits)
+            text = words.hashes[begin:end]
+            matches = self._confirm(templates[low], text, diagonals[low:high] - begin)
             confirmed += [(match, rows[low]) for match in matches]
 
-        found = [[] for _ in texts]
+        found = [list(_tagged(text)) for text in texts]
         taken = np.zeros(len(words.hashes), bool)
         for match, row in sorted(confirmed, reverse=True):
             first, last = words.offsets[row] + (match.first, match.last)
@@ -153,7 +225,7 @@ class TemplateIndex:
                 taken[first : last + 1] = True
                 span = words.starts[first] - bounds[row], words.ends[last] - bounds[row]
                 found[row].append((match.license, match.coverage, *span))
-        return [[sorted(own, key=lambda match: match[2]) for own in found]]
+        return [[sorted(found[n], key=itemgetter(2)) for n in portion.indices.to_pylist()]]
 
 
 def scan_licenses(
@@ -164,9 +236,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Each document's ``matches`` of ``(license, coverage, start, end)``, in the order of its text.
 
-    Coverage is the share of the template's words found in order; spans are in code points with the
-    end exclusive. A notice that is repeated matches each time. Of overlapping matches the best
-    aligned stays, then the best covered, then the last by name. Null and empty texts have none.
+    Coverage is the share of the template's words found in order, lowered by inserted ones; spans
+    are in code points with the end exclusive. A passage that adds a qualifier such as
+    "NonCommercial", or follows a "not", is not that template's license. A repeated notice matches
+    each time. Of overlapping matches the best aligned stays, then the best covered, then the last
+    by name. Null and empty texts have none.
+
+    A text is held whole, at some 20 bytes for each character. Aligning an edited copy of the
+    longest license takes about 100 MB and a tenth of a second.
     """
     index = TemplateIndex(templates, min_coverage)
     return map_texts(docs, lambda: index.scan, _COLUMNS, keep)

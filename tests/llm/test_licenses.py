@@ -1,13 +1,16 @@
 """Winnowing and alignment against their definitions, and notices planted in made-up texts."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sitedelta.llm import queries
 from sitedelta.llm.license_templates import TEMPLATES, Template
-from sitedelta.llm.licenses import align, scan_licenses, winnow
+from sitedelta.llm.licenses import MIN_COVERAGE, TemplateIndex, align, scan_licenses, winnow
 from tests.checks import assert_rows
 from tests.llm.corpus import documents, prose, stored_rows
 
@@ -48,7 +51,7 @@ def test_the_alignment_is_the_best_within_its_band(template, text, diagonal, ban
 def test_every_template_is_found_as_itself_inside_a_comment(spark):
     notices = [template.text.upper().replace("\n", "\n * ") for template in TEMPLATES]
     texts = [f"😀 {prose(n, 50)} “{notice}” {prose(-n, 50)}" for n, notice in enumerate(notices)]
-    expected = [[(t.license, 1.0, notice.rstrip("./"))] for t, notice in zip(TEMPLATES, notices)]
+    expected = [[(t.license, 1.0, notice.rstrip("./>!]"))] for t, notice in zip(TEMPLATES, notices)]
     assert scanned(spark, texts) == expected
 
 
@@ -57,7 +60,7 @@ def test_edits_lower_the_coverage_until_nothing_is_reported(spark):
     edited = " ".join([*words[:20], "extra", "words", *words[20:50], "other", *words[55:]])
     templates = [Template("T", " ".join(words))]
     found = scanned(spark, [edited, " ".join(words[:70])], templates=templates)
-    assert found == [[("T", 0.95, edited)], []]
+    assert found == [[("T", 95 / 102, edited)], []]
 
 
 def test_repeats_are_all_found_and_look_alikes_are_not(spark):
@@ -71,6 +74,53 @@ def test_repeats_are_all_found_and_look_alikes_are_not(spark):
     ]
 
 
+def test_a_qualifier_gives_the_right_license_or_none(spark):
+    whole = {template.license: template.text for template in TEMPLATES}
+    notices = {
+        "Creative Commons Attribution-Non-Commercial 4.0 License": ["CC-BY-NC-4.0"],
+        "Creative Commons Attribution-NoDerivs 3.0 License": ["CC-BY-ND-3.0"],
+        "Creative Commons Attribution-Share Alike 3.0 Unported Licence": ["CC-BY-SA-3.0"],
+        "Creative Commons Attribution-Noncommercial-No Derivative Works 2.5": ["CC-BY-NC-ND-2.5"],
+        "Creative Commons Attribution-ShareAlike-NoDerivs 4.0 License": [],
+        "Licensed under the GNU Lesser General Public License, version 2": ["LGPL-2.0"],
+        "Licensed under the GNU Library General Public License v2.1": ["LGPL-2.1"],
+        "Licensed under the GNU Affero General Public License, version 2": [],
+        "It is not distributed under the MIT License": [],
+        "/* SPDX-License-Identifier: MIT-0 */": ["MIT-0"],
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Some-note) OR 0BSD.": ["GPL-2.0+", "0BSD"],
+        whole["Apache-2.0"].partition("APPENDIX")[0]: ["Apache-2.0"],
+        whole["GPL-3.0"].replace("GNU General", "GNU Affero General"): ["AGPL-3.0"],
+        whole["GPL-3.0"].replace("Preamble", prose(1, 200).replace(".", "")): ["GPL-3.0"],
+    }
+    found = scanned(spark, list(notices))
+    assert [[match[0] for match in own] for own in found] == list(notices.values())
+
+
+def test_of_equally_good_matches_the_last_by_name_stays(spark):
+    templates = [Template(name, "one and the same") for name in "BCA"]
+    assert scanned(spark, ["one and the same"], templates=templates)[0][0][0] == "C"
+
+
+def test_the_scan_of_edited_notices_equals_an_exhaustive_alignment():
+    rng, notices = random.Random(1), [t for t in TEMPLATES if len(t.text) < 1000]
+    index, matched = TemplateIndex(notices, MIN_COVERAGE), 0
+    for number, template in enumerate(notices + [t for t in notices if len(t.text) > 100] * 4):
+        words = template.text.split()
+        for _ in range(rng.randint(0, len(words) // 8)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], ["other"], [words[at], "more"]])
+        text = f"{prose(number, 9)} {' '.join(words)} {prose(-number, 9)}"
+        hashes, accepted = index.split([text])[0].hashes, []
+        for n, own in enumerate(index.words):
+            found = align(own, hashes, 0, len(own) + len(hashes))
+            if index.accepts(n, hashes, found):
+                accepted.append((found.score, found.coverage(len(own)), index.licenses[n]))
+        ((found,),) = index.scan(pa.array([text]))
+        assert [match[1::-1] for match in found] == [best[1:] for best in sorted(accepted)[-1:]]
+        matched += len(found)
+    assert matched > 130
+
+
 def test_odd_rows_have_no_license(spark, rows):
     assert_rows(scan_licenses(documents(spark, rows)), [(doc_id, []) for doc_id, _ in rows])
 
