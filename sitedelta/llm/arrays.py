@@ -58,8 +58,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:end]``, read eight bytes at a time."""
+def hash_slices(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0
+) -> np.ndarray:
+    """A 64-bit hash of each ``values[start:end]``, read eight bytes at a time. Seeds run to 7."""
     data = np.concatenate((values.view(np.uint8), np.zeros(8, np.uint8)))
     eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     sizes = (ends - starts) * values.itemsize
@@ -67,7 +69,7 @@ def hash_slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     skipped = ranges(0, counts) << 3
     blocks = eight_from[np.repeat(starts * values.itemsize, counts) + skipped]
     blocks &= _FIRST_BYTES[np.minimum(np.repeat(sizes, counts) - skipped, 8)]
-    blocks += (skipped + 1).view(np.uint64) * _GOLDEN
+    blocks += (skipped + 1 + seed).view(np.uint64) * _GOLDEN
     return row_sums(scramble(blocks), offsets_of(counts), np.uint64) + sizes.astype(np.uint64)
 
 

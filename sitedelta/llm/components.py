@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitedelta.operators.skew import join_lookup
-from sitedelta.sources.scratch import materialize
+from sitedelta.sources.scratch import Relay
 
 
 def _with_least_parent(edges: DataFrame, end: str) -> DataFrame:
@@ -17,17 +17,18 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     Each edge must lead from a ``node`` to a smaller ``parent``. The number of steps grows with the
     logarithm of a component's size. Neighbours are only ever reduced to their minimum, so a hub is
-    never gathered in one task, and each step is stored so that a lost executor repeats only one.
+    never gathered in one task. Each step is stored, so that a lost executor repeats only one, and
+    is freed when the next is.
     """
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
-    edges = edges.select(node, parent)
+    edges, relay = edges.select(node, parent), Relay()
     while True:
         raised = _with_least_parent(edges, "parent").withColumn("parent", F.coalesce(least, parent))
-        edges = materialize(raised.select(node, parent).distinct())
+        edges = relay.store(raised.select(node, parent).distinct())
         ends = edges.select(node, F.lit(1).alias("up")).union(edges.select(parent, F.lit(0)))
         degrees = ends.groupBy(node).agg(F.sum("up").alias("up"), F.count("*").alias("all"))
         if degrees.where((F.col("up") > 0) & (F.col("all") > 1)).isEmpty():
             return edges.withColumnRenamed("parent", "root")
         moved = F.when(parent == least, node).otherwise(parent)
         joined = _with_least_parent(edges, "node").select(moved, least).toDF("node", "parent")
-        edges = materialize(joined.distinct())
+        edges = relay.store(joined.distinct())

@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word n-grams by prefix trees, and the groups that it links.
 
-1. Documents that provably have too many shingles of their own are set aside, and equal sets are
+1. Documents that provably have too many shingles of their own are set aside, and equal texts are
    folded into one class with a weight.
 2. The classes' shingles are put in one global order, rare ones first. Two similar sets then have
    their first common shingle within a short prefix of both. Sets that differ only in shingles of
@@ -10,14 +10,14 @@
 4. A large group is cut into blocks. For each pair of blocks, one is stored in a trie that the
    other one walks. Only counts and a spanning forest come back, never the pairs.
 5. Where links need not be counted, the blocks of a crowded group first meet only their neighbours.
-   The largest component that this finds is then never compared with itself again.
+   No large component that this finds is then compared with itself again.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitedelta.llm import arrays
@@ -33,6 +33,7 @@ from sitedelta.sources.scratch import materialize
 _LEAST_LOAD = 256
 # Up to so many blocks, meeting all of them costs a set no more than meeting its neighbours.
 _FEW_BLOCKS = 3
+_NO_CORE, _SETTLED = -2, -1
 
 
 @dataclass(frozen=True)
@@ -89,18 +90,19 @@ def _ordered_sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -
     """The ``tokens`` that each class shares with others, rarest first, and its prefix length."""
 
     def shingle(texts: pa.Array) -> list[pa.Array]:
-        return [arrays.as_lists(*shingle_sets(texts, similarity.width))]
+        return [shingle_sets(texts, similarity.width)]
 
     keyed = docs.select(row_key().alias("key"), "text")
     texts = join_lookup(keyed, classes.select("key", "set_id"), ["key"]).dropDuplicates(["set_id"])
-    sets = materialize(map_texts(texts, lambda: shingle, "shingles array<long>", ["set_id"]))
-    postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    commonness = shared.select("shingle", F.ceil(2 * F.log2("count")).alias("commonness"))
-    token = F.shiftleft("commonness", SHINGLE_BITS) + F.col("shingle")
+    columns, name = "shingles array<struct<shingle: long, check: int>>", ["shingle", "check"]
+    sets = materialize(map_texts(texts, lambda: shingle, columns, ["set_id"]))
+    postings = sets.select("set_id", F.inline("shingles"))
+    shared = postings.groupBy(*name).count().where(F.col("count") > 1)
+    commonness = F.shiftleft(F.ceil(2 * F.log2("count")), SHINGLE_BITS)
+    tokens = shared.select(*name, (commonness + F.monotonically_increasing_id()).alias("token"))
     ordered = (
-        join_lookup(postings, commonness, ["shingle"])
-        .select("set_id", token.alias("token"))
+        join_lookup(postings, tokens, name)
+        .select("set_id", "token")
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
@@ -135,17 +137,23 @@ def _routes(leaders: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``anchor`` of each group that a set goes to, and the ``leading`` tokens that send it.
 
     A token's group is named after the smallest set that has it in its prefix. Near copies thus
-    share a few groups, instead of one for each of their many prefix tokens.
+    share a few groups, instead of one for each of their many prefix tokens. A token sends no set
+    that has too few tokens from there on to link with even the shortest set that it could meet.
+    That keeps crowds apart which share nothing but their boilerplate.
     """
     prefixes = leaders.select(
         "set_id",
         F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD)).alias("load"),
-        F.explode(F.slice("tokens", 1, "prefix")).alias("token"),
+        "n_shingles",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.posexplode(F.slice("tokens", 1, "prefix")).alias("skipped", "token"),
     )
-    smallest = F.min("set_id").alias("anchor")
-    anchors = prefixes.groupBy("token").agg(smallest, F.count("*").alias("n"))
+    least = F.min("set_id").alias("anchor"), F.min("n_shingles").alias("shortest")
+    anchors = prefixes.groupBy("token").agg(*least, F.count("*").alias("n"))
+    rest, sizes = F.col("n_tokens") - F.col("skipped"), F.col("n_shingles") + F.col("shortest")
     return materialize(
         join_lookup(prefixes, anchors.where(F.col("n") > 1).drop("n"), ["token"])
+        .where((100 + similarity.percent) * rest >= similarity.percent * sizes)
         .repartition("set_id")
         .groupBy("anchor", "set_id", "load")
         .agg(F.collect_list("token").alias("leading"))
@@ -156,65 +164,90 @@ def _blocks_for(load: Column, n_sets: Column, similarity: Similarity) -> Column:
     return F.least(F.ceil(load / similarity.block_tokens), n_sets)
 
 
+def _block_range(first: Column, end: Column) -> Column:
+    return F.when(first < end, F.array(first, end - 1))
+
+
 def _in_blocks(routes: DataFrame, similarity: Similarity, neighbours_only: bool) -> DataFrame:
-    """Add each route's ``block``, and the ``first`` and ``last`` of the blocks that it meets."""
+    """Add each route's ``block``, and the ranges of blocks that it ``meets``."""
     block, blocks, crowded = F.col("block"), F.col("blocks"), F.col("crowded")
     needed = _blocks_for(F.sum("load"), F.count("*"), similarity)
     large = routes.groupBy("anchor").agg(needed.alias("blocks")).where(blocks > 1)
     reach = F.when(crowded, 1).otherwise(blocks)
+    near = _block_range(F.greatest(block - reach, F.lit(0)), F.least(block + reach + 1, blocks))
     return (
         join_lookup(routes, large, ["anchor"], "left")
         .withColumn("blocks", F.coalesce(blocks, F.lit(1)))
         .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
         .withColumn("crowded", (blocks > _FEW_BLOCKS) & F.lit(neighbours_only))
-        .withColumn("first", F.greatest(block - reach, F.lit(0)))
-        .withColumn("last", F.least(block + reach, blocks - 1))
+        .withColumn("meets", F.array(near))
     )
 
 
-def _around_cores(crowded: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """New blocks in which every pair of a group meets, unless both lie in the group's core.
+def _cores(routes: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``core`` of each group's components so far that overfill a block.
 
-    The core is the group's largest component so far. A link within it would join nothing new.
+    Those whose sets all have too few tokens of any other to link with it count as one core.
     """
-    root, load, n = F.col("root"), F.col("load"), F.col("n")
-    routes = crowded.select("anchor", "set_id", load, "leading").join(roots, "set_id", "left")
-    routes = routes.withColumn("root", F.coalesce(root, "set_id"))
-    groups = (
-        routes.groupBy("anchor", root)
-        .agg(F.sum(load).alias("load"), F.count("*").alias("n"))
-        .groupBy("anchor")
-        .agg(
-            F.max(F.struct(load, n, root)).alias("core"),
-            F.sum(load).alias("load"),
-            F.sum(n).alias("n"),
-        )
+    large = routes.groupBy("anchor", "root").agg(F.sum("load").alias("load"))
+    large = materialize(large.where(F.col("load") > similarity.block_tokens).drop("load"))
+    rivals = large.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
+    rivals = rivals.where(F.col("n") > 1).select("root").distinct()
+    if rivals.isEmpty():
+        return large.withColumn("core", F.col("root"))
+    members = join_lookup(routes.select("set_id", "root").distinct(), rivals, ["root"], "semi")
+    members = materialize(members.join(leaders.select("set_id", "n_shingles", "tokens"), "set_id"))
+    (shortest,) = members.agg(F.min("n_shingles")).first()
+    postings = members.withColumn("token", F.explode("tokens")).drop("tokens")
+    spread = postings.groupBy("token").agg((F.min("root") < F.max("root")).alias("in_several"))
+    needed = similarity.percent * (F.col("n_shingles") + shortest)
+    unsettled = (
+        join_lookup(postings, spread.where("in_several"), ["token"], "semi")
+        .groupBy("set_id", "root", "n_shingles")
+        .count()
+        .where((100 + similarity.percent) * F.col("count") >= needed)
     )
-    core, inner, outer = F.col("core"), F.col("inner_blocks"), F.col("outer_blocks")
-    layouts = groups.select(
-        "anchor",
-        core["root"].alias("core"),
-        _blocks_for(core["load"], core["n"], similarity).alias("inner_blocks"),
-        _blocks_for(load - core["load"], n - core["n"], similarity).alias("outer_blocks"),
+    names = unsettled.select("root", F.col("root").alias("core")).distinct()
+    return join_lookup(large, names, ["root"], "left").fillna(_SETTLED, ["core"])
+
+
+def _around_cores(
+    crowded: DataFrame, roots: DataFrame, leaders: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """New blocks in which every pair of a group meets, unless both lie in one of its cores.
+
+    Comparing a core with itself would join nothing new.
+    """
+    load, core, own, end, total = map(F.col, ("load", "core", "own", "end", "total"))
+    routes = crowded.select("anchor", "set_id", load, "leading").join(roots, "set_id", "left")
+    routes = materialize(routes.withColumn("root", F.coalesce("root", "set_id")))
+    routes = join_lookup(routes, _cores(routes, leaders, similarity), ["anchor", "root"], "left")
+    routes = routes.fillna(_NO_CORE, ["core"])
+    group = Window.partitionBy("anchor")
+    layouts = (
+        routes.groupBy("anchor", core)
+        .agg(_blocks_for(F.sum(load), F.count("*"), similarity).alias("own"))
+        .withColumns({"end": F.sum(own).over(group.orderBy(core)), "total": F.sum(own).over(group)})
+        .where((core == _NO_CORE) | (own < total))
     )
-    in_core, lot = root == core, F.xxhash64("set_id")
-    return join_lookup(routes, layouts.where(outer > 0), ["anchor"]).withColumns(
+    earlier = _block_range(F.lit(0), F.when(core == _NO_CORE, end).otherwise(end - own))
+    return join_lookup(routes, layouts, ["anchor", "core"]).withColumns(
         {
-            "block": F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)),
-            "first": F.lit(0),
-            "last": F.when(in_core, outer).otherwise(outer + inner) - 1,
+            "block": end - own + F.pmod(F.xxhash64("set_id"), own),
+            "meets": F.array(earlier, _block_range(end, total)),
         }
     )
 
 
 def _tiles(leaders: DataFrame, placed: DataFrame) -> DataFrame:
     """Each set once for every pair of blocks that it must be compared in."""
+    others = F.transform(F.array_compact("meets"), lambda ends: F.sequence(ends[0], ends[1]))
     return (
-        placed.select("anchor", "set_id", "leading", "block", "first", "last")
+        placed.select("anchor", "set_id", "leading", "block", "meets")
         .join(leaders, "set_id")
-        .withColumn("other", F.explode(F.sequence("first", "last")))
+        .withColumn("other", F.explode(F.flatten(others)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("prefix", "first", "last", "other")
+        .drop("prefix", "meets", "other")
     )
 
 
@@ -264,7 +297,7 @@ def _link(sets: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     roots = _roots(forest)
     if crowded.isEmpty():
         return forest, roots
-    more = search(_around_cores(crowded, roots, similarity))
+    more = search(_around_cores(crowded, roots, leaders, similarity))
     if more.isEmpty():
         return forest, roots
     return forest.union(more), _roots(roots.unionByName(more.drop("links")))
@@ -303,10 +336,10 @@ def jaccard_components(
     or blank text has no shingles and no links. Rows with a null or repeated id are compared like
     any other; a component in which no row has an id has a null name.
 
-    Shingles are compared by 56-bit hashes. Exact copies and twins cost linear work. Counting the
-    links among n otherwise different near copies takes n squared, spread over bounded tasks.
-    Without ``count_links`` there is no ``n_links``, and the same components take linear work for
-    such a crowd: only the sets outside it are compared with all others of their group.
+    Shingles are compared by 96 bits of two independent hashes. Exact copies and twins cost linear
+    work. Counting the links among n otherwise different near copies takes n squared, spread over
+    bounded tasks. Without ``count_links`` there is no ``n_links``, and the same components take
+    linear work for such a crowd. A long text is held whole, with some 100 bytes for each word.
     """
 
     def describe(texts: pa.Array) -> list:

@@ -19,23 +19,50 @@ SHINGLE_BITS = 56
 _ROWS_PER_SORT = 1 << 64 - SHINGLE_BITS
 _BUCKET_ENTRIES = 1 << 20
 _PORTION_BYTES = 4 << 20
+_MOST_ROUTES = 4096
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and ascending 56-bit hashes of each text's distinct runs of ``width`` words.
+def _shingle_hashes(texts: pa.Array, width: int, n_hashes: int) -> list[np.ndarray]:
+    """The offsets of each text's runs of ``width`` words, and independent 64-bit hashes of them.
 
     A to Z are lower-cased. A text with fewer words has them all as its only shingle.
     """
-    words = spaced_words(*utf8_bytes(pc.ascii_lower(texts)))
+    data, bounds = utf8_bytes(pc.ascii_lower(texts))
+    words = spaced_words(data, bounds)
     n_words, firsts = words.counts(), words.offsets[:-1]
     counts = np.maximum(n_words - width + 1, n_words > 0)
-    offsets, rows = arrays.offsets_of(counts), arrays.row_numbers(counts)
-    padded = np.concatenate((words.hashes, np.zeros(width, np.uint64)))
-    hashes = arrays.hash_windows(padded, width)[arrays.ranges(firsts, counts)]
+    offsets, places = arrays.offsets_of(counts), arrays.ranges(firsts, counts)
     short = (n_words > 0) & (n_words < width)
-    whole = arrays.hash_slices(words.hashes, firsts[short], words.offsets[1:][short])
-    hashes[offsets[:-1][short]] = arrays.scramble(whole)
-
+    more = (arrays.hash_slices(data, words.starts, words.ends, n) for n in range(1, n_hashes))
+    found = [offsets]
+    for of_words in (words.hashes, *more):
+        padded = np.concatenate((of_words, np.zeros(width, np.uint64)))
+        found.append(arrays.hash_windows(padded, width)[places])
+        whole = arrays.hash_slices(of_words, firsts[short], words.offsets[1:][short])
+        found[-1][offsets[:-1][short]] = arrays.scramble(whole)
+    return found
+
+
+def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
+    """Each text's distinct shingles, each as 96 bits of hash: a ``shingle`` and its ``check``."""
+    offsets, hashes, checks = _shingle_hashes(texts, width, 2)
+    rows, checks = arrays.row_numbers(np.diff(offsets)), checks.astype(np.int32)
+    keys = hashes + rows.view(np.uint64)
+    order = keys.argsort()
+    opens = arrays.opens_run(keys[order])
+    alike = order[~(opens & np.roll(opens, -1))]
+    alike = alike[np.lexsort((checks[alike], hashes[alike], rows[alike]))]
+    distinct = np.ones(len(hashes), bool)
+    distinct[alike] = arrays.opens_run(checks[alike], hashes[alike], rows[alike])
+    parts = hashes[distinct].view(np.int64), checks[distinct]
+    offsets = arrays.offsets_of(arrays.row_sums(distinct, offsets))
+    return arrays.as_lists(offsets, pa.StructArray.from_arrays(parts, ["shingle", "check"]))
+
+
+def _fingerprint_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and ascending 56-bit hashes of each text's shingles, where two may pass for one."""
+    offsets, hashes = _shingle_hashes(texts, width, 1)
+    rows = arrays.row_numbers(np.diff(offsets))
     # The spare top bits hold the row, so that one sort orders many sets.
     keys = rows.view(np.uint64) << SHINGLE_BITS | hashes >> 64 - SHINGLE_BITS
     for start, end in pairwise([*offsets[::_ROWS_PER_SORT], len(keys)]):
@@ -46,10 +73,27 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def describe_sets(texts: pa.Array, width: int) -> list:
-    """The size of each text's set and a 128-bit digest of it."""
-    offsets, shingles = shingle_sets(texts, width)
-    sets = (shingles[start:end] for start, end in pairwise(offsets))
-    return [np.diff(offsets), [hashlib.blake2b(own, digest_size=16).digest() for own in sets]]
+    """The size of each text's set, and a 128-bit digest that only texts of one set share."""
+    lowered = pc.ascii_lower(texts).view(pa.binary()).to_pylist()
+    digests = [hashlib.blake2b(text, digest_size=16).digest() for text in lowered]
+    return [shingle_sets(texts, width).value_lengths().to_numpy(), digests]
+
+
+def _route(keys: np.ndarray, owners: np.ndarray, buckets_per_route: int) -> pa.RecordBatch:
+    """One row for each route, with each key at most twice. A key is a bucket and a fingerprint."""
+    order = keys.argsort()
+    wanted = arrays.opens_run(keys[order])
+    wanted[1:] |= wanted[:-1].copy()
+    keys, owners = keys[order[wanted]], owners[order[wanted]]
+    routes = (keys >> 32) // buckets_per_route
+    firsts = np.flatnonzero(arrays.opens_run(routes))
+    prints, cuts = keys if buckets_per_route > 1 else keys.astype(np.int32), [*firsts, len(keys)]
+    lists = (arrays.as_lists(cuts, values) for values in (prints, owners))
+    return pa.record_batch([routes[firsts], *lists], ["route", "prints", "owners"])
+
+
+def _entries(routed: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (pc.list_flatten(routed[name]).to_numpy() for name in ("prints", "owners"))
 
 
 def private_shingles(owned: DataFrame, width: int, total_shingles: int) -> DataFrame:
@@ -59,32 +103,35 @@ def private_shingles(owned: DataFrame, width: int, total_shingles: int) -> DataF
     to clear an ordinary document. Whatever is not proven counts as shared, so no link can be lost;
     the same goes for two shingles whose short fingerprints collide. A portion of texts sends a
     fingerprint at most twice, which keeps boilerplate from flooding its bucket.
+
+    With very many buckets a portion would have little for each, so they are reached in two hops.
     """
     buckets = max(math.ceil(total_shingles / 2 / _BUCKET_ENTRIES), 4 * shares(owned.sparkSession))
+    per_route = math.ceil(buckets / _MOST_ROUTES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_portions(batches, _PORTION_BYTES):
-            offsets, shingles = shingle_sets(texts, width)
+            offsets, shingles = _fingerprint_sets(texts, width)
             even = np.flatnonzero(shingles & 1 == 0)
             shingles = shingles[even]
             keys = (shingles >> 33) % buckets << 32 | shingles >> 1 & 0xFFFFFFFF
-            order = keys.argsort()
-            keys = keys[order]
-            wanted = arrays.opens_run(keys)
-            wanted[1:] |= wanted[:-1].copy()
-            owners = np.repeat(rows["owner"].to_numpy(), np.diff(offsets))[even[order[wanted]]]
-            keys = keys[wanted]
-            firsts = np.flatnonzero(arrays.opens_run(keys >> 32))
-            cuts = np.append(firsts, len(keys))
-            lists = (arrays.as_lists(cuts, values) for values in (keys.astype(np.int32), owners))
-            yield pa.record_batch([keys[firsts] >> 32, *lists], ["bucket", "prints", "owners"])
+            owners = np.repeat(rows["owner"].to_numpy(), np.diff(offsets))[even]
+            yield _route(keys, owners, per_route)
+
+    def deal_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_route(*_entries(batch), 1) for batch in batches)
 
     def alone(bucket: pa.Table) -> pa.Table:
-        prints, owners = (pc.list_flatten(bucket[name]).to_numpy() for name in ("prints", "owners"))
+        prints, owners = _entries(bucket)
         order = prints.argsort()
         opens = arrays.opens_run(prints[order])
         return pa.table({"owner": np.sort(owners[order[opens & np.append(opens[1:], True)]])})
 
-    schema = "bucket long, prints array<int>, owners array<long>"
-    dealt = map_batches(owned.select("owner", "text"), deal, schema)
-    return dealt.groupBy("bucket").applyInArrow(alone, "owner long")
+    schema = "route long, prints array<{}>, owners array<long>".format
+    texts = owned.select("owner", "text")
+    if per_route == 1:
+        dealt = map_batches(texts, deal, schema("int"))
+    else:
+        routed = map_batches(texts, deal, schema("long")).repartition("route")
+        dealt = map_batches(routed, deal_on, schema("int"))
+    return dealt.groupBy("route").applyInArrow(alone, "owner long")

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sitedelta.llm import components, jaccard_join, queries
+from sitedelta.llm import components, jaccard_join, queries, shingles
 from sitedelta.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from sitedelta.llm.prefix_tree import PrefixTree, Probes
+from sitedelta.sources.scratch import Relay
 from tests.checks import assert_rows
 from tests.llm.corpus import brute_force_components, documents, odd_rows, prose, stored_rows
 
@@ -70,7 +71,7 @@ def test_a_long_chain_and_a_hub_settle_in_few_steps(spark):
     edges = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])]
     edges += [(2000, leaf) for leaf in range(1000, 2000)]
     table = spark.createDataFrame(edges, "node long, parent long")
-    with mock.patch.object(components, "materialize", wraps=components.materialize) as step:
+    with mock.patch.object(Relay, "store", autospec=True, side_effect=Relay.store) as step:
         found = components.component_roots(table)
     assert_rows(found, [(n, 0) for n in range(1, 300)] + [(n, 1000) for n in range(1001, 2001)])
     assert step.call_count <= 20
@@ -82,7 +83,7 @@ def test_odd_rows_are_joined_as_by_brute_force(spark, rows):
 
 def test_the_corpus_is_joined_as_by_brute_force(spark, shop_dir):
     expected = brute_force_components(stored_rows(shop_dir, "documents", "doc_id", "text"))
-    assert_rows(queries.near_duplicate_groups(spark, shop_dir), expected)
+    assert_rows(queries.near_duplicate_groups(spark, shop_dir), [row[:3] for row in expected])
 
 
 def test_groups_cut_into_blocks_lose_and_repeat_no_link(spark, as_if_large):
@@ -123,6 +124,40 @@ def test_a_crowd_of_different_near_copies_is_dropped_in_linear_work(spark):
     assert routes.agg(F.max("blocks")).first()[0] > 25 and copies <= 3 * routes.count()
 
 
+def test_two_crowds_that_share_their_boilerplate_never_meet(spark):
+    texts = [
+        " ".join("x" if at in places else word for at, word in enumerate(words))
+        for words in (f"{prose(7, 330)} {prose(seed, 70)}".split(" ") for seed in (8, 9))
+        for places in combinations(range(5, 325, 12), 2)
+    ]
+    with mock.patch.object(jaccard_join, "_tiles", wraps=jaccard_join._tiles) as tiles:
+        docs = documents(spark, list(enumerate(texts)))
+        found = jaccard_components(docs, Similarity(block_tokens=6000), count_links=False)
+    assert_rows(found.groupBy("component_id").count(), [(0, 351), (351, 351)])
+    copies = sum(jaccard_join._tiles(*call.args).count() for call in tiles.call_args_list)
+    assert copies <= 3 * tiles.call_args_list[0].args[1].count()
+
+
+def test_a_collision_of_all_first_hashes_links_nothing(spark, monkeypatch):
+    def colliding(texts, width, n_hashes, honest=shingles._shingle_hashes):
+        offsets, first, *checks = honest(texts, width, n_hashes)
+        return [offsets, first * np.uint64(0), *checks]
+
+    monkeypatch.setattr(shingles, "_shingle_hashes", colliding)
+    texts = ["a", "b", " a", "a b c d e f", "a b c d e g", prose(1, 40), prose(2, 40)]
+    rows = list(enumerate(texts))
+    assert_rows(jaccard_components(documents(spark, rows)), brute_force_components(rows))
+
+
+def test_two_hops_prove_the_same_shingles_private_as_one(spark, monkeypatch):
+    rows = [(n, f"{prose(1, 30)} {prose(n // 2 * 3, n)}") for n in range(200)]
+    owned = documents(spark, rows).withColumn("owner", F.col("doc_id"))
+    direct = shingles.private_shingles(owned, 5, 0).collect()
+    monkeypatch.setattr(shingles, "_MOST_ROUTES", 5)
+    assert len(direct) > 30
+    assert_rows(shingles.private_shingles(owned, 5, 0), direct)
+
+
 def test_other_widths_and_a_similarity_exactly_at_the_threshold(spark):
     rows = list(enumerate(["a b c", "a b c d e", "a b c d e f g h i j", "q", "Q", "q r"]))
     found = jaccard_components(documents(spark, rows), Similarity(width=2, percent=50))
