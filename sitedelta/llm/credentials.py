@@ -40,18 +40,34 @@ _VALUE = "[A-Za-z0-9+/_.=-]"
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _ANY_VALUE = r"""[^\s"',;]+"""
 _KEY = "[A-Za-z0-9+/]"
+_SECRET_NAME = "(?:password|passwd|secret|token|api_?key)"
+# A value runs to its closing quote. Without one it runs to white space, or to a separator that is
+# followed by another setting or by the end of a list.
+_WHOLE_VALUE = (
+    r"""(?=[^\s"',;])(?:(?<=")(?:[^"\\\n]++|\\[^\n])++"|(?<=')(?:[^'\\\n]++|\\[^\n])++'"""
+    r"""|(?:[^\s"',;&]++|["',;&]++(?![\s)\]}]|$|\w[\w\x20-]*+["']?[:=]))++)"""
+)
 
 PARTS = (
     Part(
         "assign",
         SECRET,
-        f"(?i)(?:password|passwd|secret|token|api_?key){_IS}{_VALUE}+",
+        f"(?i){_SECRET_NAME}{_IS}{_VALUE}+",
         weak=False,
         marks=(":", "="),
         valid=f"^[A-Za-z_]+{_IS}{_VALUE}{{6}}",
     ),
     Part("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", weak=False, marks=("AKIA",)),
     Part("hex", SECRET, "[0-9a-f]{24,}", weak=False),
+    # The same assignment again, where its value goes on beyond those characters.
+    Part(
+        "whole_value",
+        SECRET,
+        f"(?i){_SECRET_NAME}{_IS}(?={_VALUE}{{6}}){_WHOLE_VALUE}",
+        weak=False,
+        marks=(":", "="),
+        valid=f"(?s)^[A-Za-z_]+{_IS}{_VALUE}++.",
+    ),
     Part(
         "account",
         IDENTIFIER,
@@ -63,14 +79,14 @@ PARTS = (
         "passphrase",
         SECRET,
         f"(?i)(?<![a-z])(?:(?:pwd|pass(?:phrase)?|(?:access|secret|private)_?key){_IS}"
-        f"|passw(?:or)?d(?>{_IS})(?!{_VALUE}{{6,256}}+(?!{_ANY_VALUE}))){_ANY_VALUE}",
+        f"|passw(?:or)?d(?>{_IS})(?!{_VALUE}{{6}})){_WHOLE_VALUE}",
         marks=(":", "="),
     ),
     Part("url_login", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", marks=("://",)),
     Part(
         "bare_key",
         SECRET,
-        f"(?<![A-Za-z0-9+/_.-])(?={_KEY}{{32,88}}+(?!{_KEY}))"
+        f"(?<![A-Za-z0-9+/_.-])(?={_KEY}{{32}})"
         f"(?={_KEY}*[a-z])(?={_KEY}*[A-Z])(?={_KEY}*[0-9]){_KEY}+={{0,2}}",
         marks=tuple("0123456789"),
     ),
@@ -82,9 +98,9 @@ PARTS = (
         marks=(":", "="),
     ),
     # A blank line or a [section] header ends a scope.
-    Part(BREAK, BREAK, r"\n(?=[\x20\t\r]*+\n|\[[^\]\n]{1,80}\][\x20\t\r]*+\n)"),
+    Part(BREAK, BREAK, r"\n(?=[\x20\t\r]*+\n|\[[^\]\n]++\][\x20\t\r]*+\n)"),
 )
-STRONG_KINDS = tuple(part.kind for part in PARTS if not part.weak)
+BASE_KINDS = ("assign", "access", "hex")
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 

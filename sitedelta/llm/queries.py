@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitedelta.llm.additive_model import AdditiveModel
 from sitedelta.llm.conversation_trie import PrefixTrie
-from sitedelta.llm.credentials import STRONG_KINDS, find_credentials
+from sitedelta.llm.credentials import BASE_KINDS, find_credentials
 from sitedelta.llm.decontamination import flag_contamination
 from sitedelta.llm.digests import EMPTY_SHA256, id_list_digests
 from sitedelta.llm.host_rules import apply_host_rules
@@ -82,20 +82,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its group of near copies and its number of links."""
-    return jaccard_components(load(spark, data_dir, "documents"))
+    """Give every document its group of near copies."""
+    return jaccard_components(load(spark, data_dir, "documents"), count_links=False)
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the credentials of every document, with counts and a digest of the strong ones."""
+    """Locate the credentials of every document, with counts and a digest of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     return find_credentials(load(spark, data_dir, "documents")).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
-        F.sha2(_as_text(of_kinds(*STRONG_KINDS), "kind"), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_as_text(of_kinds(*BASE_KINDS), "kind"), 256).alias("base_sha256"),
         _as_text(F.col("spans"), "kind").alias("spans"),
     )
 

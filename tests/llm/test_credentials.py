@@ -22,7 +22,7 @@ STRONG = {
 FRAGMENTS = [
     *["token", "PassWord", "api_key", "ſecret", "=", "=", ": ", '"', " ", " ", "\n", "\n\n", "😀"],
     *["abc", "0123456789ab", "AKIA", ACCESS, BARE_KEY, " user=ann ", " pwd=x! ", "\n[next]\n"],
-    *[" db://ann:pw@db.test ", " host: db.test ", "\ufeff", " " * 25],
+    *[" db://ann:pw@db.test ", " host: db.test ", "\ufeff", " " * 25, "'", "\\", ";", "&", "!"],
 ]
 
 
@@ -42,7 +42,7 @@ def all_spans(text, reach):
         (match.start(), rank, part.kind, match.end())
         for rank, part in enumerate(parts)
         for match in re.finditer(part.pattern, text or "", re.ASCII)
-        if part.weak
+        if part.kind not in STRONG and re.search(part.valid, match[0])
     ]
     breaks = [match.start() for match in re.finditer(scope_end.pattern, text or "")]
 
@@ -69,7 +69,9 @@ def spans_of(found):
 def test_weak_parts_count_only_beside_their_complement(spark):
     texts = {
         f"{ACCESS} {BARE_KEY}": [ACCESS, BARE_KEY],
+        f"{ACCESS} {BARE_KEY * 50}": [ACCESS, BARE_KEY * 50],
         f"checksum {BARE_KEY}": [],
+        f"user: ann\n[{'other ' * 20}]\npwd: x1": [],
         f"{ACCESS}\n\n{BARE_KEY}": [ACCESS],
         f"{ACCESS}{' ' * 200}{BARE_KEY}": [ACCESS, BARE_KEY],
         f"{ACCESS}{' ' * 201}{BARE_KEY}": [ACCESS],
@@ -83,6 +85,22 @@ def test_weak_parts_count_only_beside_their_complement(spark):
     assert {t: [t[start:end] for _, start, end in found[n]] for n, t in enumerate(texts)} == texts
 
 
+def test_quoted_and_punctuated_passwords_vanish_whole(spark):
+    texts = {
+        'user=ann password="correct horse battery staple" next': "█ █ next",
+        "password=hunter22!Xy9#zz next": "█ next",
+        "password=hunter22;x,y'z&w next": "█ next",
+        r'{"api_key": "abcdef \" ghi", "n": 1}': '{"█, "n": 1}',
+        "user=ann pwd='a b c';x": "█ █;x",
+        'user=ann password="my own words"': "█ █",
+        'token=abcdef&password="ghijkl m n"&page=2': "█&█&page=2",
+        'secret="abcdef!g and no end\nnext "line"': '█ and no end\nnext "line"',
+        "So token=abcdef, they said": "So █, they said",
+    }
+    found = credentials.redact_credentials(documents(spark, list(enumerate(texts))), "█")
+    assert_rows(found.select("doc_id", "text"), enumerate(texts.values()))
+
+
 def test_odd_and_random_texts_match_a_brute_force_scan(spark, rows, as_if_large):
     rng = random.Random(4)
     noise = ["".join(rng.choices(FRAGMENTS, k=40)) for _ in range(15 * len(rows))]
@@ -107,7 +125,8 @@ def test_the_corpus_is_scanned_without_python(spark, large_shop_dir, assert_no_p
         spans = strong_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
         counts = [sum(span[2] == kind for span in spans) for kind in STRONG]
-        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        every = ",".join("%s:%d:%d" % span for span in all_spans(text, 200)) if spans else ""
+        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), every
 
     found = queries.credential_spans(spark, large_shop_dir)
     rows = stored_rows(large_shop_dir, "documents", "doc_id", "text")
