@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sitedelta.llm import chat, credentials, decontamination, host_rules, jaccard_join, licenses
-from sitedelta.llm import pieces, quality, sharding, token_counts
+from sitedelta.llm import line_dedup, pieces, quality, search, sharding, token_counts
+from sitedelta.llm.conversation_trie import build_prefix_trie
 from sitedelta.sources import scratch
+from sitedelta.sources.files import fingerprint
 from sitedelta.sources.tables import read_table
 
 
@@ -34,6 +36,16 @@ def count_tokens(docs: DataFrame, args: Namespace) -> DataFrame:
     return token_counts.length_histogram(token_counts.token_lengths(docs, args.vocabulary, ()))
 
 
+def length_quantiles(histogram: DataFrame, args: Namespace) -> DataFrame:
+    """Read quantiles of the length from a stored histogram."""
+    return token_counts.length_quantiles(histogram, args.shares)
+
+
+def context_limits(histogram: DataFrame, args: Namespace) -> DataFrame:
+    """Read from a stored histogram what each context limit would cut and keep."""
+    return token_counts.truncated_totals(histogram, args.limits)
+
+
 def find_licenses(docs: DataFrame, args: Namespace) -> DataFrame:
     """Locate license texts and notices."""
     return licenses.scan_licenses(docs)
@@ -64,18 +76,44 @@ def encode(docs: DataFrame, args: Namespace) -> DataFrame:
     return pieces.encode_documents(docs, args.vocabulary)
 
 
+def chat_trie(turns: DataFrame, args: Namespace) -> DataFrame:
+    """Store the tree of shared conversation prefixes."""
+    return build_prefix_trie(turns).nodes
+
+
+def rank(docs: DataFrame, args: Namespace) -> DataFrame:
+    """List the best documents for each query."""
+    return search.search(docs, read_table(docs.sparkSession, args.queries), args.top)
+
+
+def drop_lines(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Drop the lines that an earlier document, or an earlier batch, already has."""
+    if args.runs is None:
+        return line_dedup.deduplicate_lines(docs)
+    runs = line_dedup.LineRuns(docs.sparkSession, args.runs)
+    return line_dedup.deduplicate_batch(docs, runs, fingerprint(docs.sparkSession, args.input))
+
+
 _VOCABULARY = {"--vocabulary": {"help": "the tokenizer's file; by default from TOKENIZER_DIR"}}
 _COMMANDS = {
     rules: {"--source": {"default": "source", "help": "the column with the host or URL"}},
     shard: {"--shards": {"type": int, "required": True}},
     score: {"--labels": {"required": True, "help": "a table of doc_id and quality"}},
     count_tokens: _VOCABULARY,
+    length_quantiles: {"--shares": {"type": float, "nargs": "+", "required": True}},
+    context_limits: {"--limits": {"type": int, "nargs": "+", "required": True}},
     find_licenses: {},
     decontaminate: {"--benchmark": {"required": True, "help": "a table of item_id and text"}},
     deduplicate: {"--percent": {"type": int, "default": jaccard_join.Similarity.percent}},
     format_chats: _VOCABULARY,
     redact: {},
     encode: _VOCABULARY,
+    chat_trie: {},
+    rank: {
+        "--queries": {"required": True, "help": "a table of item_id and text"},
+        "--top": {"type": int, "default": search.TOP},
+    },
+    drop_lines: {"--runs": {"help": "the folder that remembers the lines of earlier batches"}},
 }
 
 
@@ -93,7 +131,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     scratch.local_default = tempfile.gettempdir()
     spark = SparkSession.builder.appName(f"sitedelta.llm {args.run.__name__}").getOrCreate()
-    result = args.run(read_table(spark, args.input, ["text"]), args)
+    required = "docs_longer" if args.run in (length_quantiles, context_limits) else "text"
+    result = args.run(read_table(spark, args.input, [required]), args)
     result.write.parquet(args.output, partitionBy="shard" if args.run is shard else None)
 
 

@@ -15,3 +15,18 @@ def test_documents_are_redacted_sharded_and_encoded(spark, tmp_path):
         main(f"{command} --input {source} --output {tmp_path}/{number}".split())
         source = f"{tmp_path}/{number}"
     assert_rows(decode_documents(spark.read.parquet(source)), [(1, "a [REDACTED] b"), (2, "plain")])
+
+
+def test_a_stored_histogram_answers_quantiles_and_limits(spark, tmp_path):
+    rows = [(1, "one two three\nfour"), (2, "One two three\nfive")]
+    pq.write_table(document_table(rows), tmp_path / "documents")
+    for command, source in [
+        (f"drop-lines --runs {tmp_path}/runs", "documents"),
+        ("count-tokens", "drop-lines"),
+        ("length-quantiles --shares 0.5 1", "count-tokens"),
+        ("context-limits --limits 2", "count-tokens"),
+    ]:
+        output = tmp_path / command.split()[0]
+        main(f"{command} --input {tmp_path}/{source} --output {output}".split())
+    assert_rows(spark.read.parquet(f"{tmp_path}/length-quantiles"), [(0.5, 1), (1.0, 5)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/context-limits"), [(2, 1, 3)])
