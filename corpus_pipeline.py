@@ -2,6 +2,9 @@
 
 ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage works on all
 that the one before it kept, and all but the last return the columns of ``documents``.
+
+Every stage ignores further columns, reads texts of any length whole, and turns an empty table into
+an empty table. A null ``lang``, ``source`` or ``n_chars`` is carried along and decides nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +23,36 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A null text is scored as empty; without labels all stay."""
+    """Drop what the classifier rejects; a score of exactly 0.5 stays.
+
+    A null text is scored as an empty one, and repeated rows stay or go together. If the documents
+    do not have labels of both classes, all stay; a label table of one class is an error.
+    """
     scored = score_quality(docs, quality_model(spark, docs, sf_dir), keep=DOCUMENT_COLUMNS)
     return scored.where(F.col("predicted") == 1).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Null and blank texts are in no group."""
+    """Keep the smallest id of each group of near copies, and one of each repeated row.
+
+    Null and blank texts are in no group, and rows without an id always stay.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a benchmark item. Null and empty texts stay."""
+    """Drop every row whose text holds a benchmark item.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    """
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), load(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark and correct ``n_chars``. Other rows stay as they are."""
+    """Replace credentials by a mark and correct ``n_chars``.
+
+    No row is dropped. Repeated rows are redacted alike, and null and clean texts stay as they are.
+    """
     length = F.length("text").cast("long")
     redacted = redact_credentials(docs.select(*DOCUMENT_COLUMNS, length.alias("length_before")))
     n_chars = F.when(length != F.col("length_before"), length).otherwise(F.col("n_chars"))
@@ -44,7 +60,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``ids``, none for a null text, and say if they decode to the same text."""
+    """Give every row its ``ids``, and say if they decode to the same text.
+
+    Null and empty texts have no ids, and a repeated row is encoded each time.
+    """
     encoded = encode_documents(docs, decode=True, keep=["doc_id", "text", "lang", "source"])
     return encoded.select(
         "doc_id",
