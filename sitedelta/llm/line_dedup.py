@@ -123,7 +123,8 @@ class LineRuns:
     def _stacked(self, runs: list[str]) -> DataFrame:
         if not runs:
             raise FileNotFoundError(f"No batch has been added at {self.path}")
-        return self.spark.read.parquet(*(f"{self.path}/{run}" for run in runs))
+        paths = [f"{self.path}/{run}" for run in runs]
+        return self.spark.read.schema(read_buckets(self.spark, paths[0]).schema).parquet(*paths)
 
     def _write(self, hashes: DataFrame) -> str:
         name = f"run-{uuid.uuid4().hex}"
