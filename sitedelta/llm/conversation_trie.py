@@ -49,6 +49,8 @@ def _slots(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
             "turn",
             F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest"),
             F.octet_length(text).alias("bytes"),
+            # Copies of a row are interchangeable, and a number lets a flood of them be shared out.
+            F.monotonically_increasing_id().alias("row"),
         )
     )
     ids = said.select("conv_id")
@@ -57,8 +59,6 @@ def _slots(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     marks = ids.distinct().withColumn("kind", F.explode(F.lit([_ROOT, _END])))
     slots = said.unionByName(marks.withColumn("bytes", F.lit(0)), allowMissingColumns=True)
     hot, order = HotKeys.measure(said, ["conv_id"]), ["kind", "turn", "digest", "row"]
-    # Copies of a row are interchangeable, and numbering them lets a flood of them be cut in parts.
-    slots = slots.withColumn("row", F.monotonically_increasing_id())
     return running_totals(slots, hot, order, number=F.lit(1), so_far=F.col("bytes")).select(
         "conv_id",
         (F.col("number") - 1).alias("depth"),
