@@ -32,11 +32,9 @@ _BLANKS = " \t\n\x0b\x0c\r"
 _HASH = ["a", "b"]
 
 
-def line_key(line: Column) -> Column:
-    """The line without ASCII white space at its ends, and with A to Z in lower case."""
-    is_ascii = F.octet_length(line) == F.length(line)
-    folded = F.translate(line, ascii_uppercase, ascii_lowercase)
-    return F.btrim(F.when(is_ascii, F.lower(line)).otherwise(folded), F.lit(_BLANKS))
+def _ascii_lower(text: Column) -> Column:
+    slowly = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(slowly)
 
 
 def hash_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
@@ -44,8 +42,9 @@ def hash_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
     return (
         docs.select(row_key().alias("key"), F.split("text", "\n").alias("lines"))
         .select("key", F.posexplode_outer("lines").alias("line_no", "line"))
-        .withColumn("line", line_key(F.col("line")))
+        .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
         .where(F.length("line") >= min_length)
+        .withColumn("line", _ascii_lower(F.col("line")))
         .select("key", "line_no", *(wide_hash("line")[half].alias(half) for half in _HASH))
     )
 
@@ -174,10 +173,11 @@ def deduplicate_lines(
 ) -> DataFrame:
     """The documents without the lines that one of a smaller id has, with ``n_lines, n_dropped``.
 
-    Lines compare by a 128-bit hash of ``line_key``. Keys under ``min_length`` code points always
-    stay, and so do repeats within the document that owns a key. The integer ids are cut into
-    ``batches`` ascending ranges, which does not change the result. Texts are hashed once and
-    shuffled at most once; a long one is held whole, and costs time in proportion to its length.
+    Lines compare by a 128-bit hash, without the ASCII white space at their ends and with A to Z in
+    lower case. Those then under ``min_length`` code points always stay, and so do repeats within
+    the document that owns a line. The integer ids are cut into ``batches`` ascending ranges, which
+    does not change the result. Lines are hashed once and texts are shuffled at most once; a long
+    text is held whole, and costs time in proportion to its length.
 
     A null or empty text is one empty line and stays as it is. Rows that share an id are one
     document. Rows without an id are one too, which comes after all others. All other columns are
