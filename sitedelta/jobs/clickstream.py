@@ -8,7 +8,7 @@ from sitedelta.operators.clickstream import CLIENT, COLUMNS, Clickstream, join_l
 from sitedelta.operators.deliveries import HIT_RANKING
 from sitedelta.operators.skew import HotKeys, running_totals_in_ranges, shares
 from sitedelta.sources.buckets import read_buckets, write_buckets
-from sitedelta.sources.logs import HITS, VISITS, read_log, read_whole_log
+from sitedelta.sources.logs import HITS, VISITS, parse_texts, read_log, read_whole_log
 from sitedelta.sources.scratch import batch_scratch
 from sitedelta.sources.staging import last_finished, replacing_in
 from sitedelta.sources.tables import read_table, write_table
@@ -35,7 +35,8 @@ def build_clickstream(
     buckets = buckets or shares(spark)
     hot = HotKeys.measure(hit_rows.dropna(subset=["client_id"]), ["client_id"])
     kind = F.when(F.isnull("client_id"), "unknown").when(hot.is_hot, "busy").otherwise("ordinary")
-    joined = join_logs(visit_rows, hit_rows, goal_rows).withColumn("kind", kind)
+    joined = join_logs(parse_texts(visit_rows, VISITS), hit_rows, goal_rows)
+    joined = joined.withColumn("kind", kind)
     order = [F.asc_nulls_last("ts"), F.asc("watch_id")]
 
     with batch_scratch(spark) as folder, replacing_in(spark, output) as staged:

@@ -80,6 +80,8 @@ def upsert_visits(
     export whose rows have changed is simply applied again, as a further delivery.
     """
     table = IncrementalTable(visits.sparkSession, f"{output}/visits", key_buckets)
+    if table.exists and (differing := set(table.read([]).dtypes) - set(visits.dtypes)):
+        raise ValueError(f"The exports lack the columns or types of {output}: {sorted(differing)}")
     order = current_visit_first(visits.columns)
     found, held = _checksums(visits, "visits", *visits.columns), _applied(table)
     if changed := sorted(name for name in found.keys() & held if found[name] != held[name]):

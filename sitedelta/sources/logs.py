@@ -122,16 +122,16 @@ def read_log(spark: SparkSession, log: Log, source: LogSource, columns: Sequence
     """Read the given columns and ``version`` from a labelled table or from raw exports."""
     if isinstance(source, Mapping):
         return read_versions(spark, log, source, columns)
-    return read_whole_log(spark, log, source, columns).select(*columns, "version")
+    return parse_texts(read_whole_log(spark, log, source, columns).select(*columns, "version"), log)
 
 
 def read_whole_log(
     spark: SparkSession, log: Log, source: LogSource, required: Sequence[str]
 ) -> DataFrame:
-    """Read all columns of a labelled table, or all declared ones of raw exports."""
+    """Read all columns of a labelled table as they are, or all declared ones of raw exports."""
     if isinstance(source, Mapping):
         return read_versions(spark, log, source)
-    return parse_texts(read_table(spark, source, [*required, "version"]), log)
+    return read_table(spark, source, [*required, "version"])
 
 
 def load_exports(

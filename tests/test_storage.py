@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from sitedelta.jobs import comparisons, metrics, releases
+from sitedelta.jobs import comparisons, metrics, refresh, releases
 from sitedelta.operators import snapshots
 from sitedelta.operators.profile import table_profile
 from sitedelta.operators.tally import Tally
@@ -23,7 +23,7 @@ from sitedelta.sources.releases import Releases
 from sitedelta.sources.reports import read_report, write_report
 from sitedelta.sources.tables import read_table, write_table
 from tests.checks import assert_rows
-from tests.samples import arrow_table, hit, visit, write_tables
+from tests.samples import arrow_table, frame, hit, visit, write_tables
 
 
 def failing(spark):
@@ -161,6 +161,15 @@ def test_one_export_holds_integer_and_text_durations(spark, tmp_path):
     assert_rows(found, zip([7.0, None, 1.5, None, -2.0]))
 
 
+def test_the_upsert_warns_of_a_corrected_export_and_refuses_other_types(spark, tmp_path, caplog):
+    for seconds in (200, 50):
+        export = frame(spark, "visits", [visit(visit_duration=seconds)])
+        assert refresh.upsert_visits(export, str(tmp_path)).first().visit_duration == 200
+        assert ("2024-03-11/visits/v1" in caplog.text) == (seconds == 50)
+    with pytest.raises(ValueError, match="visit_duration"):
+        refresh.upsert_visits(export.withColumn("visit_duration", F.lit("9")), str(tmp_path))
+
+
 def test_counts_and_profile_take_no_scan_or_shuffle_of_their_own(spark, shop_dir, tmp_path):
     def jobs_of(action):
         group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
