@@ -188,8 +188,11 @@ class TemplateIndex:
         )
 
     def _confirm(self, number: int, text: np.ndarray, diagonals: np.ndarray) -> Iterator[_Match]:
-        """Align one template once in each well-supported band, from the fullest diagonal down."""
-        template = self.words[number]
+        """Align one template once in each well-supported band, from the fullest diagonal down.
+
+        A band is skipped if its words that are not yet part of a match could not cover enough.
+        """
+        template, is_free = self.words[number], np.ones(len(text), bool)
         band = max(2, len(template) // 5)
         diagonals, hits = np.unique(diagonals, return_counts=True)
         low, high = (diagonals.searchsorted(diagonals + reach) for reach in (-band, band + 1))
@@ -197,12 +200,15 @@ class TemplateIndex:
         is_open = below[high] - below[low] >= _MIN_FINGERPRINT_SHARE * self.n_fingerprints[number]
         for at in filter(is_open.item, (-hits).argsort(kind="stable").tolist()):
             diagonal, is_open[low[at] : high[at]] = int(diagonals[at]), False
-            within_reach = text[max(diagonal - band, 0) : diagonal + band + len(template)]
+            near = slice(max(diagonal - band, 0), diagonal + band + len(template))
+            within_reach = text[near][is_free[near]]
             if _common_words(template, within_reach) / len(template) < self.min_coverage:
                 continue
             if self.accepts(number, text, found := align(template, text, diagonal, band)):
-                coverage, ends = found.coverage(len(template)), (found.in_text[n] for n in (0, -1))
-                yield _Match(found.score, coverage, self.licenses[number], *ends)
+                first, last = found.in_text[0], found.in_text[-1]
+                is_free[first : last + 1] = False
+                coverage = found.coverage(len(template))
+                yield _Match(found.score, coverage, self.licenses[number], first, last)
 
     def scan(self, portion: pa.Array) -> list[list[list[tuple]]]:
         """The column of each text's matches. Equal texts are scanned once."""

@@ -1,6 +1,7 @@
 """Winnowing and alignment against their definitions, and notices planted in made-up texts."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sitedelta.llm import queries
+from sitedelta.llm import licenses, queries
 from sitedelta.llm.license_templates import TEMPLATES, Template
 from sitedelta.llm.licenses import MIN_COVERAGE, TemplateIndex, align, scan_licenses, winnow
 from tests.checks import assert_rows
@@ -96,6 +97,13 @@ def test_a_qualifier_gives_the_right_license_or_none(spark):
     assert [[match[0] for match in own] for own in found] == list(notices.values())
 
 
+def test_each_copy_in_a_file_of_whole_licenses_is_aligned_once():
+    longest = max(TEMPLATES, key=lambda template: len(template.text))
+    with mock.patch.object(licenses, "align", wraps=align) as aligned:
+        ((found,),) = TemplateIndex([longest], MIN_COVERAGE).scan(pa.array([longest.text * 10]))
+    assert len(found) == aligned.call_count == 10
+
+
 def test_of_equally_good_matches_the_last_by_name_stays(spark):
     templates = [Template(name, "one and the same") for name in "BCA"]
     assert scanned(spark, ["one and the same"], templates=templates)[0][0][0] == "C"
