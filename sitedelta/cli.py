@@ -109,6 +109,13 @@ _ARGUMENTS = {
     "--timeout-sec": {"type": float, "default": CallLimits.timeout_sec, "help": "for one call"},
     "--attempts": {"type": int, "default": CallLimits.attempts, "help": "calls for one prompt"},
     "--backoff-sec": {"type": float, "default": CallLimits.backoff_sec, "help": "the first pause"},
+    "--longest-hold-sec": {
+        "type": float,
+        "default": CallLimits.longest_hold_sec,
+        "help": "the longest wait that a refusal may ask for",
+    },
+    "--outage-after": {"type": int, "help": "stop once a task has had so many failures in a row"},
+    "--passes": {"type": int, "default": 1, "help": "runs in which one reply may be asked for"},
     "--max-delay-days": {"type": int, "help": "leave out the rows that were delivered later"},
     "--release": {"type": int, "help": "its number; by default the one before the current"},
     "--goal-hit-files": {"required": True, "help": "the folder of delivered goal hits"},
@@ -334,11 +341,18 @@ def replies(spark: SparkSession, args: Namespace) -> DataFrame:
     return intake.take_in_replies(raw, args.output)
 
 
-@_command("--input", "--output", *_ADVISOR_ARGUMENTS)
+@_command("--input", "--output", *_ADVISOR_ARGUMENTS, "--passes")
 def retry_replies(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ask the provider again for every missing or invalid model reply."""
     advisor = _advisor(args, retries.INSTRUCTIONS, retries.TEMPLATE)
-    return retries.retry_replies(read_table(spark, args.input), args.output, advisor)
+    return retries.retry_replies(read_table(spark, args.input), args.output, advisor, args.passes)
+
+
+@_command("--input", "--output", *_ADVISOR_ARGUMENTS, "--passes")
+def repair_replies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ask again for faulty model replies, then save all valid ones as reports."""
+    advisor = _advisor(args, retries.INSTRUCTIONS, retries.TEMPLATE)
+    return retries.repair_replies(read_table(spark, args.input), args.output, advisor, args.passes)
 
 
 @_command("--input", "--output")
@@ -473,7 +487,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"sitedelta {args.run.__name__}").getOrCreate()
     try:
         result = args.run(spark, args)
-    except (FileNotFoundError, ValueError) as error:
+    except (ConnectionError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"sitedelta: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

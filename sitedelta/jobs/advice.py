@@ -76,7 +76,11 @@ def ask_in_waves(
     shape: Callable[[DataFrame], DataFrame],
     outcomes: IncrementalTable,
 ) -> None:
-    """Send the ``prompt`` of each stored request, and add the shaped outcomes wave by wave."""
+    """Send the ``prompt`` of each stored request, and add the shaped outcomes wave by wave.
+
+    If the limits define an outage and one occurs, what the wave has settled is stored and a
+    ``ConnectionError`` is raised. The rows that it skipped get no outcome, so a restart sends them.
+    """
     pending = requests.count()
     if outcomes.exists and not pending:
         return
@@ -89,7 +93,9 @@ def ask_in_waves(
     asking = advisor.instructions, advisor.provider_factory, advisor.limits, accept, tasks
     for wave in range(waves):
         due = requests.where(F.col("wave") == wave).drop("wave")
-        outcomes.commit(shape(annotate(due, "prompt", *asking)))
+        outcomes.commit(shape(annotate(due, "prompt", *asking).where(F.col("status") != "skipped")))
+        if advisor.limits.outage_after and outcomes.read_last().count() < due.count():
+            raise ConnectionError(f"The provider is down; a restart goes on from {outcomes.path}")
 
 
 def _validated(responses: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from sitedelta.functions.prompts import render_prompt
 from sitedelta.jobs.advice import Advisor, ask_in_waves
+from sitedelta.jobs.intake import take_in_replies
 from sitedelta.operators.annotate import is_report
 from sitedelta.operators.findings import check_replies
 from sitedelta.sources.incremental import IncrementalTable
-from sitedelta.sources.scratch import materialize
+from sitedelta.sources.scratch import broadcast_if_small, materialize
 from sitedelta.sources.tables import require_columns
 
 INSTRUCTIONS = "Reply with one JSON object that has an analysis array, and with nothing else."
@@ -17,21 +18,49 @@ TEMPLATE = "Reply {reply_id} should have been a {kind} report. Write it again. I
 _REPLY = ("reply_id", "kind", "reply")
 
 
-def retry_replies(replies: DataFrame, output: str, advisor: Advisor) -> DataFrame:
+def _settled(outcomes: DataFrame) -> DataFrame:
+    """Each reply's last outcome, with the attempts of all its passes."""
+    last = F.max(F.struct("pass_no", "status", "response")).alias("last")
+    totals = F.count("*").alias("passes"), F.sum("attempts").cast("int").alias("attempts")
+    return outcomes.groupBy("reply_id").agg(last, *totals).select("*", "last.*").drop("last")
+
+
+def retry_replies(replies: DataFrame, output: str, advisor: Advisor, passes: int = 1) -> DataFrame:
     """The ``status``, ``attempts`` and ``new_reply`` of every missing or invalid reply.
 
     The template may name ``reply_id``, ``kind`` and ``reply``. Each valid answer or last failure
     is kept in ``<output>/outcomes``, with the ``error`` or the text that was turned down. A later
-    run asks only for the replies that have no outcome there.
+    run asks only for the replies that have no outcome there, and for those that have failed in
+    fewer than ``passes`` runs. So after a bad day, raise ``passes`` by one.
     """
+    if passes < 1:
+        raise ValueError("There must be at least one pass")
     checked = check_replies(require_columns(replies, _REPLY, "The reply table").select(*_REPLY))
     prompt = render_prompt(advisor.template, {name: F.col(name) for name in _REPLY})
     faulty = checked.where(F.col("status") != "ok").fillna("", ["reply"])
-    faulty = pending = materialize(faulty.select("reply_id", "kind", prompt.alias("prompt")))
+    faulty = materialize(faulty.select("reply_id", "kind", prompt.alias("prompt")))
+    pending = faulty.withColumn("pass_no", F.lit(1))
     outcomes = IncrementalTable(replies.sparkSession, f"{output}/outcomes")
     if outcomes.exists:
-        pending = materialize(faulty.join(outcomes.read(), "reply_id", "anti"))
+        known = faulty.join(_settled(outcomes.read()), "reply_id", "left").fillna(0, ["passes"])
+        due = known.where(~F.col("status").eqNullSafe("ok") & (F.col("passes") < passes))
+        pass_no = (F.col("passes") + 1).cast("int").alias("pass_no")
+        pending = materialize(due.select(*faulty.columns, pass_no))
     ask_in_waves(pending, advisor, is_report, lambda asked: asked.drop("prompt"), outcomes)
     new_reply = F.when(F.col("status") == "ok", F.col("response")).alias("new_reply")
-    settled = outcomes.read().join(faulty, "reply_id", "semi")
+    settled = faulty.join(_settled(outcomes.read()), "reply_id")
     return settled.select("reply_id", "kind", "status", "attempts", new_reply)
+
+
+def repair_replies(replies: DataFrame, output: str, advisor: Advisor, passes: int = 1) -> DataFrame:
+    """Retry the faulty replies, and take in all replies with the valid answers in their place.
+
+    ``reports`` then holds all that is usable and ``rejected`` what is not, as it first came.
+    Returns each reply's final ``status`` and ``item_count``, and the ``attempts`` that it cost.
+    """
+    answers = retry_replies(replies, output, advisor, passes).drop("kind", "status")
+    answers = broadcast_if_small(answers)
+    mended = replies.select(*_REPLY).join(answers, "reply_id", "left")
+    mended = mended.select("reply_id", "kind", F.coalesce("new_reply", "reply").alias("reply"))
+    taken = take_in_replies(mended, output).join(answers.drop("new_reply"), "reply_id", "left")
+    return taken.fillna(0, ["attempts"])

@@ -8,6 +8,7 @@ import threading
 from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -45,7 +46,8 @@ def annotate(
     each core, and each makes its own provider and keeps to its share of the limits. Turn off
     speculative execution, under which two copies of a task would each use that share.
 
-    Every evaluation of the result calls the provider again, so store it before using it.
+    A null prompt is an error without a call. Every evaluation of the result calls the provider
+    again, so store it before using it.
     """
     tasks = min(tasks or rows.sparkSession.sparkContext.defaultParallelism, limits.open_calls)
 
@@ -56,12 +58,12 @@ def annotate(
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         room = threading.Semaphore(_ROWS_PER_CALL * limits.open_calls // tasks)
-        task, caller, under_way = TaskContext.get().partitionId() % tasks, None, deque()
-        with calls.event_loop() as start:
-            for batch in batches:
-                if caller is None:
-                    provider = start(calls.connect(provider_factory)).result()
-                    caller = calls.Caller(provider, accept, limits, task, tasks)
+        task, under_way = TaskContext.get().partitionId() % tasks, deque()
+        if (first := next(batches, None)) is None:
+            return
+        with calls.event_loop() as start, calls.connected(start, provider_factory) as provider:
+            caller = calls.Caller(provider, accept, limits, task, tasks)
+            for batch in chain([first], batches):
                 under_way.append((batch, asked := []))
                 for prompt in batch[prompt_column].to_pylist():
                     room.acquire()

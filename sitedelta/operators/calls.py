@@ -8,8 +8,8 @@ import sys
 import threading
 import time
 from collections.abc import Awaitable, Callable, Iterator
-from concurrent.futures import Future
-from contextlib import contextmanager
+from concurrent.futures import Future, wait
+from contextlib import AbstractAsyncContextManager, AsyncExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A provider takes instructions and a prompt, and returns the reply's text or an awaitable of it.
 Provider = Callable[[str, str], str | Awaitable[str]]
-ProviderFactory = Callable[[], Provider | Awaitable[Provider]]
+ProviderFactory = Callable[[], Provider | Awaitable[Provider] | AbstractAsyncContextManager]
 
 _UNWIND_SEC = 1.0
 
@@ -30,7 +30,9 @@ class CallLimits:
     """What a whole job may ask of its provider, however many tasks it runs.
 
     A call is given up after ``timeout_sec``. A row is tried ``attempts`` times at most; the pause
-    before the second attempt is at least ``backoff_sec``, and doubles from there.
+    before the second attempt is at least ``backoff_sec``, and doubles from there. A refusal that
+    says how long to wait holds back all calls of its task, for ``longest_hold_sec`` at most. With
+    ``outage_after``, a task takes so many failed calls in a row for an outage and makes no more.
     """
 
     open_calls: int = 16
@@ -38,15 +40,21 @@ class CallLimits:
     timeout_sec: float = 120.0
     attempts: int = 3
     backoff_sec: float = 1.0
+    longest_hold_sec: float = 300.0
+    outage_after: int | None = None
 
     def __post_init__(self) -> None:
-        rate = 1 if self.calls_per_second is None else self.calls_per_second
-        if min(self.open_calls, self.attempts, self.timeout_sec, rate) <= 0 or self.backoff_sec < 0:
-            raise ValueError("Call limits must be positive, and the pause cannot be negative")
+        given = [limit for limit in (self.calls_per_second, self.outage_after) if limit is not None]
+        least = min(self.open_calls, self.attempts, self.timeout_sec, *given)
+        if least <= 0 or min(self.backoff_sec, self.longest_hold_sec) < 0:
+            raise ValueError("Call limits must be positive, and no pause can be negative")
 
 
 class Outcome(NamedTuple):
-    """How a row's last call ended: ``ok``, ``invalid``, ``error`` or ``timeout``."""
+    """How a row's last call ended: ``ok``, ``invalid``, ``error`` or ``timeout``.
+
+    A row is ``skipped`` if an outage began before it had had all its attempts.
+    """
 
     status: str
     response: str | None = None
@@ -77,6 +85,16 @@ class TokenBucket:
             self._next += self._tasks
 
 
+def requested_pause(error: BaseException) -> float:
+    """The seconds in an error's ``retry_after``, or in that header of its HTTP response; else 0."""
+    headers = getattr(getattr(error, "response", error), "headers", None)
+    try:
+        seconds = float(getattr(error, "retry_after", None) or headers["Retry-After"])
+    except (KeyError, TypeError, ValueError):
+        return 0.0
+    return seconds if seconds > 0 else 0.0
+
+
 class Caller:
     """Asks the provider on behalf of task number ``task`` out of ``tasks``."""
 
@@ -91,21 +109,36 @@ class Caller:
         self._provider, self._accept, self._limits = provider, accept, limits
         self._lines = asyncio.Semaphore(len(range(task, limits.open_calls, tasks)))
         self._tokens = limits.calls_per_second and TokenBucket(limits.calls_per_second, task, tasks)
+        self._held_until, self._failures, self._is_down = 0.0, 0, False
 
-    async def ask(self, instructions: str, prompt: str) -> Outcome:
+    async def ask(self, instructions: str, prompt: str | None) -> Outcome:
         """Call until a reply is accepted or the attempts are used up. A pause holds no line."""
+        if prompt is None:
+            return Outcome("error", error="The prompt is null", attempts=0)
         for attempt in range(1, self._limits.attempts + 1):
-            if attempt > 1:
+            if attempt > 1 and not self._is_down:
                 pause = self._limits.backoff_sec * 2 ** (attempt - 2)
                 await asyncio.sleep(pause * random.uniform(1, 1.5))
             async with self._lines:
-                if self._tokens:
-                    await self._tokens.take()
+                await self._next_turn()
+                if self._is_down:
+                    return Outcome("skipped", error="The provider is down", attempts=attempt - 1)
                 outcome = await self._try(instructions, prompt)
+                self._failures = self._failures + 1 if outcome.response is None else 0
+                self._is_down |= self._failures == self._limits.outage_after
             if outcome.status == "ok":
                 break
         return outcome._replace(attempts=attempt)
 
+    async def _next_turn(self) -> None:
+        """A token that falls into a hold is let go, so that the hold does not end in a burst."""
+        while not self._is_down:
+            await asyncio.sleep(self._held_until - time.monotonic())
+            if self._tokens:
+                await self._tokens.take()
+            if time.monotonic() >= self._held_until:
+                return
+
     async def _try(self, *request: str) -> Outcome:
         call = asyncio.ensure_future(self._call(*request))
         await asyncio.wait([call], timeout=self._limits.timeout_sec)
@@ -116,6 +149,8 @@ class Caller:
         try:
             response = call.result().encode().decode()
         except (Exception, asyncio.CancelledError) as error:
+            hold = min(requested_pause(error), self._limits.longest_hold_sec)
+            self._held_until = max(self._held_until, time.monotonic() + hold)
             message = f"{type(error).__name__}: {error}"
             return Outcome("error", error=message.encode(errors="replace").decode())
         return Outcome("ok" if self._accept(response) else "invalid", response)
@@ -126,9 +161,25 @@ class Caller:
         return await _settled(await _in_thread(self._provider, *request))
 
 
-async def connect(factory: ProviderFactory) -> Provider:
-    """Make the provider inside the event loop, to which asynchronous clients bind themselves."""
-    return await _settled(factory())
+@contextmanager
+def connected(start: Callable[[Awaitable], Future], factory: ProviderFactory) -> Iterator[Provider]:
+    """Make the provider inside the event loop, to which asynchronous clients bind themselves.
+
+    One that comes as an asynchronous context manager is closed afterwards. Its replies are paid for
+    by then, so a close that fails or hangs does not fail the task.
+    """
+    resources = AsyncExitStack()
+
+    async def connect() -> Provider:
+        made = await _settled(factory())
+        if isinstance(made, AbstractAsyncContextManager):
+            return await resources.enter_async_context(made)
+        return made
+
+    try:
+        yield start(connect()).result()
+    finally:
+        wait([start(resources.aclose())], _UNWIND_SEC)
 
 
 async def _settled(value: object) -> object:

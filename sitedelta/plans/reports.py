@@ -70,11 +70,13 @@ FROM (SELECT *, {sql.json_of_type("reply", "OBJECT")} AS body FROM model_replies
 """
 
 
+_UNRELIABLE = Advisor(unreliable_provider, retries.INSTRUCTIONS, retries.TEMPLATE, OFFLINE_LIMITS)
+
+
 def reply_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask an unreliable asynchronous provider again for every missing or invalid reply."""
-    advisor = Advisor(unreliable_provider, retries.INSTRUCTIONS, retries.TEMPLATE, OFFLINE_LIMITS)
     replies = load(spark, data_dir, "model_replies")
-    return retries.retry_replies(replies, scratch_folder(spark, "retries"), advisor)
+    return retries.retry_replies(replies, scratch_folder(spark, "retries"), _UNRELIABLE)
 
 
 RETRY_OUTCOMES_SQL = f"""
@@ -85,6 +87,20 @@ FROM (SELECT *, (reply_id % 20 + 20) % 20 AS n FROM ({REPLY_STATUS_SQL}) WHERE s
 """
 
 
+def repaired_reply_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every reply as a report that is valid at once or after asking the provider again."""
+    replies = load(spark, data_dir, "model_replies")
+    return retries.repair_replies(replies, scratch_folder(spark, "repairs"), _UNRELIABLE)
+
+
+REPAIRED_REPLIES_SQL = f"""
+SELECT reply_id, first.kind, if(again.status = 'ok', 'ok', first.status) AS status,
+    coalesce(len(json_extract(new_reply, '$.analysis[*]')), item_count) AS item_count,
+    coalesce(attempts, 0) AS attempts
+FROM ({REPLY_STATUS_SQL}) first LEFT JOIN ({RETRY_OUTCOMES_SQL}) again USING (reply_id)
+"""
+
+
 def report_severity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every finding of the saved site reports as minor, serious or critical."""
     return findings.severity_table(load(spark, data_dir, "saved_reports"))

@@ -4,14 +4,16 @@ import asyncio
 import json
 import threading
 import time
+from contextlib import asynccontextmanager
 from itertools import accumulate, pairwise
+from types import SimpleNamespace
 
 import pytest
 
 from sitedelta.jobs import retries
 from sitedelta.jobs.advice import Advisor, advise
 from sitedelta.operators.annotate import annotate, is_report
-from sitedelta.operators.calls import Caller, CallLimits
+from sitedelta.operators.calls import Caller, CallLimits, requested_pause
 from sitedelta.operators.findings import check_replies
 from sitedelta.plans.shop import load
 from sitedelta.sources.incremental import IncrementalTable
@@ -135,3 +137,98 @@ def test_a_new_reply_is_judged_as_the_intake_would_judge_it(spark, data_dir):
     checked = check_replies(load(spark, data_dir, "model_replies")).dropna(subset="reply")
     for reply, status in checked.select("reply", "status").collect():
         assert is_report(reply) == (status == "ok"), reply
+
+
+def refusal(**details):
+    error = ConnectionRefusedError("too many requests")
+    vars(error).update(details)
+    return error
+
+
+@pytest.mark.parametrize(
+    ("details", "seconds"),
+    [
+        ({}, 0),
+        ({"retry_after": 2.5}, 2.5),
+        ({"retry_after": float("nan")}, 0),
+        ({"headers": {"Retry-After": "-1"}}, 0),
+        ({"headers": {"Retry-After": "soon"}}, 0),
+        ({"response": None}, 0),
+        ({"response": SimpleNamespace(headers={})}, 0),
+        ({"response": SimpleNamespace(headers={"Retry-After": "7"})}, 7),
+    ],
+)
+def test_a_refusal_may_say_how_long_to_wait(details, seconds):
+    assert requested_pause(refusal(**details)) == seconds
+
+
+@pytest.mark.parametrize("asked_for", [0.3, float("inf")])
+def test_such_a_refusal_holds_back_the_other_rows_too(asked_for):
+    moments = []
+
+    async def provider(instructions, prompt):
+        moments.append(time.monotonic())
+        if moments[-1] - moments[0] < 0.3:
+            raise refusal(retry_after=asked_for)
+        return prompt
+
+    limits = {"calls_per_second": 500, "open_calls": 1, "backoff_sec": 0, "longest_hold_sec": 0.4}
+    found = outcomes(provider, ["{}"] * 10, attempts=2, **limits)
+    assert {outcome.status for outcome in found} == {"ok"} and len(moments) == 11
+
+
+def test_only_failures_in_a_row_are_an_outage_and_a_null_prompt_is_not_sent():
+    async def provider(instructions, prompt):
+        return prompt or 1 / 0
+
+    prompts = ["", "prose", "", None, "{}", "", "", "{}"]
+    found = outcomes(provider, prompts, open_calls=1, attempts=1, outage_after=2)
+    statuses = "error invalid error error ok error error skipped".split()
+    assert [outcome.status for outcome in found] == statuses
+    assert [outcome.attempts for outcome in found] == [1, 1, 1, 0, 1, 1, 1, 0]
+
+
+def test_a_provider_is_closed_after_its_last_reply_even_if_closing_fails(spark, tmp_path):
+    @asynccontextmanager
+    async def connect():
+        served = []
+        yield lambda instructions, prompt: served.append(prompt) or prompt
+        with open(tmp_path / "closed", "a") as closed:
+            closed.write(f"{len(served)}\n")
+        raise ConnectionResetError
+
+    rows = spark.range(6, numPartitions=1).selectExpr("string(id) AS prompt")
+    found = annotate(rows, "prompt", "", connect, tasks=2).select("response")
+    assert_rows(found, zip("012345"))
+    assert (tmp_path / "closed").read_text().split() == ["3", "3"]
+
+
+def test_an_outage_costs_few_calls_and_a_second_pass_mends_its_failures(spark, tmp_path):
+    async def provider(instructions, prompt):
+        with open(tmp_path / "calls", "a") as calls:
+            calls.write(f"{prompt}\n")
+        if not (tmp_path / "back").exists():
+            raise refusal()
+        return "sorry" if prompt == "0" else '{"analysis": [1, 2]}'
+
+    def calls():
+        return len((tmp_path / "calls").read_text().split())
+
+    rows = [{"reply_id": n, "kind": "goals", "reply": "{}" if n == 1 else "x"} for n in range(40)]
+    limits = CallLimits(open_calls=1, attempts=1, outage_after=3)
+    advisor = Advisor(lambda: provider, "", "{reply_id}", limits)
+    job = frame(spark, "model_replies", rows), f"{tmp_path}/out", advisor
+    with pytest.raises(ConnectionError, match="down"):
+        retries.repair_replies(*job)
+    failed = set(map(int, (tmp_path / "calls").read_text().split()))
+    assert calls() == 3 and not (tmp_path / "out/reports").exists()
+
+    (tmp_path / "back").touch()
+    assert retries.retry_replies(*job).where("status = 'error'").count() == 3 and calls() == 39
+    mended = [(n, "goals", "ok", 2, 1 + (n in failed)) for n in range(2, 40)]
+    others = [(0, "goals", "invalid", None, 2), (1, "goals", "ok", 0, 0)]
+    for _ in range(2):
+        assert_rows(retries.repair_replies(*job, passes=2), mended + others)
+        assert calls() == 39 + len(failed | {0})
+    assert spark.read.text(f"{tmp_path}/out/reports").count() == 39
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/rejected"), [(0, "goals", "invalid", "x")])

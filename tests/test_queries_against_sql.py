@@ -74,6 +74,7 @@ STATED_QUERIES = [
     (navigation.checkout_funnel, navigation.CHECKOUT_FUNNEL_SQL),
     (releases.metrics_release_job, releases.RESTATED_FIGURES_SQL),
     (reports.reply_retry_job, reports.RETRY_OUTCOMES_SQL),
+    (reports.repaired_reply_intake, reports.REPAIRED_REPLIES_SQL),
     (goals.goal_steps_by_page, goals.GOAL_STEPS_BY_PAGE_SQL),
     (audience.rolling_active_users, audience.ROLLING_USERS_SQL),
     (audience.weekly_user_flow, audience.WEEKLY_USER_FLOW_SQL),
