@@ -1,6 +1,8 @@
 """Taking in dirty data: what is sound is stored, and the rest is set aside for someone to see."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from sitedelta.operators.visits import has_faulty_list, list_faults
 from sitedelta.sources.logs import HITS, VISITS, LogSource, read_whole_log
 from sitedelta.sources.scratch import materialize
 from sitedelta.sources.staging import replacing_in
-from sitedelta.sources.tables import write_lines, write_table
+from sitedelta.sources.tables import stored_at, write_lines, write_table
 from sitedelta.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
@@ -40,11 +42,18 @@ def filter_robots(
 
     Each row goes whole to ``<log>/rows=kept`` or ``<log>/rows=robot``, in one pass and one commit,
     so the two always add up to the input. Visits gain their ``client_id``, and ``robots`` lists the
-    clients that sent more than ``limit`` hits in a minute.
+    clients that sent more than ``limit`` hits in a minute. No earlier table is replaced until all
+    the new ones are finished.
     """
     visit_rows = read_whole_log(spark, VISITS, visits, ("visit_id", "watch_ids", "visit_duration"))
     hit_rows = read_whole_log(spark, HITS, hits, ("watch_id", "ts", "client_id"))
-    found = write_table(robots.find_robots(hit_rows, limit), f"{output}/robots")
+    with replacing_in(spark, output) as staged:
+        summary = _store_by_traffic(visit_rows, hit_rows, staged, limit)
+    return stored_at(summary, f"{output}/summary")
+
+
+def _store_by_traffic(visits: DataFrame, hits: DataFrame, output: str, limit: int) -> DataFrame:
+    found = write_table(robots.find_robots(hits, limit), f"{output}/robots")
 
     def split(rows: DataFrame, name: str) -> DataFrame:
         marked = robots.with_traffic(rows.drop("traffic", "rows"), found)
@@ -55,9 +64,9 @@ def filter_robots(
         return stored
 
     stored_logs = run_together(
-        spark,
-        lambda: split(robots.with_client(visit_rows, hit_rows), "visits"),
-        lambda: split(hit_rows, "hits"),
+        hits.sparkSession,
+        lambda: split(robots.with_client(visits, hits), "visits"),
+        lambda: split(hits, "hits"),
     )
     return write_table(robots.traffic_summary(*stored_logs), f"{output}/summary")
 
@@ -74,33 +83,41 @@ def take_in_replies(replies: DataFrame, output: str) -> DataFrame:
     return checked.select("reply_id", "kind", "status", "item_count")
 
 
-def _sheet_rows(workbooks: DataFrame, output: str) -> DataFrame:
+@contextmanager
+def _ingesting(workbooks: DataFrame, output: str) -> Iterator[tuple[DataFrame, str]]:
+    """The sheet rows, and a folder whose tables are published together with ``unreadable``."""
     rows = materialize(read_workbooks(workbooks))
-    unreadable = write_table(catalog.unreadable_workbooks(rows), f"{output}/unreadable").count()
+    with replacing_in(rows.sparkSession, output) as staged:
+        unreadable = write_table(catalog.unreadable_workbooks(rows), f"{staged}/unreadable").count()
+        yield rows, staged
     if unreadable:
         log.warning("%d workbooks cannot be read; see %s/unreadable", unreadable, output)
-    return rows
 
 
 def ingest_workbooks(workbooks: DataFrame, output: str) -> DataFrame:
     """Overwrite ``cells`` with all cells of all sheets and ``unreadable`` with the bad files."""
-    return write_table(catalog.workbook_cells(_sheet_rows(workbooks, output)), f"{output}/cells")
+    with _ingesting(workbooks, output) as (rows, staged):
+        cells = write_table(catalog.workbook_cells(rows), f"{staged}/cells")
+    return stored_at(cells, f"{output}/cells")
 
 
 def export_workbook_records(workbooks: DataFrame, output: str) -> DataFrame:
     """Overwrite ``records`` with all rows of all sheets and ``unreadable`` with the bad files."""
-    records = sheets.workbook_records(_sheet_rows(workbooks, output))
-    return write_table(records, f"{output}/records")
+    with _ingesting(workbooks, output) as (rows, staged):
+        records = write_table(sheets.workbook_records(rows), f"{staged}/records")
+    return stored_at(records, f"{output}/records")
 
 
 def ingest_typed_cells(workbooks: DataFrame, output: str) -> DataFrame:
     """Overwrite ``typed_cells``, ``column_types`` and ``unreadable``, and return the first."""
-    cells = write_table(sheets.typed_cells(_sheet_rows(workbooks, output)), f"{output}/typed_cells")
-    write_table(sheets.column_types(cells), f"{output}/column_types")
-    return cells
+    with _ingesting(workbooks, output) as (rows, staged):
+        cells = write_table(sheets.typed_cells(rows), f"{staged}/typed_cells")
+        write_table(sheets.column_types(cells), f"{staged}/column_types")
+    return stored_at(cells, f"{output}/typed_cells")
 
 
 def build_goal_catalog(workbooks: DataFrame, output: str) -> DataFrame:
     """Overwrite ``catalog`` with the merged goal sheets and ``unreadable`` with the bad files."""
-    merged = catalog.merge_goal_sheets(_sheet_rows(workbooks, output))
-    return write_table(merged, f"{output}/catalog")
+    with _ingesting(workbooks, output) as (rows, staged):
+        merged = write_table(catalog.merge_goal_sheets(rows), f"{staged}/catalog")
+    return stored_at(merged, f"{output}/catalog")

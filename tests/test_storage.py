@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from sitedelta.jobs import comparisons, metrics, refresh, releases
+from sitedelta.jobs import comparisons, intake, metrics, refresh, releases
 from sitedelta.operators import snapshots
 from sitedelta.operators.profile import table_profile
 from sitedelta.operators.tally import Tally
-from sitedelta.plans.shop import SHOP, log_paths, table_path
+from sitedelta.plans.shop import SHOP, load, log_paths, table_path
 from sitedelta.sources import files, schemas
 from sitedelta.sources.logs import VISITS, read_log
 from sitedelta.sources.releases import Releases
@@ -31,10 +31,10 @@ def failing(spark):
 
 
 def stopping_at(table):
-    def write(df, path, **options):
+    def write(df, path, *more, **options):
         if path.endswith(table):
             raise InterruptedError
-        return write_table(df, path, **options)
+        return write_table(df, path, *more, **options)
 
     return write
 
@@ -76,6 +76,19 @@ def test_a_job_stopped_at_its_last_table_replaces_none(spark, awkward_dir, tmp_p
     assert os.listdir(tmp_path) == ["full_metrics"]
 
 
+@pytest.mark.parametrize(("first", "last"), [("robots", "summary"), ("unreadable", "column_types")])
+def test_an_intake_stopped_at_its_last_table_replaces_none(spark, empty_dir, tmp_path, first, last):
+    write_table(spark.range(1), f"{tmp_path}/{first}")
+    with mock.patch.object(intake, "write_table", stopping_at(last)):
+        with pytest.raises(InterruptedError):
+            if first == "robots":
+                intake.filter_robots(spark, *log_paths(empty_dir), str(tmp_path))
+            else:
+                intake.ingest_typed_cells(load(spark, empty_dir, "goal_workbooks"), str(tmp_path))
+    assert_rows(read_table(spark, f"{tmp_path}/{first}"), [(0,)])
+    assert os.listdir(tmp_path) == [first]
+
+
 def test_a_release_appears_whole_once_and_takes_durations_of_both_types(spark, tmp_path):
     _, hits = log_paths(write_tables(tmp_path, hits=[hit(1, "https://shop.example.com/")]))
     (visits := tmp_path / "visits").mkdir()
