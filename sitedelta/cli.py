@@ -34,7 +34,7 @@ from sitedelta.sources.releases import Releases
 from sitedelta.sources.reports import SAVED_REPORT_SCHEMA, read_report
 from sitedelta.sources.tables import read_table, write_lines, write_table
 from sitedelta.sources.workbooks import list_workbooks
-from sitedelta.streaming import hits, redirects, totals
+from sitedelta.streaming import deliveries, hits, redirects, totals
 from sitedelta.streaming.arrivals import read_arrivals
 
 Command = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery]
@@ -73,12 +73,13 @@ def _file_text(path: str) -> str:
 
 
 _LOG_HELP = "a table with a version column, or raw exports as v1=PATH,v2=PATH"
+_LOGS = {"visits": VISITS, "hits": HITS}
 _PATH_ANALYSES = {"moves": page_moves, "goals": pages_before_goals}
 _USER_COUNTS = {"total": count_users, "rolling": rolling_users, "flow": weekly_user_flow}
 _ARGUMENTS = {
     "analysis": {"choices": list(_PATH_ANALYSES)},
     "count": {"choices": list(_USER_COUNTS)},
-    "log": {"choices": ["visits", "hits"]},
+    "log": {"choices": list(_LOGS)},
     "subject": {"choices": ["site", "goals", "pages"]},
     "table": {"choices": ["site", "goals"]},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "listed below"},
@@ -148,8 +149,7 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
 @_command("log", "--exports", "--output")
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load raw per-version exports into one labelled table."""
-    log = {"visits": VISITS, "hits": HITS}[args.log]
-    return load_exports(spark, log, args.exports, args.output)
+    return load_exports(spark, _LOGS[args.log], args.exports, args.output)
 
 
 @_command("--input", "--output", "--required")
@@ -395,6 +395,15 @@ def refresh_daily(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_command("log", "--input", *_STREAM_ARGUMENTS)
+def stream_conform(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Bring arriving files of any schema to the usual one, for the other streams to read."""
+    log, pace = _LOGS[args.log], (args.files_per_batch, args.every)
+    return deliveries.conform_deliveries(
+        spark, args.input, log.schema, args.output, log.identity, *pace
+    )
+
+
 def _arriving_visits(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_arrivals(spark, args.visit_files, VISITS.schema, args.files_per_batch)
 

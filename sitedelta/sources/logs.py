@@ -37,6 +37,11 @@ class Log:
         """The export's name for each plain name."""
         return {column.name: column.raw_name for column in self.columns}
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns without which a delivered row cannot be placed."""
+        return self.columns[0].name, "version", "export_date"
+
     @property
     def schema(self) -> str:
         """The schema of delivered files, which also carry their version and export date."""

@@ -73,28 +73,38 @@ def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("layout", layouts)
 
 
-def files_by_layout(spark: SparkSession, path: str) -> list[list[str]]:
-    """The table's files in groups of equal schema, named so that Spark can read them.
+def scans_by_layout(
+    spark: SparkSession, path: str, uris: Sequence[str]
+) -> tuple[list[DataFrame], list[str]]:
+    """One scan for each schema among some files of a table, and the files without a sound footer.
 
-    The executors read the footers. Only for file systems that they cannot open from Python is
-    Spark asked file by file.
+    The executors read the footers. Only for files that they cannot open from Python is Spark asked
+    one by one.
     """
 
     def location(uri: str) -> str:
         return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
-    def layout(row: tuple[str, str | None]) -> str:
-        return row[1] or spark.read.parquet(location(row[0])).schema.json()
+    def layout(row: tuple[str, str | None]) -> str | None:
+        try:
+            return row[1] or spark.read.parquet(location(row[0])).schema.json()
+        except (Py4JJavaError, PySparkException) as error:
+            if "CANNOT_READ_FILE_FOOTER" not in str(error):
+                raise
+            return None
 
-    uris = spark.read.schema("unread int").parquet(path).inputFiles()
+    if not uris:
+        return [], []
     tasks = min(len(uris), 4 * spark.sparkContext.defaultParallelism)
     listed = spark.createDataFrame(pa.table({"uri": uris})).repartition(tasks)
     footers = sorted(listed.mapInArrow(_footers, "uri string, layout string").collect())
     groups = defaultdict(list)
     with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
         for (uri, _), own in zip(footers, pool.map(layout, footers)):
-            groups[own].append(location(uri))
-    return list(groups.values())
+            groups[own].append(uri)
+    damaged = groups.pop(None, [])
+    options = {"basePath": path} if files.exists(spark, path) else {}
+    return [_scan(spark, [*map(location, own)], **options) for own in groups.values()], damaged
 
 
 def _scan(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
@@ -130,6 +140,8 @@ def read_reconciled(spark: SparkSession, path: str) -> DataFrame:
     except (Py4JJavaError, PySparkException) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    options = {"basePath": path} if files.exists(spark, path) else {}
-    scans = [_scan(spark, group, **options) for group in files_by_layout(spark, path)]
+    uris = spark.read.schema("unread int").parquet(path).inputFiles()
+    scans, damaged = scans_by_layout(spark, path, uris)
+    if damaged:
+        raise ValueError(f"{path} holds {len(damaged)} damaged files, such as {damaged[0]}")
     return stack_exactly(scans, path)
