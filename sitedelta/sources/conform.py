@@ -49,7 +49,8 @@ def conform(scan: DataFrame, schema: T.StructType, required: Sequence[str] = ())
         if field.name in required:
             misfits.append(F.when(value.isNull(), field.name))
         elif own and own.dataType != field.dataType:
-            misfits.append(F.when(value.isNull() & (F.trim(given.cast("string")) != ""), field.name))
+            is_filled = F.trim(given.cast("string")) != ""
+            misfits.append(F.when(is_filled & value.isNull(), field.name))
     return scan.select(
         F.struct(*(value.alias(name) for name, value in values.items())).alias("row"),
         F.col("_metadata.file_path").alias("file"),
