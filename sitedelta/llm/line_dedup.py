@@ -18,7 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitedelta.llm.lookups import packed, row_key, wide_hash
+from sitedelta.llm.lookups import checksum, packed, row_key, wide_hash
 from sitedelta.operators.skew import join_lookup, shares
 from sitedelta.sources import files
 from sitedelta.sources.buckets import read_buckets, write_buckets
@@ -90,8 +90,14 @@ class LineRuns:
             runs = runs.where(F.col("batch") == self._state["batches"].index(batch))
         return runs.drop("batch")
 
-    def add(self, lines: DataFrame, batch: str) -> None:
-        """Remember the hashed lines of a named batch. A name that is known changes nothing."""
+    def add(self, lines: DataFrame, batch: str, content: str | None = None) -> None:
+        """Remember the hashed lines of a named batch.
+
+        A name that is known changes nothing, and is an error if it stood for another ``content``.
+        """
+        contents = {batch: content} | self._state.get("contents", {})
+        if contents[batch] != content:
+            raise ValueError(f"Batch {batch!r} was added at {self.path} with other documents")
         if batch in self._state["batches"]:
             return
         levels, number = self._compacted(), len(self._state["batches"])
@@ -100,7 +106,8 @@ class LineRuns:
         for run in reversed(reduce(add, levels)):
             unseen = _merge_anti_join(unseen, read_buckets(self.spark, f"{self.path}/{run}"))
         levels[0].append(self._write(unseen.withColumn("batch", F.lit(number))))
-        state = self._state | {"batches": [*self._state["batches"], batch], "levels": levels}
+        batches = [*self._state["batches"], batch]
+        state = self._state | {"batches": batches, "contents": contents, "levels": levels}
         manifest = f"{self.path}/_manifests/{number:010d}.json"
         files.create_text(self.spark, manifest, json.dumps(state))
         self._state = state
@@ -161,10 +168,11 @@ def deduplicate_batch(
     """Clean a newly arrived batch, as ``deduplicate_lines`` would, and add it to the runs.
 
     A line stays with the batch that brought it first, whatever the ids of later batches are. Given
-    the same batch under the same name again, as after a stop, this returns the same rows.
+    the same batch under the same name again, as after a stop, this returns the same rows. Other
+    documents under a known name are refused, since they would lose all their new lines.
     """
     lines = materialize(hash_lines(docs, min_length))
-    runs.add(lines, batch)
+    runs.add(lines, batch, checksum(lines))
     return _without_foreign_lines(docs, lines, runs.owners(batch))
 
 

@@ -14,6 +14,12 @@ def wide_hash(*columns: str) -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in "ab"))
 
 
+def checksum(rows: DataFrame) -> str:
+    """A text that changes with the rows and how often each occurs, but not with their order."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(28,0)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Each document as its ``key`` and one struct ``row``, so that no column name can clash."""
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))

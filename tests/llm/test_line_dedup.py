@@ -93,3 +93,13 @@ def test_arriving_batches_are_compacted_and_survive_a_stop(spark, tmp_path):
     runs = clean(1)
     assert len(runs.obsolete_runs()) == 9
     assert runs.owners().count() == runs.owners().select("a", "b").distinct().count()
+
+
+def test_other_documents_under_a_known_name_are_refused(spark, tmp_path):
+    def clean(text):
+        runs = LineRuns(spark, str(tmp_path), buckets=2)
+        return deduplicate_batch(documents(spark, [(1, text)]), runs, "today")
+
+    assert_rows(outcome(clean("the first delivery")), [(1, "the first delivery", 1, 0)])
+    with pytest.raises(ValueError, match="other documents"):
+        clean("a corrected delivery")
