@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from sitedelta.llm import arrays, signatures
 from sitedelta.llm.batches import map_batches, map_texts, text_portions
-from sitedelta.llm.lookups import row_key
+from sitedelta.llm.lookups import checksum, row_key
 from sitedelta.llm.signatures import LEVELS, Postings, Slices, split_terms
 from sitedelta.operators.sieve import sieve
 from sitedelta.operators.skew import join_lookup, shares, top_k
@@ -82,9 +82,17 @@ class SignatureIndex:
         self.segments.write.parquet(f"{path}/segments")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SignatureIndex":
-        """The index that ``save`` stored."""
-        return cls(*(spark.read.parquet(f"{path}/{name}") for name in ("segments", "holders")))
+    def load(cls, spark: SparkSession, *paths: str) -> "SignatureIndex":
+        """The index of all documents whose indexes ``save`` stored at the paths.
+
+        No signature depends on other documents, so a corpus that grows signs only its new ones.
+        """
+        tables = ([f"{path}/{name}" for path in paths] for name in ("segments", "holders"))
+        return cls(*(spark.read.parquet(*folders) for folders in tables))
+
+    def is_of(self, docs: DataFrame) -> bool:
+        """Whether just these ids and texts are indexed, each as often as it occurs."""
+        return checksum(self.segments.select(F.explode("keys"))) == checksum(_keyed(docs)[["key"]])
 
     def corpus(self) -> Corpus:
         """The totals of all indexed documents."""
@@ -318,7 +326,9 @@ def _search_block(docs: DataFrame, index: SignatureIndex, block: QueryBlock, k:
     found = _rescore(docs, _candidates(index, shared, floors), shared, k)
     numbers = pa.table({"query": np.arange(len(block.queries)), "number": block.queries})
     found = found.join(F.broadcast(docs.sparkSession.createDataFrame(numbers)), "query")
-    return materialize(found.select(F.col("number").alias("query"), "rank", "doc_id", "score"))
+    found = materialize(found.select(F.col("number").alias("query"), "rank", "doc_id", "score"))
+    shared.destroy()
+    return found
 
 
 def search(
@@ -330,7 +340,7 @@ def search(
 ) -> DataFrame:
     """``item_id, rank, doc_id, score`` of the ``k`` best documents for each query's ``text``.
 
-    ``index`` must be of these very documents; without one, it is built. The queries meet it in
+    An ``index`` of other documents is refused; without one, it is built. The queries meet it in
     blocks of about ``block_bytes``, which is all that is collected and broadcast at a time. A text
     is held whole while its terms are counted, at some 30 bytes of memory for each of its bytes.
 
@@ -341,6 +351,8 @@ def search(
     """
     if k < 1:
         raise ValueError("At least one document must be asked for")
+    if index and not index.is_of(docs):
+        raise ValueError("The index is not of these documents, so it would miss some results")
     index = index or build_index(docs)
     asked = queries.select("item_id", "text").distinct()
     asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()))

@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -95,6 +96,18 @@ def test_a_stored_index_answers_in_blocks_and_ranks_a_flood_of_copies(spark, tmp
     assert search.search(docs, asked(spark, []), index=index).isEmpty()
 
 
+def test_indexes_of_batches_add_up_and_a_stale_one_is_refused(spark, tmp_path, rows):
+    batches = {f"{tmp_path}/old": rows, f"{tmp_path}/new": [*rows[-3:], (1, prose(4, 30))]}
+    for path, batch in batches.items():
+        search.build_index(documents(spark, batch)).save(path)
+    everything, items = sum(batches.values(), []), [(1, prose(4, 9)), (2, prose(5, 9))]
+    job = documents(spark, everything), asked(spark, items), 4
+    with pytest.raises(ValueError, match="not of these documents"):
+        search.search(*job, search.SignatureIndex.load(spark, f"{tmp_path}/old"))
+    found = search.search(*job, search.SignatureIndex.load(spark, *batches))
+    assert_rows(found, best_matches(everything, items, 4))
+
+
 def test_the_corpus_is_ranked_exactly_from_a_small_share_of_all_pairs(spark, large_shop_dir):
     with mock.patch.object(search, "_rescore", wraps=search._rescore) as rescored:
         found = queries.benchmark_search(spark, large_shop_dir)
