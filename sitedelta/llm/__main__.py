@@ -6,10 +6,12 @@ from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitedelta.llm import chat, credentials, decontamination, host_rules, jaccard_join, licenses
 from sitedelta.llm import line_dedup, pieces, quality, search, sharding, token_counts
 from sitedelta.llm.conversation_trie import build_prefix_trie
+from sitedelta.llm.trie_texts import expand_trie, nodes_with_texts
 from sitedelta.sources import scratch
 from sitedelta.sources.files import fingerprint
 from sitedelta.sources.tables import read_table
@@ -77,13 +79,27 @@ def encode(docs: DataFrame, args: Namespace) -> DataFrame:
 
 
 def chat_trie(turns: DataFrame, args: Namespace) -> DataFrame:
-    """Store the tree of shared conversation prefixes."""
-    return build_prefix_trie(turns).nodes
+    """Store the tree of shared conversation prefixes: nodes with their texts, and endings."""
+    trie = build_prefix_trie(turns)
+    nodes = nodes_with_texts(trie, turns).withColumn("part", F.lit("nodes"))
+    endings = trie.endings.withColumn("part", F.lit("endings"))
+    return nodes.unionByName(endings, allowMissingColumns=True)
+
+
+def expand_chats(trie: DataFrame, args: Namespace) -> DataFrame:
+    """Get all conversations back from a stored tree."""
+    return expand_trie(*(trie.where(trie["part"] == part) for part in ("nodes", "endings")))
+
+
+def index(docs: DataFrame, args: Namespace) -> search.SignatureIndex:
+    """Store the signatures of a batch of documents, for any number of later searches."""
+    return search.build_index(docs)
 
 
 def rank(docs: DataFrame, args: Namespace) -> DataFrame:
     """List the best documents for each query."""
-    return search.search(docs, read_table(docs.sparkSession, args.queries), args.top)
+    stored = args.index and search.SignatureIndex.load(docs.sparkSession, *args.index)
+    return search.search(docs, read_table(docs.sparkSession, args.queries), args.top, stored)
 
 
 def drop_lines(docs: DataFrame, args: Namespace) -> DataFrame:
@@ -109,12 +125,16 @@ _COMMANDS = {
     redact: {},
     encode: _VOCABULARY,
     chat_trie: {},
+    expand_chats: {},
+    index: {},
     rank: {
         "--queries": {"required": True, "help": "a table of item_id and text"},
         "--top": {"type": int, "default": search.TOP},
+        "--index": {"nargs": "+", "help": "the stored indexes of all batches of the input"},
     },
     drop_lines: {"--runs": {"help": "the folder that remembers the lines of earlier batches"}},
 }
+_SPLIT_BY = {shard: "shard", chat_trie: "part"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -133,7 +153,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"sitedelta.llm {args.run.__name__}").getOrCreate()
     required = "docs_longer" if args.run in (length_quantiles, context_limits) else "text"
     result = args.run(read_table(spark, args.input, [required]), args)
-    result.write.parquet(args.output, partitionBy="shard" if args.run is shard else None)
+    if isinstance(result, search.SignatureIndex):
+        result.save(args.output)
+    else:
+        result.write.parquet(args.output, partitionBy=_SPLIT_BY.get(args.run))
 
 
 if __name__ == "__main__":

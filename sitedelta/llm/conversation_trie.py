@@ -32,23 +32,30 @@ class PrefixTrie:
     A node is named by its smallest member ``conv_id`` and its ``depth``, so its text is that turn
     of that conversation. It has its ``parent_conv_id``, ``n_convs`` and ``n_children``, and for its
     subtree ``n_leaves`` and ``saved_bytes``: the UTF-8 bytes of text that need not be stored, or
-    encoded, again for each further member.
+    encoded, again for each further member. ``digests`` has the ``turn_digest`` of every
+    conversation at each depth, by which ``trie_texts`` finds what a node says.
     """
 
     nodes: DataFrame
     endings: DataFrame
+    digests: DataFrame
+
+
+def turn_digest() -> Column:
+    """The name of a turn's role and text, in which null counts as empty."""
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    return F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest")
 
 
 def _slots(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Each slot's ``depth``, ``digest`` and the bytes of text ``before`` it."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     said = materialize(
         turns.dropna(subset=["conv_id"]).select(
             "conv_id",
             F.lit(_TURN).alias("kind"),
             "turn",
-            F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest"),
-            F.octet_length(text).alias("bytes"),
+            turn_digest(),
+            F.octet_length(F.coalesce("text", F.lit(""))).alias("bytes"),
             # Copies of a row are interchangeable, and a number lets a flood of them be shared out.
             F.monotonically_increasing_id().alias("row"),
         )
@@ -201,4 +208,6 @@ def build_prefix_trie(
     blocks = _blocks(_slots(turns, conversations), block_turns)
     distinct = _distinct_blocks(blocks)
     paths = _paths(distinct)
-    return PrefixTrie(_nodes(blocks, distinct, paths, block_turns), _endings(blocks, paths))
+    nodes = _nodes(blocks, distinct, paths, block_turns)
+    digests = blocks.select("conv_id", F.inline("slots")).select("conv_id", "depth", "digest")
+    return PrefixTrie(nodes, _endings(blocks, paths), digests)

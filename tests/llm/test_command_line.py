@@ -30,3 +30,21 @@ def test_a_stored_histogram_answers_quantiles_and_limits(spark, tmp_path):
         main(f"{command} --input {tmp_path}/{source} --output {output}".split())
     assert_rows(spark.read.parquet(f"{tmp_path}/length-quantiles"), [(0.5, 1), (1.0, 5)])
     assert_rows(spark.read.parquet(f"{tmp_path}/context-limits"), [(2, 1, 3)])
+
+
+def test_a_stored_tree_gives_its_conversations_back(spark, shop_dir, tmp_path):
+    source = f"{shop_dir}/conversations.parquet"
+    main(f"chat-trie --input {source} --output {tmp_path}/tree".split())
+    main(f"expand-chats --input {tmp_path}/tree --output {tmp_path}/turns".split())
+    turn = "row_number() OVER (PARTITION BY conv_id ORDER BY turn) - 1"
+    given = spark.read.parquet(source).selectExpr("conv_id", turn, "role", "text").fillna("")
+    assert_rows(spark.read.parquet(f"{tmp_path}/turns"), given.collect())
+
+
+def test_a_stored_index_is_searched(spark, tmp_path):
+    docs, asked, index = (f"{tmp_path}/{name}" for name in ("docs", "asked", "index"))
+    pq.write_table(document_table([(1, "one two"), (2, "three")]), docs)
+    spark.sql("SELECT 7 AS item_id, 'Three' AS text").write.parquet(asked)
+    main(f"index --input {docs} --output {index}".split())
+    main(f"rank --input {docs} --queries {asked} --index {index} --output {tmp_path}/best".split())
+    assert_rows(spark.read.parquet(f"{tmp_path}/best").drop("score"), [(7, 1, 2)])

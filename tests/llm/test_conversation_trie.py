@@ -12,6 +12,8 @@ from sitedelta.llm import conversation_trie
 from sitedelta.llm.conversation_trie import build_prefix_trie
 from sitedelta.llm.digests import id_list_digests
 from sitedelta.llm.queries import trie_report
+from sitedelta.llm.trie_texts import expand_trie, nodes_with_texts
+from sitedelta.sources.scratch import materialize
 from tests.checks import assert_rows
 from tests.llm.corpus import plain_trie
 
@@ -78,6 +80,20 @@ def test_huge_conversations_are_split_and_opened_only_where_they_part(spark, as_
     assert distinct.where("diverges").count() == 8 and distinct.count() > 1500
 
 
+def test_all_conversations_come_back_from_the_shared_turns(spark, rows, as_if_large):
+    odd = [(-99, n % 7 or None, None, text) for n, (_, text) in enumerate(rows)]
+    if rows:
+        # Each of these prolongs the one before, as in a log that is saved after every turn.
+        saved = {20_000 + n: [("user", f"turn {at}") for at in range(n)] for n in range(1, 12)}
+        odd += as_rows(branching(150) | saved) + [(-98, 0, "user", "again")] * 2100
+    table = turns(spark, odd)
+    trie = build_prefix_trie(table)
+    nodes = materialize(nodes_with_texts(trie, table))
+    assert_rows(expand_trie(nodes, trie.endings), as_rows(in_order(odd)))
+    held = F.when(F.col("depth") == 0, F.col("saved_bytes")).otherwise(F.octet_length("text"))
+    assert nodes.agg(F.sum(held)).first() == table.agg(F.sum(F.octet_length("text"))).first()
+
+
 def test_a_long_list_of_ids_is_digested_in_numerical_order(spark):
     ids = spark.range(-9000, 30_000, 3).withColumn("odd", F.col("id") % 2 != 0)
     lists = {k: [str(n) for n in range(-9000, 30_000, 3) if n % 2 == k] for k in (True, False)}
