@@ -1,14 +1,17 @@
 """Replacing outputs so that a job which stops midway leaves the earlier ones readable.
 
 New outputs are written to a hidden folder beside the old ones, and renamed into place once all are
-finished. Nothing is deleted: what they replace goes to ``_replaced/<name>/<time>``, for a retention
-job to remove. A rename is one step on local disks and HDFS. On an object store it is a copy, so
-publish releases there instead.
+finished. While several are renamed, a note in ``_switching`` sends readers to the earlier ones, so
+a stop between two renames never shows a mix. Nothing is deleted: what is replaced goes to
+``_replaced/<name>/<time>``, for a retention job to remove. A rename is one step on local disks and
+HDFS. On an object store it is a copy, so publish releases there instead.
 """
 
+import json
 import posixpath
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -18,18 +21,21 @@ from sitedelta.sources import files
 
 @contextmanager
 def replacing_in(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A folder whose entries replace their namesakes in ``folder`` when the block succeeds."""
+    """A folder whose entries replace their namesakes in ``folder``, all or none, after the block.
+
+    Each name has one writer at a time.
+    """
     with files.OwnFolder(spark, folder, "_staging") as staged:
         yield staged
-        for name in files.list_names(spark, staged):
-            _switch(spark, f"{staged}/{name}", folder, name)
+        _switch(spark, staged, folder)
 
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Where to write the one output that is to lie at ``path`` when the block succeeds."""
     folder, name = _split(path)
-    if not any(files.exists(spark, place) for place in (path, f"{folder}/_outgoing/{name}")):
+    traces = path, f"{folder}/_outgoing/{name}", f"{folder}/_switching"
+    if not any(files.exists(spark, place) for place in traces):
         yield path
         return
     with replacing_in(spark, folder) as staged:
@@ -37,11 +43,48 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def last_finished(spark: SparkSession, path: str) -> str:
-    """The path itself, or where its output lies if a job stopped between the two renames."""
-    if files.exists(spark, path):
+    """The path itself, or where its earlier output lies if a job stopped between its renames."""
+    folder, name = _split(path)
+    outgoing = f"{folder}/_outgoing/{name}"
+    existed = [note[name] for note in _open_notes(spark, folder).values() if name in note]
+    if not existed and files.exists(spark, path):
         return path
-    outgoing = "{}/_outgoing/{}".format(*_split(path))
-    return outgoing if files.exists(spark, outgoing) else path
+    return outgoing if not all(existed) or files.exists(spark, outgoing) else path
+
+
+def undo_stopped_switches(
+    spark: SparkSession, folder: str, touching: Collection[str] | None = None
+) -> list[str]:
+    """Put back what stopped jobs had begun to replace, for readers that know nothing of notes.
+
+    Returns the names concerned. Without names that a switch must be ``touching``, no job may be
+    writing to the folder. This can itself be stopped and run again.
+    """
+    undone = []
+    for note_name, note in _open_notes(spark, folder).items():
+        if touching is None or note.keys() & touching:
+            for name, existed in note.items():
+                _put_back(spark, folder, name, existed)
+            _close_note(spark, folder, note_name)
+            undone += note
+    if touching is None:
+        for name in _vacated(spark, folder):
+            _put_back(spark, folder, name, existed=True)
+            undone.append(name)
+    return undone
+
+
+def require_whole(spark: SparkSession, table: str) -> str:
+    """The path itself, unless a job is in the middle of replacing some of the table's parts."""
+    if _open_notes(spark, table) or _vacated(spark, table):
+        raise ValueError(f"Parts of {table} are half replaced; load them again or run recover")
+    return table
+
+
+def _vacated(spark: SparkSession, folder: str) -> list[str]:
+    """The outputs that have left their place without a successor."""
+    outgoing = files.list_names(spark, f"{folder}/_outgoing")
+    return [name for name in outgoing if not files.exists(spark, f"{folder}/{name}")]
 
 
 def _split(path: str) -> tuple[str, str]:
@@ -49,16 +92,57 @@ def _split(path: str) -> tuple[str, str]:
     return folder or ".", name
 
 
-def _switch(spark: SparkSession, new: str, folder: str, name: str) -> None:
-    current, outgoing = f"{folder}/{name}", f"{folder}/_outgoing/{name}"
+def _now() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
+def _open_notes(spark: SparkSession, folder: str) -> dict[str, dict[str, bool]]:
+    """For each unfinished switch, its outputs and whether they existed before it."""
+    place = f"{folder}/_switching"
+    names = (name for name in files.list_names(spark, place) if name.endswith(".json"))
+    return {name: json.loads(files.read_text(spark, f"{place}/{name}")) for name in names}
 
-    def retire() -> None:
-        if files.exists(spark, outgoing):
-            moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-            files.rename(spark, outgoing, f"{folder}/_replaced/{name}/{moment}")
 
-    if files.exists(spark, current):
-        retire()
-        files.rename(spark, current, outgoing)
-    files.rename(spark, new, current)
-    retire()
+def _close_note(spark: SparkSession, folder: str, name: str) -> None:
+    files.rename(spark, f"{folder}/_switching/{name}", f"{folder}/_replaced/_notes/{name}")
+
+
+@contextmanager
+def _noted(spark: SparkSession, folder: str, names: list[str]) -> Iterator[None]:
+    """The renames within the block count from the one that closes the note."""
+    note_name = f"{_now()}-{uuid.uuid4().hex[:8]}.json"
+    note = {name: files.exists(spark, last_finished(spark, f"{folder}/{name}")) for name in names}
+    files.create_text(spark, f"{folder}/_switching/{note_name}", json.dumps(note))
+    try:
+        yield
+        _close_note(spark, folder, note_name)
+    except BaseException:
+        undo_stopped_switches(spark, folder, names)
+        raise
+
+
+def _put_back(spark: SparkSession, folder: str, name: str, existed: bool) -> None:
+    current, outgoing = f"{folder}/{name}", f"{folder}/_outgoing/{name}"
+    was_moved = files.exists(spark, outgoing)
+    if (was_moved or not existed) and files.exists(spark, current):
+        files.rename(spark, current, f"{folder}/_replaced/_undone/{name}/{_now()}")
+    if was_moved:
+        files.rename(spark, outgoing, current)
+
+
+def _retire(spark: SparkSession, folder: str, names: list[str]) -> None:
+    for name in set(names).intersection(files.list_names(spark, f"{folder}/_outgoing")):
+        files.rename(spark, f"{folder}/_outgoing/{name}", f"{folder}/_replaced/{name}/{_now()}")
+
+
+def _switch(spark: SparkSession, staged: str, folder: str) -> None:
+    names = files.list_names(spark, staged)
+    undo_stopped_switches(spark, folder, names)
+    present = [name for name in names if files.exists(spark, f"{folder}/{name}")]
+    _retire(spark, folder, present)
+    with _noted(spark, folder, names) if len(names) > 1 else nullcontext():
+        for name in names:
+            if name in present:
+                files.rename(spark, f"{folder}/{name}", f"{folder}/_outgoing/{name}")
+            files.rename(spark, f"{staged}/{name}", f"{folder}/{name}")
+    _retire(spark, folder, names)

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sitedelta.sources.schemas import read_reconciled
-from sitedelta.sources.staging import last_finished, replacing
+from sitedelta.sources.staging import last_finished, replacing, require_whole
 
 
 def missing_columns(df: DataFrame, required: Iterable[str]) -> list[str]:
@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
     Its files may differ: a column that some lack is null there, and types are widened exactly.
     """
     try:
-        table = read_reconciled(spark, last_finished(spark, path))
+        table = read_reconciled(spark, require_whole(spark, last_finished(spark, path)))
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise FileNotFoundError(f"No Parquet table at {path}") from error
