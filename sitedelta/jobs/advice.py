@@ -94,7 +94,7 @@ def ask_in_waves(
     for wave in range(waves):
         due = requests.where(F.col("wave") == wave).drop("wave")
         outcomes.commit(shape(annotate(due, "prompt", *asking).where(F.col("status") != "skipped")))
-        if advisor.limits.outage_after and outcomes.read_last().count() < due.count():
+        if advisor.limits.defines_outage and outcomes.read_last().count() < due.count():
             raise ConnectionError(f"The provider is down; a restart goes on from {outcomes.path}")
 
 

@@ -25,6 +25,47 @@ def _settled(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("reply_id").agg(last, *totals).select("*", "last.*").drop("last")
 
 
+def _faulty(replies: DataFrame, template: str) -> DataFrame:
+    checked = check_replies(require_columns(replies, _REPLY, "The reply table").select(*_REPLY))
+    prompt = render_prompt(template, {name: F.col(name) for name in _REPLY})
+    faulty = checked.where(F.col("status") != "ok").fillna("", ["reply"])
+    return materialize(faulty.select("reply_id", "kind", prompt.alias("prompt")))
+
+
+def _pending(faulty: DataFrame, outcomes: IncrementalTable, passes: int) -> DataFrame:
+    if passes < 1:
+        raise ValueError("There must be at least one pass")
+    if not outcomes.exists:
+        return faulty.withColumn("pass_no", F.lit(1))
+    known = faulty.join(_settled(outcomes.read()), "reply_id", "left").fillna(0, ["passes"])
+    due = known.where(~F.col("status").eqNullSafe("ok") & (F.col("passes") < passes))
+    pass_no = (F.col("passes") + 1).cast("int").alias("pass_no")
+    return materialize(due.select(*faulty.columns, pass_no))
+
+
+def estimate_retries(
+    replies: DataFrame, output: str, advisor: Advisor, passes: int = 1
+) -> DataFrame:
+    """By kind, what ``retry_replies`` would send next, without making any call.
+
+    ``least_sec`` is the time that the rate limits allow if every first attempt succeeds, and
+    ``most_calls`` what it takes if none does. ``longest_bytes`` shows prompts that may not fit.
+    """
+    outcomes, limits = IncrementalTable(replies.sparkSession, f"{output}/outcomes"), advisor.limits
+    pending = _pending(_faulty(replies, advisor.template), outcomes, passes)
+    size = F.octet_length("prompt").cast("long") + len(advisor.instructions.encode())
+    prompts, total = F.count("prompt"), F.sum(size)
+    rates = (prompts, limits.calls_per_second), (total, limits.bytes_per_second)
+    seconds = (amount / rate if rate else F.lit(0.0) for amount, rate in rates)
+    return pending.groupBy("kind").agg(
+        prompts.alias("prompts"),
+        total.alias("bytes"),
+        F.max(size).alias("longest_bytes"),
+        (prompts * (limits.attempts + limits.free_refusals)).alias("most_calls"),
+        F.greatest(*seconds).alias("least_sec"),
+    )
+
+
 def retry_replies(replies: DataFrame, output: str, advisor: Advisor, passes: int = 1) -> DataFrame:
     """The ``status``, ``attempts`` and ``new_reply`` of every missing or invalid reply.
 
@@ -33,19 +74,9 @@ def retry_replies(replies: DataFrame, output: str, advisor: Advisor, passes: int
     run asks only for the replies that have no outcome there, and for those that have failed in
     fewer than ``passes`` runs. So after a bad day, raise ``passes`` by one.
     """
-    if passes < 1:
-        raise ValueError("There must be at least one pass")
-    checked = check_replies(require_columns(replies, _REPLY, "The reply table").select(*_REPLY))
-    prompt = render_prompt(advisor.template, {name: F.col(name) for name in _REPLY})
-    faulty = checked.where(F.col("status") != "ok").fillna("", ["reply"])
-    faulty = materialize(faulty.select("reply_id", "kind", prompt.alias("prompt")))
-    pending = faulty.withColumn("pass_no", F.lit(1))
+    faulty = _faulty(replies, advisor.template)
     outcomes = IncrementalTable(replies.sparkSession, f"{output}/outcomes")
-    if outcomes.exists:
-        known = faulty.join(_settled(outcomes.read()), "reply_id", "left").fillna(0, ["passes"])
-        due = known.where(~F.col("status").eqNullSafe("ok") & (F.col("passes") < passes))
-        pass_no = (F.col("passes") + 1).cast("int").alias("pass_no")
-        pending = materialize(due.select(*faulty.columns, pass_no))
+    pending = _pending(faulty, outcomes, passes)
     ask_in_waves(pending, advisor, is_report, lambda asked: asked.drop("prompt"), outcomes)
     new_reply = F.when(F.col("status") == "ok", F.col("response")).alias("new_reply")
     settled = faulty.join(_settled(outcomes.read()), "reply_id")

@@ -5,9 +5,11 @@ import json
 import re
 import sys
 import threading
+import time
 from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from http import HTTPStatus
 from itertools import chain
 
 import pyarrow as pa
@@ -141,3 +143,30 @@ def unreliable_provider() -> Provider:
         return f'{{"analysis":[],"id":{number}}}'
 
     return reply
+
+
+class Refusal(ConnectionError):
+    """An error with an HTTP status, for providers whose own errors carry none."""
+
+    def __init__(self, status: int) -> None:
+        super().__init__(HTTPStatus(status).phrase)
+        self.status = status
+
+
+def throttling_provider(burst: int = 5, per_sec: float = 0.02, longest: int = 2000) -> Provider:
+    """A provider for dry runs that does not disclose its rate, and names the prompt's first number.
+
+    It answers ``burst`` calls in any ``per_sec``, and no prompt of over ``longest`` characters.
+    """
+    served = deque(maxlen=burst)
+
+    async def reply(instructions: str, prompt: str) -> str:
+        if len(prompt) > longest:
+            raise Refusal(HTTPStatus.REQUEST_ENTITY_TOO_LARGE)
+        if len(served) == burst and time.monotonic() - served[0] < per_sec:
+            raise Refusal(HTTPStatus.TOO_MANY_REQUESTS)
+        served.append(time.monotonic())
+        number = re.search("-?[0-9]+", prompt)[0]
+        return f'{{"analysis":[],"id":{number}}}'
+
+    return reply

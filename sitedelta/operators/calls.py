@@ -11,6 +11,9 @@ from collections.abc import Awaitable, Callable, Iterator
 from concurrent.futures import Future, wait
 from contextlib import AbstractAsyncContextManager, AsyncExitStack, contextmanager
 from dataclasses import dataclass
+from email.utils import mktime_tz, parsedate_tz
+from http import HTTPStatus
+from itertools import count
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -23,6 +26,16 @@ Provider = Callable[[str, str], str | Awaitable[str]]
 ProviderFactory = Callable[[], Provider | Awaitable[Provider] | AbstractAsyncContextManager]
 
 _UNWIND_SEC = 1.0
+_FIRST_GAP_SEC = 0.002
+# An answer shortens the gap by this factor, so 35 of them make up for one doubling.
+_RECOVERY = 0.98
+# The HTTP client errors that may pass if the same request is sent again.
+_PASSING_ERRORS = (
+    HTTPStatus.REQUEST_TIMEOUT,
+    HTTPStatus.CONFLICT,
+    HTTPStatus.TOO_EARLY,
+    HTTPStatus.TOO_MANY_REQUESTS,
+)
 
 
 @dataclass(frozen=True)
@@ -33,6 +46,11 @@ class CallLimits:
     before the second attempt is at least ``backoff_sec``, and doubles from there. A refusal that
     says how long to wait holds back all calls of its task, for ``longest_hold_sec`` at most. With
     ``outage_after``, a task takes so many failed calls in a row for an outage and makes no more.
+
+    ``bytes_per_second`` limits the UTF-8 bytes of instructions and prompts, for providers that
+    meter text. If the provider's rate is unknown, or shared with others, grant each row some
+    ``free_refusals``: so many HTTP 429 answers cost it no attempt and slow its task down instead.
+    A provider that refuses even one call in ``longest_hold_sec`` then counts as down.
     """
 
     open_calls: int = 16
@@ -42,13 +60,21 @@ class CallLimits:
     backoff_sec: float = 1.0
     longest_hold_sec: float = 300.0
     outage_after: int | None = None
+    bytes_per_second: float | None = None
+    free_refusals: int = 0
 
     def __post_init__(self) -> None:
-        given = [limit for limit in (self.calls_per_second, self.outage_after) if limit is not None]
+        optional = self.calls_per_second, self.bytes_per_second, self.outage_after
+        given = [limit for limit in optional if limit is not None]
         least = min(self.open_calls, self.attempts, self.timeout_sec, *given)
-        if least <= 0 or min(self.backoff_sec, self.longest_hold_sec) < 0:
+        if least <= 0 or min(self.backoff_sec, self.longest_hold_sec, self.free_refusals) < 0:
             raise ValueError("Call limits must be positive, and no pause can be negative")
 
+    @property
+    def defines_outage(self) -> bool:
+        """Whether a task may give up on the provider and skip rows."""
+        return bool(self.outage_after or self.free_refusals)
+
 
 class Outcome(NamedTuple):
     """How a row's last call ended: ``ok``, ``invalid``, ``error`` or ``timeout``.
@@ -75,26 +101,69 @@ class TokenBucket:
         self._epoch = time.monotonic() - time.time()
         self._queue = asyncio.Lock()
 
-    async def take(self) -> None:
-        """Wait for this task's next token."""
+    async def take(self, tokens: int = 1) -> None:
+        """Wait for this task's next tokens."""
         async with self._queue:
             now = time.monotonic() - self._epoch
             missed = math.ceil((now * self._rate - self._next) / self._tasks)
-            self._next += max(missed, 0) * self._tasks
-            await asyncio.sleep(self._next / self._rate - now)
-            self._next += self._tasks
+            self._next += (max(missed, 0) + tokens) * self._tasks
+            await asyncio.sleep((self._next - self._tasks) / self._rate - now)
+
+
+class Pace:
+    """The gap between one task's calls, which refusals double and answers shorten again.
+
+    It settles near the rate that the provider grants, and follows when that changes.
+    """
+
+    def __init__(self) -> None:
+        self.gap = 0.0
+        self._last_start = self._last_change = -math.inf
+        self._queue = asyncio.Lock()
+
+    async def wait(self) -> None:
+        """Wait until the gap after the previous call has passed."""
+        async with self._queue:
+            while (rest := self._last_start + self.gap - time.monotonic()) > 0:
+                await asyncio.sleep(rest)
+            self._last_start = time.monotonic()
+
+    def slow_down(self, started: float) -> None:
+        """Note a refusal. Calls that began before the last doubling say nothing of the new gap."""
+        if started >= self._last_change:
+            self.gap, self._last_change = max(2 * self.gap, _FIRST_GAP_SEC), time.monotonic()
+
+    def speed_up(self) -> None:
+        """Note an answer."""
+        self.gap *= _RECOVERY
 
 
 def requested_pause(error: BaseException) -> float:
-    """The seconds in an error's ``retry_after``, or in that header of its HTTP response; else 0."""
+    """The seconds in an error's ``retry_after``, or in that header of its HTTP response; else 0.
+
+    Either may also name the date and time until which to wait.
+    """
     headers = getattr(getattr(error, "response", error), "headers", None)
     try:
-        seconds = float(getattr(error, "retry_after", None) or headers["Retry-After"])
-    except (KeyError, TypeError, ValueError):
+        asked = getattr(error, "retry_after", None) or headers["Retry-After"]
+        until = parsedate_tz(str(asked))
+        seconds = mktime_tz(until) - time.time() if until else float(asked)
+    except (KeyError, OverflowError, TypeError, ValueError):
         return 0.0
     return seconds if seconds > 0 else 0.0
 
 
+def http_status(error: BaseException) -> int:
+    """The HTTP status of an error or of its response, as the usual clients name it; else 0."""
+    holders, names = (error, getattr(error, "response", None)), ("status_code", "status")
+    found = (getattr(holder, name, None) for holder in holders for name in names)
+    return next((status for status in found if isinstance(status, int)), 0)
+
+
+def _is_final(status: int) -> bool:
+    return 400 <= status < 500 and status not in _PASSING_ERRORS
+
+
 class Caller:
     """Asks the provider on behalf of task number ``task`` out of ``tasks``."""
 
@@ -109,51 +178,77 @@ class Caller:
         self._provider, self._accept, self._limits = provider, accept, limits
         self._lines = asyncio.Semaphore(len(range(task, limits.open_calls, tasks)))
         self._tokens = limits.calls_per_second and TokenBucket(limits.calls_per_second, task, tasks)
+        self._bytes = limits.bytes_per_second and TokenBucket(limits.bytes_per_second, task, tasks)
+        self._pace = Pace()
         self._held_until, self._failures, self._is_down = 0.0, 0, False
 
     async def ask(self, instructions: str, prompt: str | None) -> Outcome:
-        """Call until a reply is accepted or the attempts are used up. A pause holds no line."""
+        """Call until a reply is accepted or the attempts are used up. A pause holds no line.
+
+        A request that the provider rejects for good, as with HTTP 400 or 413, is not sent again.
+        """
         if prompt is None:
             return Outcome("error", error="The prompt is null", attempts=0)
-        for attempt in range(1, self._limits.attempts + 1):
-            if attempt > 1 and not self._is_down:
-                pause = self._limits.backoff_sec * 2 ** (attempt - 2)
-                await asyncio.sleep(pause * random.uniform(1, 1.5))
+        limits, forgiven = self._limits, 0
+        for calls in count(1):
             async with self._lines:
-                await self._next_turn()
+                await self._next_turn(len(instructions.encode()) + len(prompt.encode()))
                 if self._is_down:
-                    return Outcome("skipped", error="The provider is down", attempts=attempt - 1)
-                outcome = await self._try(instructions, prompt)
-                self._failures = self._failures + 1 if outcome.response is None else 0
-                self._is_down |= self._failures == self._limits.outage_after
-            if outcome.status == "ok":
-                break
-        return outcome._replace(attempts=attempt)
-
-    async def _next_turn(self) -> None:
+                    return Outcome("skipped", error="The provider is down", attempts=calls - 1)
+                started = time.monotonic()
+                outcome, status = await self._try(instructions, prompt)
+                if status == HTTPStatus.TOO_MANY_REQUESTS and forgiven < limits.free_refusals:
+                    forgiven += 1
+                    self._note_refusal(started)
+                else:
+                    self._note_outcome(outcome)
+            if outcome.status == "ok" or _is_final(status) or calls - forgiven == limits.attempts:
+                return outcome._replace(attempts=calls)
+            if not self._is_down:
+                pause = limits.backoff_sec * 2 ** max(calls - forgiven - 1, 0)
+                await asyncio.sleep(pause * random.uniform(1, 1.5))
+
+    def _note_refusal(self, started: float) -> None:
+        self._pace.slow_down(started)
+        self._is_down |= self._pace.gap > self._limits.longest_hold_sec
+        if self._is_down:
+            self._pace.gap = 0.0
+
+    def _note_outcome(self, outcome: Outcome) -> None:
+        self._failures = self._failures + 1 if outcome.response is None else 0
+        self._is_down |= self._failures == self._limits.outage_after
+        if not self._failures:
+            self._pace.speed_up()
+
+    async def _next_turn(self, size: int) -> None:
         """A token that falls into a hold is let go, so that the hold does not end in a burst."""
         while not self._is_down:
             await asyncio.sleep(self._held_until - time.monotonic())
+            if self._bytes:
+                await self._bytes.take(size)
+            await self._pace.wait()
             if self._tokens:
                 await self._tokens.take()
             if time.monotonic() >= self._held_until:
                 return
 
-    async def _try(self, *request: str) -> Outcome:
+    async def _try(self, *request: str) -> tuple[Outcome, int]:
+        """How one call ended, and the HTTP status of its error or 0."""
         call = asyncio.ensure_future(self._call(*request))
         await asyncio.wait([call], timeout=self._limits.timeout_sec)
         if not call.done():
             call.cancel()
             await asyncio.wait([call], timeout=_UNWIND_SEC)
-            return Outcome("timeout", error=f"No reply within {self._limits.timeout_sec:g} seconds")
+            message = f"No reply within {self._limits.timeout_sec:g} seconds"
+            return Outcome("timeout", error=message), 0
         try:
             response = call.result().encode().decode()
         except (Exception, asyncio.CancelledError) as error:
             hold = min(requested_pause(error), self._limits.longest_hold_sec)
             self._held_until = max(self._held_until, time.monotonic() + hold)
-            message = f"{type(error).__name__}: {error}"
-            return Outcome("error", error=message.encode(errors="replace").decode())
-        return Outcome("ok" if self._accept(response) else "invalid", response)
+            message = f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+            return Outcome("error", error=message), http_status(error)
+        return Outcome("ok" if self._accept(response) else "invalid", response), 0
 
     async def _call(self, *request: str) -> str:
         if any(map(inspect.iscoroutinefunction, (self._provider, self._provider.__call__))):

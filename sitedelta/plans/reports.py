@@ -7,7 +7,8 @@ from sitedelta.jobs.advice import Advisor
 from sitedelta.jobs.findings import run_graded_findings
 from sitedelta.jobs.intake import take_in_replies
 from sitedelta.operators import findings
-from sitedelta.operators.annotate import unreliable_provider
+from sitedelta.operators.annotate import throttling_provider, unreliable_provider
+from sitedelta.operators.calls import CallLimits
 from sitedelta.plans import sql_parts as sql
 from sitedelta.plans.goals import GOAL_CHANGES_SQL
 from sitedelta.plans.shop import OFFLINE_LIMITS, load, log_paths
@@ -101,6 +102,49 @@ FROM ({REPLY_STATUS_SQL}) first LEFT JOIN ({RETRY_OUTCOMES_SQL}) again USING (re
 """
 
 
+_METERED = CallLimits(backoff_sec=0.01, bytes_per_second=10_000_000, free_refusals=20)
+_THROTTLING = Advisor(throttling_provider, retries.INSTRUCTIONS, retries.TEMPLATE, _METERED)
+
+_RETRY_PROMPTS = f"""
+prompts AS (
+    SELECT reply_id, kind, format(
+        '{retries.TEMPLATE.format(reply_id="{0}", kind="{1}", reply="{2}")}',
+        reply_id, kind, coalesce(reply, '')) AS prompt
+    FROM model_replies
+    WHERE reply_id IN (SELECT reply_id FROM ({REPLY_STATUS_SQL}) WHERE status <> 'ok')
+)"""
+
+
+def reply_retry_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many calls, bytes and seconds it will take to ask again for the faulty replies."""
+    replies = load(spark, data_dir, "model_replies")
+    return retries.estimate_retries(replies, scratch_folder(spark, "retries"), _THROTTLING)
+
+
+RETRY_ESTIMATE_SQL = f"""
+WITH {_RETRY_PROMPTS}
+SELECT kind, count(*) AS prompts, sum(size)::BIGINT AS bytes, max(size) AS longest_bytes,
+    count(*) * {_METERED.attempts + _METERED.free_refusals} AS most_calls,
+    sum(size) / {_METERED.bytes_per_second} AS least_sec
+FROM (SELECT kind, strlen(prompt || '{retries.INSTRUCTIONS}') AS size FROM prompts) GROUP BY kind
+"""
+
+
+def throttled_reply_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Get every faulty reply anew in one run from a provider that does not disclose its rate."""
+    replies = load(spark, data_dir, "model_replies")
+    settled = retries.retry_replies(replies, scratch_folder(spark, "retries"), _THROTTLING)
+    return settled.drop("attempts")
+
+
+THROTTLED_OUTCOMES_SQL = f"""
+WITH {_RETRY_PROMPTS}
+SELECT reply_id, kind, if(length(prompt) > 2000, 'error', 'ok') AS status,
+    CASE WHEN status = 'ok' THEN '{{"analysis":[],"id":' || reply_id || '}}' END AS new_reply
+FROM prompts
+"""
+
+
 def report_severity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every finding of the saved site reports as minor, serious or critical."""
     return findings.severity_table(load(spark, data_dir, "saved_reports"))

@@ -5,6 +5,7 @@ import json
 import threading
 import time
 from contextlib import asynccontextmanager
+from email.utils import formatdate
 from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
@@ -12,8 +13,8 @@ import pytest
 
 from sitedelta.jobs import retries
 from sitedelta.jobs.advice import Advisor, advise
-from sitedelta.operators.annotate import annotate, is_report
-from sitedelta.operators.calls import Caller, CallLimits, requested_pause
+from sitedelta.operators.annotate import Refusal, annotate, is_report, throttling_provider
+from sitedelta.operators.calls import Caller, CallLimits, Pace, requested_pause
 from sitedelta.operators.findings import check_replies
 from sitedelta.plans.shop import load
 from sitedelta.sources.incremental import IncrementalTable
@@ -232,3 +233,88 @@ def test_an_outage_costs_few_calls_and_a_second_pass_mends_its_failures(spark, t
         assert calls() == 39 + len(failed | {0})
     assert spark.read.text(f"{tmp_path}/out/reports").count() == 39
     assert_rows(spark.read.parquet(f"{tmp_path}/out/rejected"), [(0, "goals", "invalid", "x")])
+
+
+def test_a_refusal_may_name_the_time_until_which_to_wait():
+    def pause_until(seconds):
+        moment = formatdate(time.time() + seconds, usegmt=True)
+        return requested_pause(refusal(headers={"Retry-After": moment}))
+
+    assert 58 < pause_until(60) <= 60 and pause_until(-60) == 0
+
+
+@pytest.mark.parametrize(
+    ("details", "calls"),
+    [
+        ({"status_code": 400}, 1),
+        ({"response": SimpleNamespace(status_code=413)}, 1),
+        ({"status": 408}, 3),
+        ({"status": 500}, 3),
+        ({"status": "UNAVAILABLE"}, 3),
+        ({"status": 429}, 5),
+    ],
+)
+def test_the_status_decides_how_often_a_request_is_sent(details, calls):
+    async def provider(instructions, prompt):
+        raise refusal(**details)
+
+    (found,) = outcomes(provider, ["a"], backoff_sec=0, free_refusals=2)
+    assert (found.status, found.attempts) == ("error", calls)
+
+
+def test_a_burst_of_refusals_slows_down_once_and_answers_make_up_for_it():
+    pace, burst = Pace(), time.monotonic()
+    for _ in range(16):
+        pace.slow_down(burst)
+    first = pace.gap
+    pace.slow_down(time.monotonic())
+    assert 0 < first < 0.01 and pace.gap == 2 * first
+    for _ in range(35):
+        pace.speed_up()
+    assert 0.9 * first < pace.gap < first
+
+
+def test_an_undisclosed_rate_is_found_with_few_refusals():
+    def run(**limits):
+        provider, prompts = throttling_provider(per_sec=0.05), map(str, range(200))
+        return outcomes(provider, prompts, attempts=1, backoff_sec=0, **limits)
+
+    assert sum(outcome.status == "ok" for outcome in run()) < 150
+    found = run(free_refusals=8)
+    assert {outcome.status for outcome in found} == {"ok"}
+    assert sum(outcome.attempts for outcome in found) < 260
+
+
+def test_all_tasks_together_keep_to_the_bytes_per_second(spark, tmp_path):
+    def note(size):
+        with open(tmp_path / "sent", "a") as sent:
+            sent.write(f"{time.time()} {size}\n")
+
+    def connect():
+        note(0)
+        return lambda *request: note(len("".join(request).encode())) or "done"
+
+    rows = spark.range(30).selectExpr("repeat('я', int(id % 3 * 200)) AS prompt")
+    found = annotate(rows, "prompt", "x" * 100, connect, CallLimits(bytes_per_second=9000), tasks=3)
+    assert found.where("status = 'ok'").count() == 30
+    events = sorted(tuple(map(float, line.split())) for line in open(tmp_path / "sent"))
+    moments, sizes = zip(*events)
+    assert sum(sizes) == 15_000
+    for moment, total in zip(moments, accumulate(sizes)):
+        assert total <= 9000 * (moment - moments[0] + 0.01)
+
+
+def test_a_spent_quota_is_an_outage_and_the_estimate_shows_what_is_left(spark, tmp_path):
+    async def provider(instructions, prompt):
+        if int(prompt) >= 14:
+            raise Refusal(429)
+        return "{}"
+
+    rows = [{"reply_id": n, "kind": "goals", "reply": "x"} for n in range(10, 20)]
+    limits = CallLimits(backoff_sec=0, longest_hold_sec=0.2, bytes_per_second=600, free_refusals=20)
+    advisor = Advisor(lambda: provider, "abc", "{reply_id}", limits)
+    job = frame(spark, "model_replies", rows), str(tmp_path), advisor
+    assert_rows(retries.estimate_retries(*job), [("goals", 10, 50, 5, 230, 50 / 600)])
+    with pytest.raises(ConnectionError, match="down"):
+        retries.retry_replies(*job)
+    assert_rows(retries.estimate_retries(*job), [("goals", 6, 30, 5, 138, 30 / 600)])

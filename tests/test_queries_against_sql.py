@@ -75,6 +75,8 @@ STATED_QUERIES = [
     (releases.metrics_release_job, releases.RESTATED_FIGURES_SQL),
     (reports.reply_retry_job, reports.RETRY_OUTCOMES_SQL),
     (reports.repaired_reply_intake, reports.REPAIRED_REPLIES_SQL),
+    (reports.reply_retry_estimate, reports.RETRY_ESTIMATE_SQL),
+    (reports.throttled_reply_retry, reports.THROTTLED_OUTCOMES_SQL),
     (goals.goal_steps_by_page, goals.GOAL_STEPS_BY_PAGE_SQL),
     (audience.rolling_active_users, audience.ROLLING_USERS_SQL),
     (audience.weekly_user_flow, audience.WEEKLY_USER_FLOW_SQL),
