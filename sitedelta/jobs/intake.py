@@ -1,7 +1,7 @@
 """Taking in dirty data: what is sound is stored, and the rest is set aside for someone to see."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sitedelta.jobs.parallel import run_together
 from sitedelta.operators import catalog, robots, sheets
 from sitedelta.operators.findings import check_replies
+from sitedelta.operators.sheet_table import SheetField, sheet_table
 from sitedelta.operators.visits import has_faulty_list, list_faults
 from sitedelta.sources.logs import HITS, VISITS, LogSource, read_whole_log
 from sitedelta.sources.scratch import materialize
@@ -116,6 +117,13 @@ def ingest_typed_cells(workbooks: DataFrame, output: str) -> DataFrame:
     return stored_at(cells, f"{output}/typed_cells")
 
 
+def load_sheet_table(workbooks: DataFrame, fields: Sequence[SheetField], output: str) -> DataFrame:
+    """Overwrite ``sheet_table`` with the declared fields of all sheets, and ``unreadable``."""
+    with _ingesting(workbooks, output) as (rows, staged):
+        table = write_table(sheet_table(rows, fields), f"{staged}/sheet_table")
+    return stored_at(table, f"{output}/sheet_table")
+
+
 def build_goal_catalog(workbooks: DataFrame, output: str) -> DataFrame:
     """Overwrite ``catalog`` with the merged goal sheets and ``unreadable`` with the bad files."""
     with _ingesting(workbooks, output) as (rows, staged):

@@ -7,12 +7,25 @@ from sitedelta.jobs.intake import (
     export_workbook_records,
     ingest_typed_cells,
     ingest_workbooks,
+    load_sheet_table,
 )
+from sitedelta.operators.sheet_table import SheetField
 from sitedelta.operators.sheets import column_types, typed_cells
 from sitedelta.plans.shop import load
 from sitedelta.sources.scratch import scratch_folder
 from sitedelta.sources.workbooks import read_workbooks
 
+TRACKED_FIELDS = (
+    SheetField("goal_id", "decimal(20,0)", "Номер цели"),
+    SheetField("goal_name", "string", "Название цели"),
+    SheetField("tracked_date", "date", "Дата"),
+    SheetField("planned", "bigint", "План"),
+    SheetField("actual", "bigint", "Факт"),
+    SheetField("share", "double", "Доля, %"),
+    SheetField("is_active", "boolean", "Активна"),
+    SheetField("updated_at", "timestamp_ntz", "Обновлено"),
+)
+
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every sheet of every workbook into one table of cells under their headers."""
@@ -47,3 +60,9 @@ def tracking_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracking_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what each column of the tracking sheets holds, and how many of its cells do not fit."""
     return column_types(typed_cells(read_workbooks(load(spark, data_dir, "tracking_workbooks"))))
+
+
+def tracking_sheet_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather all teams' plans and results per goal in one typed table, with what does not fit."""
+    workbooks = load(spark, data_dir, "tracking_workbooks")
+    return load_sheet_table(workbooks, TRACKED_FIELDS, scratch_folder(spark, "tracking-table"))
