@@ -24,6 +24,7 @@ from sitedelta.operators.calls import CallLimits
 from sitedelta.operators.clickstream import page_moves, pages_before_goals
 from sitedelta.operators.profile import records_json, table_profile
 from sitedelta.operators.robots import HITS_PER_MINUTE
+from sitedelta.operators.sheet_table import SheetField
 from sitedelta.operators.urls import TOP_URLS
 from sitedelta.operators.user_bitmaps import count_users, rolling_users, weekly_user_flow
 from sitedelta.settings import SIGNIFICANT_PERCENT, V1_V2, Site, Versions
@@ -32,6 +33,7 @@ from sitedelta.sources.incremental import KEY_BUCKETS
 from sitedelta.sources.logs import HITS, VISITS, LogSource, load_exports, read_log
 from sitedelta.sources.releases import Releases
 from sitedelta.sources.reports import SAVED_REPORT_SCHEMA, read_report
+from sitedelta.sources.staging import undo_stopped_switches
 from sitedelta.sources.tables import read_table, write_lines, write_table
 from sitedelta.sources.workbooks import list_workbooks
 from sitedelta.streaming import deliveries, hits, redirects, totals
@@ -68,6 +70,10 @@ def _site(text: str) -> Site:
     return Site(pattern=text) if text.startswith("^") else Site(host=text)
 
 
+def _sheet_field(text: str) -> SheetField:
+    return SheetField(*text.split(":", 2))
+
+
 def _file_text(path: str) -> str:
     return Path(path).read_text(encoding="utf-8").rstrip("\n")
 
@@ -96,6 +102,7 @@ _ARGUMENTS = {
     "--top": {"type": int, "default": TOP_URLS, "help": "URLs to keep for each version"},
     "--catalog": {"help": "the goal catalogue"},
     "--workbooks": {"required": True, "help": "a folder with .xlsx files of goal descriptions"},
+    "--fields": {"required": True, "nargs": "+", "type": _sheet_field, "help": "NAME:TYPE:HEADER"},
     "--search-page": {"required": True, "help": "the URL of the site's search"},
     "--hits-per-minute": {"type": int, "default": HITS_PER_MINUTE, "help": "robots send more"},
     "--provider": {
@@ -116,6 +123,12 @@ _ARGUMENTS = {
         "help": "the longest wait that a refusal may ask for",
     },
     "--outage-after": {"type": int, "help": "stop once a task has had so many failures in a row"},
+    "--bytes-per-second": {"type": float, "help": "of instructions and prompts, in the whole job"},
+    "--free-refusals": {
+        "type": int,
+        "default": CallLimits.free_refusals,
+        "help": "HTTP 429 answers to one prompt that lower the pace and cost no attempt",
+    },
     "--passes": {"type": int, "default": 1, "help": "runs in which one reply may be asked for"},
     "--max-delay-days": {"type": int, "help": "leave out the rows that were delivered later"},
     "--release": {"type": int, "help": "its number; by default the one before the current"},
@@ -226,6 +239,12 @@ def restore_release(spark: SparkSession, args: Namespace) -> DataFrame:
     return releases.restore(_earlier_release(args, releases)).table("full_metrics")
 
 
+@_command("--output")
+def recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put the earlier tables back in place after a job was killed while replacing them."""
+    return spark.createDataFrame(zip(undo_stopped_switches(spark, args.output)), "output string")
+
+
 @_command("--visit-files", "--hit-files", "--goal-hit-files", "--output", "--buckets")
 def clickstream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store every hit with its visit and its goals, grouped and sorted by client."""
@@ -341,6 +360,14 @@ def replies(spark: SparkSession, args: Namespace) -> DataFrame:
     return intake.take_in_replies(raw, args.output)
 
 
+@_command("--input", "--output", *_ADVISOR_ARGUMENTS, "--passes")
+def estimate_retries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what retry-replies would send with the same options, without making a call."""
+    advisor = _advisor(args, retries.INSTRUCTIONS, retries.TEMPLATE)
+    raw = read_table(spark, args.input)
+    return retries.estimate_retries(raw, args.output, advisor, args.passes)
+
+
 @_command("--input", "--output", *_ADVISOR_ARGUMENTS, "--passes")
 def retry_replies(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ask the provider again for every missing or invalid model reply."""
@@ -367,6 +394,12 @@ def workbook_values(spark: SparkSession, args: Namespace) -> DataFrame:
     return intake.ingest_typed_cells(list_workbooks(spark, args.input), args.output)
 
 
+@_command("--input", "--output", "--fields")
+def workbook_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Gather chosen columns of all .xlsx files below a folder in one table of declared types."""
+    return intake.load_sheet_table(list_workbooks(spark, args.input), args.fields, args.output)
+
+
 @_command("--input", "--output")
 def workbook_cells(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read all .xlsx files below a folder into one table of cells."""
