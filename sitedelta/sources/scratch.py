@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,12 @@ BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 # An application may name a folder of this machine here, for local sessions that name none.
 local_default: str | None = None
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
+    if folder := _passing_folder.get():
+        return folder
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
@@ -34,6 +40,17 @@ def batch_scratch(spark: SparkSession) -> AbstractContextManager[str]:
     return files.OwnFolder(spark, _shared_folder(spark), "batch")
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Let all that this thread stores within the block last only for the block."""
+    with batch_scratch(spark) as folder:
+        outer = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(outer)
+
+
 def materialize(df: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
