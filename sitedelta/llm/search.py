@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from sitedelta.llm.lookups import checksum, row_key
 from sitedelta.llm.signatures import LEVELS, Postings, Slices, split_terms
 from sitedelta.operators.sieve import sieve
 from sitedelta.operators.skew import join_lookup, shares, top_k
-from sitedelta.sources.scratch import materialize, store_and_measure
+from sitedelta.sources.scratch import materialize, scratch_folder, store_and_measure
+from sitedelta.sources.tables import write_table
 
 TOP = 20
 QUERY_BLOCK_BYTES = 4 << 20
@@ -206,6 +208,13 @@ class QueryBlock:
         return scores
 
 
+class _SentBlock(NamedTuple):
+    """A broadcast block, of which only the query numbers stay in this process."""
+
+    queries: np.ndarray
+    shared: Broadcast
+
+
 def _query_blocks(asked: DataFrame, index: SignatureIndex, size: int) -> Iterator[QueryBlock]:
     """The queries that share a term with the corpus, measured and dealt into blocks of ``size``."""
 
@@ -294,6 +303,28 @@ def _key_type(index: SignatureIndex) -> str:
     return index.segments.schema["keys"].dataType.elementType.simpleString()
 
 
+def _with_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    chosen, is_small = store_and_measure(chosen)
+    if is_small:
+        return _keyed(docs).join(F.broadcast(chosen), "key")
+    return sieve(_keyed(docs), chosen, ["key"]).join(chosen, "key")
+
+
+def _fetch(docs: DataFrame, choices: list[DataFrame]) -> list[tuple[DataFrame, DataFrame]]:
+    """Each block's choice, after the documents in which it is to look its texts up.
+
+    Several blocks share one pass over the corpus, which sets each block's texts aside for it.
+    """
+    if len(choices) < 2:
+        return [(docs, chosen) for chosen in choices]
+    folder = scratch_folder(docs.sparkSession, "choices")
+    choices = [write_table(chosen, f"{folder}/block={n}") for n, chosen in enumerate(choices)]
+    wanted = docs.sparkSession.read.parquet(folder).select("key", "block")
+    texts = _with_texts(docs, wanted).select("key.doc_id", "text", "block")
+    texts = materialize(texts.hint("rebalance", "block"), split_by="block")
+    return [(texts.where(F.col("block") == n), chosen) for n, chosen in enumerate(choices)]
+
+
 def _rescore(docs: DataFrame, chosen: DataFrame, block: Broadcast, k: int) -> DataFrame:
     """The ``k`` best of the chosen documents for each query, by their exact scores."""
 
@@ -307,28 +338,39 @@ def _rescore(docs: DataFrame, chosen: DataFrame, block: Broadcast, k: int) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _leaders((scored(*portion) for portion in text_portions(batches)), k, "doc_id")
 
-    chosen, is_small = store_and_measure(chosen)
-    if is_small:
-        texts = _keyed(docs).join(F.broadcast(chosen), "key")
-    else:
-        texts = sieve(_keyed(docs), chosen, ["key"]).join(chosen, "key")
-    texts = texts.select("key.doc_id", "text", "queries")
+    texts = _with_texts(docs, chosen).select("key.doc_id", "text", "queries")
     schema = f"query long, score long, doc_id {texts.dtypes[0][1]}"
     return _ranked(map_batches(texts, run, schema), k, "doc_id")
 
 
-def _search_block(docs: DataFrame, index: SignatureIndex, block: QueryBlock, k: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(block)
-    seeded = _rescore(docs, _seeds(index, shared, _SEEDS_PER_RESULT * k), shared, k)
+def _floors(docs: DataFrame, seeds: DataFrame, block: _SentBlock, k: int) -> np.ndarray:
+    """For each query, a score that ``k`` documents are known to reach, or else the least one."""
+    seeded = _rescore(docs, seeds, block.shared, k)
     floors = np.ones(len(block.queries), np.int64)
     for query, score in seeded.where(F.col("rank") == k).select("query", "score").collect():
         floors[query] = score
-    found = _rescore(docs, _candidates(index, shared, floors), shared, k)
+    return floors
+
+
+def _search_block(docs: DataFrame, candidates: DataFrame, block: _SentBlock, k: int) -> DataFrame:
+    found = _rescore(docs, candidates, block.shared, k)
     numbers = pa.table({"query": np.arange(len(block.queries)), "number": block.queries})
     found = found.join(F.broadcast(docs.sparkSession.createDataFrame(numbers)), "query")
     return materialize(found.select(F.col("number").alias("query"), "rank", "doc_id", "score"))
 
 
+def _search_blocks(
+    docs: DataFrame, index: SignatureIndex, blocks: Iterable[QueryBlock], k: int
+) -> list[DataFrame]:
+    """Each block's results. All blocks take a step together, so the texts are read only twice."""
+    send = docs.sparkSession.sparkContext.broadcast
+    sent = [_SentBlock(block.queries, send(block)) for block in blocks]
+    seeds = [_seeds(index, block.shared, _SEEDS_PER_RESULT * k) for block in sent]
+    floors = [_floors(*own, block, k) for own, block in zip(_fetch(docs, seeds), sent)]
+    candidates = [_candidates(index, block.shared, own) for own, block in zip(floors, sent)]
+    return [_search_block(*own, block, k) for own, block in zip(_fetch(docs, candidates), sent)]
+
+
 def search(
     docs: DataFrame,
     queries: DataFrame,
@@ -356,6 +398,6 @@ def search(
     asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()))
     zero = F.lit(0).cast("long")
     none = docs.select(zero.alias("query"), F.lit(0).alias("rank"), "doc_id", zero.alias("score"))
-    blocks = (_search_block(docs, index, b, k) for b in _query_blocks(asked, index, block_bytes))
+    blocks = _search_blocks(docs, index, _query_blocks(asked, index, block_bytes), k)
     found = reduce(DataFrame.union, blocks, none.limit(0))
     return found.join(asked, "query").select("item_id", "rank", "doc_id", "score")

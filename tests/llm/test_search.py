@@ -114,3 +114,15 @@ def test_the_corpus_is_ranked_exactly_from_a_small_share_of_all_pairs(spark, lar
     assert_rows(found, sql_rows(queries.BEST_MATCHES_SQL, large_shop_dir))
     (pairs,) = rescored.call_args.args[1].agg(F.sum(F.size("queries"))).first()
     assert pairs < 3 * found.count()
+
+
+def test_any_number_of_blocks_reads_the_corpus_twice(spark, rows):
+    docs, items = documents(spark, rows), [(n, prose(n, 9)) for n in range(6)]
+    with (
+        mock.patch.object(search, "_with_texts", wraps=search._with_texts) as fetched,
+        mock.patch.object(search, "_search_block", wraps=search._search_block) as blocks,
+    ):
+        found = search.search(docs, asked(spark, items), k=3, block_bytes=2500)
+    assert_rows(found, best_matches(rows, items, 3))
+    assert blocks.call_count >= 3 or not rows
+    assert sum(call.args[0] is docs for call in fetched.mock_calls) == (2 if rows else 0)
