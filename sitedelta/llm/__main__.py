@@ -7,14 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sitedelta.llm import chat, credentials, decontamination, host_rules, jaccard_join, licenses
 from sitedelta.llm import line_dedup, pieces, quality, search, sharding, token_counts
 from sitedelta.llm.conversation_trie import build_prefix_trie
+from sitedelta.llm.line_stream import deduplicate_arrivals
 from sitedelta.llm.trie_texts import expand_trie, nodes_with_texts
 from sitedelta.sources import scratch
 from sitedelta.sources.files import fingerprint
 from sitedelta.sources.tables import read_table
+from sitedelta.streaming.arrivals import read_arrivals
 
 
 def rules(docs: DataFrame, args: Namespace) -> DataFrame:
@@ -110,6 +113,12 @@ def drop_lines(docs: DataFrame, args: Namespace) -> DataFrame:
     return line_dedup.deduplicate_batch(docs, runs, fingerprint(docs.sparkSession, args.input))
 
 
+def stream_lines(docs: DataFrame, args: Namespace) -> StreamingQuery:
+    """Do the same for the files that arrive in a folder; give the same output to go on."""
+    arriving = read_arrivals(docs.sparkSession, args.input, docs.schema, args.files_per_batch)
+    return deduplicate_arrivals(arriving, args.output, args.every, args.buckets)
+
+
 _VOCABULARY = {"--vocabulary": {"help": "the tokenizer's file; by default from TOKENIZER_DIR"}}
 _COMMANDS = {
     rules: {"--source": {"default": "source", "help": "the column with the host or URL"}},
@@ -133,6 +142,11 @@ _COMMANDS = {
         "--index": {"nargs": "+", "help": "the stored indexes of all batches of the input"},
     },
     drop_lines: {"--runs": {"help": "the folder that remembers the lines of earlier batches"}},
+    stream_lines: {
+        "--files-per-batch": {"type": int},
+        "--every": {"help": "poll at this interval; otherwise catch up and end"},
+        "--buckets": {"type": int, "help": "files of a run; by default the shuffle partitions"},
+    },
 }
 _SPLIT_BY = {shard: "shard", chat_trie: "part"}
 
@@ -155,6 +169,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = args.run(read_table(spark, args.input, [required]), args)
     if isinstance(result, search.SignatureIndex):
         result.save(args.output)
+    elif isinstance(result, StreamingQuery):
+        result.awaitTermination()
     else:
         result.write.parquet(args.output, partitionBy=_SPLIT_BY.get(args.run))
 
