@@ -19,7 +19,7 @@ from sitedelta.functions.urls import NO_CAMPAIGN, campaign_source, host_of, page
 from sitedelta.operators.compare import select_versions
 from sitedelta.operators.holdout import HOLDOUT_DAYS, mark_holdout
 from sitedelta.settings import V1_V2, Versions
-from sitedelta.sources.scratch import materialize
+from sitedelta.sources.scratch import batch_scratch, materialize
 
 _HASHED_FEATURES = 2**12
 _CELLS_PER_TASK = 200_000
@@ -58,7 +58,11 @@ def _fit(cells: DataFrame, hasher: FeatureHasher) -> LogisticRegressionModel:
     learner = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / visits, standardization=False, tol=1e-5
     )
-    return learner.fit(hasher.transform(laid_out))
+    # A fresh model holds its session in a training summary, and a session that has observed metrics
+    # cannot be sent to executors. The saved form has no summary.
+    with batch_scratch(cells.sparkSession) as folder:
+        learner.fit(hasher.transform(laid_out)).save(f"{folder}/model")
+        return LogisticRegressionModel.load(f"{folder}/model")
 
 
 def score_recent_visits(

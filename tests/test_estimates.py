@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitedelta.operators import models, sketches
-from sitedelta.plans import estimates
+from sitedelta.operators.tally import Tally
+from sitedelta.plans import estimates, pages
 from sitedelta.plans.shop import load
 from tests.checks import assert_rows, connect
 from tests.samples import frame, visit
@@ -121,6 +122,14 @@ def test_with_nothing_to_learn_from_the_chance_is_even(spark):
     assert_rows(models.bounce_risk(visits), [("v1", 1, False, 0.5)])
 
 
+@pytest.mark.parametrize("query", [estimates.bounce_risk_model, pages.page_behaviour_clusters])
+def test_models_score_in_a_session_that_has_tallied(spark, awkward_dir, query):
+    tally = Tally(spark.range(3), F.count("*").alias("rows"))
+    tally.rows.collect()
+    assert_rows(tally.totals(), [(3,)])
+    assert query(spark, awkward_dir).dropna().collect()
+
+
 def test_adjusted_effect_is_where_the_likelihood_peaks(spark, shop_dir):
     statement = estimates.BOUNCE_TERMS_SQL
     rows = np.array(connect(shop_dir).execute(statement).fetchall(), dtype=bool).astype(float)
